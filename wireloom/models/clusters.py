@@ -26,10 +26,11 @@ def cluster_sources(messages: DataFrame, folder: str, clusters: int = 5) -> Data
             F.count_distinct("dip").alias("peers"),
             F.count_distinct("dport").alias("ports"),
         )
-        .select("host", *_POINT)
+        .select("host", *_POINT),
+        varied=F.expr(" OR ".join(f"min({value}) < max({value})" for value in _POINT.values())),
     )
     clustered = hosts.rows.withColumn("cluster_no", F.lit(0))
-    if hosts.count:
+    if hosts.metrics["varied"]:
         points = hosts.rows.withColumn("features", feature_vector(_POINT.values()))
         model = KMeans(k=clusters, maxIter=50, tol=1e-2, seed=SEED, predictionCol="cluster_no")
         clustered = model.fit(points).transform(points).drop("features")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.columns import or_zero, sums
 from wireloom.operators.skew import LookupJoiner
-from wireloom.workspace import Measured, checkpoint, measure
+from wireloom.workspace import Measured, checkpoint, measure, row_size
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -73,12 +73,12 @@ def spread_least_labels(
     outgoing = LookupJoiner(checkpoint(links), ["src"])
     labels = seeds.select("vertex", "label", F.lit(True).alias("fell"))
     while True:
-        state = measure(labels, fallen=F.count_if("fell"))
-        if not state.metrics["fallen"]:
+        state = measure(labels, frontier_size=F.sum(F.when(F.col("fell"), row_size(labels))))
+        if not state.metrics["frontier_size"]:
             return state.rows.drop("fell")
         frontier = state.rows.where("fell").selectExpr("vertex AS src", "label")
         offers = (
-            outgoing.join(frontier, state.size)
+            outgoing.join(frontier, state.metrics["frontier_size"])
             .select(F.col("dst").alias("vertex"), offer(F.col("label")).alias("label"))
             .where("label IS NOT NULL")
         )

@@ -4,7 +4,7 @@ import functools
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.session import shuffle_width
@@ -14,13 +14,18 @@ from wireloom.workspace import Measured, measure
 MIN_HOT_ROWS = 10_000
 
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Hashed as text, so that both sides of a join agree even if their number types differ."""
+    return F.xxhash64(F.lit(0), *(F.col(key).cast("string") for key in keys))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that hold more than one task's share of ``rows``.
 
     There are always fewer such keys than tasks, so the list is short at any scale.
     """
     tasks = shuffle_width(rows.sparkSession)
-    counts = rows.select(F.xxhash64(F.lit(0), *keys).alias("key")).rollup("key").count()
+    counts = rows.select(_key_hash(keys).alias("key")).rollup("key").count()
     largest = counts.where(f"count >= {MIN_HOT_ROWS}").orderBy(F.desc("count")).take(tasks + 1)
     sizes = dict(largest)
     total = sizes.pop(None, 0)
@@ -65,12 +70,13 @@ class LookupJoiner:
             return join_on_values(self._rows, F.broadcast(lookup), self._keys, how)
         if not self._hot:
             return join_on_values(self._rows, lookup.hint("merge"), self._keys, how)
-        is_hot = F.xxhash64(F.lit(0), *self._keys).isin(self._hot)
-        salts = F.when(is_hot, shuffle_width(spark)).otherwise(1)
-        # Any salt finds the same lookup rows, but a retried task must deal its rows as before.
-        dealt = self._rows.withColumn("_salt", F.pmod(F.hash(*self._rows.columns), salts))
+        salts = F.when(_key_hash(self._keys).isin(self._hot), shuffle_width(spark)).otherwise(1)
+        # A retried task deals its rows as before; copies of one row are parted by their task.
+        salt = F.pmod(F.hash(F.spark_partition_id(), *self._rows.columns), salts)
+        dealt = self._rows.withColumn("_salt", salt)
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return join_on_values(dealt, copied.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+        joined = join_on_values(dealt, copied.hint("merge"), [*self._keys, "_salt"], how)
+        return joined.drop("_salt")
 
 
 def lookup_join(

@@ -3,7 +3,7 @@
 The archive has a folder ``topic=<name>/arrival_hour=<epoch seconds>`` per topic and hour.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.domain.flows import FLOW_TOPICS, finished
@@ -12,6 +12,7 @@ from wireloom.sinks.store import Store
 from wireloom.sinks.tables import Period, Table
 from wireloom.sources.fields import connection_fields
 from wireloom.sources.records import parse_lines, unusable, usable
+from wireloom.sources.tables import read_lines
 
 _BY_HOUR = Period("arrival_hour", HOUR, trusted=True)
 BACKFILLED_FLOWS = Table(
@@ -27,12 +28,6 @@ FILE_QUARANTINE = Table(
 )
 
 
-def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """Every line of the archive with its folder's topic and hour, and the name of its file."""
-    reader = spark.read.schema("line string, topic string, arrival_hour bigint")
-    return reader.text(archive, lineSep="\n").selectExpr("*", "_metadata.file_path AS file_name")
-
-
 def backfill(store: Store, archive: str, first_hour: int, last_hour: int) -> None:
     """Load the hours that start from ``first_hour`` to ``last_hour``, in epoch seconds.
 
@@ -42,7 +37,8 @@ def backfill(store: Store, archive: str, first_hour: int, last_hour: int) -> Non
     fields = connection_fields(
         "proto", "sip", "dip", "end_time", flow_up="ConnSt.FlowUp", flow_down="ConnSt.FlowDown"
     )
-    parsed = parse_lines(read_archive(store.spark, archive).where(chosen), fields)
+    archived = read_lines(store.spark, archive, topic="string", arrival_hour="bigint")
+    parsed = parse_lines(archived.where(chosen), fields)
     hours = range(first_hour, last_hour + 1)
     with store.transaction() as changes:
         lines = changes.cache(parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)")))

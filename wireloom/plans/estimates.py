@@ -82,8 +82,8 @@ def find_heavy_services(messages: DataFrame, share: float = 0.005) -> DataFrame:
         lookup_join(items, candidates, ["item"], "semi")
         .groupBy(service)
         .agg(F.count("*").alias("connections"))
-        .where(F.col("connections") >= int(share * contacts.count))
         .withColumn("total", F.lit(contacts.count).cast("bigint"))
+        .where(F.try_divide("connections", "total") >= share)
     )
 
 

@@ -81,9 +81,8 @@ def request_restarts(alarms: DataFrame, cause: str, store: Store) -> DataFrame:
     return new
 
 
-def watched_checks(spark: SparkSession, data_dir: str, jobs: Sequence[str] = ()) -> DataFrame:
-    """The stored health checks of the named jobs, or of all if none is named."""
-    checks = read_table(spark, data_dir, "health_checks")
+def of_jobs(checks: DataFrame, jobs: Sequence[str]) -> DataFrame:
+    """The checks of the named jobs, or all if none is named."""
     return checks.where(F.upper("job").isin([job.upper() for job in jobs])) if jobs else checks
 
 
@@ -118,9 +117,11 @@ def _raise_alarms(alarms: DataFrame, cause: str) -> DataFrame:
 
 def stall_watchdog(spark: SparkSession, data_dir: str, jobs: Sequence[str] = ()) -> DataFrame:
     """Request a restart whenever a job's input moved but not its output, three checks running."""
-    return _raise_alarms(find_stalls(watched_checks(spark, data_dir, jobs)), "stall")
+    checks = of_jobs(read_table(spark, data_dir, "health_checks"), jobs)
+    return _raise_alarms(find_stalls(checks), "stall")
 
 
 def idle_watchdog(spark: SparkSession, data_dir: str, jobs: Sequence[str] = ()) -> DataFrame:
     """Request a restart whenever a job's output has not changed for sixty checks running."""
-    return _raise_alarms(find_idle_alarms(watched_checks(spark, data_dir, jobs)), "idle")
+    checks = of_jobs(read_table(spark, data_dir, "health_checks"), jobs)
+    return _raise_alarms(find_idle_alarms(checks), "idle")

@@ -67,6 +67,19 @@ def stream_parquet(
     return reader.parquet(re.sub(r"[.]parquet\Z", "[.]parquet", path))
 
 
+def read_lines(spark: SparkSession, folder: str, **levels: str) -> DataFrame:
+    """Each ``line`` and its ``file_name``, from text files in folders named ``level=value``.
+
+    ``levels`` gives the type of each such column; they are there even if the folder is empty.
+    """
+    lines = spark.read.text(folder, lineSep="\n")
+    named = [
+        f"CAST({name if name in lines.columns else 'NULL'} AS {kind}) AS {name}"
+        for name, kind in levels.items()
+    ]
+    return lines.selectExpr(*named, "_metadata.file_path AS file_name", "value AS line")
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few fixed rows as part of the plan; ``createDataFrame`` would start Python workers."""
     columns = StructType.fromDDL(schema)

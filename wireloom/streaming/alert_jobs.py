@@ -149,19 +149,19 @@ class ClassCounterJob(StreamJob):
 def ids_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the intrusion alert job over the stored messages and return its alert table."""
     job = AlertJob(IDS)
-    return job.stored_alerts(run_over_tables(spark, data_dir, job)).drop("alert_table")
+    return job.stored_alerts(run_over_tables(job, spark, data_dir)).drop("alert_table")
 
 
 def vds_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the virus alert job over the stored messages and return its alert tables."""
     job = AlertJob(VDS)
-    return job.linked_alerts(run_over_tables(spark, data_dir, job))
+    return job.linked_alerts(run_over_tables(job, spark, data_dir))
 
 
 def waf_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the web firewall alert job over the stored messages and return its alert tables."""
     job = AlertJob(WAF)
-    return job.linked_alerts(run_over_tables(spark, data_dir, job))
+    return job.linked_alerts(run_over_tables(job, spark, data_dir))
 
 
 def class_counter_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,9 +107,9 @@ class HostThreatJob(StreamJob):
 
 def stream_source_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored traffic and return every source's periods of activity."""
-    return run_over_tables(spark, data_dir, SourceSessionJob()).read(SOURCE_SESSIONS)
+    return run_over_tables(SourceSessionJob(), spark, data_dir).read(SOURCE_SESSIONS)
 
 
 def stream_host_threat_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored alerts and return the final threat record of every inside host."""
-    return run_over_tables(spark, data_dir, HostThreatJob()).read(HOST_THREATS).drop("class_bits")
+    return run_over_tables(HostThreatJob(), spark, data_dir).read(HOST_THREATS).drop("class_bits")

@@ -13,7 +13,7 @@ from wireloom.functions.columns import or_zero, translate
 from wireloom.functions.logs import LEVELS, level_number, log_line
 from wireloom.functions.times import parse_clock_text
 from wireloom.session import shuffle_width
-from wireloom.sources.tables import SCHEMAS, stream_table
+from wireloom.sources.tables import SCHEMAS, read_lines, stream_table
 from wireloom.workspace import new_folder
 
 DEFAULT_LEVELS = dict.fromkeys(("IDS", "VDS", "WAF", "FLOW", "SCAN"), "WARNING")
@@ -48,11 +48,9 @@ def publish_to_kafka(messages: DataFrame, brokers: str, folder: str) -> DataStre
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    reader = spark.read.schema("value string, log_topic string, level_no string")
-    return reader.text(f"{folder}/topics", lineSep="\n").selectExpr(
-        "log_topic",
-        "CAST(level_no AS int) AS level_no",
-        "from_json(concat('[', value, ']'), 'array<string>')[0] AS line",
+    published = read_lines(spark, f"{folder}/topics", log_topic="string", level_no="int")
+    return published.selectExpr(
+        "log_topic", "level_no", "from_json(concat('[', line, ']'), 'array<string>')[0] AS line"
     )
 
 

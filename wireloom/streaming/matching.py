@@ -106,4 +106,4 @@ def _connections(records: DataFrame) -> DataFrame:
 
 def stream_alert_connection_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both stored message tables and return every matching alert and connection."""
-    return run_over_tables(spark, data_dir, AlertConnectionJob()).read(MATCHES)
+    return run_over_tables(AlertConnectionJob(), spark, data_dir).read(MATCHES)

@@ -162,15 +162,15 @@ class ClosedMinutesJob(FlowJob):
 def netflow_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the traffic job over the stored messages and return its seven counter tables."""
     job = NetflowJob()
-    return job.all_counters(run_over_tables(spark, data_dir, job))
+    return job.all_counters(run_over_tables(job, spark, data_dir))
 
 
 def stream_resend_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute counters of the stored traffic, streamed with resent messages left out."""
-    return run_over_tables(spark, data_dir, ResendFilterJob()).read(PROTOCOL_MINUTES)
+    return run_over_tables(ResendFilterJob(), spark, data_dir).read(PROTOCOL_MINUTES)
 
 
 def stream_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute totals of the stored traffic, streamed with late and early records set aside."""
     job = ClosedMinutesJob()
-    return job.report(run_over_tables(spark, data_dir, job))
+    return job.report(run_over_tables(job, spark, data_dir))

@@ -167,9 +167,9 @@ class SlidingScanJob(ScanJob):
 def port_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the port scan job over the stored messages and return its alert table."""
     job = PortScanJob()
-    return job.alerts_with_evidence_counts(run_over_tables(spark, data_dir, job))
+    return job.alerts_with_evidence_counts(run_over_tables(job, spark, data_dir))
 
 
 def stream_sliding_scan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored traffic and return the overlapping spans that pass the threshold."""
-    return run_over_tables(spark, data_dir, SlidingScanJob()).read(SPAN_ALERTS)
+    return run_over_tables(SlidingScanJob(), spark, data_dir).read(SPAN_ALERTS)

@@ -156,7 +156,7 @@ def wait_for_all(running: Iterable[RunningJob]) -> list[Store]:
             each.stop()
 
 
-def run_over_tables(spark: SparkSession, data_dir: str, job: StreamJob) -> Store:
+def run_over_tables(job: StreamJob, spark: SparkSession, data_dir: str) -> Store:
     """Stream the stored message tables through ``job``, into a new scratch store."""
     return RunningJob(job, FileSource.of_tables(data_dir), Store.scratch(spark, job.name)).wait()
 
