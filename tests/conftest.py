@@ -6,19 +6,16 @@ import pytest
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 from wireloom.operators import skew
-from wireloom.session import build_session
+from wireloom.session import local_session
 from wireloom.sinks.store import Store
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "wireloom-tests",
+    session = local_session(
+        8,
         {
-            "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # This zone skips an hour within the test data; no result may depend on that.

@@ -11,7 +11,9 @@ from wireloom.cli import main
 from wireloom.settings import Settings, SettingsError
 from wireloom.sinks.database import Database
 from wireloom.sources.feeds import FileSource
+from wireloom.sources.tables import read_table
 from wireloom.streaming.launcher import Launcher
+from wireloom.streaming.monitoring import record_health_checks
 
 KAFKA = {"output": "out", "kafka": {"brokers": "broker.example:9092"}}
 
@@ -111,10 +113,24 @@ def test_run_status_and_export_from_the_command_line(spark, tmp_path, config, ca
 @pytest.mark.usefixtures("spark")
 def test_the_watchdog_requests_a_restart_of_the_watched_job_once(tmp_path, config, awkward_dir):
     for _ in range(2):
-        main(["watch", "scan", "--config", config, "--data", awkward_dir])
+        main(["watch", "scan", "--config", config, "--checks", awkward_dir])
     assert [path.suffixes for path in tmp_path.glob("out/_requests/[0-9]*")] == [[".restart", ".SCAN"]]
 
 
+def test_a_job_that_stops_while_messages_arrive_is_noticed(spark, tmp_path, config):
+    main(["run", "ids", "--config", config, "--once"])
+    monitoring = Settings.load(config).monitoring
+    entries = read_table(spark, monitoring, "job_logs").select("job", "log_level", "message")
+    assert ("IDS", "INFO", "IDS committed batch 0: 1 lines, 0 quarantined") in entries.collect()
+    for offset in range(1, 4):
+        record_health_checks(Launcher(spark, Settings.load(config)), monitoring, ["ids"])
+        send(tmp_path, offset)
+    main(["watch", "ids", "--config", config])
+    checks = read_table(spark, monitoring, "health_checks").orderBy("checked_at").collect()
+    assert [row[-2:] for row in checks] == [(f"site-ids:0:{end}", 1) for end in range(1, 5)]
+    assert list(tmp_path.glob("out/_requests/*.restart.IDS"))
+
+
 def test_reports_run_by_name(spark, tmp_path, awkward_dir):
     main(["report", "table_max_ids", "--data", awkward_dir, "--output", f"{tmp_path}/marks"])
     assert spark.read.parquet(f"{tmp_path}/marks").count() == 8

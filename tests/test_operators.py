@@ -158,3 +158,13 @@ def test_page_rank_equals_the_textbook_iteration(spark):
         }
     ranked = graphs.page_rank(literal_table(spark, links, "src int, dst int"), 4, 0.85)
     assert dict(ranked.select("vertex", "score").collect()) == pytest.approx(scores, rel=1e-12)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_iterations_shuffle_the_values_and_not_the_links(spark, capsys):
+    links = checkpoint(spark.range(200).selectExpr("id % 3 AS src", "id AS dst"))
+    with graphs.OutgoingLinks(links) as outgoing:
+        joined = outgoing.join(spark.range(3).toDF("src"), size=48)
+        joined.explain()
+        assert joined.count() == 200
+    assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1

@@ -58,7 +58,8 @@ def test_the_slower_of_two_writers_is_refused(store):
 
 
 def test_merging_rewrites_only_the_periods_concerned(store):
-    add(store, (1, 1), (101, 1))
+    with store.transaction() as changes:
+        changes.merge(COUNTS, rows(store, (1, 1), (101, 1)))
     before = store.latest()
     with store.transaction() as changes:
         changes.merge(COUNTS, rows(store, (101, 2), (201, 3)))
@@ -69,11 +70,16 @@ def test_merging_rewrites_only_the_periods_concerned(store):
     assert Path(store.folder.path(replaced)).exists()
 
 
-def test_replacing_a_period_with_nothing_empties_it(store):
+def test_periods_cover_both_packed_and_recent_rows(store):
+    add(store, (1, 1), (101, 1))
+    add(store, (1, 1), (101, 1))
+    store.pack([COUNTS])
     add(store, (1, 1), (101, 1))
+    assert store.read(COUNTS, [100]).collect() == [(101, 3)]
+    assert store.read(COUNTS, []).collect() == []
     with store.transaction() as changes:
         changes.replace(COUNTS, rows(store), [100])
-    assert held(store, COUNTS) == [(1, 1)]
+    assert held(store, COUNTS) == [(1, 3)]
 
 
 def test_lookup_combines_just_the_wanted_rows(store):

@@ -5,7 +5,8 @@ import logging
 import signal
 import threading
 import tomllib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -24,6 +25,7 @@ from wireloom.sources.feeds import FileSource
 from wireloom.sources.tables import read_table, stream_table
 from wireloom.streaming import job_logs
 from wireloom.streaming.launcher import Launcher
+from wireloom.streaming.monitoring import JobLogTable, record_health_checks
 from wireloom.streaming.netflow import NetflowJob
 from wireloom.streaming.recovery import DEFAULT_INTAKE_CAP, catch_up
 from wireloom.streaming.runner import Start
@@ -40,14 +42,15 @@ def run(spark: SparkSession, given: Arguments) -> int:
         stored = read_table(spark, given.offsets_from, "stored_offsets")
         offsets = offsets_by_reader(subscription_plan(given.config.source, stored))
     launcher = Launcher(spark, given.config, follow=not given.once)
-    launcher.start(given.jobs, Start.FRESH if given.fresh else start, offsets)
-    if given.once:
-        launcher.wait()
-        return 0
-    shutdown = threading.Event()
-    for request in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(request, lambda *_: shutdown.set())
-    return 1 if launcher.supervise(shutdown) else 0
+    with _logging_to(JobLogTable(spark, given.config.monitoring)):
+        launcher.start(given.jobs, Start.FRESH if given.fresh else start, offsets)
+        if given.once:
+            launcher.wait()
+            return 0
+        shutdown = threading.Event()
+        for request in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(request, lambda *_: shutdown.set())
+        return 1 if launcher.supervise(shutdown) else 0
 
 
 def stop(spark: SparkSession, given: Arguments) -> None:
@@ -82,14 +85,17 @@ def export(spark: SparkSession, given: Arguments) -> None:
 
 
 def watch(spark: SparkSession, given: Arguments) -> None:
-    """Read the health checks of the named jobs and restart those with a new alarm."""
-    checks = of_jobs(read_table(spark, given.data, "health_checks"), job_names(given.jobs))
+    """Check the named jobs and restart those with a new alarm. Run this about once a minute."""
+    launcher, data_dir = Launcher(spark, given.config), given.checks or given.config.monitoring
+    if not given.checks:
+        record_health_checks(launcher, data_dir, given.jobs)
+    checks = of_jobs(read_table(spark, data_dir, "health_checks"), job_names(given.jobs))
     store = Store(spark, f"{given.config.output}/watchdog")
     stalls = request_restarts(find_stalls(checks), "stall", store)
     idling = request_restarts(find_idle_alarms(checks), "idle", store)
     failing = sorted(job for (job,) in stalls.union(idling).select("job").distinct().collect())
     if failing:
-        Launcher(spark, given.config).request("restart", failing)
+        launcher.request("restart", failing)
         print("restart requested:", *failing)
 
 
@@ -129,6 +135,17 @@ def report(spark: SparkSession, given: Arguments) -> None:
         result.show(truncate=40)
 
 
+@contextmanager
+def _logging_to(handler: logging.Handler) -> Iterator[None]:
+    logger = logging.getLogger("wireloom")
+    logger.addHandler(handler)
+    try:
+        yield
+    finally:
+        logger.removeHandler(handler)
+        handler.close()
+
+
 def _follow(writer: DataStreamWriter, once: bool) -> None:
     (writer.trigger(availableNow=True) if once else writer).start().awaitTermination()
 
@@ -178,6 +195,7 @@ _OPTIONS = {
     "--fresh": {"action": "store_true", "help": "ignore saved progress and begin with empty tables"},
     "--once": {"action": "store_true", "help": "work off what has arrived, then end"},
     "--offsets-from": {"help": "folder with a stored_offsets table for jobs without a checkpoint"},
+    "--checks": {"help": "judge the health_checks table in this folder instead of taking a check"},
     "--url": {"required": True, "help": "JDBC URL"},
     "--properties": {"type": _checked(_properties), "help": "TOML file of JDBC login settings"},
     "--level": {"action": "append", "default": [], "type": _checked(_job_level), "help": "JOB=LEVEL"},
@@ -194,7 +212,7 @@ _COMMANDS = {
     status: ("--config",),
     superseded: ("jobs", "--config"),
     export: ("tables", "--config", "--url", "--properties"),
-    watch: ("jobs", "--config", "--data"),
+    watch: ("jobs", "--config", "--checks"),
     publish_logs: ("--data", "--output", "--level", "--brokers", "--once"),
     archive_logs: ("--data", "--output", "--once"),
     backfill_flows: ("--archive", "--output", "--first", "--last"),

@@ -52,9 +52,20 @@ def resume_points(partitions: DataFrame, stored_offsets: DataFrame) -> DataFrame
     )
 
 
-def as_offsets(points: Iterable[Row]) -> Offsets:
-    """Rows of ``topic``, ``msg_partition`` and ``start_offset`` in the form that sources take."""
+def as_offsets(partitions: Iterable[Row], column: str) -> Offsets:
+    """The offsets in ``column`` by ``topic`` and ``msg_partition``, as sources take them."""
     offsets: Offsets = {}
-    for point in points:
-        offsets.setdefault(point.topic, {})[str(point.msg_partition)] = point.start_offset
+    for row in partitions:
+        offsets.setdefault(row.topic, {})[str(row.msg_partition)] = row[column]
     return offsets
+
+
+def furthest(*choices: Offsets) -> Offsets:
+    """The greatest offset of every partition that any of ``choices`` has."""
+    merged: Offsets = {}
+    for offsets in choices:
+        for topic, partitions in offsets.items():
+            known = merged.setdefault(topic, {})
+            for partition, offset in partitions.items():
+                known[partition] = max(offset, known.get(partition, offset))
+    return merged

@@ -1,21 +1,56 @@
 """Graph algorithms on a table of links, with columns ``src`` and ``dst``.
 
-Every iteration is a join and an aggregation, checkpointed to shared storage. Hubs are handled
-by :class:`~wireloom.operators.skew.LookupJoiner` on the way out and by partial aggregation on
-the way in.
+Every iteration is a join and an aggregation, checkpointed to shared storage. The links of a hub
+are salted on the way out and partially aggregated on the way in.
 """
 
+import functools
 import itertools
-from collections.abc import Callable
+from contextlib import ExitStack
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wireloom.functions.columns import or_zero, sums
-from wireloom.operators.skew import LookupJoiner
+from wireloom.functions.columns import sums
+from wireloom.operators.skew import Salting, fits_broadcast, lookup_join
+from wireloom.session import shuffle_width
 from wireloom.workspace import Measured, checkpoint, measure, row_size
 
 
+class OutgoingLinks(ExitStack):
+    """Checkpointed links that are joined to new values of their ``src`` again and again.
+
+    Values too large to broadcast are shuffled to the links. The links themselves are salted,
+    partitioned and sorted only once, and stay cached until the ``with`` block ends.
+    """
+
+    _KEY = ("src", "_salt")
+
+    def __init__(self, links: DataFrame):
+        super().__init__()
+        self._links = links
+
+    def join(self, values: DataFrame, size: int) -> DataFrame:
+        """``size`` is a measured upper bound of the bytes in ``values``."""
+        if fits_broadcast(values.sparkSession, size):
+            return self._links.join(F.broadcast(values), "src")
+        return self._arranged.join(self._salting.copy(values).hint("merge"), list(self._KEY))
+
+    @functools.cached_property
+    def _salting(self) -> Salting:
+        return Salting(self._links, ["src"])
+
+    @functools.cached_property
+    def _arranged(self) -> DataFrame:
+        tasks = shuffle_width(self._links.sparkSession)
+        dealt = self._salting.deal(self._links).repartition(tasks, *self._KEY)
+        arranged = dealt.sortWithinPartitions(*self._KEY).persist()
+        self.callback(arranged.unpersist)
+        arranged.count()
+        return arranged
+
+
 def both_ways(links: DataFrame) -> DataFrame:
     """Each link once from either end."""
     others = [name for name in links.columns if name not in ("src", "dst")]
@@ -57,65 +92,67 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
 def _follow(rows: DataFrame, column: str, leaders: Measured) -> DataFrame:
     """Replace each vertex in ``column`` by its leader, if it has one."""
     lookup = leaders.rows.selectExpr(f"vertex AS {column}", "leader AS _leader")
-    joined = LookupJoiner(rows, [column]).join(lookup, leaders.size, "left")
+    joined = lookup_join(rows, replace(leaders, rows=lookup), [column], "left")
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def spread_least_labels(
-    seeds: DataFrame, links: DataFrame, offer: Callable[[Column], Column]
-) -> DataFrame:
+def spread_least_labels(seeds: DataFrame, links: DataFrame, offer: str) -> DataFrame:
     """The least ``label`` that each ``vertex`` can get from ``seeds`` over any number of links.
 
-    ``offer`` turns the label of a link's source into the label it offers to the destination, or
-    null for none; it may use the link's other columns. Only vertices whose label has just
-    fallen make offers, and the work ends when none has.
+    ``offer`` is a SQL expression of a link's columns and its source's ``label``. It gives the
+    label offered to the destination, or null for none. Only vertices whose label has just fallen
+    make offers, and the work ends when none has.
     """
-    outgoing = LookupJoiner(checkpoint(links), ["src"])
     labels = seeds.select("vertex", "label", F.lit(True).alias("fell"))
-    while True:
-        state = measure(labels, frontier_size=F.sum(F.when(F.col("fell"), row_size(labels))))
-        if not state.metrics["frontier_size"]:
-            return state.rows.drop("fell")
-        frontier = state.rows.where("fell").selectExpr("vertex AS src", "label")
-        offers = (
-            outgoing.join(frontier, state.metrics["frontier_size"])
-            .select(F.col("dst").alias("vertex"), offer(F.col("label")).alias("label"))
-            .where("label IS NOT NULL")
-        )
-        held = state.rows.selectExpr("vertex", "label", "label AS held")
-        labels = (
-            held.unionByName(offers, allowMissingColumns=True)
-            .groupBy("vertex")
-            .agg(F.min("label").alias("label"), F.expr("NOT min(label) <=> min(held) AS fell"))
-        )
+    with OutgoingLinks(checkpoint(links)) as outgoing:
+        while True:
+            state = measure(labels, frontier_size=F.sum(F.when(F.col("fell"), row_size(labels))))
+            if not state.metrics["frontier_size"]:
+                return state.rows.drop("fell")
+            frontier = state.rows.where("fell").selectExpr("vertex AS src", "label")
+            offers = (
+                outgoing.join(frontier, state.metrics["frontier_size"])
+                .selectExpr("dst AS vertex", f"{offer} AS label", "NULL AS held")
+                .where("label IS NOT NULL")
+            )
+            labels = (
+                state.rows.selectExpr("vertex", "label", "label AS held")
+                .union(offers)
+                .groupBy("vertex")
+                .agg(F.expr("min(label) AS label"), F.expr("NOT min(label) <=> min(held) AS fell"))
+            )
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``vertex``, ``in_links``, ``out_links`` and ``score`` for distinct directed links.
 
     The score of vertices without outgoing links is shared among all, so scores add up to 1.
+    Their total is thus what the others lack of 1, and all but the last iteration can leave out
+    those vertices and the links to them. In a network of clients and servers that is most links.
     """
     links = checkpoint(links.select("src", "dst"))
     ends = links.selectExpr("stack(2, src, 0, 1, dst, 1, 0) AS (vertex, in_links, out_links)")
     degrees = sums("in_links", "out_links")
-    vertices = measure(ends.groupBy("vertex").agg(*degrees), sinks=F.expr("count_if(out_links = 0)"))
-    if not vertices.count:
-        return vertices.rows.withColumn("score", F.lit(0.0))
-
-    outgoing = LookupJoiner(links, ["src"])
-    scores = vertices.rows.withColumn("score", F.lit(1 / vertices.count))
-    unlinked = vertices.metrics["sinks"] / vertices.count
-    for _ in range(iterations):
-        shares = scores.where("out_links > 0").selectExpr(
-            "vertex AS src", "score / out_links AS share"
-        )
-        received = outgoing.join(shares, vertices.size).selectExpr("dst AS vertex", "share")
-        for_all = (1 - damping + damping * unlinked) / vertices.count
-        state = measure(
-            vertices.rows.unionByName(received, allowMissingColumns=True)
+    vertices = measure(ends.groupBy("vertex").agg(*degrees))
+    even_share = 1 / max(vertices.count, 1)
+
+    def iterate(senders: Measured, outgoing: OutgoingLinks, receivers: DataFrame) -> Measured:
+        shares = senders.rows.selectExpr("vertex AS src", "score / out_links AS share")
+        received = outgoing.join(shares, senders.size).selectExpr("dst", "0L", "0L", "share")
+        for_all = (1 - damping * (senders.metrics["total"] or 0)) * even_share
+        scores = (
+            receivers.selectExpr("*", "0D AS share")
+            .union(received)
             .groupBy("vertex")
-            .agg(*degrees, (for_all + damping * or_zero(F.sum("share"))).alias("score")),
-            unlinked=F.expr("sum(if(out_links = 0, score, 0))"),
+            .agg(*degrees, (for_all + damping * F.sum("share")).alias("score"))
         )
-        scores, unlinked = state.rows, state.metrics["unlinked"]
-    return scores
+        return measure(scores, total=F.sum("score"))
+
+    sending = vertices.rows.where("out_links > 0")
+    senders = measure(sending.withColumn("score", F.lit(even_share)), total=F.sum("score"))
+    onward = replace(senders, rows=sending.selectExpr("vertex AS dst"))
+    with OutgoingLinks(checkpoint(lookup_join(links, onward, ["dst"], "semi"))) as inner_links:
+        for _ in range(iterations - 1):
+            senders = iterate(senders, inner_links, senders.rows.drop("score"))
+    with OutgoingLinks(links) as all_links:
+        return iterate(senders, all_links, vertices.rows).rows

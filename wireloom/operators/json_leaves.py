@@ -9,15 +9,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wireloom.functions.columns import translate
 from wireloom.workspace import measure
 
 SEPARATOR = "___"
 # Levels opened in one pass without a shuffle. Deeper objects are left for a further pass.
 LEVELS_PER_PASS = 6
 
-_KIND = """CASE left(schema_of_variant(node), 4)
-    WHEN 'STRI' THEN 'text' WHEN 'BOOL' THEN 'flag' WHEN 'ARRA' THEN 'list'
-    WHEN 'VOID' THEN 'null' WHEN 'OBJE' THEN 'object' ELSE 'number' END"""
+# Kinds by the start of the type that Spark infers; all other types are numbers.
+_KINDS = {"STRI": "text", "BOOL": "flag", "ARRA": "list", "VOID": "null", "OBJE": "object"}
+_UNOPENED = "rest != '{}'"
 
 
 def json_leaves(
@@ -29,39 +30,35 @@ def json_leaves(
     as it groups by ``path`` and ``rest``, the JSON text of an object that is still to be opened.
     """
     nodes = rows.withColumnRenamed(column, "node").withColumn("path", F.lit(None).cast("string"))
-    leaves = []
+    leaves, deeper = [], F.expr(f"count_if({_UNOPENED})")
     while True:
         opened = _open_levels(nodes)
-        found = measure(condense(opened) if condense else opened, deeper=F.count("rest"))
+        found = measure(condense(opened) if condense else opened, deeper=deeper)
         leaves.append(found.rows.where("rest IS NULL").drop("rest"))
         if not found.metrics["deeper"]:
             return functools.reduce(DataFrame.unionByName, leaves)
-        nodes = found.rows.where("rest IS NOT NULL").withColumn("node", F.parse_json("rest"))
+        nodes = found.rows.where(_UNOPENED).withColumn("node", F.parse_json("rest"))
 
 
 def _open_levels(nodes: DataFrame) -> DataFrame:
-    members = F.expr("explode_outer(try_cast(node AS map<string, variant>)) AS (_key, _child)")
-    descend = {
-        "path": F.expr(f"concat_ws('{SEPARATOR}', path, _key)"),
-        "node": F.coalesce("_child", "node"),
-    }
+    members = "explode_outer(if(_new, try_cast(node AS map<string, variant>), NULL))"
+    kept = [name for name in nodes.columns if name not in ("node", "path")]
+    nodes = nodes.withColumn("_new", F.lit(True))
     for _ in range(LEVELS_PER_PASS):
-        nodes = nodes.select("*", members).withColumns(descend).drop("_key", "_child")
-    described = nodes.selectExpr(
-        "*", f"inline(array(struct({_KIND} AS _kind, CAST(node AS string) AS _text)))"
-    )
-    kind, text = F.col("_kind"), F.col("_text")
-    return (
-        described.where((kind != "object") | (text != "{}"))
-        .withColumns(
-            {
-                "leaf_kind": kind,
-                "leaf_value": F.when(kind == "number", _plain_decimal(text)).otherwise(text),
-                "rest": F.when(kind == "object", text),
-            }
+        nodes = nodes.selectExpr("*", f"{members} AS (_key, _child)").selectExpr(
+            *kept,
+            f"if(_key IS NULL, path, concat_ws('{SEPARATOR}', path, _key)) AS path",
+            "coalesce(_child, node) AS node",
+            "_key IS NOT NULL AS _new",
         )
-        .drop("node", "_kind", "_text")
-    )
+    kind = translate(F.substring(F.schema_of_variant("node"), 1, 4), _KINDS, "number")
+    text = F.col("node").cast("string")
+    described = {
+        "leaf_kind": kind,
+        "leaf_value": F.when(kind == "number", _plain_decimal(text)).otherwise(text),
+        "rest": F.when(kind == "object", text),
+    }
+    return nodes.withColumns(described).drop("node", "_new")
 
 
 def _plain_decimal(number: Column) -> Column:

@@ -1,6 +1,5 @@
 """Finding hot keys, and joining rows to a lookup table without piling a hot key on one task."""
 
-import functools
 import re
 from collections.abc import Sequence
 
@@ -32,11 +31,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for key, size in sizes.items() if size * tasks > total]
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether ``size`` bytes are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** "bkmgtp".index(unit or "b")
+    return size <= int(amount) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def join_on_values(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -47,41 +46,35 @@ def join_on_values(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
-class LookupJoiner:
-    """Joins ``rows`` to lookup tables that have at most a few rows per key.
-
-    A lookup table whose measured size is within the session's broadcast limit is broadcast.
-    Beyond it both sides are shuffled, with the rows of each hot key dealt over all tasks and its
-    lookup rows copied to each. Hot keys are searched for once, in an extra pass over ``rows``,
-    which should therefore be stored, cached or checkpointed. Null keys match each other.
-    """
+class Salting:
+    """Adds a join key ``_salt`` that spreads the hot keys of ``rows`` over all tasks."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._rows = rows
-        self._keys = list(keys)
-
-    @functools.cached_property
-    def _hot(self) -> list[int]:
-        return hot_keys(self._rows, self._keys)
-
-    def join(self, lookup: DataFrame, size: int, how: str = "inner") -> DataFrame:
-        spark = self._rows.sparkSession
-        if size <= broadcast_limit(spark):
-            return join_on_values(self._rows, F.broadcast(lookup), self._keys, how)
-        if not self._hot:
-            return join_on_values(self._rows, lookup.hint("merge"), self._keys, how)
-        salts = F.when(_key_hash(self._keys).isin(self._hot), shuffle_width(spark)).otherwise(1)
-        # A retried task deals its rows as before; copies of one row are parted by their task.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *self._rows.columns), salts)
-        dealt = self._rows.withColumn("_salt", salt)
-        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = join_on_values(dealt, copied.hint("merge"), [*self._keys, "_salt"], how)
-        return joined.drop("_salt")
+        is_hot = _key_hash(keys).isin(hot_keys(rows, keys))
+        self._salts = F.when(is_hot, shuffle_width(rows.sparkSession)).otherwise(1)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """One salt per row. A retried task deals as before; equal rows are parted by their task."""
+        spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._salts)
+        return rows.withColumn("_salt", F.when(self._salts > 1, spread).otherwise(0))
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Each row of the other side once for every salt that its key can have."""
+        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """One join by :class:`LookupJoiner`. The lookup table is computed and measured first."""
+    """Join ``rows`` to a table with few rows per key. Null keys match each other.
+
+    The lookup table is computed and measured first, and broadcast only if it is small enough.
+    Otherwise both sides are shuffled with the hot keys salted. Finding those takes an extra
+    pass over ``rows``, which should therefore be stored, cached or checkpointed.
+    """
     measured = lookup if isinstance(lookup, Measured) else measure(lookup)
-    return LookupJoiner(rows, keys).join(measured.rows, measured.size, how)
+    if fits_broadcast(rows.sparkSession, measured.size):
+        return join_on_values(rows, F.broadcast(measured.rows), keys, how)
+    salting = Salting(rows, keys)
+    copied = salting.copy(measured.rows).hint("merge")
+    return join_on_values(salting.deal(rows), copied, [*keys, "_salt"], how).drop("_salt")

@@ -33,19 +33,16 @@ def backfill(store: Store, archive: str, first_hour: int, last_hour: int) -> Non
 
     Their flows and quarantined lines replace those of any earlier load; other hours stay.
     """
+    if first_hour % HOUR or last_hour < first_hour:
+        raise ValueError("the range must begin at a full hour and not end before it")
     chosen = F.col("arrival_hour").between(first_hour, last_hour) & F.col("topic").isin(*FLOW_TOPICS)
     fields = connection_fields(
         "proto", "sip", "dip", "end_time", flow_up="ConnSt.FlowUp", flow_down="ConnSt.FlowDown"
     )
     archived = read_lines(store.spark, archive, topic="string", arrival_hour="bigint")
     parsed = parse_lines(archived.where(chosen), fields)
-    hours = range(first_hour, last_hour + 1)
+    hours = range(first_hour, last_hour + 1, HOUR)
     with store.transaction() as changes:
         lines = changes.cache(parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)")))
-        changes.replace(BACKFILLED_FLOWS, _by_hour(finished(usable(lines))), hours)
-        changes.replace(FILE_QUARANTINE, _by_hour(unusable(lines)), hours)
-
-
-def _by_hour(rows: DataFrame) -> DataFrame:
-    """Few files for a quiet hour and many tasks for a busy one."""
-    return rows.hint("rebalance", "arrival_hour")
+        changes.replace(BACKFILLED_FLOWS, finished(usable(lines)), hours)
+        changes.replace(FILE_QUARANTINE, unusable(lines), hours)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.domain.alerts import alerts, live_alerts
@@ -69,10 +69,7 @@ def infections(messages: DataFrame) -> DataFrame:
 
 def measure_reach(infected: DataFrame, links: DataFrame) -> DataFrame:
     """Every host within reach, with its distance from the nearest infected host."""
-
-    def one_hop_further(label: Column) -> Column:
-        return F.struct((label["hops"] + 1).alias("hops"), label["origin"].alias("origin"))
-
+    one_hop_further = "struct(label.hops + 1 AS hops, label.origin AS origin)"
     seeds = infected.selectExpr("host AS vertex", "struct(0 AS hops, host AS origin) AS label")
     steps = links.select("src", "dst").distinct()
     reached = spread_least_labels(seeds.distinct(), steps, one_hop_further)
@@ -81,11 +78,8 @@ def measure_reach(infected: DataFrame, links: DataFrame) -> DataFrame:
 
 def date_exposures(infected: DataFrame, links: DataFrame) -> DataFrame:
     """The earliest moment each host was exposed, by its own alert or a link forward in time."""
-
-    def if_after_exposure(label: Column) -> Column:
-        exposure = F.expr("struct(time AS exposed_at, 'link' AS cause)")
-        return F.when(F.col("time") >= label["exposed_at"], exposure)
-
+    if_after_exposure = """if(time >= label.exposed_at,
+        struct(time AS exposed_at, 'link' AS cause), NULL)"""
     dated = infected.where("alert_time > 0").groupBy(F.col("host").alias("vertex"))
     seeds = dated.agg(F.expr("struct(min(alert_time) AS exposed_at, 'alert' AS cause) AS label"))
     exposed = spread_least_labels(seeds, links.dropna().distinct(), if_after_exposure)

@@ -14,7 +14,7 @@ from wireloom.workspace import checkpoint
 
 CORRECTED_OFFSETS = Table("reader_offsets", SCHEMAS["stored_offsets"])
 # Offsets are unique in a partition, so a range of this width holds at most as many messages.
-OFFSET_RANGE = 4_096
+OFFSET_RANGE = 32_768
 
 
 def plan_starts(partitions: DataFrame, stored_offsets: DataFrame) -> DataFrame:

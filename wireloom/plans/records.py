@@ -24,24 +24,23 @@ _QUARANTINE_COLUMNS = ("feed", *POSITION, "reason", "line")
 
 
 def validate_lines(traffic_messages: DataFrame, alert_messages: DataFrame) -> DataFrame:
-    """Every line's feed, position and ``reason``; only unusable lines keep their text."""
+    """A row per unusable line, and one per topic without ``reason`` for all its usable ``lines``."""
     parsed = {
         TRAFFIC: parse_lines(split_lines(traffic_messages), {}),
         ALERT: parse_alerts(alert_messages),
     }
+    details = [f"if(reason IS NULL, NULL, {name}) AS {name}" for name in (*POSITION[1:], "line")]
     traffic, alerts = (
-        lines.selectExpr(
-            f"'{feed}' AS feed", *POSITION, "reason", "if(reason IS NULL, NULL, line) AS line"
-        )
+        lines.selectExpr(f"'{feed}' AS feed", "topic", "reason", *details)
         for feed, lines in parsed.items()
     )
-    return traffic.union(alerts)
+    return traffic.union(alerts).groupBy(*_QUARANTINE_COLUMNS).agg(F.count("*").alias("lines"))
 
 
 def count_lines(validated: DataFrame) -> DataFrame:
     """Usable and unusable lines per topic. A message without payload has no lines at all."""
     return validated.groupBy("feed", "topic").agg(
-        F.expr("count_if(reason IS NULL) AS usable_lines"),
+        F.expr("sum(if(reason IS NULL, lines, 0)) AS usable_lines"),
         F.expr("count_if(reason != 'no_payload') AS unusable_lines"),
         F.expr("count_if(reason = 'no_payload') AS empty_messages"),
     )
@@ -51,8 +50,7 @@ def quarantine_lines(validated: DataFrame, folder: str) -> DataFrame:
     """Write ``folder``/lines, divided by reason, and ``folder``/line_counts; return the lines."""
     validated = checkpoint(validated)
     count_lines(validated).write.parquet(f"{folder}/line_counts")
-    rejects = unusable(validated).hint("rebalance", "reason")
-    rejects.write.partitionBy("reason").parquet(f"{folder}/lines")
+    unusable(validated).drop("lines").write.partitionBy("reason").parquet(f"{folder}/lines")
     schema = f"feed string, {POSITION_SCHEMA}, line string, reason string"
     written = validated.sparkSession.read.schema(schema).parquet(f"{folder}/lines")
     return written.select(*_QUARANTINE_COLUMNS)

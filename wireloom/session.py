@@ -7,13 +7,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Payloads compress more than tenfold and parsing them is the main cost, so scan tasks must take
+# fewer stored bytes than Spark's defaults give them, or most cores stay idle.
+SCAN_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+}
 SETTINGS = {
+    **SCAN_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Payloads compress more than tenfold and parsing them is the main cost, so scan tasks
-    # should take fewer stored bytes than Spark's defaults give them.
-    "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Jobs that run side by side repeat the same few hundred generated classes in every batch.
@@ -22,6 +25,16 @@ SETTINGS = {
     # Recording the Python line of every Column call slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Without its native library, Hadoop starts several processes for each local file it creates or
+# renames. These settings make them fewer and cheaper.
+_LOCAL_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 def build_session(
@@ -32,6 +45,19 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+def local_session(cores: int, overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine alone, for trials and tests."""
+    sizes = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(overrides={**_LOCAL_SETTINGS, **sizes, **(overrides or {})})
+
+
+def size_scans(spark: SparkSession) -> None:
+    """Give a session built elsewhere the :data:`SCAN_SETTINGS` that its owner has left unset."""
+    for name, value in SCAN_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

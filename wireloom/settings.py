@@ -87,6 +87,11 @@ class Settings:
             jobs[name] = _build(JobSettings, vars(jobs[name]) | options)
         return cls(source, given["output"], jobs, _build(ScanRules, given.get("scan", {})))
 
+    @property
+    def monitoring(self) -> str:
+        """The data folder that receives the jobs' log entries and health checks."""
+        return f"{self.output}/monitoring"
+
     def output_of(self, name: str) -> str:
         return self.jobs[name].output or f"{self.output}/{name.lower()}"
 

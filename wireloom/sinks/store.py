@@ -4,11 +4,14 @@ An alert, its connection record and its counter must never be seen apart. So eve
 a new folder, and readers see only the folders named by the newest file in ``_commits``. A
 transaction that fails half way leaves folders that nobody reads, and can simply be run again.
 No data is overwritten or deleted. A store has one writer at a time and any number of readers.
+
+A micro-batch adds one *loose* folder per table. Rows are divided into the table's periods only
+when they are packed, merged or replaced, so that stragglers do not cost a file each.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Container, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field
@@ -25,7 +28,9 @@ from wireloom.sources.tables import literal_table
 from wireloom.workspace import measure, new_folder
 
 _PARALLEL_WRITES = 10
-_PACKED = "packed-"
+# The commit file says that a folder is complete, so it needs no marker of its own.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_LOOSE = "/loose-"
 
 
 @dataclass(frozen=True)
@@ -36,11 +41,18 @@ class Commit:
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
-    def folders_of(self, table: Table, periods: Container[int] | None = None) -> list[str]:
+    def folders_of(self, table: Table, periods: Collection[int] | None = None) -> list[str]:
+        """The table's folders, or those that may hold rows of the given periods."""
         folders = self.folders.get(table.name, [])
         if periods is None:
             return folders
-        return [folder for folder in folders if int(folder.rpartition("period=")[2]) in periods]
+        wanted = {None, *periods}
+        return [folder for folder in folders if _period_of(folder) in wanted]
+
+
+def _period_of(folder: str) -> int | None:
+    _, divided, start = folder.partition("/period=")
+    return int(start) if divided else None
 
 
 def _commit_file(version: int) -> str:
@@ -70,12 +82,14 @@ class Store:
             self._known = self._load(version)
         return self._known
 
-    def read(self, table: Table, periods: Container[int] | None = None) -> DataFrame:
+    def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
         """The table as last committed, or only the periods that start at the given times."""
         folders = self.latest().folders_of(table, periods)
-        divisions = {folder.partition("period=")[2] for folder in folders}
         rows = self.scan(table, folders)
-        return rows if len(divisions) == len(folders) else table.combined(rows)
+        if periods is not None:
+            rows = rows.where(table.period.start().isin(*periods))
+        divisions = set(map(_period_of, folders)) - {None}
+        return rows if len(folders) <= max(len(divisions), 1) else table.combined(rows)
 
     def periods_of(self, table: Table, rows: DataFrame) -> set[int] | None:
         """The periods of ``table`` that could hold rows like ``rows``; None stands for all."""
@@ -124,9 +138,9 @@ class Store:
         """Gather the many small folders of recent batches. No row is packed twice."""
         with self.transaction() as changes:
             for table in tables:
-                loose = [name for name in self.latest().folders_of(table) if _PACKED not in name]
+                loose = [name for name in self.latest().folders_of(table) if _LOOSE in name]
                 if len(loose) > 1:
-                    changes.write(table, self.scan(table, loose), loose, _PACKED)
+                    changes.rewrite(table, self.scan(table, loose), loose)
 
     def superseded_folders(self) -> list[str]:
         """Folders that earlier commits used and the newest does not; safe to remove once unread."""
@@ -170,17 +184,25 @@ class Transaction:
 
         The cost follows the batch and not the table: old and new rows meet when they are read.
         """
-        self.write(table, rows)
+
+        def write() -> list[tuple[str, str]]:
+            folder = f"{table.name}{_LOOSE}{uuid.uuid4().hex}"
+            self._save(table.combined(rows), table.schema, folder)
+            return [(table.name, folder)]
+
+        self._submit(write)
 
     def merge(self, table: Table, rows: DataFrame) -> None:
         """Like :meth:`add`, but rewrite the periods concerned, which spares readers the work."""
         folders = self._base.folders_of(table, self.store.periods_of(table, rows))
-        stored = self.store.scan(table, folders)
-        self.write(table, stored.unionByName(rows.select(*stored.columns)), folders)
+        self.rewrite(table, _followed_by(self.store.scan(table, folders), rows), folders)
 
-    def replace(self, table: Table, rows: DataFrame, periods: Container[int] | None = None) -> None:
+    def replace(self, table: Table, rows: DataFrame, periods: Collection[int] | None = None) -> None:
         """Put ``rows`` in the place of the whole table, or of the given periods."""
-        self.write(table, rows, self._base.folders_of(table, periods))
+        if periods is not None:
+            undivided = self.store.scan(table, self._base.folders_of(table, []))
+            rows = _followed_by(undivided.where(~table.period.start().isin(*periods)), rows)
+        self.rewrite(table, rows, self._base.folders_of(table, periods))
 
     def clear(self) -> None:
         """Begin again with empty tables and no notes."""
@@ -194,22 +216,22 @@ class Transaction:
         """
 
         def write() -> list[tuple[str, str]]:
-            folder = f"{tables[0].name}/{uuid.uuid4().hex}"
+            folder = f"{tables[0].name}{_LOOSE}{uuid.uuid4().hex}"
             parts = self._save(rows, tables[0].schema, folder, f"{column} string")
             return [(part.rpartition("=")[2], part) for part in parts]
 
         self._submit(write)
 
-    def write(
-        self, table: Table, rows: DataFrame, instead_of: Sequence[str] = (), label: str = ""
-    ) -> None:
+    def rewrite(self, table: Table, rows: DataFrame, instead_of: Sequence[str]) -> None:
         """Give ``table`` new folders that hold ``rows``, in the place of some of its old ones."""
 
         def write() -> list[tuple[str, str]]:
-            folder = f"{table.name}/{label}{uuid.uuid4().hex}"
+            folder = f"{table.name}/{uuid.uuid4().hex}"
             ready, divider = table.combined(rows), None
             if table.period:
-                ready, divider = ready.withColumn("period", table.period.start()), "period bigint"
+                # Few files for a quiet period, and many tasks for a busy one.
+                ready = ready.withColumn("period", table.period.start()).hint("rebalance", "period")
+                divider = "period bigint"
             return [(table.name, part) for part in self._save(ready, table.schema, folder, divider)]
 
         self._dropped.update(instead_of)
@@ -230,11 +252,17 @@ class Transaction:
         # With the caller's job group, stopping a stream also cancels its writes.
         self._writes.append(self._writers.submit(inheritable_thread_target(self.store.spark)(write)))
 
-    def _save(self, rows: DataFrame, schema: str, folder: str, divider: str | None) -> list[str]:
-        path = self.store.folder.path(folder)
+    def _save(
+        self, rows: DataFrame, schema: str, folder: str, divider: str | None = None
+    ) -> list[str]:
+        columns = StructType.fromDDL(f"{schema}, {divider}" if divider else schema)
+        writer = rows.to(columns).write.options(**_WRITE_OPTIONS)
         if not divider:
-            rows.to(StructType.fromDDL(schema)).write.parquet(path)
+            writer.parquet(self.store.folder.path(folder))
             return [folder]
-        columns = StructType.fromDDL(f"{schema}, {divider}")
-        rows.to(columns).write.partitionBy(columns.names[-1]).parquet(path)
+        writer.partitionBy(columns.names[-1]).parquet(self.store.folder.path(folder))
         return [f"{folder}/{part}" for part in self.store.folder.find(folder, "*=*")]
+
+
+def _followed_by(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    return stored.union(rows.select(*stored.columns))

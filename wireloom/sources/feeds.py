@@ -54,7 +54,7 @@ class MessageSource(Protocol):
         """The subscribed messages, at most ``max_messages`` per micro-batch."""
 
     def retained(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
-        """All messages that the subscribed topics hold now, as a static table."""
+        """The subscribed messages that are there now, as a static table."""
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ class FileSource:
 
     def retained(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
         messages = spark.read.schema(MESSAGE_SCHEMA).parquet(self.paths[subscription.feed])
-        return messages.where(Subscription(subscription.feed, subscription.topics).covers())
+        return messages.where(subscription.covers())
 
     def segmented(
         self, spark: SparkSession, subscription: Subscription, spool: str, size: int
@@ -118,9 +118,8 @@ class KafkaSource:
         return _as_messages(reader.options(**self.reader_options(subscription)).load())
 
     def retained(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
-        everything = Subscription(subscription.feed, subscription.topics, subscription.group)
         reader = spark.read.format(self.connector)
-        return _as_messages(reader.options(**self.reader_options(everything)).load())
+        return _as_messages(reader.options(**self.reader_options(subscription)).load())
 
     def reader_options(self, subscription: Subscription) -> dict[str, str]:
         topics = subscription.topics or FEED_TOPICS[subscription.feed]

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from wireloom.session import size_scans
+
 # Stored timestamps carry no zone and mean UTC. Reading them as instants keeps their epoch value
 # whatever zone the session is in.
 MESSAGE_SCHEMA = (
@@ -43,12 +45,16 @@ SCHEMAS = {
     ),
 }
 
+# Jobs cache a batch while they write it, so even an uncapped backlog is taken in portions.
+_BATCH_BYTES_PER_CORE = 128 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    size_scans(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -60,9 +66,12 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder of Parquet files as it grows, or replay a single file."""
+    size_scans(spark)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # Spark streams a single file only if a glob pattern names it.
     return reader.parquet(re.sub(r"[.]parquet\Z", "[.]parquet", path))
 

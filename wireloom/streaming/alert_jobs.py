@@ -70,12 +70,14 @@ class AlertJob(StreamJob):
         self.engine = engine
         self.name = engine.name.lower()
         self.topics = {ALERT: engine.topics}
-        self.needs_lines = engine.sends_connection
         schema = _ALERT_SCHEMAS[engine.name]
         self.alert_tables = [Table(name, schema) for name in engine.table_names]
         self.record_tables = RECORD_TABLES if engine.sends_connection else []
         self.tables = [*self.alert_tables, *self.record_tables, CLASS_COUNTS]
 
+    def needs_text(self) -> Column:
+        return F.lit(self.engine.sends_connection)
+
     def parse(self, messages: DataFrame) -> DataFrame:
         return parse_alerts(messages, *self.engine.stored_fields, engines=[self.engine])
 

@@ -4,7 +4,6 @@ Each job has its own stream, checkpoint and store, so one can stop or fail witho
 """
 
 import functools
-import logging
 import threading
 import time
 from collections.abc import Iterable, Mapping
@@ -26,8 +25,6 @@ from wireloom.streaming.port_scan import SCAN_ALERTS, SCAN_EVIDENCE, PortScanJob
 from wireloom.streaming.runner import INTAKE, QUARANTINE, RunningJob, Start, StreamJob, wait_for_all
 from wireloom.workspace import new_folder
 
-log = logging.getLogger(__name__)
-
 _REQUESTS = "_requests"
 
 
@@ -49,7 +46,8 @@ class Launcher:
     """
 
     def __init__(self, spark: SparkSession, settings: Settings, follow: bool = True):
-        self._settings = settings
+        self.spark = spark
+        self.settings = settings
         self._follow = follow
         self._output = Folder(spark, settings.output)
         self._requests_seen = set(self._output.find(_REQUESTS, "[0-9]*"))
@@ -67,10 +65,10 @@ class Launcher:
         for name in job_names(names):
             if name in self.running:
                 raise SettingsError(f"job {name} is already running")
-            job, options = self.jobs[name], self._settings.jobs[name]
+            job, options = self.jobs[name], self.settings.jobs[name]
             self.running[name] = RunningJob(
                 job,
-                self._settings.source,
+                self.settings.source,
                 self.stores[name],
                 batch_seconds=options.batch_seconds if self._follow else None,
                 max_messages=options.max_messages,
@@ -108,7 +106,7 @@ class Launcher:
                 for name, running in list(self.running.items()):
                     if not running.query.isActive:
                         if failure := self.running.pop(name).query.exception():
-                            log.error("job %s failed: %s", name, failure)
+                            running.log.error("%s failed: %s", name, failure)
                             failed.add(name)
                 for action, name in self._new_requests():
                     if name in own and action == "restart":

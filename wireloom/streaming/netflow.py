@@ -74,6 +74,7 @@ class NetflowJob(FlowJob):
     """Keeps the seven counter tables. A late record raises the counters of its own minute."""
 
     name = "netflow"
+    label = "FLOW"
     tables = tuple(COUNTER_TABLES.values())
 
     def apply(self, records: DataFrame, changes: Transaction) -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.domain.flat_records import LINKED_FIELDS, LINKED_RECORD_SCHEMA, flatten
@@ -10,6 +10,8 @@ from wireloom.domain.scans import (
     ALERT_KEY,
     DEFAULT_RULES,
     GROUP_KEY,
+    HALF_OPEN,
+    PROBE,
     SCAN_FIELDS,
     SCAN_TOPICS,
     ScanRules,
@@ -19,6 +21,7 @@ from wireloom.domain.scans import (
     scan_alert_id,
 )
 from wireloom.functions.columns import or_zero, sums
+from wireloom.functions.network import is_private
 from wireloom.functions.times import BUCKET_SECONDS, DAY, HOUR, floor_to
 from wireloom.operators.skew import lookup_join
 from wireloom.sinks.store import Store, Transaction
@@ -91,8 +94,11 @@ class PortScanJob(ScanJob):
     """
 
     name = "portscan"
+    label = "SCAN"
     tables = (SCAN_ALERTS, SCAN_EVIDENCE, GROUP_COUNTS, HELD_PROBES)
-    needs_lines = True
+
+    def needs_text(self) -> Column:
+        return F.expr(f"({PROBE}) OR ({HALF_OPEN})") & is_private("dip")
 
     def apply(self, records: DataFrame, changes: Transaction) -> None:
         store = changes.store

@@ -52,7 +52,7 @@ def resume_alert_jobs(
                 "%s cannot resume from offset %s and falls back to the newest, %s",
                 *(point.reader_name, point.saved_offset, point.start_offset),
             )
-    start = {"start": Start.SAVED_OFFSETS, "start_offsets": as_offsets(partitions)}
+    start = {"start": Start.SAVED_OFFSETS, "start_offsets": as_offsets(partitions, "start_offset")}
     wait_for_all(RunningJob(job, source, stores[name], **start) for name, job in jobs.items())
 
     parts = [points.select("topic", "msg_partition", "end_offset")]

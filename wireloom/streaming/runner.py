@@ -15,17 +15,15 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wireloom.domain.offsets import as_offsets, end_offset
+from wireloom.domain.offsets import as_offsets, end_offset, furthest
 from wireloom.sinks.store import Store, Transaction
 from wireloom.sinks.tables import Table
 from wireloom.sources.feeds import FileSource, MessageSource, Offsets, Subscription
 from wireloom.sources.records import POSITION_SCHEMA, unusable, usable
 
-log = logging.getLogger(__name__)
-
 BATCHES_PER_PACK = 100
 _POLL_SECONDS = 0.03
 
@@ -40,14 +38,21 @@ INTAKE = Table(
 class StreamJob(ABC):
     """What a job reads and what it does with a batch.
 
-    ``topics`` lists the topics per feed; an empty list means all. ``needs_lines`` keeps the text
-    of usable lines for :meth:`apply`, which is otherwise dropped before the batch is cached.
+    ``topics`` lists the topics per feed; an empty list means all.
     """
 
     name: str
     topics: Mapping[str, Sequence[str]]
     tables: Sequence[Table]
-    needs_lines = False
+
+    @property
+    def label(self) -> str:
+        """What settings, logs and health checks call the job; ``name`` is its reader name."""
+        return self.name.upper()
+
+    def needs_text(self) -> Column:
+        """The usable records whose ``line`` must stay for :meth:`apply`; caching it is costly."""
+        return F.lit(False)
 
     @abstractmethod
     def parse(self, messages: DataFrame) -> DataFrame:
@@ -84,6 +89,7 @@ class RunningJob:
     ):
         self.job = job
         self.store = store
+        self.log = logging.LoggerAdapter(logging.getLogger(__name__), {"job": job.label})
         self._batches_left = stop_after
         self._in_batch = threading.Lock()
         self._stopping = threading.Event()
@@ -96,8 +102,7 @@ class RunningJob:
             for feed, topics in job.topics.items()
         ]
         lines = job.parse(functools.reduce(DataFrame.union, feeds).drop("msg_key"))
-        if not job.needs_lines:
-            lines = lines.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
+        lines = lines.withColumn("line", F.when(F.isnotnull("reason") | job.needs_text(), lines.line))
         writer = lines.writeStream.foreachBatch(self._take_batch).option(
             "checkpointLocation", store.folder.path(self._progress["checkpoint"])
         )
@@ -120,7 +125,7 @@ class RunningJob:
         """Let the batch under way finish, then stop."""
         self._stopping.set()
         with self._in_batch:
-            log.info("stopping %s", self.job.name)
+            self.log.info("stopping %s", self.job.label)
         self.query.stop()
 
     def _take_batch(self, lines: DataFrame, batch_id: int) -> None:
@@ -139,11 +144,18 @@ class RunningJob:
 
     def _commit_batch(self, lines: DataFrame, batch_id: int) -> None:
         with self.store.transaction() as changes:
-            lines = changes.cache(lines)
-            changes.add(QUARANTINE, unusable(lines).hint("rebalance"))
+            # Counting fills the cache before the writes, which run side by side, ask for it.
+            taken, rejected = changes.cache(lines).selectExpr("count(*)", "count(reason)").first()
+            if rejected:
+                changes.add(QUARANTINE, unusable(lines).hint("rebalance"))
             changes.add(INTAKE, _intake(lines).withColumn("batch_id", F.lit(batch_id)))
             self.job.apply(usable(lines), changes)
             changes.notes["progress"] = self._progress | {"batch": batch_id}
+        self.log.log(
+            logging.WARNING if rejected else logging.INFO,
+            "%s committed batch %d: %d lines, %d quarantined",
+            *(self.job.label, batch_id, taken, rejected),
+        )
 
 
 def wait_for_all(running: Iterable[RunningJob]) -> list[Store]:
@@ -164,18 +176,8 @@ def run_over_tables(job: StreamJob, spark: SparkSession, data_dir: str) -> Store
 def next_offsets(store: Store) -> Offsets:
     """The first unread offset of every partition that the store's job has started on."""
     ends = store.read(INTAKE).groupBy("topic", "msg_partition")
-    read = as_offsets(ends.agg(F.max("end_offset").alias("start_offset")).collect())
-    return _furthest(store.latest().notes.get("progress", {}).get("offsets", {}), read)
-
-
-def _furthest(*choices: Offsets) -> Offsets:
-    furthest: Offsets = {}
-    for offsets in choices:
-        for topic, partitions in offsets.items():
-            known = furthest.setdefault(topic, {})
-            for partition, offset in partitions.items():
-                known[partition] = max(offset, known.get(partition, offset))
-    return furthest
+    read = as_offsets(ends.agg(F.max("end_offset").alias("end_offset")).collect(), "end_offset")
+    return furthest(store.latest().notes.get("progress", {}).get("offsets", {}), read)
 
 
 def _prepare_progress(store: Store, start: Start, offsets: Offsets) -> dict:
@@ -184,7 +186,7 @@ def _prepare_progress(store: Store, start: Start, offsets: Offsets) -> dict:
     if progress and start is Start.CHECKPOINT:
         return progress
     if progress and start is Start.SAVED_OFFSETS:
-        offsets = _furthest(offsets, next_offsets(store))
+        offsets = furthest(offsets, next_offsets(store))
     progress = {"checkpoint": f"_checkpoints/{uuid.uuid4().hex}", "batch": -1, "offsets": offsets}
     with store.transaction() as changes:
         if start is Start.FRESH:

@@ -26,7 +26,7 @@ def offsets_by_reader(plan: DataFrame) -> dict[str, Offsets]:
     """A :func:`subscription_plan`, which has a row per partition, as the jobs take it."""
     points = plan.collect()
     return {
-        reader: as_offsets(point for point in points if point.reader == reader)
+        reader: as_offsets((point for point in points if point.reader == reader), "start_offset")
         for readers in READERS.values()
         for reader in readers
     }
