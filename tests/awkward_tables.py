@@ -63,8 +63,8 @@ def _time(dice):
 
 
 def _geo(dice):
-    coordinates = ["12.50", "-3", "1e3", "4.", ""]
-    return _some(dice, Country=WORDS[:3] + [""], Province=WORDS[-3:], Lng=coordinates, Lat=coordinates)
+    degrees = ["12.50", "-3", "1e3", "4.", ""]
+    return _some(dice, Country=[*WORDS[:3], ""], Province=WORDS[-3:], Lng=degrees, Lat=degrees)
 
 
 def _traffic_record(dice):
@@ -81,7 +81,9 @@ def _traffic_record(dice):
         "ConnSt": _some(dice, FlowUp=sizes, FlowDown=sizes, PktUp=[0, 3], PktDown=[0, 4]),
         "ConnTime": _some(dice, Start=[_time(dice)], End=[_time(dice)]),
         "ServSt": _some(dice, FlowUp=sizes, FlowDown=sizes, PktUp=[4, 5, 5, 5]),
-        "Tcp": _some(dice, Handshake12=flags, Handshake23=flags, SynAckDelay=range(9), RetranUp=[0, 2]),
+        "Tcp": _some(
+            dice, Handshake12=flags, Handshake23=flags, SynAckDelay=range(9), RetranUp=[0, 2]
+        ),
         "Http": _some(
             dice, Host=WORDS, Url=WORDS, UserAgent=WORDS, StateCode=[399, 400, 499, 500, 600],
             ContentLen=sizes,
@@ -133,10 +135,12 @@ def _chain():
 def _intrusion(dice, about):
     conn = about["Conn"] if isinstance(about["Conn"], dict) else {}
     return _some(
-        dice, Time=[_time(dice), about["Time"]], Src_ip=[conn.get("Sip")], Dest_ip=[conn.get("Dip")],
+        dice, Time=[_time(dice), about["Time"]],
+        Src_ip=[conn.get("Sip")], Dest_ip=[conn.get("Dip")],
         Src_port=[conn.get("Sport")], Dest_port=[conn.get("Dport")], Proto=[conn.get("Proto")],
         Vendor_type=["DDos", "ddos", "CandC", " CandC", "Misc-Attack"], Details=WORDS, Engine=WORDS,
-        Severity=[1, 5], Offline_Tag=["offline"], Src_ip_info=[_geo(dice)], Dest_ip_info=[_geo(dice)],
+        Severity=[1, 5], Offline_Tag=["offline"],
+        Src_ip_info=[_geo(dice)], Dest_ip_info=[_geo(dice)],
     )
 
 
@@ -163,7 +167,8 @@ def _web_attack(dice):
 def _messages(dice, records, topics, first_partition=0):
     rows, offset = [], 0
     for start in range(0, len(records), 4):
-        lines = [json.dumps(record) + dice.choice(["", "\r"]) for record in records[start : start + 4]]
+        together = records[start : start + 4]
+        lines = [json.dumps(record) + dice.choice(["", "\r"]) for record in together]
         if dice.random() < 0.2:
             lines.insert(dice.randrange(len(lines) + 1), dice.choice(BAD_LINES))
         topic = dice.choice(topics)
@@ -171,8 +176,8 @@ def _messages(dice, records, topics, first_partition=0):
         for payload in [lines, lines, []] if resent else [lines]:
             offset += dice.choice([1, 1, 1, 3, 5_000])
             arrived = T0 + dice.choice([-60.5, -60, 59.9, 60, 179.9, 180, 600, 4_000])
-            partition = first_partition + dice.randrange(2)
-            rows.append(message(offset, *payload, topic=topic, partition=partition, arrived=arrived))
+            place = {"topic": topic, "partition": first_partition + dice.randrange(2)}
+            rows.append(message(offset, *payload, arrived=arrived, **place))
     dice.shuffle(rows)
     return rows
 
@@ -180,12 +185,13 @@ def _messages(dice, records, topics, first_partition=0):
 def _job_logs(dice):
     valid = ["2024-03-10 02:30:00", "2024-03-10 02:59:59", "2024-02-29 00:00:00"]
     invalid = ["2024-02-30 01:00:00", "2024-03-10 24:00:00", "2024-3-10 02:30:00", f"{valid[0]}\n"]
+    strange_text = 'a "b" \\ \r \N{LINE SEPARATOR} \N{ARABIC-INDIC DIGIT THREE}'
     return _rows(
         dice, 400, job=["IDS", "Flow", "SCAN", " WAF", "a/b=é", "x" * 300, "", None],
         logged_at=valid * 3 + invalid + ["", None],
         log_level=["ERROR", "error", "Critical", "warning", " error", "warn", "debug", None],
         func=["save", "", None],
-        message=["row 12 of 345", "row 6 of 7\nmore 8", 'a "b" \\ \r  ٣', "", "\n", None],
+        message=["row 12 of 345", "row 6 of 7\nmore 8", strange_text, "", "\n", None],
     )
 
 
@@ -197,7 +203,8 @@ def _health_checks(dice):
             if dice.random() < (0.3 if number < 40 else 0.005):
                 mark = dice.choice([None, 0, 4, 5, 6])
             offset += dice.choice([0, 7, 7, 7, -3])
-            lines = [f"xdr:0:{offset}", f"xdr:00:{offset - 1}", "xdr:1:5", "xdr:1", ":1:2", "x:1:2\r"]
+            lines = [f"xdr:0:{offset}", f"xdr:00:{offset - 1}", "xdr:1:5"]
+            lines += ["xdr:1", ":1:2", "x:1:2\r"]
             listing = "\n".join(dice.sample(lines, 5)) if dice.random() < 0.95 else None
             check = {
                 "watch_id": watch,
@@ -240,7 +247,8 @@ def _database(dice):
     )
     readers = ["idsids-alert0", "vdsvds-alert0", "wafwaf-alert1", "netflowxdr0", "portscanxdr1"]
     offsets = [20_000, -1, 10**12, None, 0]
-    saved = [*zip(readers, offsets, strict=True), ("idsids-alert0", None), ("gone0", 3), ("gone1", -1)]
+    saved = list(zip(readers, offsets, strict=True))
+    saved += [("idsids-alert0", None), ("gone0", 3), ("gone1", -1)]
     return {
         "stored_alerts": numbered("alert_id", alerts),
         "alert_edits": edits,

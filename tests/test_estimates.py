@@ -58,8 +58,9 @@ def test_quantiles(spark, data_dir):
         values = truth[row[:3]]
         assert row.records == len(values)
         assert row.estimate in values
-        assert bisect.bisect_left(values, row.estimate) <= (row.percent + 0.1) / 100 * len(values) + 1
-        assert bisect.bisect_right(values, row.estimate) >= (row.percent - 0.1) / 100 * len(values) - 1
+        rank, slack = row.percent / 100 * len(values), 0.001 * len(values) + 1
+        assert bisect.bisect_left(values, row.estimate) <= rank + slack
+        assert bisect.bisect_right(values, row.estimate) >= rank - slack
 
 
 def test_heavy_services(spark, data_dir):
@@ -80,7 +81,8 @@ def test_host_rank_equals_twenty_plain_iterations(spark, awkward_dir):
     for _ in range(20):
         shared = 0.15 + 0.85 * sum(scores[host] for host in hosts if not out_links[host])
         scores = {
-            host: shared / len(hosts) + 0.85 * sum(scores[src] / out_links[src] for src in sources[host])
+            host: shared / len(hosts)
+            + 0.85 * sum(scores[src] / out_links[src] for src in sources[host])
             for host in hosts
         }
     ranked = host_rank(spark, awkward_dir).collect()

@@ -49,7 +49,8 @@ def test_a_job_reads_rows_in_the_connectors_layout(spark, store):
 
     class StandIn(DataSource):
         def schema(self):
-            return "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+            return """key binary, value binary, topic string, partition int, offset bigint,
+                timestamp timestamp"""
 
         def simpleStreamReader(self, schema):
             return OneMessage()

@@ -114,7 +114,8 @@ def test_run_status_and_export_from_the_command_line(spark, tmp_path, config, ca
 def test_the_watchdog_requests_a_restart_of_the_watched_job_once(tmp_path, config, awkward_dir):
     for _ in range(2):
         main(["watch", "scan", "--config", config, "--checks", awkward_dir])
-    assert [path.suffixes for path in tmp_path.glob("out/_requests/[0-9]*")] == [[".restart", ".SCAN"]]
+    (request,) = tmp_path.glob("out/_requests/[0-9]*")
+    assert request.suffixes == [".restart", ".SCAN"]
 
 
 def test_a_job_that_stops_while_messages_arrive_is_noticed(spark, tmp_path, config):

@@ -27,12 +27,15 @@ def scores(rows):
     return {row[0]: row.score for row in rows.collect()}
 
 
+def traffic_and_labels(spark, data_dir):
+    return [read_table(spark, data_dir, name) for name in ("traffic_messages", "host_labels")]
+
+
 def test_scanners_are_recognised_among_held_out_hosts(spark, large_sample_dir, tmp_path):
-    tables = [read_table(spark, large_sample_dir, name) for name in ("traffic_messages", "host_labels")]
-    hosts = score_sources(*tables, str(tmp_path)).collect()
+    hosts = score_sources(*traffic_and_labels(spark, large_sample_dir), str(tmp_path)).collect()
     for host in hosts:
-        held_out = hashlib.md5(host.host.encode()).hexdigest()[0] in "0123"
-        assert host.data_split == (("test" if held_out else "train") if host.host_label else "unlabelled")
+        split = "test" if hashlib.md5(host.host.encode()).hexdigest()[0] in "0123" else "train"
+        assert host.data_split == (split if host.host_label else "unlabelled")
     area = area_under_roc(hosts, "host_label", "scanner")
     assert area >= 0.85
     reported = json.loads((tmp_path / "quality.json").read_text())
@@ -40,7 +43,7 @@ def test_scanners_are_recognised_among_held_out_hosts(spark, large_sample_dir, t
 
 
 def test_held_out_labels_do_not_reach_the_scanner_model(spark, sample_dir, tmp_path):
-    messages, labels = (read_table(spark, sample_dir, name) for name in ("traffic_messages", "host_labels"))
+    messages, labels = traffic_and_labels(spark, sample_dir)
     without_tests = labels.where("md5(host) >= '4'")
     assert scores(score_sources(messages, labels, f"{tmp_path}/a")) == pytest.approx(
         scores(score_sources(messages, without_tests, f"{tmp_path}/b"))
@@ -77,7 +80,8 @@ def test_awkward_rows_all_get_a_score(spark, awkward_dir, model):
 
 
 def test_held_out_connections_get_their_class(spark, sample_dir, tmp_path):
-    classified = classify_connections(read_table(spark, sample_dir, "traffic_messages"), str(tmp_path))
+    messages = read_table(spark, sample_dir, "traffic_messages")
+    classified = classify_connections(messages, str(tmp_path))
     tested = classified.where("data_split = 'test'").collect()
     assert np.mean([row.predicted_class == row.known_class for row in tested]) >= 0.8
     reported = spark.read.parquet(f"{tmp_path}/accuracy").collect()
@@ -127,6 +131,7 @@ def test_an_hour_stands_out_only_against_the_hosts_own_habits(spark, tmp_path):
     records += [connection(None), connection(time=None), connection("10.0.3.1", up=-5)]
     data_dir = write_tables(tmp_path, traffic_messages=[message(0, *records)])
     first, *others = host_anomaly_scores(spark, data_dir).orderBy(F.desc("score")).collect()
-    assert (first.host, first.hour_start, first.main_trait) == ("10.0.2.2", T0 + 11 * 3600, "flow_up")
+    assert (first.host, first.hour_start) == ("10.0.2.2", T0 + 11 * 3600)
+    assert first.main_trait == "flow_up"
     assert first.score > 10
     assert all(0 <= row.score < 3 for row in others)

@@ -100,7 +100,8 @@ def test_modes_medians_and_distinct_counts_are_exact(rows, table):
     counts = checkpoint(value_counts(table, ["key"], ["place", "value"], total=F.sum("value")))
     summary = counts.groupBy("key").agg(F.sum("total"), F.count("value"), most_frequent("value"))
     values = {
-        key: [value for *_, value in group if value is not None] for key, group in by_key(rows).items()
+        key: [value for *_, value in group if value is not None]
+        for key, group in by_key(rows).items()
     }
     assert bag(summary.collect()) == bag(
         (key, sum(found), len(set(found)), min(statistics.multimode(found)))
@@ -112,9 +113,9 @@ def test_modes_medians_and_distinct_counts_are_exact(rows, table):
 
 def test_sessions_merge_spans_that_contain_or_nearly_touch_each_other(spark):
     spans = [(0, 100), (20, 30), (109, 109), (119, 125), (134, 134), (-10, -10), (-19, -19)]
-    table = literal_table(spark, [("k", *span, 1) for span in spans], "k string, a int, b int, n int")
+    table = literal_table(spark, [(0, *span, 1) for span in spans], "k int, a int, b int, n int")
     merged = merge_sessions(table, ["k"], "a", "b", 10, [F.sum("n").alias("n")])
-    assert sorted(row[1:] for row in merged.collect()) == [(-19, -10, 2), (0, 109, 3), (119, 134, 2)]
+    assert sorted(merged.drop("k").collect()) == [(-19, -10, 2), (0, 109, 3), (119, 134, 2)]
 
 
 @pytest.mark.usefixtures("any_size")
@@ -133,7 +134,8 @@ def test_lookback_includes_both_ends_of_its_span(spark, rows, table):
 def test_components_join_long_chains_and_hubs(spark):
     chain = [f"c{number:03}" for number in range(120)]
     star = ["hub", *(f"s{number}" for number in range(100))]
-    links = [*itertools.pairwise(chain), *((leaf, "hub") for leaf in star[1:]), ("x", "y"), ("y", "x")]
+    links = [*itertools.pairwise(chain), *((leaf, "hub") for leaf in star[1:])]
+    links += [("x", "y"), ("y", "x")]
     found = graphs.connected_components(literal_table(spark, links, "src string, dst string"))
     groups = by_key(found.select("leader", "vertex").collect()).values()
     assert sorted(sorted(vertex for _, vertex in group) for group in groups) == [

@@ -18,7 +18,8 @@ from wireloom.sources.tables import literal_table
 
 def payloads(spark, *texts):
     rows = [("xdr", 0, offset, text) for offset, text in enumerate(texts)]
-    return literal_table(spark, rows, "topic string, msg_partition int, msg_offset long, payload string")
+    schema = "topic string, msg_partition int, msg_offset bigint, payload string"
+    return literal_table(spark, rows, schema)
 
 
 def expected_reason(line):
@@ -75,11 +76,13 @@ def mutations(count):
 
 
 def test_the_parser_is_exactly_as_strict_as_json(spark):
-    lines = [*mutations(4_000), '{"a":NaN}', '{"a":1}]}', '{"a":1},{"b":2}', "﻿{}", "{ }", "1", ""]
+    lines = [*mutations(4_000), '{"a":NaN}', '{"a":1}]}', '{"a":1},{"b":2}']
+    lines += ["\N{ZERO WIDTH NO-BREAK SPACE}{}", "{ }", "1", ""]
     fields = connection_fields("dport", flow_down="ConnSt.FlowDown")
     messages = payloads(spark, *lines)
     parsed = parse_lines(split_lines(messages), fields).collect()
-    assert {row.line: row.reason for row in parsed} == {line: expected_reason(line) for line in lines}
+    expected = {line: expected_reason(line) for line in lines}
+    assert {row.line: row.reason for row in parsed} == expected
     usable = [row for row in parsed if row.reason is None]
     assert len(usable) > 500
     for row in usable:
@@ -97,7 +100,8 @@ def test_lines_keep_their_numbers_and_a_null_payload_is_reported(spark):
 
 
 def test_a_required_field_is_found_under_an_escaped_key(spark):
-    messages = payloads(spark, r'{"Http":{"Host":"a"}}', '{"Http":{"Host":""}}', '{"Time":1}')
+    escaped = r'{"Http":{"\u0048ost":"a"}}'
+    messages = payloads(spark, escaped, '{"Http":{"Host":""}}', '{"Time":1}')
     found = connections(messages, required=["host"], host="Http.Host")
     assert [row.host for row in found.collect()] == ["a"]
 
@@ -118,8 +122,8 @@ def test_nested_sections_land_in_their_own_columns(spark):
         },
     }
     lines = literal_table(spark, [(json.dumps(record),)], "line string")
-    flat = {name: value for name, value in flatten(lines).first().asDict().items() if value is not None}
-    assert flat == {
+    flat = flatten(lines).first().asDict()
+    assert {name: value for name, value in flat.items() if value is not None} == {
         **{"time": 0, "conn_proto": "udp", "app_file": "x.exe", "app_flocfile": "/captures/1"},
         **{"ftp_state": 1, "ftp_usrcount": 2, "ftp_currentdir": "/pub", "ftp_transtm": 9},
         **{"mail_msgtype": 3, "mail_usrname": "ann", "mail_acstype": 8},
@@ -127,7 +131,8 @@ def test_nested_sections_land_in_their_own_columns(spark):
         **{"serv_vfy": 0, "sc_floc_sgnt": "server", "cli_vfy": 1, "cc_floc_sgnt": "client"},
     }
     exported = flatten_by_section(lines).first()
-    assert (exported.App_File, exported.Http_Host, exported.Tcp_Handshake12) == ("/captures/1", "", 0)
+    assert exported.App_File == "/captures/1"
+    assert (exported.Http_Host, exported.Tcp_Handshake12) == ("", 0)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -186,4 +191,5 @@ def test_numbers_become_their_shortest_plain_decimal(spark):
 def test_leaves_are_found_at_any_depth(spark):
     line = '{"k":' * 20 + '[1, "é", {}]' + "}" * 20
     (leaf,) = json_leaves(untyped_records(payloads(spark, line)), "record").collect()
-    assert (leaf.path, leaf.leaf_kind, leaf.leaf_value) == ("___".join("k" * 20), "list", '[1,"é",{}]')
+    assert leaf.path == "___".join("k" * 20)
+    assert (leaf.leaf_kind, leaf.leaf_value) == ("list", '[1,"é",{}]')

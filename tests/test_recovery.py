@@ -6,31 +6,35 @@ from tests.support import T0, assert_matches_sql, bag, connection, message, writ
 from wireloom.domain.engines import ENGINES
 from wireloom.plans import stored_alerts, upserts
 from wireloom.plans.backfill import BACKFILLED_FLOWS, FILE_QUARANTINE, backfill
+from wireloom.plans.offsets import READER_OFFSETS
 from wireloom.plans.records import quarantine_lines, validate_lines
 from wireloom.plans.watchdogs import RESTART_REQUESTS, find_stalls, of_jobs, request_restarts
 from wireloom.sinks.store import Store
 from wireloom.sources.feeds import TRAFFIC, FileSource, Subscription
 from wireloom.sources.tables import read_table
 from wireloom.streaming.netflow import PROTOCOL_MINUTES, ProtocolMinutesJob
-from wireloom.streaming.recovery import READER_OFFSETS, catch_up, resume_alert_jobs
+from wireloom.streaming.recovery import catch_up, resume_alert_jobs
 from wireloom.streaming.runner import INTAKE
 
 
 def batch_sizes(store):
-    return [size for _, size in sorted(store.read(INTAKE).groupBy("batch_id").sum("messages").collect())]
+    batches = store.read(INTAKE).groupBy("batch_id").sum("messages")
+    return [size for _, size in sorted(batches.collect())]
 
 
 def test_a_second_run_from_the_new_offsets_stores_nothing(spark, awkward_dir, store, caplog):
     def resume(offsets):
         outputs = {engine.name: Store.scratch(spark, "alerts") for engine in ENGINES}
-        return resume_alert_jobs(FileSource.of_tables(awkward_dir), offsets, outputs, store).collect()
+        source = FileSource.of_tables(awkward_dir)
+        return resume_alert_jobs(source, offsets, outputs, store).collect()
 
     first = resume(read_table(spark, awkward_dir, "stored_offsets"))
     assert any(row.alerts for row in first)
     assert "wafwaf-alert1 cannot resume" in caplog.text
     saved = dict(store.read(READER_OFFSETS).collect())
     assert saved["gone0"] == 3
-    assert all(saved[f"{row.topic[:3]}{row.topic}{row.msg_partition}"] == row.end_offset for row in first)
+    for row in first:
+        assert saved[f"{row.topic[:3]}{row.topic}{row.msg_partition}"] == row.end_offset
     second = resume(store.read(READER_OFFSETS))
     assert {(row.resumed, row.messages, row.alerts) for row in second} == {(True, 0, 0)}
 
@@ -76,8 +80,10 @@ def test_scan_ids_last_and_name_their_evidence(spark, awkward_dir, store):
 
 
 def test_edits_are_counted_and_unknown_kinds_set_aside(spark, tmp_path, store):
-    alerts = [{"alert_id": n, "target_table": "t", "alert_time": 0, "severity": 1} for n in range(4)]
-    steps = [(0, "update", 2), (1, "update", 1), (2, "delete", 1), (3, "review", 1), (9, "insert", 1)]
+    values = {"target_table": "alert_ids", "alert_time": 0, "severity": 1}
+    alerts = [{"alert_id": number, **values} for number in range(4)]
+    steps = [(0, "update", 2), (1, "update", 1), (2, "delete", 1)]
+    steps += [(3, "review", 1), (9, "insert", 1)]
     edits = [
         {"edit_id": number, "alert_id": alert, "edit_kind": kind, "severity": severity}
         for number, (alert, kind, severity) in enumerate(steps)
@@ -85,7 +91,8 @@ def test_edits_are_counted_and_unknown_kinds_set_aside(spark, tmp_path, store):
     write_tables(tmp_path, stored_alerts=alerts, alert_edits=edits * 2)
     tables = [read_table(spark, tmp_path, name) for name in ("stored_alerts", "alert_edits")]
     assert stored_alerts.apply_edits(*tables, store) == {"added": 1, "changed": 1, "removed": 1}
-    assert [row.edit_kind for row in store.read(stored_alerts.REJECTED_EDITS).collect()] == ["review"]
+    (rejected,) = store.read(stored_alerts.REJECTED_EDITS).collect()
+    assert rejected.edit_kind == "review"
 
 
 def test_loading_an_hour_again_replaces_only_that_hour(tmp_path, store):
@@ -119,11 +126,12 @@ def test_the_quarantine_is_divided_by_reason_and_reported(spark, awkward_dir, tm
     assert sorted(path.name for path in tmp_path.glob("lines/reason=*")) == [
         f"reason={reason}" for reason in reasons
     ]
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/line_counts"), "topic_line_counts", awkward_dir)
+    reported = spark.read.parquet(f"{tmp_path}/line_counts")
+    assert_matches_sql(reported, "topic_line_counts", awkward_dir)
 
 
 def test_each_stall_gets_one_restart_request(spark, awkward_dir, store):
     stalls = find_stalls(of_jobs(read_table(spark, awkward_dir, "health_checks"), ["scan"]))
     assert request_restarts(stalls, "stall", store).count() == stalls.count() > 0
     assert request_restarts(stalls, "stall", store).count() == 0
-    assert store.read(RESTART_REQUESTS).groupBy("job").count().collect() == [("SCAN", stalls.count())]
+    assert store.read(RESTART_REQUESTS).select("job").collect() == [("SCAN",)] * stalls.count()

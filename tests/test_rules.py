@@ -32,14 +32,18 @@ SHARED_RULES = {
         {MINUTE + 30: MINUTE, MINUTE + 31: MINUTE + 30, MINUTE + 59: MINUTE + 30, -1: -30, None: 0},
     ),
     "protocol_name": (network.protocol_name, {6: "tcp", 17: "udp", 1: "udp", None: "udp"}),
-    "port_class": (network.port_class, {80: "internal", 6: "internal", 22: "external", None: "external"}),
+    "port_class": (
+        network.port_class,
+        {80: "internal", 6: "internal", 22: "external", None: "external"},
+    ),
     "address_number": (
         network.address_number,
         {
             "0.0.0.0": 0,
             "1.2.3.004": 16_909_060,
             "255.255.255.255": 2**32 - 1,
-            **dict.fromkeys(["1.2.3", "1.2.3.256", "1.2.3.0004", "1.2.3.4\n", "١.2.3.4", "::1", None]),
+            **dict.fromkeys(["1.2.3", "1.2.3.256", "1.2.3.0004", "1.2.3.4\n"]),
+            **dict.fromkeys(["\N{ARABIC-INDIC DIGIT ONE}.2.3.4", "::1", None]),
         },
     ),
     "is_private": (
@@ -88,8 +92,8 @@ def test_unknown_log_levels_rank_as_info(spark):
 
 
 def test_only_real_times_in_the_exact_form_are_parsed(spark):
-    wrong = ["2023-02-29 00:00:00", "2024-01-01 00:00:60", "2024-01-01T00:00:00", "2024-01-01", None]
-    cases = {"2024-03-10 02:30:00": 1_710_037_800, **dict.fromkeys(wrong)}
+    wrong = ["2023-02-29 00:00:00", "2024-01-01 00:00:60", "2024-01-01T00:00:00", "2024-01-01"]
+    cases = {"2024-03-10 02:30:00": 1_710_037_800, None: None, **dict.fromkeys(wrong)}
     assert_gives(spark, times.parse_clock_text, cases)
 
 
@@ -110,4 +114,5 @@ def test_local_midnight_follows_summer_time(spark):
 
 
 def test_now_is_the_present(spark):
-    assert spark.range(1).select(times.now_seconds()).first()[0] == pytest.approx(time.time(), abs=60)
+    (now,) = spark.range(1).select(times.now_seconds()).first()
+    assert now == pytest.approx(time.time(), abs=60)

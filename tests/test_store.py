@@ -50,6 +50,13 @@ def test_a_failed_write_hides_the_whole_transaction(store):
     assert store.latest().notes == {}
 
 
+def test_a_snapshot_does_not_move_with_the_store(store):
+    add(store, (1, 1))
+    snapshot = store.snapshot()
+    add(store, (1, 1))
+    assert held(snapshot, EVENTS) == held(snapshot, COUNTS) == [(1, 1)]
+
+
 def test_the_slower_of_two_writers_is_refused(store):
     with pytest.raises(FileExistsError), store.transaction() as changes:
         changes.add(EVENTS, rows(store, (9, 9)))
@@ -85,7 +92,8 @@ def test_periods_cover_both_packed_and_recent_rows(store):
 def test_lookup_combines_just_the_wanted_rows(store):
     add(store, (1, 1), (2, 1), (101, 1))
     add(store, (1, 4))
-    assert store.lookup(COUNTS, rows(store, (1, 0), (1, 0), (7, 0)).select("time")).collect() == [(1, 5)]
+    wanted = rows(store, (1, 0), (1, 0), (7, 0)).select("time")
+    assert store.lookup(COUNTS, wanted).collect() == [(1, 5)]
 
 
 def test_a_delivery_is_applied_once(store):

@@ -1,5 +1,6 @@
 """Batch boundaries, reading order, replays and restarts must not change what a job stores."""
 
+import threading
 from pathlib import Path
 
 import pytest
@@ -65,7 +66,9 @@ def sessions(store):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_three_runs_in_random_order_equal_one(spark, awkward_dir, tmp_path, store, monkeypatch, name):
+def test_three_runs_in_random_order_equal_one(
+    spark, awkward_dir, tmp_path, store, monkeypatch, name
+):
     monkeypatch.setattr(runner, "BATCHES_PER_PACK", 2)
     job, result = JOBS[name]
     if isinstance(job, ClassCounterJob):
@@ -136,6 +139,43 @@ def test_starting_without_the_checkpoint_or_afresh(tmp_path, source, store):
     assert [row.messages for row in store.read(INTAKE).collect()] == [3]
 
 
+def test_a_lost_checkpoint_is_replaced_by_the_saved_offsets(tmp_path, source, store):
+    deliver(tmp_path, "traffic_messages", [message(1, connection())])
+    RunningJob(netflow.ProtocolMinutesJob(), source, store).wait()
+    with store.transaction() as changes:
+        changes.notes["progress"] = changes.notes["progress"] | {"checkpoint": "_checkpoints/lost"}
+    deliver(tmp_path, "traffic_messages", [message(2, connection())])
+    assert sessions(RunningJob(netflow.ProtocolMinutesJob(), source, store).wait()) == 2
+
+
+def test_a_superseded_run_cannot_write_any_more(tmp_path, source, store):
+    job = netflow.ProtocolMinutesJob()
+    (tmp_path / "traffic_messages.parquet").mkdir()
+    older = RunningJob(job, source, store, batch_seconds=0.1)
+    RunningJob(job, source, store, start=Start.SAVED_OFFSETS).wait()
+    deliver(tmp_path, "traffic_messages", [message(1, connection())])
+    with pytest.raises(StreamingQueryException, match="taken over"):
+        older.wait()
+    assert sessions(RunningJob(job, source, store).wait()) == 1
+
+
+def test_a_hanging_batch_is_cut_short_and_done_again(tmp_path, source, store):
+    hanging = threading.Event()
+
+    class Hanging(netflow.ProtocolMinutesJob):
+        def apply(self, records, changes):
+            super().apply(records, changes)
+            hanging.set()
+            records.selectExpr("java_method('java.lang.Thread', 'sleep', 600000L)").collect()
+
+    deliver(tmp_path, "traffic_messages", [message(1, connection())])
+    stuck = RunningJob(Hanging(), source, store)
+    assert hanging.wait(60)
+    stuck.stop(grace_seconds=2)
+    assert sessions(store) == 0
+    assert sessions(RunningJob(netflow.ProtocolMinutesJob(), source, store).wait()) == 1
+
+
 def test_a_scan_that_builds_up_over_batches_keeps_its_id_and_all_evidence(tmp_path, source, store):
     job = port_scan.PortScanJob(ScanRules(external_rate=0.1))
     seen = []

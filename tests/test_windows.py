@@ -6,7 +6,12 @@ from wireloom.streaming.windows import closed_flow_minutes, closed_scan_groups
 
 
 def emitted(spark, folder, windows):
-    batches = [(T0, [T0 + 30, T0 + 86_400]), (T0 + 40, [T0 + 1]), (T0 + 600, [T0 + 600]), (T0 + 601, [T0])]
+    batches = [
+        (T0, [T0 + 30, T0 + 86_400]),
+        (T0 + 40, [T0 + 1]),
+        (T0 + 600, [T0 + 600]),
+        (T0 + 601, [T0]),
+    ]
     for offset, (arrived, times) in enumerate(batches):
         records = [connection(time=time, Tcp={"Handshake12": True}) for time in times]
         deliver(folder, "traffic_messages", [message(offset, *records, arrived=arrived)])

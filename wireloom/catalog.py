@@ -17,7 +17,11 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(entry.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                own = function.__module__ == entry.name and not name.startswith("_")
-                if own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                if function.__module__ == entry.name and _is_query(function):
                     found[name] = function
     return dict(sorted(found.items()))
+
+
+def _is_query(function: Callable) -> bool:
+    parameters = list(inspect.signature(function).parameters)
+    return parameters[:2] == ["spark", "data_dir"] and not function.__name__.startswith("_")

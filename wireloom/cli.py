@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wireloom.catalog import named_queries
+from wireloom.domain.offsets import offsets_by_reader
 from wireloom.functions.logs import LEVELS
 from wireloom.plans.backfill import backfill
 from wireloom.plans.watchdogs import find_idle_alarms, find_stalls, of_jobs, request_restarts
@@ -29,7 +30,7 @@ from wireloom.streaming.monitoring import JobLogTable, record_health_checks
 from wireloom.streaming.netflow import NetflowJob
 from wireloom.streaming.recovery import DEFAULT_INTAKE_CAP, catch_up
 from wireloom.streaming.runner import Start
-from wireloom.streaming.subscriptions import offsets_by_reader, subscription_plan
+from wireloom.streaming.subscriptions import subscription_plan
 
 Arguments = argparse.Namespace
 
@@ -182,7 +183,7 @@ def _properties(path: str) -> dict[str, str]:
 
 
 _OPTIONS = {
-    "jobs": {"nargs": "*", "type": _checked(_job), "help": "IDS, VDS, WAF, FLOW, SCAN; default all"},
+    "jobs": {"nargs": "*", "type": _checked(_job), "help": "any of IDS VDS WAF FLOW SCAN"},
     "tables": {"nargs": "+", "help": "output tables, such as netflowp or class_counts"},
     "--config": {"required": True, "type": _checked(Settings.load), "help": "TOML settings file"},
     "--data": {"required": True, "help": "folder of the stored input tables"},
@@ -192,13 +193,13 @@ _OPTIONS = {
         "default": "yes",
         "help": "no: ignore the checkpoint and go on from the offsets saved with the tables",
     },
-    "--fresh": {"action": "store_true", "help": "ignore saved progress and begin with empty tables"},
+    "--fresh": {"action": "store_true", "help": "ignore saved progress; begin with empty tables"},
     "--once": {"action": "store_true", "help": "work off what has arrived, then end"},
     "--offsets-from": {"help": "folder with a stored_offsets table for jobs without a checkpoint"},
     "--checks": {"help": "judge the health_checks table in this folder instead of taking a check"},
     "--url": {"required": True, "help": "JDBC URL"},
     "--properties": {"type": _checked(_properties), "help": "TOML file of JDBC login settings"},
-    "--level": {"action": "append", "default": [], "type": _checked(_job_level), "help": "JOB=LEVEL"},
+    "--level": {"nargs": "*", "default": [], "type": _checked(_job_level), "help": "JOB=LEVEL"},
     "--brokers": {"help": "Kafka servers; without them topics are folders"},
     "--archive": {"required": True, "help": "folder of topic=*/arrival_hour=* folders"},
     "--first": {"required": True, "type": _checked(_hour), "help": "UTC hour, as 2024-03-09T21"},

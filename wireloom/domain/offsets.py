@@ -1,5 +1,6 @@
 """Offsets that the jobs save in the database, one row per job and topic partition."""
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Row
@@ -10,6 +11,8 @@ from wireloom.domain.flows import FLOW_TOPICS
 from wireloom.domain.scans import SCAN_TOPICS
 from wireloom.sources.feeds import ALERT, TRAFFIC, Offsets
 
+log = logging.getLogger(__name__)
+
 UNKNOWN = -1
 
 # Per feed, the topics that each job reads, under the name that the offset table has for it.
@@ -52,6 +55,20 @@ def resume_points(partitions: DataFrame, stored_offsets: DataFrame) -> DataFrame
     )
 
 
+def offsets_by_reader(points: DataFrame) -> dict[str, Offsets]:
+    """:func:`resume_points`, one row per partition, as the jobs take them. Fallbacks are logged."""
+    partitions = points.collect()
+    for row in partitions:
+        if not row.resumed:
+            warning = "%s cannot resume from offset %s and falls back to the newest, %s"
+            log.warning(warning, row.reader_name, row.saved_offset, row.start_offset)
+    return {
+        reader: as_offsets((row for row in partitions if row.reader == reader), "start_offset")
+        for readers in READERS.values()
+        for reader in readers
+    }
+
+
 def as_offsets(partitions: Iterable[Row], column: str) -> Offsets:
     """The offsets in ``column`` by ``topic`` and ``msg_partition``, as sources take them."""
     offsets: Offsets = {}

@@ -35,6 +35,7 @@ SCAN_FIELDS = (
     "answer_acknowledged",
 )
 ALERT_KEY = ("bucket_start", "conntype", "host", "scantype")
+ALERT_KEY_SCHEMA = "bucket_start bigint, conntype string, host string, scantype string"
 GROUP_KEY = (*ALERT_KEY, "port_class")
 
 # A probe is over at once, or carries next to nothing.

@@ -1,4 +1,4 @@
-"""Groups sources by how they behave, to tell workstations, visitors, gateways and scanners apart."""
+"""Groups sources by behaviour, to tell workstations, visitors, gateways and scanners apart."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession

@@ -56,7 +56,8 @@ def score_two_classes(rows: DataFrame, estimator: Estimator, folder: str) -> Dat
     scored = measured.rows.withColumn("score", F.lit(0.5))
     if quality["train_negatives"] and quality["train_positives"]:
         model = fit_and_reload(estimator, measured.rows.where("data_split = 'train'"), folder)
-        scored = model.transform(measured.rows).withColumn("score", vector_to_array("probability")[1])
+        predicted = model.transform(measured.rows)
+        scored = predicted.withColumn("score", vector_to_array("probability")[1])
     if quality["test_negatives"] and quality["test_positives"]:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
         quality["area_under_roc"] = evaluator.evaluate(scored.where("data_split = 'test'"))

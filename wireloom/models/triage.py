@@ -11,7 +11,7 @@ from wireloom.models.training import score_two_classes
 from wireloom.sources.tables import read_table
 from wireloom.workspace import new_folder
 
-_HASHED_FEATURES = 4_096
+_HASH_SLOTS = 4_096
 
 
 def with_alert_features(alerts: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def with_alert_features(alerts: DataFrame) -> DataFrame:
         "daytime_trait": F.expr(f"pmod(alert_time, {DAY}) div {3 * HOUR}"),
     }
     described = alerts.withColumns({name: value.cast("string") for name, value in traits.items()})
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(traits), outputCol="features")
+    hasher = FeatureHasher(numFeatures=_HASH_SLOTS, inputCols=list(traits), outputCol="features")
     return hasher.transform(described).drop(*traits)
 
 

@@ -3,13 +3,13 @@
 A leaf is any value that is not an object; lists are not entered.
 """
 
-import functools
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.columns import translate
+from wireloom.operators.unions import union_all
 from wireloom.workspace import measure
 
 SEPARATOR = "___"
@@ -36,7 +36,7 @@ def json_leaves(
         found = measure(condense(opened) if condense else opened, deeper=deeper)
         leaves.append(found.rows.where("rest IS NULL").drop("rest"))
         if not found.metrics["deeper"]:
-            return functools.reduce(DataFrame.unionByName, leaves)
+            return union_all(leaves)
         nodes = found.rows.where(_UNOPENED).withColumn("node", F.parse_json("rest"))
 
 

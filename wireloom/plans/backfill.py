@@ -3,7 +3,8 @@
 The archive has a folder ``topic=<name>/arrival_hour=<epoch seconds>`` per topic and hour.
 """
 
-from pyspark.sql import DataFrame
+import logging
+
 from pyspark.sql import functions as F
 
 from wireloom.domain.flows import FLOW_TOPICS, finished
@@ -11,9 +12,11 @@ from wireloom.functions.times import HOUR
 from wireloom.sinks.store import Store
 from wireloom.sinks.tables import Period, Table
 from wireloom.sources.fields import connection_fields
-from wireloom.sources.records import parse_lines, unusable, usable
+from wireloom.sources.records import parse_lines, shed_text, tally_lines, unusable, usable
 from wireloom.sources.tables import read_lines
 
+log = logging.getLogger(__name__)
+
 _BY_HOUR = Period("arrival_hour", HOUR, trusted=True)
 BACKFILLED_FLOWS = Table(
     "flows",
@@ -35,14 +38,17 @@ def backfill(store: Store, archive: str, first_hour: int, last_hour: int) -> Non
     """
     if first_hour % HOUR or last_hour < first_hour:
         raise ValueError("the range must begin at a full hour and not end before it")
-    chosen = F.col("arrival_hour").between(first_hour, last_hour) & F.col("topic").isin(*FLOW_TOPICS)
+    hours = range(first_hour, last_hour + 1, HOUR)
     fields = connection_fields(
         "proto", "sip", "dip", "end_time", flow_up="ConnSt.FlowUp", flow_down="ConnSt.FlowDown"
     )
-    archived = read_lines(store.spark, archive, topic="string", arrival_hour="bigint")
-    parsed = parse_lines(archived.where(chosen), fields)
-    hours = range(first_hour, last_hour + 1, HOUR)
+    chosen = (
+        read_lines(store.spark, archive, topic="string", arrival_hour="bigint")
+        .where(F.col("topic").isin(*FLOW_TOPICS))
+        .where(F.col("arrival_hour").between(first_hour, last_hour))
+    )
     with store.transaction() as changes:
-        lines = changes.cache(parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)")))
+        lines = changes.cache(shed_text(parse_lines(chosen, fields)))
+        log.info("backfilling %d lines, of which %d are quarantined", *tally_lines(lines))
         changes.replace(BACKFILLED_FLOWS, finished(usable(lines)), hours)
         changes.replace(FILE_QUARANTINE, unusable(lines), hours)

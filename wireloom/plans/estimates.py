@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.domain.flows import flows
-from wireloom.functions.columns import sums
 from wireloom.functions.times import DAY, HOUR, floor_to
 from wireloom.operators.skew import lookup_join
 from wireloom.sinks.store import Store
@@ -20,10 +19,11 @@ SKETCH_PRECISION = 13
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 
+_MERGED = {"records": "sum", "sketch": "hll_union_agg"}
 PEER_SKETCHES = Table(
     "peer_sketches",
     "sip string, hour_start bigint, records bigint, sketch binary",
-    by_key("sip", "hour_start", records="sum", sketch="hll_union_agg"),
+    by_key("sip", "hour_start", **_MERGED),
     Period("hour_start", DAY),
 )
 
@@ -43,7 +43,7 @@ def sketch_peers(messages: DataFrame) -> DataFrame:
 
 def estimate_peers(sketches: DataFrame) -> DataFrame:
     """Distinct services per source and hour, and per source overall under a null hour."""
-    overall = sketches.groupBy("sip").agg(*sums("records"), F.hll_union_agg("sketch").alias("sketch"))
+    overall = by_key("sip", **_MERGED)(sketches)
     return sketches.unionByName(overall, allowMissingColumns=True).select(
         "sip", "hour_start", "records", F.hll_sketch_estimate("sketch").alias("services")
     )
@@ -54,7 +54,8 @@ def estimate_quantiles(messages: DataFrame, percents: Sequence[int] = (50, 95, 9
     values = flows(messages, "start_time").selectExpr(
         "topic",
         "proto",
-        "stack(2, 'bytes', flow_up + flow_down, 'seconds', end_time - start_time) AS (measure, value)",
+        """stack(2, 'bytes', flow_up + flow_down, 'seconds', end_time - start_time)
+            AS (measure, value)""",
     )
     estimates = F.percentile_approx("value", [share / 100 for share in percents], QUANTILE_ACCURACY)
     groups = values.dropna().groupBy("topic", "proto", "measure")

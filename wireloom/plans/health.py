@@ -11,6 +11,7 @@ from wireloom.functions.logs import LEVELS, level_number
 from wireloom.functions.times import HOUR, MICROS_PER_SECOND, floor_to, parse_clock_text
 from wireloom.operators.sequences import Sequences
 from wireloom.operators.skew import hot_keys
+from wireloom.operators.unions import union_all
 from wireloom.sources.tables import literal_table, read_table
 
 _ENTRY = r"\A[^:]+:[0-9]{1,9}:[0-9]{1,18}\z"
@@ -118,12 +119,15 @@ def topic_intake_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_max_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the greatest id and the size of each output table, which the watchdogs compare."""
-    alerts = read_table(spark, data_dir, "stored_alerts").select("target_table", "alert_id")
-    flows = read_table(spark, data_dir, "stored_flow_counters").selectExpr("'netflow'", "counter_id")
-    scans = read_table(spark, data_dir, "stored_scan_alerts").selectExpr(
-        "'alert_portscan'", "scan_id"
+    names_and_ids = {
+        "stored_alerts": ("target_table", "alert_id"),
+        "stored_flow_counters": (F.lit("netflow"), "counter_id"),
+        "stored_scan_alerts": (F.lit("alert_portscan"), "scan_id"),
+    }
+    ids = union_all(
+        read_table(spark, data_dir, table).select(*columns).toDF("table_name", "id")
+        for table, columns in names_and_ids.items()
     )
-    ids = alerts.union(flows).union(scans).toDF("table_name", "id")
     return progress_marks(ids, [*ALERT_TABLE_NAMES, "netflow", "alert_portscan"])
 
 

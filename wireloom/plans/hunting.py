@@ -47,7 +47,9 @@ def resolve_domains(messages: DataFrame, max_age: int = 300) -> DataFrame:
     )
 
 
-def find_beacons(messages: DataFrame, least_contacts: int = 10, least_period: int = 30) -> DataFrame:
+def find_beacons(
+    messages: DataFrame, least_contacts: int = 10, least_period: int = 30
+) -> DataFrame:
     """Inside hosts and the outside services they contact at a steady pace.
 
     The period is the median gap between contacts. The pace is steady if four fifths of the gaps

@@ -7,12 +7,14 @@ from wireloom.domain.offsets import UNKNOWN, end_offset, reader_partitions, save
 from wireloom.functions.columns import or_zero
 from wireloom.functions.times import HOUR, floor_to
 from wireloom.sinks.store import Store
-from wireloom.sinks.tables import Table
+from wireloom.sinks.tables import Table, by_key
 from wireloom.sources.feeds import ALERT, TRAFFIC
 from wireloom.sources.tables import SCHEMAS, read_table
 from wireloom.workspace import checkpoint
 
-CORRECTED_OFFSETS = Table("reader_offsets", SCHEMAS["stored_offsets"])
+READER_OFFSETS = Table(
+    "reader_offsets", SCHEMAS["stored_offsets"], by_key("reader_name", next_offset="max")
+)
 # Offsets are unique in a partition, so a range of this width holds at most as many messages.
 OFFSET_RANGE = 32_768
 
@@ -80,7 +82,7 @@ def offset_start_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     stored_offsets = read_table(spark, data_dir, "stored_offsets")
     plan = checkpoint(plan_starts(traffic.union(alerts), stored_offsets))
     with Store.scratch(spark, "offsets").transaction() as changes:
-        changes.replace(CORRECTED_OFFSETS, plan.withColumnRenamed("start_offset", "next_offset"))
+        changes.replace(READER_OFFSETS, plan.withColumnRenamed("start_offset", "next_offset"))
     return plan
 
 

@@ -24,7 +24,7 @@ _QUARANTINE_COLUMNS = ("feed", *POSITION, "reason", "line")
 
 
 def validate_lines(traffic_messages: DataFrame, alert_messages: DataFrame) -> DataFrame:
-    """A row per unusable line, and one per topic without ``reason`` for all its usable ``lines``."""
+    """A row per unusable line, and per topic one without ``reason`` for its usable ``lines``."""
     parsed = {
         TRAFFIC: parse_lines(split_lines(traffic_messages), {}),
         ALERT: parse_alerts(alert_messages),
@@ -102,7 +102,7 @@ def sectioned_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the unusable lines of both message tables, with their position, for repair and replay."""
+    """Keep the unusable lines of both feeds, with their position, for repair and replay."""
     return quarantine_lines(_validated(spark, data_dir), new_folder(spark, "quarantine"))
 
 

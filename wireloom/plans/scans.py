@@ -16,7 +16,7 @@ from wireloom.domain.scans import (
     group_members,
     scan_records,
 )
-from wireloom.functions.columns import or_zero, sums
+from wireloom.functions.columns import sums
 from wireloom.functions.times import BUCKET_SECONDS
 from wireloom.operators.ranking import most_frequent, value_counts
 from wireloom.operators.sessions import merge_sessions
@@ -124,9 +124,10 @@ def sweep_thresholds(
     messages: DataFrame, rates: Sequence[int] = SWEPT_RATES, rules: ScanRules = DEFAULT_RULES
 ) -> DataFrame:
     """The alerts and evidence that each of ``rates``, in probes a second, would give."""
-    groups = count_groups(group_members(scan_records(messages, rules)).where("conntype = 'allconn'"))
+    probes = group_members(scan_records(messages, rules)).where("conntype = 'allconn'")
     outcomes = (
-        groups.withColumn("rate", F.explode(F.lit(list(rates))))
+        count_groups(probes)
+        .withColumn("rate", F.explode(F.lit(list(rates))))
         .where(F.col("hits") > F.col("rate") * BUCKET_SECONDS)
         .groupBy("scantype", "port_class", "rate")
         .agg(

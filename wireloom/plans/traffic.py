@@ -93,8 +93,11 @@ def find_spikes(
     minutes = dated.groupBy("sip", "minute_start").agg(*sums("flow_up"))
     # A source's history is cut into stretches. The last minutes of one are also lent to the
     # next as its baseline, so no task needs more than a stretch.
-    own, helped = (floor_to(F.col("minute_start") + shift, 16 * lookback) for shift in (0, lookback))
-    before = Window.partitionBy("sip", "stretch").orderBy("minute_start").rangeBetween(-lookback, -1)
+    stretch = 16 * lookback
+    own = floor_to("minute_start", stretch)
+    helped = floor_to(F.col("minute_start") + lookback, stretch)
+    in_order = Window.partitionBy("sip", "stretch").orderBy("minute_start")
+    before = in_order.rangeBetween(-lookback, -1)
     return (
         minutes.withColumn("stretch", F.explode(F.array_distinct(F.array(own, helped))))
         .withColumns(

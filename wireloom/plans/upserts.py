@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wireloom.domain.flows import flows, minute_counters
 from wireloom.domain.scans import (
     ALERT_KEY,
+    ALERT_KEY_SCHEMA,
     DEFAULT_RULES,
     GROUP_KEY,
     ScanRules,
@@ -42,8 +43,7 @@ FLOW_COUNTERS = Table(
 )
 NUMBERED_SCANS = Table(
     "alert_portscan",
-    "bucket_start bigint, conntype string, host string, scantype string, scan_id bigint, "
-    "stored_id bigint, hits bigint, added bigint",
+    f"{ALERT_KEY_SCHEMA}, scan_id bigint, stored_id bigint, hits bigint, added bigint",
     by_key(*ALERT_KEY, scan_id="min", stored_id="min", hits="sum", added="sum"),
     Period("bucket_start", DAY),
 )
@@ -63,7 +63,8 @@ def add_traffic(store: Store, messages: DataFrame, delivery: str) -> bool:
 
     def work(changes: Transaction) -> None:
         counters = checkpoint(minute_counters(flows(messages)))
-        changes.merge(FLOW_COUNTERS, counters.selectExpr("*", "NULL AS stored_id", "true AS raised"))
+        additions = counters.selectExpr("*", "NULL AS stored_id", "true AS raised")
+        changes.merge(FLOW_COUNTERS, additions)
 
     return store.apply_once(f"counters of {delivery}", work)
 
@@ -118,7 +119,7 @@ def netflow_counter_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     load_flow_counters(store, read_table(spark, data_dir, "stored_flow_counters"))
     messages = read_table(spark, data_dir, "traffic_messages")
     add_traffic(store, messages, table_path(data_dir, "traffic_messages"))
-    outcome = "CASE WHEN stored_id IS NULL THEN 'inserted' WHEN raised THEN 'updated' ELSE 'kept' END"
+    outcome = "if(stored_id IS NULL, 'inserted', if(raised, 'updated', 'kept'))"
     return store.read(FLOW_COUNTERS).withColumn("outcome", F.expr(outcome)).drop("raised")
 
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wireloom.functions.times import now_seconds
 from wireloom.operators.sequences import Sequences
 from wireloom.plans.health import has_hot_watch, offset_steps
 from wireloom.sinks.store import Store
@@ -18,7 +19,8 @@ from wireloom.sources.tables import read_table
 from wireloom.workspace import checkpoint
 
 RESTART_REQUESTS = Table(
-    "restart_requests", "cause string, watch_id bigint, alarm_at timestamp_ltz, job string"
+    "restart_requests",
+    "cause string, watch_id bigint, alarm_at timestamp_ltz, job string, requested_at bigint",
 )
 
 _STUCK = "sink_max_id = 0 OR sink_max_id <=> earlier_id"
@@ -77,7 +79,7 @@ def request_restarts(alarms: DataFrame, cause: str, store: Store) -> DataFrame:
     requests = alarms.select(F.lit(cause).alias("cause"), "watch_id", "alarm_at", "job")
     new = requests.join(store.read(RESTART_REQUESTS), ["cause", "watch_id", "alarm_at"], "anti")
     with store.transaction() as changes:
-        changes.add(RESTART_REQUESTS, new)
+        changes.add(RESTART_REQUESTS, new.withColumn("requested_at", now_seconds()))
     return new
 
 

@@ -30,7 +30,8 @@ SETTINGS = {
 _LOCAL_SETTINGS = {
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
     ),
     "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
     "spark.ui.showConsoleProgress": "false",

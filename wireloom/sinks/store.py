@@ -60,6 +60,8 @@ def _commit_file(version: int) -> str:
 
 
 class Store:
+    """The tables of one job, below the folder ``root``."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
@@ -82,6 +84,10 @@ class Store:
             self._known = self._load(version)
         return self._known
 
+    def snapshot(self) -> "Store":
+        """A view that stays at the newest commit, for reading several tables as of one moment."""
+        return _Snapshot(self)
+
     def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
         """The table as last committed, or only the periods that start at the given times."""
         folders = self.latest().folders_of(table, periods)
@@ -157,6 +163,15 @@ class Store:
         return Commit(**json.loads(self.folder.read_text(_commit_file(version))))
 
 
+class _Snapshot(Store):
+    def __init__(self, store: Store):
+        super().__init__(store.spark, store.folder.root)
+        self._known = store.latest()
+
+    def latest(self) -> Commit:
+        return self._known
+
+
 class Transaction:
     """Changes to a store. Each write starts at once and runs beside the others.
 
@@ -174,9 +189,8 @@ class Transaction:
         self._dropped: set[str] = set()
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` now and keep them until the transaction ends."""
+        """Keep ``rows``, once computed, until the transaction ends."""
         self._cleanup.callback(rows.persist().unpersist)
-        rows.count()
         return rows
 
     def add(self, table: Table, rows: DataFrame) -> None:
@@ -197,7 +211,9 @@ class Transaction:
         folders = self._base.folders_of(table, self.store.periods_of(table, rows))
         self.rewrite(table, _followed_by(self.store.scan(table, folders), rows), folders)
 
-    def replace(self, table: Table, rows: DataFrame, periods: Collection[int] | None = None) -> None:
+    def replace(
+        self, table: Table, rows: DataFrame, periods: Collection[int] | None = None
+    ) -> None:
         """Put ``rows`` in the place of the whole table, or of the given periods."""
         if periods is not None:
             undivided = self.store.scan(table, self._base.folders_of(table, []))
@@ -250,7 +266,8 @@ class Transaction:
 
     def _submit(self, write: Callable[[], list[tuple[str, str]]]) -> None:
         # With the caller's job group, stopping a stream also cancels its writes.
-        self._writes.append(self._writers.submit(inheritable_thread_target(self.store.spark)(write)))
+        in_job_group = inheritable_thread_target(self.store.spark)
+        self._writes.append(self._writers.submit(in_job_group(write)))
 
     def _save(
         self, rows: DataFrame, schema: str, folder: str, divider: str | None = None

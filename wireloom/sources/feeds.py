@@ -9,8 +9,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wireloom.sources.tables import MESSAGE_SCHEMA, stream_parquet, table_path
 
@@ -23,6 +24,7 @@ FEED_TOPICS = {
 
 # The first offset to read, by topic and partition number (as text, the way JSON keeps it).
 Offsets = dict[str, dict[str, int]]
+_OFFSETS_TYPE = "map<string, map<string, bigint>>"
 _EARLIEST = -2
 
 
@@ -44,7 +46,7 @@ class Subscription:
         chosen = F.col("topic").isin(*self.topics) if self.topics else F.lit(True)
         if not self.start_offsets:
             return chosen
-        starts = F.from_json(F.lit(json.dumps(self.start_offsets)), "map<string, map<string, long>>")
+        starts = F.from_json(F.lit(json.dumps(self.start_offsets)), _OFFSETS_TYPE)
         start = starts[F.col("topic")][F.col("msg_partition").cast("string")]
         return chosen & F.coalesce(F.col("msg_offset") >= start, F.lit(True))
 
@@ -114,12 +116,10 @@ class KafkaSource:
     connector: str = "kafka"
 
     def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
-        reader = spark.readStream.format(self.connector)
-        return _as_messages(reader.options(**self.reader_options(subscription)).load())
+        return self._load(spark, spark.readStream, subscription)
 
     def retained(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
-        reader = spark.read.format(self.connector)
-        return _as_messages(reader.options(**self.reader_options(subscription)).load())
+        return self._load(spark, spark.read, subscription)
 
     def reader_options(self, subscription: Subscription) -> dict[str, str]:
         topics = subscription.topics or FEED_TOPICS[subscription.feed]
@@ -142,13 +142,20 @@ class KafkaSource:
             options["maxOffsetsPerTrigger"] = str(subscription.max_messages)
         return options | dict(self.options)
 
-
-def _as_messages(consumed: DataFrame) -> DataFrame:
-    return consumed.selectExpr(
-        "`offset` AS msg_offset",
-        "topic",
-        "`partition` AS msg_partition",
-        "`timestamp` AS arrived_at",
-        "CAST(key AS string) AS msg_key",
-        "CAST(value AS string) AS payload",
-    )
+    def _load(
+        self,
+        spark: SparkSession,
+        reader: DataFrameReader | DataStreamReader,
+        subscription: Subscription,
+    ) -> DataFrame:
+        # Without this, one task would parse all of a hot partition.
+        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+        consumed = reader.options(**self.reader_options(subscription)).load(format=self.connector)
+        return consumed.selectExpr(
+            "`offset` AS msg_offset",
+            "topic",
+            "`partition` AS msg_partition",
+            "`timestamp` AS arrived_at",
+            "CAST(key AS string) AS msg_key",
+            "CAST(value AS string) AS payload",
+        )

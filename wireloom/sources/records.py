@@ -96,6 +96,16 @@ def unusable(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL")
 
 
+def shed_text(parsed: DataFrame, needed: Column | bool = False) -> DataFrame:
+    """Keep ``line`` only for the quarantine and where ``needed``; it is costly to cache."""
+    return parsed.withColumn("line", F.when(F.isnotnull("reason") | needed, F.col("line")))
+
+
+def tally_lines(parsed: DataFrame) -> tuple[int, int]:
+    """Count all lines, and the unusable ones among them."""
+    return tuple(parsed.selectExpr("count(*)", "count(reason)").first())
+
+
 def connections(
     messages: DataFrame, *names: str, required: Sequence[str] = (), **paths: str
 ) -> DataFrame:

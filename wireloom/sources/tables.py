@@ -71,7 +71,8 @@ def stream_parquet(
     if files_per_batch:
         reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores)
     # Spark streams a single file only if a glob pattern names it.
     return reader.parquet(re.sub(r"[.]parquet\Z", "[.]parquet", path))
 

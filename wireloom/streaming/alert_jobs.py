@@ -1,7 +1,5 @@
 """The three alert jobs: store each alert and its connection record, and keep daily counters."""
 
-import functools
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from wireloom.domain.alerts import daily_class_counts, parse_alerts
 from wireloom.domain.engines import ENGINES, IDS, VDS, WAF, Engine
 from wireloom.domain.flat_records import LINKED_FIELDS, LINKED_RECORD_SCHEMA, flatten
 from wireloom.functions.columns import translate
+from wireloom.operators.unions import union_all
 from wireloom.sinks.store import Store, Transaction
 from wireloom.sinks.tables import Table, by_key
 from wireloom.sources.feeds import ALERT, FileSource
@@ -82,10 +81,10 @@ class AlertJob(StreamJob):
         return parse_alerts(messages, *self.engine.stored_fields, engines=[self.engine])
 
     def apply(self, records: DataFrame, changes: Transaction) -> None:
-        self.store_alerts(records, changes)
-        self.count_alerts(records, changes)
         if self.record_tables:
             self.store_records(records, changes)
+        self.store_alerts(records, changes)
+        self.count_alerts(records, changes)
 
     def store_alerts(self, alerts: DataFrame, changes: Transaction) -> None:
         columns = {name: F.expr(value) for name, value in _STORED_AS[self.engine.name].items()}
@@ -118,6 +117,7 @@ class AlertJob(StreamJob):
 
     def linked_alerts(self, store: Store) -> DataFrame:
         """:meth:`stored_alerts`, each with the table in which its record was found."""
+        store = store.snapshot()
         linked = self.stored_alerts(store).join(self.record_links(store), "alert_id", "left")
         leading = [*POSITION, "alert_id", "alert_table", "record_table"]
         return linked.select(*leading, *(name for name in linked.columns if name not in leading))
@@ -125,7 +125,7 @@ class AlertJob(StreamJob):
 
 def _read_together(store: Store, tables: list[Table], label: str, *columns: str) -> DataFrame:
     parts = [store.read(table).select(*columns, F.lit(table.name).alias(label)) for table in tables]
-    return functools.reduce(DataFrame.union, parts)
+    return union_all(parts)
 
 
 class ClassCounterJob(StreamJob):

@@ -3,7 +3,6 @@
 Each job has its own stream, checkpoint and store, so one can stop or fail without the others.
 """
 
-import functools
 import threading
 import time
 from collections.abc import Iterable, Mapping
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.domain.engines import ENGINES
+from wireloom.operators.unions import union_all
 from wireloom.settings import Settings, SettingsError, job_names
 from wireloom.sinks.files import Folder
 from wireloom.sinks.store import Store
@@ -128,7 +128,7 @@ class Launcher:
         ]
         if not parts:
             raise SettingsError(f"no job writes a table {table_name}")
-        return functools.reduce(DataFrame.union, parts)
+        return union_all(parts)
 
     def table_sizes(self) -> DataFrame:
         """The row count of each job's main tables."""
@@ -143,7 +143,7 @@ class Launcher:
             for name, job in self.jobs.items()
             for table in _main_tables(job)
         ]
-        return functools.reduce(DataFrame.union, counts)
+        return union_all(counts)
 
     def _new_requests(self) -> list[list[str]]:
         waiting = sorted(set(self._output.find(_REQUESTS, "[0-9]*")) - self._requests_seen)

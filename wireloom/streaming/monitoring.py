@@ -5,7 +5,9 @@ from collections.abc import Iterable
 from datetime import UTC, datetime
 from logging.handlers import BufferingHandler
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 
 from wireloom.domain.offsets import as_offsets, end_offset, furthest
 from wireloom.settings import DEFAULT_JOBS, job_names
@@ -35,9 +37,13 @@ class JobLogTable(BufferingHandler):
     def flush(self) -> None:
         with self.lock:
             records, self.buffer = self.buffer, []
-            if records:
-                entries = literal_table(self._spark, map(_log_entry, records), SCHEMAS["job_logs"])
-                _append(entries, self._data_dir, "job_logs")
+            if not records:
+                return
+            try:
+                _append(self._spark, self._data_dir, "job_logs", map(_log_entry, records))
+            except (Py4JError, PySparkException):
+                # Trouble with the log must not stop a job.
+                self.handleError(records[-1])
 
 
 def _log_entry(record: logging.LogRecord) -> tuple[str, ...]:
@@ -56,7 +62,7 @@ def record_health_checks(launcher: Launcher, data_dir: str, names: Iterable[str]
         committed = launcher.stores[name].read(INTAKE).groupBy().sum("messages").first()[0]
         watch_id = list(DEFAULT_JOBS).index(name)
         checks.append((watch_id, name, checked_at, _listing(launcher, name), committed))
-    _append(literal_table(launcher.spark, checks, SCHEMAS["health_checks"]), data_dir, "health_checks")
+    _append(launcher.spark, data_dir, "health_checks", checks)
 
 
 def _listing(launcher: Launcher, name: str) -> str:
@@ -75,5 +81,6 @@ def _listing(launcher: Launcher, name: str) -> str:
     )
 
 
-def _append(rows: DataFrame, data_dir: str, table: str) -> None:
-    rows.write.mode("append").parquet(table_path(data_dir, table))
+def _append(spark: SparkSession, data_dir: str, table: str, rows: Iterable[tuple]) -> None:
+    writer = literal_table(spark, rows, SCHEMAS[table]).write.mode("append")
+    writer.parquet(table_path(data_dir, table))

@@ -15,6 +15,7 @@ from wireloom.domain.flows import (
 from wireloom.functions.columns import sums
 from wireloom.functions.times import DAY, HOUR, MINUTE
 from wireloom.operators.skew import lookup_join
+from wireloom.operators.unions import union_all
 from wireloom.sinks.store import Store, Transaction
 from wireloom.sinks.tables import Period, Table, by_key
 from wireloom.sources.feeds import TRAFFIC
@@ -84,11 +85,11 @@ class NetflowJob(FlowJob):
 
     def all_counters(self, store: Store) -> DataFrame:
         """The seven tables as one, named in ``counter_table``; columns they lack are null."""
-        together = None
-        for table in reversed(self.tables):
-            rows = store.read(table).select(F.lit(table.name).alias("counter_table"), "*")
-            together = together.unionByName(rows, allowMissingColumns=True) if together else rows
-        return together
+        store = store.snapshot()
+        return union_all(
+            store.read(table).select(F.lit(table.name).alias("counter_table"), "*")
+            for table in reversed(self.tables)
+        )
 
 
 class ProtocolMinutesJob(FlowJob):
@@ -150,13 +151,14 @@ class ClosedMinutesJob(FlowJob):
 
     def report(self, store: Store) -> DataFrame:
         """The on-time totals of each minute, and how much was set aside."""
+        store = store.snapshot()
         aside = store.read(UNTIMELY_RECORDS).selectExpr(
             "minute_start",
             "if(timing = 'late', 1, 0) AS late_records",
             "if(timing = 'late', flow_up + flow_down, 0) AS late_bytes",
             "if(timing = 'early', 1, 0) AS early_records",
         )
-        both = store.read(CLOSED_MINUTES).unionByName(aside, allowMissingColumns=True)
+        both = union_all([store.read(CLOSED_MINUTES), aside])
         return both.fillna(0).groupBy("minute_start").agg(*sums(*both.columns[1:]))
 
 

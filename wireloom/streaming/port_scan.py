@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wireloom.domain.flat_records import LINKED_FIELDS, LINKED_RECORD_SCHEMA, flatten
 from wireloom.domain.scans import (
     ALERT_KEY,
+    ALERT_KEY_SCHEMA,
     DEFAULT_RULES,
     GROUP_KEY,
     HALF_OPEN,
@@ -24,6 +25,7 @@ from wireloom.functions.columns import or_zero, sums
 from wireloom.functions.network import is_private
 from wireloom.functions.times import BUCKET_SECONDS, DAY, HOUR, floor_to
 from wireloom.operators.skew import lookup_join
+from wireloom.operators.unions import union_all
 from wireloom.sinks.store import Store, Transaction
 from wireloom.sinks.tables import Period, Table, by_key
 from wireloom.sources.feeds import TRAFFIC
@@ -34,17 +36,16 @@ from wireloom.workspace import checkpoint, measure
 
 SPAN_STEP = 10
 
-_KEY_SCHEMA = "bucket_start bigint, conntype string, host string, scantype string"
 SCAN_ALERTS = Table(
     "alert_portscan",
-    f"{_KEY_SCHEMA}, alert_id string, hits bigint",
+    f"{ALERT_KEY_SCHEMA}, alert_id string, hits bigint",
     by_key(*ALERT_KEY, "alert_id", hits="sum"),
     Period("bucket_start", DAY),
 )
 SCAN_EVIDENCE = Table("portscan_xdr", LINKED_RECORD_SCHEMA)
 GROUP_COUNTS = Table(
     "scan_groups",
-    f"{_KEY_SCHEMA}, port_class string, hits bigint",
+    f"{ALERT_KEY_SCHEMA}, port_class string, hits bigint",
     by_key(*GROUP_KEY, hits="sum"),
     Period("bucket_start", HOUR),
 )
@@ -121,17 +122,18 @@ class PortScanJob(ScanJob):
     def _firing(self, arrived: DataFrame, store: Store) -> DataFrame:
         """The batch's groups that fire. ``waiting`` counts earlier records not yet reported."""
         earlier = store.lookup(GROUP_COUNTS, arrived.select(*GROUP_KEY))
-        both = arrived.unionByName(
-            earlier.withColumnRenamed("hits", "earlier"), allowMissingColumns=True
-        )
+        waiting = F.when(self.rules.fires("earlier"), 0).otherwise(F.col("earlier"))
         return (
-            both.groupBy(*GROUP_KEY)
+            union_all([arrived, earlier.withColumnRenamed("hits", "earlier")])
+            .groupBy(*GROUP_KEY)
             .agg(*sums("hits"), or_zero(F.sum("earlier")).alias("earlier"))
             .where(self.rules.fires(F.expr("hits + earlier")))
-            .withColumn("waiting", F.when(self.rules.fires("earlier"), 0).otherwise(F.col("earlier")))
+            .withColumn("waiting", waiting)
         )
 
     def alerts_with_evidence_counts(self, store: Store) -> DataFrame:
+        """The alert table, with the number of records stored for each alert."""
+        store = store.snapshot()
         links = store.read(Table(SCAN_EVIDENCE.name, "alert_id string"))
         counts = links.groupBy("alert_id").agg(F.count("*").alias("evidence_rows"))
         joined = store.read(SCAN_ALERTS).join(counts, "alert_id", "left")
@@ -163,7 +165,8 @@ class SlidingScanJob(ScanJob):
             F.max("time").alias("last_time"),
         )
         starts = F.expr(f"sequence(step - {BUCKET_SECONDS - SPAN_STEP}, step, {SPAN_STEP})")
-        arrived = checkpoint(SPAN_COUNTS.combined(steps.withColumn("span_start", F.explode(starts))))
+        spans = steps.withColumn("span_start", F.explode(starts))
+        arrived = checkpoint(SPAN_COUNTS.combined(spans))
         changes.add(SPAN_COUNTS, arrived)
         earlier = changes.store.lookup(SPAN_COUNTS, arrived.select(*_SPAN_KEY))
         totals = SPAN_COUNTS.combined(arrived.unionByName(earlier))

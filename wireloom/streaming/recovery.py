@@ -1,7 +1,5 @@
 """Getting jobs going again: from offsets in the database, after a crash, and behind a backlog."""
 
-import functools
-import logging
 import uuid
 from collections.abc import Mapping
 
@@ -10,23 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.domain.engines import ENGINES, VDS, WAF
-from wireloom.domain.offsets import as_offsets, reader_partitions, resume_points
+from wireloom.domain.offsets import offsets_by_reader, reader_partitions, resume_points
 from wireloom.functions.columns import sums
 from wireloom.functions.times import DAY, floor_to
+from wireloom.operators.unions import union_all
+from wireloom.plans.offsets import READER_OFFSETS
 from wireloom.sinks.store import Store, Transaction
-from wireloom.sinks.tables import Table, by_key
 from wireloom.sources.feeds import ALERT, TRAFFIC, FileSource, MessageSource, Subscription
-from wireloom.sources.tables import SCHEMAS, read_table
+from wireloom.sources.tables import read_table
 from wireloom.streaming.alert_jobs import CLASS_COUNTS, AlertJob
 from wireloom.streaming.netflow import PROTOCOL_MINUTES, FlowJob, ProtocolMinutesJob
 from wireloom.streaming.runner import INTAKE, RunningJob, Start, wait_for_all
 from wireloom.workspace import checkpoint
 
-log = logging.getLogger(__name__)
-
-READER_OFFSETS = Table(
-    "reader_offsets", SCHEMAS["stored_offsets"], by_key("reader_name", next_offset="max")
-)
 # 800 messages a second in batches of 30 seconds.
 DEFAULT_INTAKE_CAP = 800 * 30
 
@@ -42,39 +36,40 @@ def resume_alert_jobs(
     ``stores`` are the jobs' outputs by engine name. ``offset_store`` receives the offset table
     with the new ends. The result tells for each partition where it started and what it stored.
     """
-    jobs = {engine.name: AlertJob(engine) for engine in ENGINES}
+    runs = [(AlertJob(engine), stores[engine.name]) for engine in ENGINES]
     retained = source.retained(offset_store.spark, Subscription(ALERT))
     points = checkpoint(resume_points(reader_partitions(retained, ALERT), stored_offsets))
-    partitions = points.collect()
-    for point in partitions:
-        if not point.resumed:
-            log.warning(
-                "%s cannot resume from offset %s and falls back to the newest, %s",
-                *(point.reader_name, point.saved_offset, point.start_offset),
-            )
-    start = {"start": Start.SAVED_OFFSETS, "start_offsets": as_offsets(partitions, "start_offset")}
-    wait_for_all(RunningJob(job, source, stores[name], **start) for name, job in jobs.items())
-
-    parts = [points.select("topic", "msg_partition", "end_offset")]
-    for name, job in jobs.items():
-        parts.append(stores[name].read(INTAKE).drop("batch_id", "first_offset"))
-        parts.append(job.stored_alerts(stores[name]).select("topic", "msg_partition", "alert_time"))
-    progress = _stack(parts).groupBy("topic", "msg_partition")
-    outcome = checkpoint(
-        progress.agg(
+    offsets = offsets_by_reader(points)
+    wait_for_all(
+        RunningJob(job, source, store, start=Start.SAVED_OFFSETS, start_offsets=offsets[job.name])
+        for job, store in runs
+    )
+    outcome = checkpoint(_partition_outcomes(points, runs))
+    ends = outcome.selectExpr("reader_name", "end_offset AS next_offset")
+    untouched = stored_offsets.join(ends, "reader_name", "anti")
+    with offset_store.transaction() as changes:
+        changes.replace(READER_OFFSETS, untouched.union(ends))
+    return outcome.drop("reader_name")
+
+
+def _partition_outcomes(points: DataFrame, runs: list[tuple[AlertJob, Store]]) -> DataFrame:
+    partition = ["topic", "msg_partition"]
+    facts = [points.select(*partition, "end_offset")]
+    for job, store in runs:
+        facts.append(store.read(INTAKE).select(*partition, "end_offset", "messages"))
+        facts.append(job.stored_alerts(store).select(*partition, "alert_time"))
+    totals = (
+        union_all(facts)
+        .groupBy(partition)
+        .agg(
             F.max("end_offset").alias("end_offset"),
             F.expr("coalesce(sum(messages), 0) AS messages"),
             F.count("alert_time").alias("alerts"),
             F.max("alert_time").alias("last_alert_time"),
-        ).join(points.drop("end_offset"), ["topic", "msg_partition"])
-    )
-    ends = outcome.selectExpr("reader_name", "end_offset AS next_offset")
-    with offset_store.transaction() as changes:
-        changes.replace(READER_OFFSETS, stored_offsets.join(ends, "reader_name", "anti").union(ends))
-    return outcome.select(
-        *("topic", "msg_partition", "resumed", "start_offset", "end_offset"),
-        *("messages", "alerts", "last_alert_time"),
+        )
     )
+    starts = points.select(*partition, "reader_name", "resumed", "start_offset")
+    return starts.join(totals, partition)
 
 
 def catch_up(
@@ -109,12 +104,15 @@ class _CrashingAlertJob(AlertJob):
 
     MESSAGE = "crash drill: the batch is abandoned half written"
 
-    def store_records(self, alerts: DataFrame, changes: Transaction) -> None:
+    def apply(self, records: DataFrame, changes: Transaction) -> None:
+        self.store_alerts(records, changes)
+        self.count_alerts(records, changes)
         raise OSError(self.MESSAGE)
 
 
 def audit_alert_tables(job: AlertJob, store: Store) -> DataFrame:
     """Per day and class: the stored alerts, the records linked to them, and the counter."""
+    store = store.snapshot()
     stored_class = job.engine.classify("local_vtype") if job.engine.name == VDS.name else "attack"
     links = job.record_links(store).groupBy("alert_id").agg(F.count("*").alias("records"))
     stored = (
@@ -126,16 +124,12 @@ def audit_alert_tables(job: AlertJob, store: Store) -> DataFrame:
         .toDF("engine", "day_start", "alert_class", "alerts", "records")
     )
     counters = store.read(CLASS_COUNTS).withColumnRenamed("alerts", "counted")
-    rows = _stack([stored, counters]).fillna(0)
+    rows = union_all([stored, counters]).fillna(0)
     return rows.groupBy("engine", "day_start", "alert_class").agg(
         *sums("alerts", "records", "counted")
     )
 
 
-def _stack(parts: list[DataFrame]) -> DataFrame:
-    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
 def alert_resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume the three alert jobs on the stored messages from the stored offsets."""
     return resume_alert_jobs(
@@ -157,7 +151,7 @@ def alert_write_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
             if _CrashingAlertJob.MESSAGE not in str(failure):
                 raise
     wait_for_all(RunningJob(AlertJob(engine), source, store) for engine, store in stores)
-    return _stack([audit_alert_tables(AlertJob(engine), store) for engine, store in stores])
+    return union_all([audit_alert_tables(AlertJob(engine), store) for engine, store in stores])
 
 
 def netflow_capped_catchup(spark: SparkSession, data_dir: str) -> DataFrame:

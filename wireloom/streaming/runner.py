@@ -8,7 +8,6 @@ needed then, so a record counts however late it is, and a wrong clock cannot mak
 """
 
 import enum
-import functools
 import logging
 import threading
 import uuid
@@ -19,10 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.domain.offsets import as_offsets, end_offset, furthest
+from wireloom.operators.unions import union_all
 from wireloom.sinks.store import Store, Transaction
 from wireloom.sinks.tables import Table
 from wireloom.sources.feeds import FileSource, MessageSource, Offsets, Subscription
-from wireloom.sources.records import POSITION_SCHEMA, unusable, usable
+from wireloom.sources.records import POSITION_SCHEMA, shed_text, tally_lines, unusable, usable
 
 BATCHES_PER_PACK = 100
 _POLL_SECONDS = 0.03
@@ -51,7 +51,7 @@ class StreamJob(ABC):
         return self.name.upper()
 
     def needs_text(self) -> Column:
-        """The usable records whose ``line`` must stay for :meth:`apply`; caching it is costly."""
+        """Which usable records must still have their ``line`` in :meth:`apply`."""
         return F.lit(False)
 
     @abstractmethod
@@ -64,7 +64,7 @@ class StreamJob(ABC):
 
 
 class Start(enum.Enum):
-    CHECKPOINT = "continue from the checkpoint, if there is one"
+    CHECKPOINT = "continue from the checkpoint, or from the saved offsets if it is lost"
     SAVED_OFFSETS = "begin a new checkpoint at the offsets saved with the tables"
     FRESH = "begin again with empty tables, ignoring all saved progress"
 
@@ -72,7 +72,8 @@ class Start(enum.Enum):
 class RunningJob:
     """A started job. Without ``batch_seconds`` it works off the present backlog and ends.
 
-    ``start_offsets`` apply only when a new checkpoint begins.
+    ``start_offsets`` apply only when a new checkpoint begins. ``stop_after`` ends the run after
+    that many batches.
     """
 
     def __init__(
@@ -101,8 +102,7 @@ class RunningJob:
             ).withColumn("feed", F.lit(feed))
             for feed, topics in job.topics.items()
         ]
-        lines = job.parse(functools.reduce(DataFrame.union, feeds).drop("msg_key"))
-        lines = lines.withColumn("line", F.when(F.isnotnull("reason") | job.needs_text(), lines.line))
+        lines = shed_text(job.parse(union_all(feeds).drop("msg_key")), job.needs_text())
         writer = lines.writeStream.foreachBatch(self._take_batch).option(
             "checkpointLocation", store.folder.path(self._progress["checkpoint"])
         )
@@ -121,11 +121,13 @@ class RunningJob:
         self.stop()
         return self.store
 
-    def stop(self) -> None:
-        """Let the batch under way finish, then stop."""
+    def stop(self, grace_seconds: float = 300) -> None:
+        """Let the batch under way finish, then stop. A batch that hangs is left uncommitted."""
         self._stopping.set()
-        with self._in_batch:
-            self.log.info("stopping %s", self.job.label)
+        if self._in_batch.acquire(timeout=grace_seconds):
+            self._in_batch.release()
+        else:
+            self.log.error("%s did not finish its batch and is cut short", self.job.label)
         self.query.stop()
 
     def _take_batch(self, lines: DataFrame, batch_id: int) -> None:
@@ -133,8 +135,7 @@ class RunningJob:
             if self._stopping.is_set():
                 # Returning would tell Spark that the batch is done.
                 raise InterruptedError(f"{self.job.name} leaves batch {batch_id} to its next run")
-            if batch_id > self._progress["batch"]:
-                self._commit_batch(lines, batch_id)
+            self._commit_batch(lines, batch_id)
             if (batch_id + 1) % BATCHES_PER_PACK == 0:
                 self.store.pack([*self.job.tables, QUARANTINE, INTAKE])
             if self._batches_left is not None:
@@ -144,13 +145,18 @@ class RunningJob:
 
     def _commit_batch(self, lines: DataFrame, batch_id: int) -> None:
         with self.store.transaction() as changes:
+            committed = changes.notes["progress"]
+            if committed["checkpoint"] != self._progress["checkpoint"]:
+                raise RuntimeError(f"a newer run of {self.job.label} has taken over its tables")
+            if batch_id <= committed["batch"]:
+                return
             # Counting fills the cache before the writes, which run side by side, ask for it.
-            taken, rejected = changes.cache(lines).selectExpr("count(*)", "count(reason)").first()
+            taken, rejected = tally_lines(changes.cache(lines))
             if rejected:
                 changes.add(QUARANTINE, unusable(lines).hint("rebalance"))
             changes.add(INTAKE, _intake(lines).withColumn("batch_id", F.lit(batch_id)))
             self.job.apply(usable(lines), changes)
-            changes.notes["progress"] = self._progress | {"batch": batch_id}
+            changes.notes["progress"] = committed | {"batch": batch_id}
         self.log.log(
             logging.WARNING if rejected else logging.INFO,
             "%s committed batch %d: %d lines, %d quarantined",
@@ -183,9 +189,9 @@ def next_offsets(store: Store) -> Offsets:
 def _prepare_progress(store: Store, start: Start, offsets: Offsets) -> dict:
     """The job's checkpoint folder, last committed batch and start offsets; new ones if need be."""
     progress = store.latest().notes.get("progress")
-    if progress and start is Start.CHECKPOINT:
+    if progress and start is Start.CHECKPOINT and store.folder.exists(progress["checkpoint"]):
         return progress
-    if progress and start is Start.SAVED_OFFSETS:
+    if progress and start is not Start.FRESH:
         offsets = furthest(offsets, next_offsets(store))
     progress = {"checkpoint": f"_checkpoints/{uuid.uuid4().hex}", "batch": -1, "offsets": offsets}
     with store.transaction() as changes:

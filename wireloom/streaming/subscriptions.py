@@ -1,14 +1,13 @@
 """Subscribing the jobs to their topics at the offsets that the database holds for them."""
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wireloom.domain.offsets import READERS, as_offsets, reader_partitions, resume_points
+from wireloom.domain.offsets import READERS, offsets_by_reader, reader_partitions, resume_points
 from wireloom.functions.columns import sums
+from wireloom.operators.unions import union_all
 from wireloom.sinks.store import Store, Transaction
-from wireloom.sources.feeds import FileSource, MessageSource, Offsets, Subscription
+from wireloom.sources.feeds import FileSource, MessageSource, Subscription
 from wireloom.sources.records import parse_lines, split_lines
 from wireloom.sources.tables import read_table
 from wireloom.streaming.runner import INTAKE, RunningJob, StreamJob, wait_for_all
@@ -18,18 +17,10 @@ from wireloom.workspace import checkpoint
 def subscription_plan(source: MessageSource, stored_offsets: DataFrame) -> DataFrame:
     """For every job and partition, the saved offset to start at, or the newest if it is gone."""
     spark = stored_offsets.sparkSession
-    feeds = [reader_partitions(source.retained(spark, Subscription(feed)), feed) for feed in READERS]
-    return resume_points(functools.reduce(DataFrame.union, feeds), stored_offsets)
-
-
-def offsets_by_reader(plan: DataFrame) -> dict[str, Offsets]:
-    """A :func:`subscription_plan`, which has a row per partition, as the jobs take it."""
-    points = plan.collect()
-    return {
-        reader: as_offsets((point for point in points if point.reader == reader), "start_offset")
-        for readers in READERS.values()
-        for reader in readers
-    }
+    partitions = union_all(
+        reader_partitions(source.retained(spark, Subscription(feed)), feed) for feed in READERS
+    )
+    return resume_points(partitions, stored_offsets)
 
 
 class _TrialReader(StreamJob):
@@ -63,7 +54,7 @@ def try_subscriptions(source: MessageSource, stored_offsets: DataFrame) -> DataF
         for job, store in zip(jobs, stores, strict=True)
     ]
     key = ["reader", "topic", "msg_partition"]
-    received = functools.reduce(DataFrame.union, logs).groupBy(key).agg(*sums("messages"))
+    received = union_all(logs).groupBy(key).agg(*sums("messages"))
     return (
         plan.join(received, key, "left")
         .fillna({"messages": 0})
