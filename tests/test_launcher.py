@@ -132,6 +132,16 @@ def test_a_job_that_stops_while_messages_arrive_is_noticed(spark, tmp_path, conf
     assert list(tmp_path.glob("out/_requests/*.restart.IDS"))
 
 
+def test_forgotten_probes_leave_folders_to_be_removed(spark, config, capsys):
+    launcher = Launcher(spark, Settings.load(config))
+    main(["run", "scan", "--config", config, "--once"])
+    for before, held in (("2024-03-10T02", 1), ("2024-03-10T03", 0)):
+        main(["forget-probes", "--config", config, "--before", before])
+        assert launcher.read("held_probes").count() == held
+    main(["superseded", "scan", "--config", config])
+    assert "/scan/held_probes/" in capsys.readouterr().out
+
+
 def test_reports_run_by_name(spark, tmp_path, awkward_dir):
     main(["report", "table_max_ids", "--data", awkward_dir, "--output", f"{tmp_path}/marks"])
     assert spark.read.parquet(f"{tmp_path}/marks").count() == 8

@@ -10,7 +10,12 @@ import pytest
 from tests.support import bag, connection, stored_records, strict_json
 from wireloom.domain.flat_records import flatten, flatten_by_section
 from wireloom.operators.json_leaves import json_leaves
-from wireloom.plans.records import flat_records, record_path_census, sectioned_records
+from wireloom.plans.records import (
+    alert_linked_records,
+    flat_records,
+    record_path_census,
+    sectioned_records,
+)
 from wireloom.sources.fields import FLAT_FIELDS, Kind, connection_fields
 from wireloom.sources.records import connections, parse_lines, split_lines, untyped_records
 from wireloom.sources.tables import literal_table
@@ -145,6 +150,18 @@ def test_flat_records_equal_plain_python(spark, request, tables):
     assert bag(flat_records(spark, data_dir).collect()) == bag(expected)
 
 
+def test_linked_records_equal_plain_python(spark, awkward_dir):
+    tables = {"offline": "xdr_offline", "rule": "xdr_offline_rule", "portscan": "portscan_xdr"}
+    kept = [field for field in FLAT_FIELDS.values() if field.path not in ("Offline_Tag", "Task_Id")]
+    expected = []
+    for position, record in stored_records(awkward_dir, "alert_messages"):
+        if position[0] in ("vds-alert", "waf-alert") and isinstance(record.get("Alert"), dict):
+            link = ":".join(map(str, position)), position[0][:3].upper()
+            values = [expected_value(record, field) for field in kept]
+            expected.append((*position, *link, tables.get(record["Offline_Tag"], "xdr"), *values))
+    assert bag(alert_linked_records(spark, awkward_dir).collect()) == bag(expected)
+
+
 def test_sectioned_records_equal_plain_python(spark, awkward_dir):
     result = sectioned_records(spark, awkward_dir)
     by_name = {"_".join(field.keys): field for field in FLAT_FIELDS.values()}

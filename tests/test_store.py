@@ -89,6 +89,14 @@ def test_periods_cover_both_packed_and_recent_rows(store):
     assert held(store, COUNTS) == [(1, 3)]
 
 
+def test_expiry_takes_out_old_periods_whether_packed_or_not(store):
+    with store.transaction() as changes:
+        changes.merge(COUNTS, rows(store, (1, 1), (101, 1), (201, 1)))
+    add(store, (101, 1), (201, 1))
+    store.expire([COUNTS], before=200)
+    assert held(store, COUNTS) == [(201, 2)]
+
+
 def test_lookup_combines_just_the_wanted_rows(store):
     add(store, (1, 1), (2, 1), (101, 1))
     add(store, (1, 4))

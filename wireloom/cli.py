@@ -28,6 +28,7 @@ from wireloom.streaming import job_logs
 from wireloom.streaming.launcher import Launcher
 from wireloom.streaming.monitoring import JobLogTable, record_health_checks
 from wireloom.streaming.netflow import NetflowJob
+from wireloom.streaming.port_scan import GROUP_COUNTS, HELD_PROBES
 from wireloom.streaming.recovery import DEFAULT_INTAKE_CAP, catch_up
 from wireloom.streaming.runner import Start
 from wireloom.streaming.subscriptions import subscription_plan
@@ -69,6 +70,12 @@ def status(spark: SparkSession, given: Arguments) -> None:
     Launcher(spark, given.config).table_sizes().show(truncate=False)
 
 
+def forget_probes(spark: SparkSession, given: Arguments) -> None:
+    """Let the stopped SCAN job forget old probes; later records for those hours count from 0."""
+    store = Launcher(spark, given.config).stores["SCAN"]
+    store.expire([GROUP_COUNTS, HELD_PROBES], given.before)
+
+
 def superseded(spark: SparkSession, given: Arguments) -> None:
     """List the data folders that the jobs' tables no longer use."""
     stores = Launcher(spark, given.config).stores
@@ -118,6 +125,8 @@ def archive_logs(spark: SparkSession, given: Arguments) -> None:
 
 def backfill_flows(spark: SparkSession, given: Arguments) -> None:
     """Load a range of hours from an archive of JSON line files into the flow table."""
+    if given.last < given.first:
+        raise SettingsError("--last lies before --first")
     backfill(Store(spark, given.output), given.archive, given.first, given.last)
 
 
@@ -204,6 +213,7 @@ _OPTIONS = {
     "--archive": {"required": True, "help": "folder of topic=*/arrival_hour=* folders"},
     "--first": {"required": True, "type": _checked(_hour), "help": "UTC hour, as 2024-03-09T21"},
     "--last": {"required": True, "type": _checked(_hour), "help": "UTC hour, included"},
+    "--before": {"required": True, "type": _checked(_hour), "help": "first UTC hour to keep"},
     "--cap": {"type": int, "default": DEFAULT_INTAKE_CAP, "help": "most messages in a batch"},
 }
 _COMMANDS = {
@@ -211,6 +221,7 @@ _COMMANDS = {
     stop: ("jobs", "--config"),
     restart: ("jobs", "--config"),
     status: ("--config",),
+    forget_probes: ("--config", "--before"),
     superseded: ("jobs", "--config"),
     export: ("tables", "--config", "--url", "--properties"),
     watch: ("jobs", "--config", "--checks"),
@@ -238,7 +249,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    given = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(funcName)s %(message)s")
+    parser = build_parser()
+    given = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wireloom").setLevel(logging.INFO)
-    return given.action(SparkSession.getActiveSession() or build_session(), given) or 0
+    try:
+        return given.action(SparkSession.getActiveSession() or build_session(), given) or 0
+    except SettingsError as mistake:
+        parser.error(str(mistake))

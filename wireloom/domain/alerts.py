@@ -4,16 +4,24 @@ Every alert has ``engine``, ``alert_time``, ``alert_class``, ``tag`` and ``live`
 *live* unless its tag says that it comes from a task that examines old captures again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.domain.engines import ENGINES, Engine
+from wireloom.domain.flat_records import LINKED_FIELDS, flatten
 from wireloom.functions.columns import or_zero, translate
 from wireloom.functions.times import DAY, floor_to
-from wireloom.sources.records import parse_lines, split_lines, usable
-
+from wireloom.sources.records import POSITION, parse_lines, split_lines, usable
+
+# The table that takes an alert's connection record; any other tag counts as online.
+RECORD_TABLE_BY_TAG = {
+    "online": "xdr",
+    "offline": "xdr_offline",
+    "rule": "xdr_offline_rule",
+    "portscan": "portscan_xdr",
+}
 _ALWAYS_READ = ("alert_time", "sent_class", "has_alert", "tag", "task_id")
 
 
@@ -25,39 +33,46 @@ def parse_alerts(
     ``names`` choose further fields; they are null for an engine that has no such field. All
     engines are read in the same single parse.
     """
-    names = list(dict.fromkeys([*_ALWAYS_READ, *names]))
     topics = {topic: engine.name for engine in engines for topic in engine.topics}
     lines = split_lines(messages.withColumn("engine", translate("topic", topics)))
-    fields, choices = {}, []
-    for name in names:
-        senders = [engine for engine in engines if name in engine.fields]
-        fields |= {f"{engine.name}_{name}": engine.fields[name] for engine in senders}
-        cases = " ".join(f"WHEN '{engine.name}' THEN {engine.name}_{name}" for engine in senders)
-        choices.append(f"CASE engine {cases} END AS `{name}`" if senders else f"NULL AS `{name}`")
-    parsed = parse_lines(lines, fields).selectExpr(*lines.columns, "reason", *choices)
+    parsed = _parse_by_engine(lines, dict.fromkeys([*_ALWAYS_READ, *names]), engines)
+
+    def per_engine(rule: Callable[[Engine], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("engine") == each.name, rule(each)) for each in engines))
 
     tag = F.coalesce("tag", F.lit("online"))
-    classes, live, defects = [], [], []
-    for engine in engines:
-        own = F.col("engine") == engine.name
-        classes.append(F.when(own, engine.classify("sent_class")))
-        live.append(F.when(own, ~tag.isin(*engine.task_tables) if engine.task_tables else True))
-        if engine.sends_connection:
-            defects.append(F.when(own & ~F.col("has_alert"), "no_alert"))
-        else:
-            defects.append(F.when(own & F.isnull("alert_time"), "no_time"))
+    live = per_engine(lambda engine: ~tag.isin(list(engine.task_tables)))
     return parsed.withColumns(
         {
-            "reason": F.coalesce("reason", *defects),
+            "reason": F.coalesce("reason", per_engine(_defect)),
             "alert_time": or_zero("alert_time"),
-            "alert_class": F.coalesce(*classes),
+            "alert_class": per_engine(lambda engine: engine.classify("sent_class")),
             "tag": tag,
-            "live": F.coalesce(*live),
-            "task_id": F.when(~F.coalesce(*live), F.coalesce("task_id", F.lit("0"))),
+            "live": live,
+            "task_id": F.when(~live, F.coalesce("task_id", F.lit("0"))),
         }
     ).drop("has_alert")
 
 
+def _parse_by_engine(
+    lines: DataFrame, names: Iterable[str], engines: Sequence[Engine]
+) -> DataFrame:
+    """Read each name from wherever the line's own engine puts it."""
+    fields, choices = {}, []
+    for name in names:
+        senders = [engine for engine in engines if name in engine.fields]
+        fields |= {f"{engine.name}_{name}": engine.fields[name] for engine in senders}
+        cases = " ".join(f"WHEN '{engine.name}' THEN {engine.name}_{name}" for engine in senders)
+        choices.append(f"CASE engine {cases} END AS `{name}`" if senders else f"NULL AS `{name}`")
+    return parse_lines(lines, fields).selectExpr(*lines.columns, "reason", *choices)
+
+
+def _defect(engine: Engine) -> Column:
+    if engine.sends_connection:
+        return F.when(~F.col("has_alert"), "no_alert")
+    return F.when(F.isnull("alert_time"), "no_time")
+
+
 def alerts(messages: DataFrame, *names: str, engines: Sequence[Engine] = ENGINES) -> DataFrame:
     """The usable alerts that ``engines`` sent, whatever their tag."""
     topics = [topic for engine in engines for topic in engine.topics]
@@ -69,6 +84,23 @@ def live_alerts(messages: DataFrame, *names: str, engines: Sequence[Engine] = EN
     return alerts(messages, *names, engines=engines).where("live")
 
 
+def alert_id() -> Column:
+    """The alert's position: unique, and the same whenever the message is read again."""
+    return F.concat_ws(":", *POSITION)
+
+
+def linked_records(alert_rows: DataFrame) -> DataFrame:
+    """The flat connection record of each virus or firewall alert, with its ``record_table``."""
+    lines = alert_rows.select(
+        *POSITION,
+        "line",
+        alert_id().alias("alert_id"),
+        F.col("engine").alias("alert_type"),
+        translate("tag", RECORD_TABLE_BY_TAG, RECORD_TABLE_BY_TAG["online"]).alias("record_table"),
+    )
+    return flatten(lines, LINKED_FIELDS)
+
+
 def daily_class_counts(alert_rows: DataFrame) -> DataFrame:
     """Live alerts per engine, UTC day and class."""
     day = floor_to("alert_time", DAY).alias("day_start")

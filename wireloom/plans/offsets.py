@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wireloom.domain.offsets import UNKNOWN, end_offset, reader_partitions, saved_offsets
 from wireloom.functions.columns import or_zero
 from wireloom.functions.times import HOUR, floor_to
+from wireloom.operators.unions import union_all
 from wireloom.sinks.store import Store
 from wireloom.sinks.tables import Table, by_key
 from wireloom.sources.feeds import ALERT, TRAFFIC
@@ -75,12 +76,12 @@ def trace_offsets(messages: DataFrame) -> DataFrame:
 
 def offset_start_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide where each reader starts, and write the corrected offset table."""
-    traffic, alerts = (
+    partitions = union_all(
         reader_partitions(read_table(spark, data_dir, f"{feed}_messages"), feed)
         for feed in (TRAFFIC, ALERT)
     )
     stored_offsets = read_table(spark, data_dir, "stored_offsets")
-    plan = checkpoint(plan_starts(traffic.union(alerts), stored_offsets))
+    plan = checkpoint(plan_starts(partitions, stored_offsets))
     with Store.scratch(spark, "offsets").transaction() as changes:
         changes.replace(READER_OFFSETS, plan.withColumnRenamed("start_offset", "next_offset"))
     return plan
@@ -88,8 +89,8 @@ def offset_start_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how far each partition's offsets got per hour, and where some are missing."""
-    traffic, alerts = (
+    messages = union_all(
         read_table(spark, data_dir, f"{feed}_messages").withColumn("feed", F.lit(feed))
         for feed in (TRAFFIC, ALERT)
     )
-    return trace_offsets(traffic.union(alerts))
+    return trace_offsets(messages)

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wireloom.domain.alerts import parse_alerts
+from wireloom.domain.alerts import alerts, linked_records, parse_alerts
+from wireloom.domain.engines import VDS, WAF
 from wireloom.domain.flat_records import flatten, flatten_by_section
 from wireloom.functions.columns import sums
 from wireloom.operators.json_leaves import SEPARATOR, json_leaves
+from wireloom.operators.unions import union_all
 from wireloom.sources.feeds import ALERT, TRAFFIC
 from wireloom.sources.fields import FLAT_FIELDS
 from wireloom.sources.records import (
@@ -30,11 +32,11 @@ def validate_lines(traffic_messages: DataFrame, alert_messages: DataFrame) -> Da
         ALERT: parse_alerts(alert_messages),
     }
     details = [f"if(reason IS NULL, NULL, {name}) AS {name}" for name in (*POSITION[1:], "line")]
-    traffic, alerts = (
+    both = union_all(
         lines.selectExpr(f"'{feed}' AS feed", "topic", "reason", *details)
         for feed, lines in parsed.items()
     )
-    return traffic.union(alerts).groupBy(*_QUARANTINE_COLUMNS).agg(F.count("*").alias("lines"))
+    return both.groupBy(*_QUARANTINE_COLUMNS).agg(F.count("*").alias("lines"))
 
 
 def count_lines(validated: DataFrame) -> DataFrame:
@@ -101,6 +103,11 @@ def sectioned_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_by_section(_stored_lines(spark, data_dir))
 
 
+def alert_linked_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the connection records of the virus and firewall alerts, with their links."""
+    return linked_records(alerts(read_table(spark, data_dir, "alert_messages"), engines=[VDS, WAF]))
+
+
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the unusable lines of both feeds, with their position, for repair and replay."""
     return quarantine_lines(_validated(spark, data_dir), new_folder(spark, "quarantine"))

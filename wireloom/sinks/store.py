@@ -148,6 +148,15 @@ class Store:
                 if len(loose) > 1:
                     changes.rewrite(table, self.scan(table, loose), loose)
 
+    def expire(self, tables: Sequence[Table], before: int) -> None:
+        """Take the periods that start before a time out of the tables."""
+        with self.transaction() as changes:
+            for table in tables:
+                folders = self.latest().folders_of(table)
+                concerned = [name for name in folders if (_period_of(name) or 0) < before]
+                kept = self.scan(table, concerned).where(table.period.start() >= before)
+                changes.rewrite(table, kept, concerned)
+
     def superseded_folders(self) -> list[str]:
         """Folders that earlier commits used and the newest does not; safe to remove once unread."""
         newest = self.latest()

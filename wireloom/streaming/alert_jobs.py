@@ -3,9 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wireloom.domain.alerts import daily_class_counts, parse_alerts
+from wireloom.domain.alerts import (
+    RECORD_TABLE_BY_TAG,
+    alert_id,
+    daily_class_counts,
+    linked_records,
+    parse_alerts,
+)
 from wireloom.domain.engines import ENGINES, IDS, VDS, WAF, Engine
-from wireloom.domain.flat_records import LINKED_FIELDS, LINKED_RECORD_SCHEMA, flatten
+from wireloom.domain.flat_records import LINKED_RECORD_SCHEMA
 from wireloom.functions.columns import translate
 from wireloom.operators.unions import union_all
 from wireloom.sinks.store import Store, Transaction
@@ -39,13 +45,7 @@ _STORED_AS = {
     WAF.name: {"attack": "alert_class", "tags": "concat_ws('_', tags)"},
 }
 
-_RECORD_TABLE_BY_TAG = {
-    "online": "xdr",
-    "offline": "xdr_offline",
-    "rule": "xdr_offline_rule",
-    "portscan": "portscan_xdr",
-}
-RECORD_TABLES = [Table(name, LINKED_RECORD_SCHEMA) for name in _RECORD_TABLE_BY_TAG.values()]
+RECORD_TABLES = [Table(name, LINKED_RECORD_SCHEMA) for name in RECORD_TABLE_BY_TAG.values()]
 
 _COUNTER_KEY = ("engine", "day_start", "alert_class")
 _COUNTER_SCHEMA = "engine string, day_start bigint, alert_class string, alerts bigint"
@@ -57,11 +57,6 @@ CARRIED_CLASS_COUNTS = Table(
 )
 
 
-def _alert_id() -> Column:
-    """The alert's position: unique, and the same when a batch is written again."""
-    return F.concat_ws(":", *POSITION)
-
-
 class AlertJob(StreamJob):
     """The alert job of one engine. An alert's tag selects its table and that of its record."""
 
@@ -90,18 +85,11 @@ class AlertJob(StreamJob):
         columns = {name: F.expr(value) for name, value in _STORED_AS[self.engine.name].items()}
         by_tag = {"online": self.engine.table, **self.engine.task_tables}
         table = translate("tag", by_tag, self.engine.table)
-        rows = alerts.withColumns({**columns, "alert_id": _alert_id(), "alert_table": table})
+        rows = alerts.withColumns({**columns, "alert_id": alert_id(), "alert_table": table})
         changes.route(self.alert_tables, rows, "alert_table")
 
     def store_records(self, alerts: DataFrame, changes: Transaction) -> None:
-        lines = alerts.select(
-            *POSITION,
-            "line",
-            _alert_id().alias("alert_id"),
-            F.col("engine").alias("alert_type"),
-            translate("tag", _RECORD_TABLE_BY_TAG, "xdr").alias("record_table"),
-        )
-        changes.route(self.record_tables, flatten(lines, LINKED_FIELDS), "record_table")
+        changes.route(self.record_tables, linked_records(alerts), "record_table")
 
     def count_alerts(self, alerts: DataFrame, changes: Transaction) -> None:
         changes.add(CLASS_COUNTS, daily_class_counts(alerts))

@@ -75,11 +75,13 @@ class Launcher:
                 start=start,
                 start_offsets=(start_offsets or {}).get(job.name),
             )
+            self.running[name].log.info("%s started", name)
 
     def stop(self, names: Iterable[str] = ()) -> None:
         for name in job_names(names):
-            if name in self.running:
-                self.running.pop(name).stop()
+            if running := self.running.pop(name, None):
+                running.stop()
+                running.log.info("%s stopped", name)
 
     def restart(self, names: Iterable[str] = ()) -> None:
         names = job_names(names)

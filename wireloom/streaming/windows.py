@@ -4,12 +4,14 @@ Each result row is emitted once, when its window closes, and records that come l
 ``delay`` are lost. The jobs that keep tables have no such limit; prefer them where possible.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.domain.flows import flow_totals, flows
 from wireloom.domain.scans import DEFAULT_RULES, GROUP_KEY, ScanRules, group_members, scan_records
 from wireloom.functions.times import BUCKET_SECONDS, MINUTE
+from wireloom.sources.tables import stream_table
+from wireloom.workspace import new_folder
 
 
 def _watermarked(records: DataFrame, start: str, length: int, delay: int) -> DataFrame:
@@ -34,3 +36,20 @@ def closed_scan_groups(
     records = _watermarked(members, "bucket_start", BUCKET_SECONDS, delay)
     groups = records.groupBy("opened_at", *GROUP_KEY).agg(F.count("*").alias("hits"))
     return groups.where(rules.fires("hits")).drop("opened_at")
+
+
+def _replay(windows: DataFrame) -> DataFrame:
+    folder = new_folder(windows.sparkSession, "closed_windows")
+    writer = windows.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    writer.trigger(availableNow=True).start(f"{folder}/rows", "parquet").awaitTermination()
+    return windows.sparkSession.read.schema(windows.schema).parquet(f"{folder}/rows")
+
+
+def stream_watermarked_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the stored traffic and return the minutes that have closed by its end."""
+    return _replay(closed_flow_minutes(stream_table(spark, data_dir, "traffic_messages")))
+
+
+def stream_watermarked_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the stored traffic and return the scans in buckets that have closed by its end."""
+    return _replay(closed_scan_groups(stream_table(spark, data_dir, "traffic_messages")))
