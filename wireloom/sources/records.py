@@ -5,6 +5,7 @@ a job asks for are built; the parser skips over the rest.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,23 +41,31 @@ _REASON = rf"""CASE
     WHEN line RLIKE r'\A[ \t\r]*\z' THEN 'blank'
     ELSE 'bad_json' END"""
 
-# For each kind: the type it is parsed as, the expression that reads it, and its column type.
+
+class _Reader(NamedTuple):
+    parsed_as: str | None
+    column_type: str
+    expression: str = "{0}"
+
+
 _READERS = {
-    Kind.TEXT: ("string", "if({0} = '', NULL, {0})", "string"),
-    Kind.INTEGER: ("bigint", "{0}", "bigint"),
-    Kind.COUNT: ("bigint", "coalesce({0}, 0L)", "bigint"),
-    Kind.FLAG: ("string", "if({0} IN ('true', '1'), 1, if({0} IN ('false', '0'), 0, NULL))", "int"),
-    Kind.TIME: ("bigint", "{0}", "bigint"),
-    Kind.PROTOCOL: ("bigint", "{0}", "string"),
-    Kind.TEXT_LIST: ("array<string>", "{0}", "array<string>"),
-    Kind.SECTION: (None, "{0} IS NOT NULL", "boolean"),
+    Kind.TEXT: _Reader("string", "string", "if({0} = '', NULL, {0})"),
+    Kind.INTEGER: _Reader("bigint", "bigint"),
+    Kind.COUNT: _Reader("bigint", "bigint", "coalesce({0}, 0L)"),
+    Kind.FLAG: _Reader(
+        "string", "int", "if({0} IN ('true', '1'), 1, if({0} IN ('false', '0'), 0, NULL))"
+    ),
+    Kind.TIME: _Reader("bigint", "bigint"),
+    Kind.PROTOCOL: _Reader("bigint", "string"),
+    Kind.TEXT_LIST: _Reader("array<string>", "array<string>"),
+    Kind.SECTION: _Reader(None, "boolean", "{0} IS NOT NULL"),
 }
 _CONVERSIONS = {Kind.TIME: epoch_seconds, Kind.PROTOCOL: protocol_name}
 
 
 def column_type(field: Field) -> str:
     """The SQL type of the column that :func:`parse_lines` builds for ``field``."""
-    return _READERS[field.kind][2]
+    return _READERS[field.kind].column_type
 
 
 def split_lines(messages: DataFrame) -> DataFrame:
@@ -69,11 +78,12 @@ def split_lines(messages: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Add a column per field, and ``reason``: why ``line`` is no record, null if it is one."""
     kept = [f"`{name}`" for name in lines.columns]
-    schema = f"items array<{_json_type(fields.values())}>, misfit string"
-    # Behind a generator, the parse is not copied into every filter and column that uses it.
-    parsed = lines.select(
-        "*", F.inline_outer(F.array(F.from_json(F.expr(_ENVELOPE), schema, _STRICT_JSON)))
-    )
+    tree = _key_tree(fields.values())
+    schema = f"items array<{_struct_type(tree)}>, misfit string"
+    # Generators keep Spark from copying what lies before them into every filter and column after
+    # them: the first the parse itself, the second the way down to the record's sections.
+    parse = F.inline_outer(F.array(F.from_json(F.expr(_ENVELOPE), schema, _STRICT_JSON)))
+    sections = f"inline_outer(array(get(items, 0))) AS ({', '.join(map(_top_column, tree))})"
     values = [f"{_read(field)} AS `{name}`" for name, field in fields.items()]
     converted = {
         name: _CONVERSIONS[field.kind](name)
@@ -81,7 +91,9 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
         if field.kind in _CONVERSIONS
     }
     return (
-        parsed.selectExpr(*kept, "get(items, 0) AS item", f"{_REASON} AS reason")
+        lines.select("*", parse)
+        .selectExpr(*kept, "items", f"{_REASON} AS reason")
+        .selectExpr(*kept, "reason", sections)
         .selectExpr(*kept, "reason", *values)
         .withColumns(converted)
     )
@@ -141,21 +153,26 @@ def _may_hold(fields: Iterable[Field]) -> Column:
     return F.expr(spelt_out) | F.col("line").contains("\\u00")
 
 
+def _top_column(key: str) -> str:
+    return f"`_sent_{key}`"
+
+
 def _read(field: Field) -> str:
-    value = ".".join(["item", *(f"`{key}`" for key in field.keys)])
-    return _READERS[field.kind][1].format(value)
+    top, *below = field.keys
+    value = ".".join([_top_column(top), *(f"`{key}`" for key in below)])
+    return _READERS[field.kind].expression.format(value)
 
 
-def _json_type(fields: Iterable[Field]) -> str:
-    """The nested struct type that holds just ``fields`` and the end marker."""
+def _key_tree(fields: Iterable[Field]) -> dict:
+    """The nested keys of just ``fields`` and the end marker, with the type to parse each as."""
     tree: dict = {_END: "boolean"}
     for field in fields:
         *parents, last = field.keys
         node = tree
         for key in parents:
             node = node.setdefault(key, {})
-        node.setdefault(last, _READERS[field.kind][0] or {})
-    return _struct_type(tree)
+        node.setdefault(last, _READERS[field.kind].parsed_as or {})
+    return tree
 
 
 def _struct_type(node: dict | str) -> str:
