@@ -145,3 +145,17 @@ def test_forgotten_probes_leave_folders_to_be_removed(spark, config, capsys):
 def test_reports_run_by_name(spark, tmp_path, awkward_dir):
     main(["report", "table_max_ids", "--data", awkward_dir, "--output", f"{tmp_path}/marks"])
     assert spark.read.parquet(f"{tmp_path}/marks").count() == 8
+    database = Database.in_process(spark)
+    main(["report", "table_max_ids", "--data", awkward_dir, "--url", database.url])
+    assert database.read("table_max_ids").count() == 8
+
+
+def test_tables_are_read_by_name_and_span_of_time(spark, tmp_path, config):
+    send(tmp_path, 1)
+    main(["run", "flow", "--config", config, "--once"])
+    launcher = Launcher(spark, Settings.load(config))
+    assert launcher.read("netflowp", (T0 + 1, T0 + 60)).collect() == [(T0 + 60, "tcp", 30)]
+    with pytest.raises(SettingsError, match="not divided by time"):
+        launcher.read("quarantine", (T0, T0))
+    with pytest.raises(SettingsError, match="held_probes"):
+        launcher.export(Database.in_process(spark), ["held_probes"])

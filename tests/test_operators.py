@@ -75,7 +75,8 @@ def test_a_hot_key_is_dealt_over_the_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(loads) == 4_000
-    assert max(loads) < 1_400
+    assert len(loads) == 8
+    assert max(loads) < 600
 
 
 @pytest.mark.usefixtures("any_size")
@@ -169,4 +170,6 @@ def test_iterations_shuffle_the_values_and_not_the_links(spark, capsys):
         joined = outgoing.join(spark.range(3).toDF("src"), size=48)
         joined.explain()
         assert joined.count() == 200
-    assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
+    before_links, _, _ = capsys.readouterr().out.partition("InMemoryTableScan")
+    assert "SortMergeJoin" in before_links
+    assert "Exchange" not in before_links and "Sort [" not in before_links

@@ -111,6 +111,14 @@ def test_a_required_field_is_found_under_an_escaped_key(spark):
     assert [row.host for row in found.collect()] == ["a"]
 
 
+def test_wanted_numbers_are_found_however_they_are_spaced_or_their_key_is_spelt(spark):
+    wanted = ['{"Conn":{"Dport":22}}', '{"Conn":{"Dport"\t:\r 445 }}']
+    wanted.append(r'{"Conn":{"D\u0070ort":22}}')
+    others = ['{"Conn":{"Dport":2222}}', '{"Conn":{"Dport":80},"Other":{"Dport":22}}', '{"Id":22}']
+    found = connections(payloads(spark, *wanted, *others), "dport", among={"dport": [22, 445]})
+    assert sorted(row.line for row in found.collect()) == sorted(wanted)
+
+
 def test_the_flat_record_has_227_different_fields():
     assert len(FLAT_FIELDS) == len({field.path for field in FLAT_FIELDS.values()}) == 227
 

@@ -122,6 +122,27 @@ def test_packing_keeps_the_rows_and_leaves_packed_folders_alone(store):
     assert held(store, EVENTS) == [(1, 1)] * 4
 
 
+def test_settling_gathers_the_packs_and_leaves_settled_folders_alone(store):
+    for settlings in (1, 2):
+        for _ in range(2):
+            add(store, (1, 1))
+            add(store, (101, 1))
+            store.pack([COUNTS])
+        store.settle([COUNTS])
+        assert len(store.latest().folders_of(COUNTS, [100])) == settlings
+    assert held(store, COUNTS) == [(1, 4), (101, 4)]
+
+
+def test_a_span_of_time_is_read_from_its_own_periods(store):
+    with store.transaction() as changes:
+        changes.merge(COUNTS, rows(store, (-5, 1), (149, 1), (150, 1), (200, 1), (300, 1)))
+    add(store, (150, 1), (201, 1))
+    span = store.read_between(COUNTS, 150, 200)
+    assert sorted(span.collect()) == [(150, 2), (200, 1)]
+    assert not any("period=300" in file or "period=0" in file for file in span.inputFiles())
+    assert store.read_between(COUNTS, -9, -1).collect() == [(-5, 1)]
+
+
 def test_the_newest_of_many_commits_is_found(store):
     for version in range(1, 20):
         with store.transaction():

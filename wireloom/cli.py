@@ -49,10 +49,7 @@ def run(spark: SparkSession, given: Arguments) -> int:
         if given.once:
             launcher.wait()
             return 0
-        shutdown = threading.Event()
-        for request in (signal.SIGINT, signal.SIGTERM):
-            signal.signal(request, lambda *_: shutdown.set())
-        return 1 if launcher.supervise(shutdown) else 0
+        return 1 if launcher.supervise(_shutdown_on_signal()) else 0
 
 
 def stop(spark: SparkSession, given: Arguments) -> None:
@@ -85,11 +82,14 @@ def superseded(spark: SparkSession, given: Arguments) -> None:
 
 
 def export(spark: SparkSession, given: Arguments) -> None:
-    """Mirror output tables into a relational database."""
+    """Send what is new in the named result tables, or in all, to a relational database."""
     launcher = Launcher(spark, given.config)
     database = Database(spark, given.url, given.properties or {})
-    for table in given.tables:
-        database.mirror(table, launcher.read(table))
+    launcher.export(database, given.tables)
+    if given.every:
+        shutdown = _shutdown_on_signal()
+        while not shutdown.wait(given.every):
+            launcher.export(database, given.tables)
 
 
 def watch(spark: SparkSession, given: Arguments) -> None:
@@ -141,10 +141,19 @@ def report(spark: SparkSession, given: Arguments) -> None:
     result = named_queries()[given.name](spark, given.data)
     if given.output:
         result.write.parquet(given.output)
+    elif given.url:
+        Database(spark, given.url, given.properties or {}).mirror(given.name, result)
     else:
         result.show(truncate=40)
 
 
+def _shutdown_on_signal() -> threading.Event:
+    shutdown = threading.Event()
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, lambda *_: shutdown.set())
+    return shutdown
+
+
 @contextmanager
 def _logging_to(handler: logging.Handler) -> Iterator[None]:
     logger = logging.getLogger("wireloom")
@@ -193,7 +202,7 @@ def _properties(path: str) -> dict[str, str]:
 
 _OPTIONS = {
     "jobs": {"nargs": "*", "type": _checked(_job), "help": "any of IDS VDS WAF FLOW SCAN"},
-    "tables": {"nargs": "+", "help": "output tables, such as netflowp or class_counts"},
+    "tables": {"nargs": "*", "help": "result tables, such as netflowp or class_counts"},
     "--config": {"required": True, "type": _checked(Settings.load), "help": "TOML settings file"},
     "--data": {"required": True, "help": "folder of the stored input tables"},
     "--output": {"required": True, "help": "folder to write to"},
@@ -207,6 +216,7 @@ _OPTIONS = {
     "--offsets-from": {"help": "folder with a stored_offsets table for jobs without a checkpoint"},
     "--checks": {"help": "judge the health_checks table in this folder instead of taking a check"},
     "--url": {"required": True, "help": "JDBC URL"},
+    "--every": {"type": float, "help": "keep going, with a pause of this many seconds"},
     "--properties": {"type": _checked(_properties), "help": "TOML file of JDBC login settings"},
     "--level": {"nargs": "*", "default": [], "type": _checked(_job_level), "help": "JOB=LEVEL"},
     "--brokers": {"help": "Kafka servers; without them topics are folders"},
@@ -223,13 +233,13 @@ _COMMANDS = {
     status: ("--config",),
     forget_probes: ("--config", "--before"),
     superseded: ("jobs", "--config"),
-    export: ("tables", "--config", "--url", "--properties"),
+    export: ("tables", "--config", "--url", "--properties", "--every"),
     watch: ("jobs", "--config", "--checks"),
     publish_logs: ("--data", "--output", "--level", "--brokers", "--once"),
     archive_logs: ("--data", "--output", "--once"),
     backfill_flows: ("--archive", "--output", "--first", "--last"),
     catch_up_flows: ("--data", "--output", "--cap", "--fresh"),
-    report: ("--data",),
+    report: ("--data", "--properties"),
 }
 
 
@@ -244,7 +254,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
     reporting = commands.choices["report"]
     reporting.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
-    reporting.add_argument("--output", help="new folder for the result as Parquet")
+    target = reporting.add_mutually_exclusive_group()
+    target.add_argument("--output", help="new folder for the result as Parquet")
+    target.add_argument("--url", help="JDBC URL; the result replaces the table of its name")
     return parser
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.columns import sums
 from wireloom.operators.skew import Salting, fits_broadcast, lookup_join
-from wireloom.session import shuffle_width
 from wireloom.workspace import Measured, checkpoint, measure, row_size
 
 
@@ -25,7 +24,7 @@ class OutgoingLinks(ExitStack):
     partitioned and sorted only once, and stay cached until the ``with`` block ends.
     """
 
-    _KEY = ("src", "_salt")
+    _KEY = (*Salting.COLUMNS, "src")
 
     def __init__(self, links: DataFrame):
         super().__init__()
@@ -43,9 +42,7 @@ class OutgoingLinks(ExitStack):
 
     @functools.cached_property
     def _arranged(self) -> DataFrame:
-        tasks = shuffle_width(self._links.sparkSession)
-        dealt = self._salting.deal(self._links).repartition(tasks, *self._KEY)
-        arranged = dealt.sortWithinPartitions(*self._KEY).persist()
+        arranged = self._salting.deal(self._links).sortWithinPartitions(*self._KEY).persist()
         self.callback(arranged.unpersist)
         arranged.count()
         return arranged

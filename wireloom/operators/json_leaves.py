@@ -21,19 +21,32 @@ _KINDS = {"STRI": "text", "BOOL": "flag", "ARRA": "list", "VOID": "null", "OBJE"
 _UNOPENED = "rest != '{}'"
 
 
+def with_leaf_values(leaves: DataFrame) -> DataFrame:
+    """Replace ``node`` by ``leaf_value``: text without its quotes, and anything else as JSON."""
+    kind, written = F.col("leaf_kind"), F.col("_written")
+    value = (
+        F.when(kind == "text", F.col("node").cast("string"))
+        .when(kind == "number", _plain_decimal(written))
+        .otherwise(written)
+    )
+    as_json = F.when(kind.isin("number", "flag", "list"), F.to_json("node"))
+    valued = leaves.withColumn("_written", as_json).withColumn("leaf_value", value)
+    return valued.drop("node", "_written")
+
+
 def json_leaves(
-    rows: DataFrame, column: str, condense: Callable[[DataFrame], DataFrame] | None = None
+    rows: DataFrame, column: str, describe: Callable[[DataFrame], DataFrame] = with_leaf_values
 ) -> DataFrame:
-    """Replace the variant ``column`` by ``path``, ``leaf_kind`` and ``leaf_value`` of each leaf.
+    """Replace the variant ``column`` by the ``path`` and ``leaf_kind`` of each leaf.
 
-    The result of each pass is checkpointed. ``condense`` may aggregate it before that, as long
-    as it groups by ``path`` and ``rest``, the JSON text of an object that is still to be opened.
+    ``describe`` turns the leaf itself, the variant ``node``, into what is kept of it. The result
+    of each pass is checkpointed, so it pays to aggregate there. That must keep ``path`` and
+    ``rest``, the JSON text of an object that is still to be opened.
     """
     nodes = rows.withColumnRenamed(column, "node").withColumn("path", F.lit(None).cast("string"))
     leaves, deeper = [], F.expr(f"count_if({_UNOPENED})")
     while True:
-        opened = _open_levels(nodes)
-        found = measure(condense(opened) if condense else opened, deeper=deeper)
+        found = measure(describe(_open_levels(nodes)), deeper=deeper)
         leaves.append(found.rows.where("rest IS NULL").drop("rest"))
         if not found.metrics["deeper"]:
             return union_all(leaves)
@@ -52,13 +65,8 @@ def _open_levels(nodes: DataFrame) -> DataFrame:
             "_key IS NOT NULL AS _new",
         )
     kind = translate(F.substring(F.schema_of_variant("node"), 1, 4), _KINDS, "number")
-    text = F.col("node").cast("string")
-    described = {
-        "leaf_kind": kind,
-        "leaf_value": F.when(kind == "number", _plain_decimal(text)).otherwise(text),
-        "rest": F.when(kind == "object", text),
-    }
-    return nodes.withColumns(described).drop("node", "_new")
+    rest = F.expr("if(leaf_kind = 'object', to_json(node), NULL)")
+    return nodes.withColumn("leaf_kind", kind).withColumn("rest", rest).drop("_new")
 
 
 def _plain_decimal(number: Column) -> Column:

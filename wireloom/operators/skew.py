@@ -38,29 +38,53 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= int(amount) * 1024 ** "bkmgtp".index(unit or "b")
 
 
-def join_on_values(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join in which a null key matches a null key."""
-    renamed = {key: f"_other_{key}" for key in keys}
-    condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
+def join_on_values(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, never_null: Sequence[str] = ()
+) -> DataFrame:
+    """An inner, left, semi or anti join in which a null key matches a null key.
+
+    The further keys in ``never_null`` are compared plainly, which keeps a partitioning by them.
+    """
+    signs = dict.fromkeys(never_null, "=") | dict.fromkeys(keys, "<=>")
+    renamed = {key: f"_other_{key}" for key in signs}
+    condition = " AND ".join(f"`{key}` {sign} `{renamed[key]}`" for key, sign in signs.items())
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop(*renamed.values())
 
 
 class Salting:
-    """Adds a join key ``_salt`` that spreads the hot keys of ``rows`` over all tasks."""
+    """Partitions both sides of a join so that the hot keys of ``rows`` fill all tasks evenly.
+
+    Both sides gain the join keys in ``COLUMNS``. ``_task`` is the row's partition itself, because
+    salts that are hashed would collide. ``_hash`` comes first, so that a sort can tell rows apart
+    by one number instead of by addresses that all begin alike.
+    """
+
+    COLUMNS = ("_hash", "_task")
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        is_hot = _key_hash(keys).isin(hot_keys(rows, keys))
-        self._salts = F.when(is_hot, shuffle_width(rows.sparkSession)).otherwise(1)
+        self._tasks = shuffle_width(rows.sparkSession)
+        self._hash = _key_hash(keys)
+        self._is_hot = self._hash.isin(hot_keys(rows, keys))
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        """One salt per row. A retried task deals as before; equal rows are parted by their task."""
-        spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._salts)
-        return rows.withColumn("_salt", F.when(self._salts > 1, spread).otherwise(0))
+        """One task per row. A retry deals as before; equal rows are parted by where they lay."""
+        any_task = self._task_of(F.hash(F.spark_partition_id(), *rows.columns))
+        task = F.when(self._is_hot, any_task).otherwise(self._task_of(self._hash))
+        return self._send(rows, task)
 
     def copy(self, lookup: DataFrame) -> DataFrame:
-        """Each row of the other side once for every salt that its key can have."""
-        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        """Each row of the other side once for every task that can get its key."""
+        all_tasks = F.sequence(F.lit(0), F.lit(self._tasks - 1))
+        tasks = F.when(self._is_hot, all_tasks).otherwise(F.array(self._task_of(self._hash)))
+        return self._send(lookup, F.explode(tasks))
+
+    def _task_of(self, hashed: Column) -> Column:
+        return F.pmod(hashed, self._tasks).cast("int")
+
+    def _send(self, rows: DataFrame, task: Column) -> DataFrame:
+        addressed = rows.select("*", self._hash.alias("_hash"), task.alias("_task"))
+        return addressed.repartitionById(self._tasks, "_task")
 
 
 def lookup_join(
@@ -77,4 +101,5 @@ def lookup_join(
         return join_on_values(rows, F.broadcast(measured.rows), keys, how)
     salting = Salting(rows, keys)
     copied = salting.copy(measured.rows).hint("merge")
-    return join_on_values(salting.deal(rows), copied, [*keys, "_salt"], how).drop("_salt")
+    joined = join_on_values(salting.deal(rows), copied, keys, how, Salting.COLUMNS)
+    return joined.drop(*Salting.COLUMNS)

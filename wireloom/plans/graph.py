@@ -50,11 +50,9 @@ def group_campaigns(messages: DataFrame) -> DataFrame:
 
 def lateral_links(messages: DataFrame, ports: Sequence[int] = LATERAL_PORTS) -> DataFrame:
     """Established logins and file share connections from one inside host to another."""
-    records = connections(
-        messages, "sip", "dip", "dport", "time", "syn_answered", "answer_acknowledged"
-    )
+    names = ["sip", "dip", "dport", "time", "syn_answered", "answer_acknowledged"]
     return (
-        records.where(F.col("dport").isin(*ports))
+        connections(messages, *names, among={"dport": ports})
         .where(f"sip != dip AND {ESTABLISHED}")
         .where(is_private("sip") & is_private("dip"))
         .selectExpr("sip AS src", "dip AS dst", "time")

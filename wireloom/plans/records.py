@@ -63,7 +63,7 @@ def count_paths(messages: DataFrame) -> DataFrame:
     key = ["vendor", "path", "leaf_kind"]
 
     def tally(leaves: DataFrame) -> DataFrame:
-        empty = "leaf_value = if(leaf_kind = 'list', '[]', '')"
+        empty = """leaf_kind IN ('text', 'list') AND to_json(node) IN ('""', '[]')"""
         return leaves.groupBy(*key, "rest").agg(
             *sums("leaves"), F.expr(f"sum(if({empty}, leaves, 0)) AS empty_leaves")
         )

@@ -5,8 +5,9 @@ a new folder, and readers see only the folders named by the newest file in ``_co
 transaction that fails half way leaves folders that nobody reads, and can simply be run again.
 No data is overwritten or deleted. A store has one writer at a time and any number of readers.
 
-A micro-batch adds one *loose* folder per table. Rows are divided into the table's periods only
-when they are packed, merged or replaced, so that stragglers do not cost a file each.
+A micro-batch adds one *loose* folder per table. Many loose folders are later *packed* into one,
+and many packed ones *settle* into one for good, which keeps files and commits small in number.
+Rows are divided into the table's periods only then, so that stragglers do not cost a file each.
 """
 
 import json
@@ -19,6 +20,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wireloom.operators.skew import lookup_join
@@ -30,7 +32,7 @@ from wireloom.workspace import measure, new_folder
 _PARALLEL_WRITES = 10
 # The commit file says that a folder is complete, so it needs no marker of its own.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-_LOOSE = "/loose-"
+_LOOSE, _PACKED, _SETTLED = "/loose-", "/packed-", "/settled-"
 
 
 @dataclass(frozen=True)
@@ -97,6 +99,16 @@ class Store:
         divisions = set(map(_period_of, folders)) - {None}
         return rows if len(folders) <= max(len(divisions), 1) else table.combined(rows)
 
+    def read_between(self, table: Table, first: int, last: int) -> DataFrame:
+        """The rows whose time lies from ``first`` to ``last``, read from just those periods."""
+        rows = self.read(table, table.period.covering(first, last))
+        return rows.where(F.col(table.period.column).between(first, last))
+
+    def folders_since(self, table: Table, version: int) -> list[str]:
+        """The folders that hold every row written after a commit, and perhaps some older ones."""
+        known = set(self._load(version).folders_of(table)) if version else set()
+        return [folder for folder in self.latest().folders_of(table) if folder not in known]
+
     def periods_of(self, table: Table, rows: DataFrame) -> set[int] | None:
         """The periods of ``table`` that could hold rows like ``rows``; None stands for all."""
         if not table.period or self.is_new(table):
@@ -142,11 +154,11 @@ class Store:
 
     def pack(self, tables: Sequence[Table]) -> None:
         """Gather the many small folders of recent batches. No row is packed twice."""
-        with self.transaction() as changes:
-            for table in tables:
-                loose = [name for name in self.latest().folders_of(table) if _LOOSE in name]
-                if len(loose) > 1:
-                    changes.rewrite(table, self.scan(table, loose), loose)
+        self._gather(tables, _LOOSE, _PACKED)
+
+    def settle(self, tables: Sequence[Table]) -> None:
+        """Gather the folders of many packs. No row is settled twice."""
+        self._gather(tables, _PACKED, _SETTLED)
 
     def expire(self, tables: Sequence[Table], before: int) -> None:
         """Take the periods that start before a time out of the tables."""
@@ -168,6 +180,13 @@ class Store:
         }
         return sorted(map(self.folder.path, once_used.difference(*newest.folders.values())))
 
+    def _gather(self, tables: Sequence[Table], stage: str, next_stage: str) -> None:
+        with self.transaction() as changes:
+            for table in tables:
+                folders = [name for name in self.latest().folders_of(table) if stage in name]
+                if len(folders) > 1:
+                    changes.rewrite(table, self.scan(table, folders), folders, next_stage)
+
     def _load(self, version: int) -> Commit:
         return Commit(**json.loads(self.folder.read_text(_commit_file(version))))
 
@@ -237,7 +256,7 @@ class Transaction:
     def route(self, tables: Sequence[Table], rows: DataFrame, column: str) -> None:
         """In one pass, insert each row into the one of ``tables`` that ``column`` names.
 
-        The tables share a schema and have neither keys nor periods.
+        The tables share a schema and keep every row.
         """
 
         def write() -> list[tuple[str, str]]:
@@ -247,11 +266,13 @@ class Transaction:
 
         self._submit(write)
 
-    def rewrite(self, table: Table, rows: DataFrame, instead_of: Sequence[str]) -> None:
+    def rewrite(
+        self, table: Table, rows: DataFrame, instead_of: Sequence[str], stage: str = _SETTLED
+    ) -> None:
         """Give ``table`` new folders that hold ``rows``, in the place of some of its old ones."""
 
         def write() -> list[tuple[str, str]]:
-            folder = f"{table.name}/{uuid.uuid4().hex}"
+            folder = f"{table.name}{stage}{uuid.uuid4().hex}"
             ready, divider = table.combined(rows), None
             if table.period:
                 # Few files for a quiet period, and many tasks for a busy one.

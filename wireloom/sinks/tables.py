@@ -1,7 +1,7 @@
 """Descriptions of the tables that jobs keep in a :class:`~wireloom.sinks.store.Store`."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,14 @@ class Period:
         plausible = F.col(self.column).between(0, _LAST_PLAUSIBLE_TIME) | self.trusted
         return F.when(plausible, floor_to(self.column, self.seconds)).otherwise(0)
 
+    def covering(self, first: int, last: int) -> list[int]:
+        """The starts of the periods that can hold the times from ``first`` to ``last``."""
+        if self.trusted:
+            return list(range(first - first % self.seconds, last + 1, self.seconds))
+        plausible = max(first, 0), min(last, _LAST_PLAUSIBLE_TIME)
+        absurd = [] if plausible == (first, last) else [0]
+        return absurd + replace(self, trusted=True).covering(*plausible)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -44,11 +52,16 @@ class Table:
         return self.combine(rows) if self.combine else rows
 
 
-def by_key(*keys: str, **aggregates: str) -> Callable[[DataFrame], DataFrame]:
-    """A ``combine`` that names an aggregate function per column: ``by_key("day", hits="sum")``."""
+@dataclass(frozen=True)
+class KeyedCombine:
+    keys: tuple[str, ...]
+    aggregates: Mapping[str, str]
 
-    def combine(rows: DataFrame) -> DataFrame:
-        folded = (F.expr(f"{function}({name}) AS {name}") for name, function in aggregates.items())
-        return rows.groupBy(*keys).agg(*folded)
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        folded = (f"{function}({name}) AS {name}" for name, function in self.aggregates.items())
+        return rows.groupBy(*self.keys).agg(*map(F.expr, folded))
 
-    return combine
+
+def by_key(*keys: str, **aggregates: str) -> KeyedCombine:
+    """A ``combine`` that names an aggregate function per column: ``by_key("day", hits="sum")``."""
+    return KeyedCombine(keys, aggregates)

@@ -26,6 +26,8 @@ FEED_TOPICS = {
 Offsets = dict[str, dict[str, int]]
 _OFFSETS_TYPE = "map<string, map<string, bigint>>"
 _EARLIEST = -2
+# Small row groups let several tasks share a spooled file.
+_SPOOL_ROW_GROUP_BYTES = 2 * 2**20
 
 
 @dataclass(frozen=True)
@@ -97,6 +99,7 @@ class FileSource:
         writer = self.stream(spark, subscription).writeStream.options(
             maxRecordsPerFile=size, checkpointLocation=f"{spool}/checkpoint"
         )
+        writer.option("parquet.block.size", _SPOOL_ROW_GROUP_BYTES)
         writer.trigger(availableNow=True).start(f"{spool}/messages", "parquet").awaitTermination()
         return FileSource({subscription.feed: f"{spool}/messages"}, size)
 

@@ -26,20 +26,21 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
-_OPENS_WITH_KEY = r"""line RLIKE r'\A[ \t\r]*\{[ \t\r]*"'"""
+_OPENS_WITH_KEY = r"""startswith(line, '{"') OR line RLIKE r'\A[ \t\r]*\{[ \t\r]*"'"""
+# Why a line is no record even if it is valid JSON; its first characters tell.
+_REASON_AT_A_GLANCE = rf"""CASE
+    WHEN {_OPENS_WITH_KEY} THEN NULL
+    WHEN line IS NULL THEN 'no_payload'
+    WHEN line RLIKE r'\A[ \t\r]*\z' THEN 'blank'
+    WHEN line RLIKE r'\A[ \t\r]*\{{' THEN 'empty_object'
+    ELSE 'not_object' END"""
+_NOTHING_TO_PARSE = "reason IN ('no_payload', 'blank')"
 
 # The typed parser calls a line a misfit both for broken syntax and for one ill-typed value.
 # Those few lines are parsed a second time, without a schema, to tell the two apart.
-_WELL_FORMED = f"""coalesce(if(misfit IS NULL, get(items, 1).{_END},
-    try_variant_get(try_parse_json(misfit), '$.items[1].{_END}', 'boolean')), false)"""
-_REASON = rf"""CASE
-    WHEN {_WELL_FORMED} THEN CASE
-        WHEN {_OPENS_WITH_KEY} THEN NULL
-        WHEN line RLIKE r'\A[ \t\r]*\{{' THEN 'empty_object'
-        ELSE 'not_object' END
-    WHEN line IS NULL THEN 'no_payload'
-    WHEN line RLIKE r'\A[ \t\r]*\z' THEN 'blank'
-    ELSE 'bad_json' END"""
+_WELL_FORMED = f"""if(misfit IS NULL, get(items, 1).{_END},
+    try_variant_get(try_parse_json(misfit), '$.items[1].{_END}', 'boolean'))"""
+_REASON = f"if({_NOTHING_TO_PARSE} OR {_WELL_FORMED}, reason, 'bad_json')"
 
 
 class _Reader(NamedTuple):
@@ -80,9 +81,10 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     kept = [f"`{name}`" for name in lines.columns]
     tree = _key_tree(fields.values())
     schema = f"items array<{_struct_type(tree)}>, misfit string"
+    text = F.expr(f"if({_NOTHING_TO_PARSE}, NULL, {_ENVELOPE})")
     # Generators keep Spark from copying what lies before them into every filter and column after
     # them: the first the parse itself, the second the way down to the record's sections.
-    parse = F.inline_outer(F.array(F.from_json(F.expr(_ENVELOPE), schema, _STRICT_JSON)))
+    parse = F.inline_outer(F.array(F.from_json(text, schema, _STRICT_JSON)))
     sections = f"inline_outer(array(get(items, 0))) AS ({', '.join(map(_top_column, tree))})"
     values = [f"{_read(field)} AS `{name}`" for name, field in fields.items()]
     converted = {
@@ -91,7 +93,8 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
         if field.kind in _CONVERSIONS
     }
     return (
-        lines.select("*", parse)
+        lines.selectExpr("*", f"{_REASON_AT_A_GLANCE} AS reason")
+        .select("*", parse)
         .selectExpr(*kept, "items", f"{_REASON} AS reason")
         .selectExpr(*kept, "reason", sections)
         .selectExpr(*kept, "reason", *values)
@@ -119,20 +122,29 @@ def tally_lines(parsed: DataFrame) -> tuple[int, int]:
 
 
 def connections(
-    messages: DataFrame, *names: str, required: Sequence[str] = (), **paths: str
+    messages: DataFrame,
+    *names: str,
+    required: Sequence[str] = (),
+    among: Mapping[str, Sequence[int]] | None = None,
+    **paths: str,
 ) -> DataFrame:
     """The connection records in ``messages``, with their position and the chosen fields.
 
-    Common fields are chosen by name and others as ``column="Section.Key"``. Records that miss
-    a ``required`` column are left out, most of them before they are parsed.
+    Common fields are chosen by name and others as ``column="Section.Key"``. Records are left
+    out if they miss a ``required`` column, or if an integer column is not ``among`` the numbers
+    given for it. A search of the raw text spares most of those the parser (Palkar et al., 2018).
     """
     fields = connection_fields(*names, **paths)
-    lines = split_lines(messages)
-    if not required:
-        return usable(parse_lines(lines, fields))
-    candidates = lines.where(_may_hold(fields[name] for name in required))
-    present = " AND ".join(f"`{name}` IS NOT NULL" for name in required)
-    return usable(parse_lines(candidates, fields)).where(present)
+    promising, wanted = F.lit(True), F.lit(True)
+    for name in required:
+        promising &= _mentions(fields[name])
+        wanted &= F.isnotnull(name)
+    for name, numbers in (among or {}).items():
+        promising &= _mentions_with(fields[name], numbers)
+        wanted &= F.col(name).isin(*numbers)
+    # Escapes may spell a key in a way that the search misses.
+    candidates = split_lines(messages).where(promising | F.col("line").contains("\\u00"))
+    return usable(parse_lines(candidates, fields)).where(wanted)
 
 
 def untyped_records(messages: DataFrame) -> DataFrame:
@@ -146,11 +158,13 @@ def untyped_records(messages: DataFrame) -> DataFrame:
     return whole.selectExpr(*POSITION, "variant_get(envelope, '$.items[0]') AS record")
 
 
-def _may_hold(fields: Iterable[Field]) -> Column:
-    """False only if a key is nowhere in the line, not even spelt with escapes."""
-    keys = dict.fromkeys(key for field in fields for key in field.keys)
-    spelt_out = " AND ".join(f"""contains(line, '"{key}"')""" for key in keys)
-    return F.expr(spelt_out) | F.col("line").contains("\\u00")
+def _mentions(field: Field) -> Column:
+    return F.expr(" AND ".join(f"""contains(line, '"{key}"')""" for key in field.keys))
+
+
+def _mentions_with(field: Field, numbers: Sequence[int]) -> Column:
+    choices = "|".join(f"{abs(number):d}" for number in numbers)
+    return F.col("line").rlike(rf'"{field.keys[-1]}"\s*:\s*-?(?:{choices})\b')
 
 
 def _top_column(key: str) -> str:

@@ -13,9 +13,10 @@ from wireloom.domain.alerts import (
 from wireloom.domain.engines import ENGINES, IDS, VDS, WAF, Engine
 from wireloom.domain.flat_records import LINKED_RECORD_SCHEMA
 from wireloom.functions.columns import translate
+from wireloom.functions.times import DAY
 from wireloom.operators.unions import union_all
 from wireloom.sinks.store import Store, Transaction
-from wireloom.sinks.tables import Table, by_key
+from wireloom.sinks.tables import Period, Table, by_key
 from wireloom.sources.feeds import ALERT, FileSource
 from wireloom.sources.records import POSITION, POSITION_SCHEMA
 from wireloom.sources.tables import read_table
@@ -45,7 +46,10 @@ _STORED_AS = {
     WAF.name: {"attack": "alert_class", "tags": "concat_ws('_', tags)"},
 }
 
-RECORD_TABLES = [Table(name, LINKED_RECORD_SCHEMA) for name in RECORD_TABLE_BY_TAG.values()]
+RECORD_TABLES = [
+    Table(name, LINKED_RECORD_SCHEMA, period=Period("time", DAY))
+    for name in RECORD_TABLE_BY_TAG.values()
+]
 
 _COUNTER_KEY = ("engine", "day_start", "alert_class")
 _COUNTER_SCHEMA = "engine string, day_start bigint, alert_class string, alerts bigint"
@@ -64,8 +68,8 @@ class AlertJob(StreamJob):
         self.engine = engine
         self.name = engine.name.lower()
         self.topics = {ALERT: engine.topics}
-        schema = _ALERT_SCHEMAS[engine.name]
-        self.alert_tables = [Table(name, schema) for name in engine.table_names]
+        schema, by_day = _ALERT_SCHEMAS[engine.name], Period("alert_time", DAY)
+        self.alert_tables = [Table(name, schema, period=by_day) for name in engine.table_names]
         self.record_tables = RECORD_TABLES if engine.sends_connection else []
         self.tables = [*self.alert_tables, *self.record_tables, CLASS_COUNTS]
 

@@ -5,7 +5,7 @@ Each job has its own stream, checkpoint and store, so one can stop or fail witho
 
 import threading
 import time
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import replace
 from typing import Literal
 
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from wireloom.domain.engines import ENGINES
 from wireloom.operators.unions import union_all
 from wireloom.settings import Settings, SettingsError, job_names
+from wireloom.sinks.database import Database
+from wireloom.sinks.export import export_changes
 from wireloom.sinks.files import Folder
 from wireloom.sinks.store import Store
 from wireloom.sinks.tables import Table
@@ -120,17 +122,35 @@ class Launcher:
             self.stop()
         return sorted(failed)
 
-    def read(self, table_name: str) -> DataFrame:
-        """An output table by name. Some, such as ``xdr``, are filled by several jobs."""
+    def read(self, table_name: str, between: tuple[int, int] | None = None) -> DataFrame:
+        """An output table by name. Some, such as ``xdr``, are filled by several jobs.
+
+        ``between`` gives the first and last epoch second wanted; other days are not even listed.
+        """
         parts = [
-            self.stores[name].read(table)
+            (self.stores[name], table)
             for name, job in self.jobs.items()
             for table in (*job.tables, QUARANTINE, INTAKE)
             if table.name == table_name
         ]
         if not parts:
             raise SettingsError(f"no job writes a table {table_name}")
-        return union_all(parts)
+        if not between:
+            return union_all(store.read(table) for store, table in parts)
+        if not all(table.period for _, table in parts):
+            raise SettingsError(f"{table_name} is not divided by time")
+        return union_all(store.read_between(table, *between) for store, table in parts)
+
+    def export(self, database: Database, table_names: Collection[str] = ()) -> list[str]:
+        """Send the news of the named result tables, or of all, and name those that had any."""
+        known = {table.name for job in self.jobs.values() for table in job.result_tables}
+        if unknown := sorted(set(table_names) - known):
+            raise SettingsError(f"no job has a result table {', '.join(unknown)}")
+        wanted, changed = table_names or known, set()
+        for name, job in self.jobs.items():
+            if tables := [table for table in job.result_tables if table.name in wanted]:
+                changed.update(export_changes(self.stores[name], tables, database))
+        return sorted(changed)
 
     def table_sizes(self) -> DataFrame:
         """The row count of each job's main tables."""

@@ -42,7 +42,7 @@ SCAN_ALERTS = Table(
     by_key(*ALERT_KEY, "alert_id", hits="sum"),
     Period("bucket_start", DAY),
 )
-SCAN_EVIDENCE = Table("portscan_xdr", LINKED_RECORD_SCHEMA)
+SCAN_EVIDENCE = Table("portscan_xdr", LINKED_RECORD_SCHEMA, period=Period("time", DAY))
 GROUP_COUNTS = Table(
     "scan_groups",
     f"{ALERT_KEY_SCHEMA}, port_class string, hits bigint",
@@ -96,7 +96,8 @@ class PortScanJob(ScanJob):
 
     name = "portscan"
     label = "SCAN"
-    tables = (SCAN_ALERTS, SCAN_EVIDENCE, GROUP_COUNTS, HELD_PROBES)
+    result_tables = (SCAN_ALERTS, SCAN_EVIDENCE)
+    tables = (*result_tables, GROUP_COUNTS, HELD_PROBES)
 
     def needs_text(self) -> Column:
         return F.expr(f"({PROBE}) OR ({HALF_OPEN})") & is_private("dip")

@@ -25,6 +25,7 @@ from wireloom.sources.feeds import FileSource, MessageSource, Offsets, Subscript
 from wireloom.sources.records import POSITION_SCHEMA, shed_text, tally_lines, unusable, usable
 
 BATCHES_PER_PACK = 100
+PACKS_PER_SETTLING = 100
 _POLL_SECONDS = 0.03
 
 QUARANTINE = Table("quarantine", f"{POSITION_SCHEMA}, reason string, line string")
@@ -50,6 +51,11 @@ class StreamJob(ABC):
         """What settings, logs and health checks call the job; ``name`` is its reader name."""
         return self.name.upper()
 
+    @property
+    def result_tables(self) -> Sequence[Table]:
+        """The tables that are of use to others; in the rest the job only remembers things."""
+        return self.tables
+
     def needs_text(self) -> Column:
         """Which usable records must still have their ``line`` in :meth:`apply`."""
         return F.lit(False)
@@ -136,13 +142,19 @@ class RunningJob:
                 # Returning would tell Spark that the batch is done.
                 raise InterruptedError(f"{self.job.name} leaves batch {batch_id} to its next run")
             self._commit_batch(lines, batch_id)
-            if (batch_id + 1) % BATCHES_PER_PACK == 0:
-                self.store.pack([*self.job.tables, QUARANTINE, INTAKE])
+            self._tidy_tables(batches=batch_id + 1)
             if self._batches_left is not None:
                 self._batches_left -= 1
                 if not self._batches_left:
                     self._stopping.set()
 
+    def _tidy_tables(self, batches: int) -> None:
+        tables = [*self.job.tables, QUARANTINE, INTAKE]
+        if batches % BATCHES_PER_PACK == 0:
+            self.store.pack(tables)
+        if batches % (BATCHES_PER_PACK * PACKS_PER_SETTLING) == 0:
+            self.store.settle(tables)
+
     def _commit_batch(self, lines: DataFrame, batch_id: int) -> None:
         with self.store.transaction() as changes:
             committed = changes.notes["progress"]
