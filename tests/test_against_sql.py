@@ -15,11 +15,14 @@ WITH_SKEW_HANDLING = [
     "beacon_pairs",
     "dns_resolved_connections",
     "idle_watchdog",
+    "reader_lag",
     "scan_alert_upsert",
     "scan_evidence",
     "service_tcp_quality",
     "stall_watchdog",
     "stored_alert_edits",
+    "stream_alert_connection_match",
+    "topic_intake_rates",
 ]
 
 

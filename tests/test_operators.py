@@ -14,7 +14,7 @@ from wireloom.operators.lookback import with_recent_events
 from wireloom.operators.ranking import lower_medians, most_frequent, value_counts
 from wireloom.operators.sequences import Sequences
 from wireloom.operators.sessions import merge_sessions
-from wireloom.operators.skew import hot_keys, lookup_join
+from wireloom.operators.skew import hot_keys, lookup_join, pair_join
 from wireloom.sources.tables import literal_table
 from wireloom.workspace import checkpoint
 
@@ -79,6 +79,23 @@ def test_a_hot_key_is_dealt_over_the_tasks(spark):
     assert max(loads) < 600
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_keys_that_are_hot_on_either_side_pair_up_once_and_evenly(spark):
+    left_keys = ["left"] * 2_000 + ["both"] * 400 + ["right", "rare", "lone"]
+    right_keys = ["right"] * 400 + ["both"] * 80 + ["left", "rare", "rare"]
+    left = literal_table(spark, enumerate(left_keys), "a int, key string")
+    right = literal_table(spark, enumerate(right_keys), "b int, key string")
+    pairs = pair_join(left, right, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert bag((pair.a, pair.b) for pair in pairs) == bag(
+        (a, b)
+        for a, key in enumerate(left_keys)
+        for b, other in enumerate(right_keys)
+        if key == other
+    )
+    for hot in ("left", "right", "both"):
+        assert len({pair.task for pair in pairs if pair.key == hot}) == 8
+
+
 @pytest.mark.usefixtures("any_size")
 def test_sequences_see_across_their_blocks(rows, table):
     expected = []

@@ -3,6 +3,9 @@
 import pytest
 
 from wireloom.catalog import named_queries
+from wireloom.plans.health import measure_intake
+from wireloom.plans.watchdogs import find_idle_alarms, find_stalls
+from wireloom.sources.tables import read_table
 
 QUERIES = named_queries()
 SINGLE_PASS = [
@@ -13,9 +16,11 @@ SINGLE_PASS = [
     "attack_geo_map",
     "flat_records",
     "flow_key_set_totals",
+    "flow_records",
     "half_open_exposure",
     "http_host_profile",
     "scan_campaigns",
+    "scan_signals",
     "scan_target_profiles",
     "slow_scans",
     "source_traffic_spikes",
@@ -56,3 +61,9 @@ def test_offset_reports_never_read_payloads(plan_of):
 @pytest.mark.parametrize("name", ["top_talkers", "top_attackers"])
 def test_rankings_are_cut_before_the_shuffle(plan_of, name):
     assert plan_of(name).count(") WindowGroupLimit") == 2
+
+
+@pytest.mark.parametrize("report", [find_stalls, find_idle_alarms, measure_intake])
+def test_health_checks_are_shuffled_once(spark, awkward_dir, capsys, report):
+    report(read_table(spark, awkward_dir, "health_checks")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

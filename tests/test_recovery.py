@@ -7,7 +7,7 @@ from wireloom.domain.engines import ENGINES
 from wireloom.plans import stored_alerts, upserts
 from wireloom.plans.backfill import BACKFILLED_FLOWS, FILE_QUARANTINE, backfill
 from wireloom.plans.offsets import READER_OFFSETS
-from wireloom.plans.records import quarantine_lines, validate_lines
+from wireloom.plans.quarantine import quarantine_lines, validate_lines
 from wireloom.plans.watchdogs import RESTART_REQUESTS, find_stalls, of_jobs, request_restarts
 from wireloom.sinks.store import Store
 from wireloom.sources.feeds import TRAFFIC, FileSource, Subscription

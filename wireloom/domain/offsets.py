@@ -22,17 +22,19 @@ READERS = {
 }
 
 
-def reader_partitions(messages: DataFrame, feed: str) -> DataFrame:
-    """A row per ``reader`` and partition with messages: its name and the offsets it holds."""
+def with_readers(rows: DataFrame, feed: str) -> DataFrame:
+    """Each row once per ``reader`` of its topic, with the ``reader_name`` for its partition."""
     readers = [
         F.when(F.col("topic").isin(*topics), reader) for reader, topics in READERS[feed].items()
     ]
-    return (
-        messages.groupBy("topic", "msg_partition")
-        .agg(F.min("msg_offset").alias("first_offset"), end_offset())
-        .withColumn("reader", F.explode(F.array_compact(F.array(*readers))))
-        .withColumn("reader_name", F.concat("reader", "topic", "msg_partition"))
-    )
+    read = rows.withColumn("reader", F.explode(F.array(*readers))).where("reader IS NOT NULL")
+    return read.withColumn("reader_name", F.concat("reader", "topic", "msg_partition"))
+
+
+def reader_partitions(messages: DataFrame, feed: str) -> DataFrame:
+    """A row per ``reader`` and partition with messages: its name and the offsets it holds."""
+    held = F.min("msg_offset").alias("first_offset"), end_offset()
+    return with_readers(messages.groupBy("topic", "msg_partition").agg(*held), feed)
 
 
 def end_offset() -> Column:

@@ -39,9 +39,12 @@ ALERT_KEY_SCHEMA = "bucket_start bigint, conntype string, host string, scantype
 GROUP_KEY = (*ALERT_KEY, "port_class")
 
 # A probe is over at once, or carries next to nothing.
-PROBE = """coalesce(end_time - start_time < 1, false)
-    OR (coalesce(server_flow_up, 0) < 200 AND coalesce(server_flow_down, 0) < 200)
-    OR coalesce(server_packets_up, 0) < 5"""
+PROBE_SIGNALS = {
+    "over_at_once": "coalesce(end_time - start_time < 1, false)",
+    "few_bytes": "coalesce(server_flow_up, 0) < 200 AND coalesce(server_flow_down, 0) < 200",
+    "few_packets": "coalesce(server_packets_up, 0) < 5",
+}
+PROBE = " OR ".join(f"({signal})" for signal in PROBE_SIGNALS.values())
 HALF_OPEN = "syn_answered <=> 1 AND coalesce(answer_acknowledged, 0) = 0"
 ESTABLISHED = "syn_answered <=> 1 AND answer_acknowledged <=> 1"
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.columns import sums
-from wireloom.operators.skew import Salting, fits_broadcast, lookup_join
+from wireloom.operators.skew import Salting, fits_broadcast, hot_keys, lookup_join
 from wireloom.workspace import Measured, checkpoint, measure, row_size
 
 
@@ -34,15 +34,15 @@ class OutgoingLinks(ExitStack):
         """``size`` is a measured upper bound of the bytes in ``values``."""
         if fits_broadcast(values.sparkSession, size):
             return self._links.join(F.broadcast(values), "src")
-        return self._arranged.join(self._salting.copy(values).hint("merge"), list(self._KEY))
+        return self._arranged.join(self._salting.right(values), list(self._KEY))
 
     @functools.cached_property
     def _salting(self) -> Salting:
-        return Salting(self._links, ["src"])
+        return Salting(["src"], hot_keys(self._links, ["src"]))
 
     @functools.cached_property
     def _arranged(self) -> DataFrame:
-        arranged = self._salting.deal(self._links).sortWithinPartitions(*self._KEY).persist()
+        arranged = self._salting.left(self._links).sortWithinPartitions(*self._KEY).persist()
         self.callback(arranged.unpersist)
         arranged.count()
         return arranged

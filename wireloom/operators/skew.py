@@ -31,6 +31,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for key, size in sizes.items() if size * tasks > total]
 
 
+def row_scatter(rows: DataFrame) -> Column:
+    """A number that parts a key's rows, equal ones by where they lay. A retry gets the same."""
+    return F.hash(F.spark_partition_id(), *rows.columns)
+
+
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
     """Whether ``size`` bytes are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -53,7 +58,11 @@ def join_on_values(
 
 
 class Salting:
-    """Partitions both sides of a join so that the hot keys of ``rows`` fill all tasks evenly.
+    """Partitions both sides of a join so that hot keys fill all tasks evenly.
+
+    The rows of a key that is hot on one side are dealt out, and its rows on the other side are
+    copied to every task. ``left_hot`` and ``right_hot`` are :func:`hot_keys`; the latter suit only
+    an inner join.
 
     Both sides gain the join keys in ``COLUMNS``. ``_task`` is the row's partition itself, because
     salts that are hashed would collide. ``_hash`` comes first, so that a sort can tell rows apart
@@ -62,29 +71,31 @@ class Salting:
 
     COLUMNS = ("_hash", "_task")
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._tasks = shuffle_width(rows.sparkSession)
-        self._hash = _key_hash(keys)
-        self._is_hot = self._hash.isin(hot_keys(rows, keys))
+    def __init__(self, keys: Sequence[str], left_hot: Sequence[int], right_hot: Sequence[int] = ()):
+        self._keys = keys
+        self._left_hot = left_hot
+        self._right_hot = [key for key in right_hot if key not in left_hot]
 
-    def deal(self, rows: DataFrame) -> DataFrame:
-        """One task per row. A retry deals as before; equal rows are parted by where they lay."""
-        any_task = self._task_of(F.hash(F.spark_partition_id(), *rows.columns))
-        task = F.when(self._is_hot, any_task).otherwise(self._task_of(self._hash))
-        return self._send(rows, task)
+    def left(self, rows: DataFrame) -> DataFrame:
+        return self._send(rows, dealt=self._left_hot, copied=self._right_hot)
 
-    def copy(self, lookup: DataFrame) -> DataFrame:
-        """Each row of the other side once for every task that can get its key."""
-        all_tasks = F.sequence(F.lit(0), F.lit(self._tasks - 1))
-        tasks = F.when(self._is_hot, all_tasks).otherwise(F.array(self._task_of(self._hash)))
-        return self._send(lookup, F.explode(tasks))
+    def right(self, rows: DataFrame) -> DataFrame:
+        return self._send(rows, dealt=self._right_hot, copied=self._left_hot).hint("merge")
 
-    def _task_of(self, hashed: Column) -> Column:
-        return F.pmod(hashed, self._tasks).cast("int")
+    def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        joined = join_on_values(self.left(left), self.right(right), self._keys, how, self.COLUMNS)
+        return joined.drop(*self.COLUMNS)
 
-    def _send(self, rows: DataFrame, task: Column) -> DataFrame:
-        addressed = rows.select("*", self._hash.alias("_hash"), task.alias("_task"))
-        return addressed.repartitionById(self._tasks, "_task")
+    def _send(self, rows: DataFrame, dealt: Sequence[int], copied: Sequence[int]) -> DataFrame:
+        tasks, key = shuffle_width(rows.sparkSession), F.col("_hash")
+        own_task = F.pmod(F.when(key.isin(*dealt), row_scatter(rows)).otherwise(key), tasks)
+        hashed = rows.withColumn("_hash", _key_hash(self._keys))
+        addressed = hashed.withColumn("_task", own_task.cast("int"))
+        if copied:
+            all_tasks = F.sequence(F.lit(0), F.lit(tasks - 1))
+            targets = F.when(key.isin(*copied), all_tasks).otherwise(F.array("_task"))
+            addressed = addressed.withColumn("_task", F.explode(targets))
+        return addressed.repartitionById(tasks, "_task")
 
 
 def lookup_join(
@@ -99,7 +110,13 @@ def lookup_join(
     measured = lookup if isinstance(lookup, Measured) else measure(lookup)
     if fits_broadcast(rows.sparkSession, measured.size):
         return join_on_values(rows, F.broadcast(measured.rows), keys, how)
-    salting = Salting(rows, keys)
-    copied = salting.copy(measured.rows).hint("merge")
-    joined = join_on_values(salting.deal(rows), copied, keys, how, Salting.COLUMNS)
-    return joined.drop(*Salting.COLUMNS)
+    return Salting(keys, hot_keys(rows, keys)).join(rows, measured.rows, how)
+
+
+def pair_join(larger: DataFrame, smaller: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`lookup_join` for two tables of which either may have hot keys."""
+    measured = measure(smaller)
+    if fits_broadcast(larger.sparkSession, measured.size):
+        return lookup_join(larger, measured, keys)
+    salting = Salting(keys, hot_keys(larger, keys), hot_keys(measured.rows, keys))
+    return salting.join(larger, measured.rows, "inner")

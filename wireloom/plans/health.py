@@ -18,39 +18,41 @@ _ENTRY = r"\A[^:]+:[0-9]{1,9}:[0-9]{1,18}\z"
 _WATCHED_PARTITION = ("watch_id", "topic", "msg_partition")
 
 
-def listing_entries(checks: DataFrame) -> DataFrame:
-    """A row per ``topic:partition:offset`` line of each check's listing; others are skipped."""
-    lines = checks.selectExpr(
-        "watch_id", "job", "checked_at", r"posexplode(split(listing, '\n')) AS (pos, line)"
-    )
-    return lines.where(F.col("line").rlike(_ENTRY)).selectExpr(
-        "watch_id",
-        "job",
-        "checked_at",
+def listing_lines(checks: DataFrame) -> DataFrame:
+    """Each check once per line of its listing, or once if it has none.
+
+    An *entry* is a line ``topic:partition:offset``. For any other, those three columns are null.
+    """
+    others = [name for name in checks.columns if name != "listing"]
+    lines = checks.selectExpr(*others, r"posexplode_outer(split(listing, '\n')) AS (pos, line)")
+    entry = F.when(F.col("line").rlike(_ENTRY), F.split("line", ":"))
+    return lines.withColumn("entry", entry).selectExpr(
+        *others,
         "pos + 1 AS line_no",
-        "substring_index(line, ':', 1) AS topic",
-        "try_cast(split_part(line, ':', 2) AS int) AS msg_partition",
-        "try_cast(substring_index(line, ':', -1) AS bigint) AS newest_offset",
+        "entry[0] AS topic",
+        "CAST(entry[1] AS int) AS msg_partition",
+        "CAST(entry[2] AS bigint) AS newest_offset",
     )
 
 
-def has_hot_watch(checks: DataFrame) -> bool:
-    return bool(hot_keys(checks, ["watch_id"]))
+def arrange_by_watch(checks: DataFrame) -> tuple[DataFrame, bool]:
+    """The checks, and whether some watch is hot. If none is, one shuffle serves all later steps."""
+    hot = bool(hot_keys(checks, ["watch_id"]))
+    return checks if hot else checks.repartition("watch_id"), hot
 
 
 def offset_steps(checks: DataFrame, hot: bool) -> DataFrame:
-    """Each entry against its partition's latest earlier one: the ``rise`` and ``seconds`` since."""
-    entries = (
-        listing_entries(checks)
-        .groupBy(*_WATCHED_PARTITION, "checked_at")
-        .agg(F.max("newest_offset").alias("newest_offset"))
-    )
+    """Each entry against its partition's latest earlier one: the ``rise`` and ``seconds`` since.
+
+    Every check keeps at least one row. Both values are null where there is nothing to compare.
+    """
+    step = [*(name for name in checks.columns if name != "listing"), "topic", "msg_partition"]
+    entries = listing_lines(checks).groupBy(step).agg(F.max("newest_offset").alias("newest_offset"))
     steps = Sequences.of(entries, _WATCHED_PARTITION, ["checked_at"], hot).with_previous(
         earlier_offset="newest_offset", earlier_at="checked_at"
     )
-    return steps.rows.where("earlier_at IS NOT NULL").selectExpr(
-        *_WATCHED_PARTITION,
-        "checked_at",
+    return steps.rows.selectExpr(
+        *step,
         "newest_offset - earlier_offset AS rise",
         f"(unix_micros(checked_at) - unix_micros(earlier_at)) / {MICROS_PER_SECOND} AS seconds",
     )
@@ -59,8 +61,10 @@ def offset_steps(checks: DataFrame, hot: bool) -> DataFrame:
 def measure_intake(checks: DataFrame) -> DataFrame:
     """Messages and peak rate per watched partition and hour. A falling offset is a reset."""
     hour = floor_to(F.unix_seconds("checked_at"), HOUR).alias("hour_start")
+    listings, hot = arrange_by_watch(checks.select("watch_id", "checked_at", "listing"))
     return (
-        offset_steps(checks, has_hot_watch(checks))
+        offset_steps(listings, hot)
+        .where("rise IS NOT NULL")
         .groupBy(*_WATCHED_PARTITION, hour)
         .agg(
             F.count("*").alias("steps"),
@@ -107,7 +111,8 @@ def summarise_errors(entries: DataFrame) -> DataFrame:
 
 def offset_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the broker's offset listings in the health checks into typed rows."""
-    entries = listing_entries(read_table(spark, data_dir, "health_checks").distinct())
+    checks = read_table(spark, data_dir, "health_checks").drop("sink_max_id").distinct()
+    entries = listing_lines(checks).where("topic IS NOT NULL")
     in_seconds = entries.withColumn("checked_at", F.unix_seconds("checked_at"))
     return in_seconds.withColumnRenamed("checked_at", "check_time")
 

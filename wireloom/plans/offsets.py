@@ -1,11 +1,18 @@
-"""Where readers should start, and how far the partitions' offsets got."""
+"""Where readers should start, how far they are behind, and how far the partitions' offsets got."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wireloom.domain.offsets import UNKNOWN, end_offset, reader_partitions, saved_offsets
+from wireloom.domain.offsets import (
+    UNKNOWN,
+    end_offset,
+    reader_partitions,
+    saved_offsets,
+    with_readers,
+)
 from wireloom.functions.columns import or_zero
 from wireloom.functions.times import HOUR, floor_to
+from wireloom.operators.skew import lookup_join
 from wireloom.operators.unions import union_all
 from wireloom.sinks.store import Store
 from wireloom.sinks.tables import Table, by_key
@@ -36,6 +43,29 @@ def plan_starts(partitions: DataFrame, stored_offsets: DataFrame) -> DataFrame:
     return both.selectExpr("*", decision).selectExpr("*", start)
 
 
+def measure_lag(deliveries: DataFrame, stored_offsets: DataFrame) -> DataFrame:
+    """What each reader has yet to take of its ``deliveries``, messages :func:`with_readers`.
+
+    Messages are counted rather than offsets subtracted, since offsets have holes. ``lag_seconds``
+    runs from the oldest unread arrival to the newest. An offset has ``expired`` if it lies below
+    all that the partition still holds.
+    """
+    unread = F.expr("saved_offset IS NULL OR msg_offset >= saved_offset")
+    arrival = F.unix_seconds("arrived_at")
+    expired = F.col("saved_offset").between(0, F.min("msg_offset") - 1)
+    offered = deliveries.select("reader_name", "msg_offset", "arrived_at")
+    return (
+        lookup_join(offered, saved_offsets(stored_offsets), ["reader_name"], "left")
+        .groupBy("reader_name", "saved_offset")
+        .agg(
+            end_offset(),
+            F.count_if(unread).alias("unread_messages"),
+            or_zero(F.max(arrival) - F.min(F.when(unread, arrival))).alias("lag_seconds"),
+            expired.eqNullSafe(True).alias("expired"),
+        )
+    )
+
+
 def trace_offsets(messages: DataFrame) -> DataFrame:
     """Offsets per ``feed``, partition and arrival hour, and the holes just below them.
 
@@ -87,6 +117,15 @@ def offset_start_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan
 
 
+def reader_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each job's saved offsets are behind the stored messages."""
+    deliveries = union_all(
+        with_readers(read_table(spark, data_dir, f"{feed}_messages"), feed)
+        for feed in (TRAFFIC, ALERT)
+    )
+    return measure_lag(deliveries, read_table(spark, data_dir, "stored_offsets"))
+
+
 def offset_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how far each partition's offsets got per hour, and where some are missing."""
     messages = union_all(

@@ -1,61 +1,16 @@
-"""What the messages hold: flat records, unusable lines, and fields that nobody expected."""
+"""What the messages hold: flat records, and fields that nobody expected."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wireloom.domain.alerts import alerts, linked_records, parse_alerts
+from wireloom.domain.alerts import alerts, linked_records
 from wireloom.domain.engines import VDS, WAF
 from wireloom.domain.flat_records import flatten, flatten_by_section
 from wireloom.functions.columns import sums
 from wireloom.operators.json_leaves import SEPARATOR, json_leaves
-from wireloom.operators.unions import union_all
-from wireloom.sources.feeds import ALERT, TRAFFIC
 from wireloom.sources.fields import FLAT_FIELDS
-from wireloom.sources.records import (
-    POSITION,
-    POSITION_SCHEMA,
-    parse_lines,
-    split_lines,
-    untyped_records,
-    unusable,
-)
+from wireloom.sources.records import POSITION, split_lines, untyped_records
 from wireloom.sources.tables import read_table
-from wireloom.workspace import checkpoint, new_folder
-
-_QUARANTINE_COLUMNS = ("feed", *POSITION, "reason", "line")
-
-
-def validate_lines(traffic_messages: DataFrame, alert_messages: DataFrame) -> DataFrame:
-    """A row per unusable line, and per topic one without ``reason`` for its usable ``lines``."""
-    parsed = {
-        TRAFFIC: parse_lines(split_lines(traffic_messages), {}),
-        ALERT: parse_alerts(alert_messages),
-    }
-    details = [f"if(reason IS NULL, NULL, {name}) AS {name}" for name in (*POSITION[1:], "line")]
-    both = union_all(
-        lines.selectExpr(f"'{feed}' AS feed", "topic", "reason", *details)
-        for feed, lines in parsed.items()
-    )
-    return both.groupBy(*_QUARANTINE_COLUMNS).agg(F.count("*").alias("lines"))
-
-
-def count_lines(validated: DataFrame) -> DataFrame:
-    """Usable and unusable lines per topic. A message without payload has no lines at all."""
-    return validated.groupBy("feed", "topic").agg(
-        F.expr("sum(if(reason IS NULL, lines, 0)) AS usable_lines"),
-        F.expr("count_if(reason != 'no_payload') AS unusable_lines"),
-        F.expr("count_if(reason = 'no_payload') AS empty_messages"),
-    )
-
-
-def quarantine_lines(validated: DataFrame, folder: str) -> DataFrame:
-    """Write ``folder``/lines, divided by reason, and ``folder``/line_counts; return the lines."""
-    validated = checkpoint(validated)
-    count_lines(validated).write.parquet(f"{folder}/line_counts")
-    unusable(validated).drop("lines").write.partitionBy("reason").parquet(f"{folder}/lines")
-    schema = f"feed string, {POSITION_SCHEMA}, line string, reason string"
-    written = validated.sparkSession.read.schema(schema).parquet(f"{folder}/lines")
-    return written.select(*_QUARANTINE_COLUMNS)
 
 
 def count_paths(messages: DataFrame) -> DataFrame:
@@ -86,13 +41,6 @@ def _stored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_lines(read_table(spark, data_dir, "traffic_messages")).select(*POSITION, "line")
 
 
-def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate_lines(
-        read_table(spark, data_dir, "traffic_messages"),
-        read_table(spark, data_dir, "alert_messages"),
-    )
-
-
 def flat_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every stored connection record into one typed row with all 227 known fields."""
     return flatten(_stored_lines(spark, data_dir))
@@ -108,16 +56,6 @@ def alert_linked_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked_records(alerts(read_table(spark, data_dir, "alert_messages"), engines=[VDS, WAF]))
 
 
-def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the unusable lines of both feeds, with their position, for repair and replay."""
-    return quarantine_lines(_validated(spark, data_dir), new_folder(spark, "quarantine"))
-
-
-def topic_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each topic's usable and unusable lines, to spot a sensor that sends garbage."""
-    return count_lines(_validated(spark, data_dir))
-
-
 def record_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the stored alert records into path and value rows, without knowing their shape."""
     return json_leaves(untyped_records(read_table(spark, data_dir, "alert_messages")), "record")

@@ -10,6 +10,7 @@ from wireloom.domain.scans import (
     DEFAULT_RULES,
     ESTABLISHED,
     GROUP_KEY,
+    PROBE_SIGNALS,
     ScanRules,
     count_groups,
     firing_groups,
@@ -45,6 +46,18 @@ _EVIDENCE_COLUMNS = {
 _PROFILE_KEY = ("bucket_start", "host", "port_class")
 
 
+def explain_signals(messages: DataFrame, rules: ScanRules = DEFAULT_RULES) -> DataFrame:
+    """Each connection to an inside host, with every sign of scanning that it shows or lacks."""
+    return scan_records(messages, rules).selectExpr(
+        *POSITION,
+        *("bucket_start", "port_class", "sip", "dip", "dport"),
+        "end_time - start_time AS seconds",
+        *(f"{signal} AS {name}" for name, signal in PROBE_SIGNALS.items()),
+        "probe",
+        "half_open",
+    )
+
+
 def collect_evidence(messages: DataFrame, rules: ScanRules = DEFAULT_RULES) -> DataFrame:
     """Every record of every firing group. Groups are counted first and never gathered."""
     judged = scan_records(messages, rules, "sport", "proto").drop("arrived_at", "msg_key", "line")
@@ -195,6 +208,11 @@ def scan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return firing_groups(read_table(spark, data_dir, "traffic_messages"), DEFAULT_RULES)
 
 
+def scan_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show why each stored connection counts towards a scan or not, to trace a false alarm."""
+    return explain_signals(read_table(spark, data_dir, "traffic_messages"))
+
+
 def scan_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the connection records behind each scan alert of the stored traffic."""
     return collect_evidence(read_table(spark, data_dir, "traffic_messages"))

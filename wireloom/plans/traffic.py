@@ -10,6 +10,7 @@ from wireloom.functions.times import DAY, HOUR, MINUTE, floor_to
 from wireloom.operators.ranking import top_rows
 from wireloom.sinks.store import Store
 from wireloom.sinks.tables import Table
+from wireloom.sources.records import POSITION
 from wireloom.sources.tables import read_table
 from wireloom.workspace import checkpoint
 
@@ -146,6 +147,13 @@ def _stored_flows(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return flows(read_table(spark, data_dir, "traffic_messages"), *names)
 
 
+def flow_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the finished connections that the counters are made of, to trace a suspect total."""
+    return _stored_flows(spark, data_dir, "dip").select(
+        *POSITION, "minute_start", "end_time", "proto", "sip", "dip", "flow_up", "flow_down"
+    )
+
+
 def flow_minute_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the finest counter table, by minute, direction, source and protocol."""
     return minute_counters(_stored_flows(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.times import now_seconds
 from wireloom.operators.sequences import Sequences
-from wireloom.plans.health import has_hot_watch, offset_steps
+from wireloom.plans.health import arrange_by_watch, offset_steps
 from wireloom.sinks.store import Store
 from wireloom.sinks.tables import Table
 from wireloom.sources.tables import read_table
@@ -23,16 +23,14 @@ RESTART_REQUESTS = Table(
     "cause string, watch_id bigint, alarm_at timestamp_ltz, job string, requested_at bigint",
 )
 
+_CHECK = ("watch_id", "checked_at", "job", "sink_max_id")
 _STUCK = "sink_max_id = 0 OR sink_max_id <=> earlier_id"
 
 
 def find_stalls(checks: DataFrame, patience: int = 3) -> DataFrame:
     """Runs of at least ``patience`` stuck checks in each of which some offset moved."""
-    hot = has_hot_watch(checks)
-    moves = offset_steps(checks, hot).groupBy("watch_id", "checked_at")
-    judged = _distinct(checks).join(
-        moves.agg(F.expr("bool_or(rise != 0) AS moved")), ["watch_id", "checked_at"], "left"
-    )
+    checks, hot = arrange_by_watch(checks.fillna({"sink_max_id": 0}))
+    judged = offset_steps(checks, hot).groupBy(*_CHECK).agg(F.expr("bool_or(rise != 0) AS moved"))
     alarm = F.col("run_length") == patience
     runs = _runs(judged, f"moved <=> true AND ({_STUCK})", hot)
     stalls = (
@@ -60,7 +58,8 @@ def find_stalls(checks: DataFrame, patience: int = 3) -> DataFrame:
 
 def find_idle_alarms(checks: DataFrame, patience: int = 60) -> DataFrame:
     """An alarm for every ``patience`` checks that a run of stuck checks lasts."""
-    runs = _runs(_distinct(checks), _STUCK, has_hot_watch(checks))
+    checks, hot = arrange_by_watch(checks.select(*_CHECK).fillna({"sink_max_id": 0}))
+    runs = _runs(checks.distinct(), _STUCK, hot)
     alarms = runs.where(F.col("run_length") % patience == 0).with_row_number("alarm_no")
     return alarms.rows.selectExpr(
         "watch_id",
@@ -88,11 +87,6 @@ def of_jobs(checks: DataFrame, jobs: Sequence[str]) -> DataFrame:
     return checks.where(F.upper("job").isin([job.upper() for job in jobs])) if jobs else checks
 
 
-def _distinct(checks: DataFrame) -> DataFrame:
-    marks = checks.select("watch_id", "checked_at", "job", "sink_max_id")
-    return marks.fillna({"sink_max_id": 0}).distinct()
-
-
 def _runs(checks: DataFrame, condition: str, hot: bool) -> Sequences:
     """The checks that meet ``condition``, with the ``opening`` check and length of their run."""
     opening = F.when(

@@ -20,11 +20,19 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Jobs that run side by side repeat the same few hundred generated classes in every batch.
+    # With a class loader of its own, every stream would compile them for itself.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A batch stays cached for seconds, which is too short for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python line of every Column call slows the planning of each micro-batch.
+    # Recording the Python line of every Column call, and spelling out every plan for listeners,
+    # slow the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
+# Parsing makes a flood of short-lived objects, which a roomy parallel collector clears fastest.
+_THROUGHPUT_COLLECTOR = "-XX:+UseParallelGC -XX:InitialRAMPercentage=12 -XX:MetaspaceSize=512m"
 # Without its native library, Hadoop starts several processes for each local file it creates or
 # renames. These settings make them fewer and cheaper.
 _LOCAL_SETTINGS = {
@@ -33,7 +41,9 @@ _LOCAL_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.checkpointing."
         "FileSystemBasedCheckpointFileManager"
     ),
-    "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
+    "spark.driver.defaultJavaOptions": (
+        f"-Djdk.lang.Process.launchMechanism=vfork {_THROUGHPUT_COLLECTOR}"
+    ),
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -158,6 +158,15 @@ def untyped_records(messages: DataFrame) -> DataFrame:
     return whole.selectExpr(*POSITION, "variant_get(envelope, '$.items[0]') AS record")
 
 
+def leniently_read() -> Column:
+    """``line`` written anew as strict JSON, forgiving single quotes and raw control characters.
+
+    It is null unless the line is one whole value. A line that is a JSON string gives its content.
+    """
+    whole = f"get_json_object({_ENVELOPE}, '$.items[1].{_END}') = 'true'"
+    return F.expr(f"if({whole}, get_json_object({_ENVELOPE}, '$.items[0]'), NULL)")
+
+
 def _mentions(field: Field) -> Column:
     return F.expr(" AND ".join(f"""contains(line, '"{key}"')""" for key in field.keys))
 

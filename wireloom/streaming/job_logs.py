@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wireloom.functions.columns import or_zero, translate
 from wireloom.functions.logs import LEVELS, level_number, log_line
 from wireloom.functions.times import parse_clock_text
+from wireloom.operators.skew import row_scatter
 from wireloom.session import shuffle_width
 from wireloom.sources.tables import SCHEMAS, read_lines, stream_table
 from wireloom.workspace import new_folder
@@ -69,9 +70,9 @@ def archive_to_folders(entries: DataFrame, folder: str) -> DataStreamWriter:
         "log_hour": F.substring(dated, 12, 2).cast("int"),
     }
     # Ranges give a quiet hour a single file and still spread a busy one over many tasks.
-    arranged = entries.withColumns(folders).repartitionByRange(
-        shuffle_width(entries.sparkSession), *folders, F.hash(*entries.columns)
-    )
+    scattered = entries.withColumns({**folders, "scatter": row_scatter(entries)})
+    tasks = shuffle_width(entries.sparkSession)
+    arranged = scattered.repartitionByRange(tasks, *folders, "scatter").drop("scatter")
     writer = arranged.writeStream.format("parquet").partitionBy(*folders)
     return writer.options(path=f"{folder}/entries", checkpointLocation=f"{folder}/checkpoint")
 

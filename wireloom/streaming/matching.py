@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wireloom.domain.engines import IDS
 from wireloom.functions.times import HOUR, floor_to
-from wireloom.operators.skew import lookup_join
+from wireloom.operators.skew import pair_join
 from wireloom.sinks.store import Transaction
 from wireloom.sinks.tables import Period, Table
 from wireloom.sources.feeds import ALERT, TRAFFIC
@@ -70,10 +70,10 @@ class AlertConnectionJob(StreamJob):
         changes.add(SEEN_CONNECTIONS, connections)
 
         earlier = store.read(SEEN_CONNECTIONS, store.periods_of(SEEN_CONNECTIONS, alerts))
-        pairs = lookup_join(connections.unionByName(earlier), alerts, _KEY)
+        pairs = pair_join(connections.unionByName(earlier), alerts, _KEY)
         if not store.is_new(SEEN_ALERTS):
             waiting = store.read(SEEN_ALERTS, store.periods_of(SEEN_ALERTS, connections))
-            pairs = pairs.unionByName(lookup_join(connections, waiting, _KEY))
+            pairs = pairs.unionByName(pair_join(connections, waiting, _KEY))
         timed = pairs.withColumn("time_gap", F.expr("alert_time - time"))
         changes.add(MATCHES, timed.where(F.abs("time_gap") <= TOLERANCE))
 
