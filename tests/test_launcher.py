@@ -59,6 +59,7 @@ def test_the_example_configuration_gives_caps_per_batch():
         {"jobs": {"IDS": {"batch": 5}}},
         {"jobs": {"IDS": {"topics": "ids-alert"}}},
         {"jobs": {"IDS": {"batch_seconds": 0}}},
+        {"jobs": {"SCAN": {"memory_hours": -1}}},
         {"scan": {"rate": 5}},
         {"kafka": {}},
         {"files": {"paths": {}}},

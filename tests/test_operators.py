@@ -51,6 +51,12 @@ def test_only_keys_above_a_tasks_share_are_hot(table):
     assert hot_keys(table, ["place"]) == []
 
 
+def test_a_key_with_a_third_of_many_rows_is_found_among_unique_ones(spark):
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, NULL, id) AS key", "id")
+    assert len(hot_keys(rows, ["key"])) == 1
+    assert hot_keys(rows, ["id"]) == []
+
+
 @pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_join_matches_null_keys_and_keeps_every_row(spark, rows, table, how):

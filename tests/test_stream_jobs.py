@@ -188,3 +188,19 @@ def test_a_scan_that_builds_up_over_batches_keeps_its_id_and_all_evidence(tmp_pa
     assert seen == [[], [(alert_id, 4, 4)], [(alert_id, 6, 6)]]
     evidence = store.read(port_scan.SCAN_EVIDENCE).select("alert_type", "conn_dip").collect()
     assert bag(evidence) == bag(("allconn", f"10.1.{a}.{b}") for a in range(3) for b in range(2))
+
+
+def test_memory_is_aged_by_arrival_and_not_by_a_sensors_clock(tmp_path, source, store, monkeypatch):
+    def held_after(offset, time, arrived):
+        probe = message(offset, connection(time=time), arrived=arrived)
+        deliver(tmp_path, "traffic_messages", [probe])
+        RunningJob(job, source, store, memory_hours=1).wait()
+        return sorted(row.msg_offset for row in store.read(port_scan.HELD_PROBES).collect())
+
+    monkeypatch.setattr(runner, "BATCHES_PER_PACK", 1)
+    monkeypatch.setattr(runner, "PACKS_PER_SETTLING", 2)
+    job = port_scan.PortScanJob(ScanRules(external_rate=0))
+    assert held_after(0, T0, arrived=T0) == [0]
+    assert held_after(1, T0 + 86_400, arrived=T0 + 7_199) == [0, 1]
+    assert held_after(2, T0 + 7_200, arrived=T0 + 7_200) == [1, 2]
+    assert store.read(port_scan.SCAN_ALERTS).count() == 6

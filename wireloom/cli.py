@@ -28,7 +28,6 @@ from wireloom.streaming import job_logs
 from wireloom.streaming.launcher import Launcher
 from wireloom.streaming.monitoring import JobLogTable, record_health_checks
 from wireloom.streaming.netflow import NetflowJob
-from wireloom.streaming.port_scan import GROUP_COUNTS, HELD_PROBES
 from wireloom.streaming.recovery import DEFAULT_INTAKE_CAP, catch_up
 from wireloom.streaming.runner import Start
 from wireloom.streaming.subscriptions import subscription_plan
@@ -69,8 +68,8 @@ def status(spark: SparkSession, given: Arguments) -> None:
 
 def forget_probes(spark: SparkSession, given: Arguments) -> None:
     """Let the stopped SCAN job forget old probes; later records for those hours count from 0."""
-    store = Launcher(spark, given.config).stores["SCAN"]
-    store.expire([GROUP_COUNTS, HELD_PROBES], given.before)
+    launcher = Launcher(spark, given.config)
+    launcher.stores["SCAN"].expire(launcher.jobs["SCAN"].memory_tables, given.before)
 
 
 def superseded(spark: SparkSession, given: Arguments) -> None:

@@ -11,6 +11,8 @@ from wireloom.workspace import Measured, measure
 
 # A key with fewer rows than this is no burden for a task, whatever its share of the table.
 MIN_HOT_ROWS = 10_000
+# Seeing that key this often gives its size to within about a tenth.
+_SIGHTINGS = 100
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -21,12 +23,15 @@ def _key_hash(keys: Sequence[str]) -> Column:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that hold more than one task's share of ``rows``.
 
-    There are always fewer such keys than tasks, so the list is short at any scale.
+    There are always fewer such keys than tasks, so the list is short at any scale. Their shares
+    are estimated, which spares a shuffle of all keys. That decides only where rows are worked on,
+    never what comes of them.
     """
     tasks = shuffle_width(rows.sparkSession)
-    counts = rows.select(_key_hash(keys).alias("key")).rollup("key").count()
-    largest = counts.where(f"count >= {MIN_HOT_ROWS}").orderBy(F.desc("count")).take(tasks + 1)
-    sizes = dict(largest)
+    share = min(1.0, _SIGHTINGS / MIN_HOT_ROWS)
+    seen = rows.select(*keys).sample(share, seed=0).select(_key_hash(keys).alias("key"))
+    counts = seen.rollup("key").count().where(F.col("count") >= MIN_HOT_ROWS * share)
+    sizes = dict(counts.orderBy(F.desc("count")).take(tasks + 1))
     total = sizes.pop(None, 0)
     return [key for key, size in sizes.items() if size * tasks > total]
 

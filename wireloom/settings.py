@@ -21,18 +21,24 @@ class SettingsError(ValueError):
 
 @dataclass(frozen=True)
 class JobSettings:
-    """``messages_per_second`` caps the intake over all partitions; 0 lifts the cap."""
+    """``messages_per_second`` caps the intake over all partitions; 0 lifts the cap.
+
+    ``memory_hours`` is how long a job holds on to what late records might need; 0 means for ever.
+    """
 
     topics: Sequence[str]
     batch_seconds: float
     messages_per_second: float
     output: str | None = None
+    memory_hours: int = 0
 
     def __post_init__(self) -> None:
         if isinstance(self.topics, str) or not self.topics:
             raise SettingsError("topics must be a list of at least one topic")
         if self.batch_seconds <= 0 or self.messages_per_second < 0:
             raise SettingsError("batch_seconds must be above 0 and messages_per_second not below")
+        if not isinstance(self.memory_hours, int) or self.memory_hours < 0:
+            raise SettingsError("memory_hours must be a whole number of hours")
 
     @property
     def max_messages(self) -> int | None:

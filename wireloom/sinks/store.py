@@ -30,8 +30,11 @@ from wireloom.sources.tables import literal_table
 from wireloom.workspace import measure, new_folder
 
 _PARALLEL_WRITES = 10
-# The commit file says that a folder is complete, so it needs no marker of its own.
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_WRITE_OPTIONS = {
+    "compression": "zstd",
+    # The commit file says that a folder is complete, so it needs no marker of its own.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 _LOOSE, _PACKED, _SETTLED = "/loose-", "/packed-", "/settled-"
 
 
@@ -166,8 +169,10 @@ class Store:
             for table in tables:
                 folders = self.latest().folders_of(table)
                 concerned = [name for name in folders if (_period_of(name) or 0) < before]
-                kept = self.scan(table, concerned).where(table.period.start() >= before)
-                changes.rewrite(table, kept, concerned)
+                undivided = self.scan(table, self.latest().folders_of(table, []))
+                kept = undivided.where(table.period.start() >= before)
+                if concerned:
+                    changes.rewrite(table, kept, concerned)
 
     def superseded_folders(self) -> list[str]:
         """Folders that earlier commits used and the newest does not; safe to remove once unread."""

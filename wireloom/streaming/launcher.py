@@ -74,6 +74,7 @@ class Launcher:
                 self.stores[name],
                 batch_seconds=options.batch_seconds if self._follow else None,
                 max_messages=options.max_messages,
+                memory_hours=options.memory_hours,
                 start=start,
                 start_offsets=(start_offsets or {}).get(job.name),
             )

@@ -54,7 +54,8 @@ class AlertConnectionJob(StreamJob):
 
     name = "alert_connections"
     topics = {ALERT: IDS.topics, TRAFFIC: ()}
-    tables = (MATCHES, SEEN_ALERTS, SEEN_CONNECTIONS)
+    memory_tables = (SEEN_ALERTS, SEEN_CONNECTIONS)
+    tables = (MATCHES, *memory_tables)
 
     def parse(self, messages: DataFrame) -> DataFrame:
         fields = connection_fields(*_KEY[:-1], "time", "flow_up", "flow_down")

@@ -110,7 +110,8 @@ class ResendFilterJob(FlowJob):
     """
 
     name = "resend_filter"
-    tables = (PROTOCOL_MINUTES, SEEN_MESSAGES)
+    memory_tables = (SEEN_MESSAGES,)
+    tables = (PROTOCOL_MINUTES, *memory_tables)
 
     def parse(self, messages: DataFrame) -> DataFrame:
         return super().parse(messages.withColumn("digest", F.unhex(F.sha2("payload", 256))))

@@ -96,8 +96,8 @@ class PortScanJob(ScanJob):
 
     name = "portscan"
     label = "SCAN"
-    result_tables = (SCAN_ALERTS, SCAN_EVIDENCE)
-    tables = (*result_tables, GROUP_COUNTS, HELD_PROBES)
+    memory_tables = (GROUP_COUNTS, HELD_PROBES)
+    tables = (SCAN_ALERTS, SCAN_EVIDENCE, *memory_tables)
 
     def needs_text(self) -> Column:
         return F.expr(f"({PROBE}) OR ({HALF_OPEN})") & is_private("dip")
@@ -156,7 +156,8 @@ class SlidingScanJob(ScanJob):
     """
 
     name = "sliding_scans"
-    tables = (SPAN_COUNTS, SPAN_ALERTS)
+    memory_tables = (SPAN_COUNTS,)
+    tables = (SPAN_ALERTS, *memory_tables)
 
     def apply(self, records: DataFrame, changes: Transaction) -> None:
         probes = judge_records(records, self.rules).where("probe").dropna(subset=["sip", "time"])

@@ -3,21 +3,20 @@
 import uuid
 from collections.abc import Mapping
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wireloom.domain.engines import ENGINES, VDS, WAF
+from wireloom.domain.engines import ENGINES, VDS
 from wireloom.domain.offsets import offsets_by_reader, reader_partitions, resume_points
 from wireloom.functions.columns import sums
 from wireloom.functions.times import DAY, floor_to
 from wireloom.operators.unions import union_all
 from wireloom.plans.offsets import READER_OFFSETS
-from wireloom.sinks.store import Store, Transaction
+from wireloom.sinks.store import Store
 from wireloom.sources.feeds import ALERT, TRAFFIC, FileSource, MessageSource, Subscription
 from wireloom.sources.tables import read_table
 from wireloom.streaming.alert_jobs import CLASS_COUNTS, AlertJob
-from wireloom.streaming.netflow import PROTOCOL_MINUTES, FlowJob, ProtocolMinutesJob
+from wireloom.streaming.netflow import FlowJob
 from wireloom.streaming.runner import INTAKE, RunningJob, Start, wait_for_all
 from wireloom.workspace import checkpoint
 
@@ -99,17 +98,6 @@ def catch_up(
     return RunningJob(job, segments, store, max_messages=cap, stop_after=stop_after).wait()
 
 
-class _CrashingAlertJob(AlertJob):
-    """Fails after the alerts and counters of a batch are written and before its records are."""
-
-    MESSAGE = "crash drill: the batch is abandoned half written"
-
-    def apply(self, records: DataFrame, changes: Transaction) -> None:
-        self.store_alerts(records, changes)
-        self.count_alerts(records, changes)
-        raise OSError(self.MESSAGE)
-
-
 def audit_alert_tables(job: AlertJob, store: Store) -> DataFrame:
     """Per day and class: the stored alerts, the records linked to them, and the counter."""
     store = store.snapshot()
@@ -138,26 +126,3 @@ def alert_resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
         {engine.name: Store.scratch(spark, engine.name.lower()) for engine in ENGINES},
         Store.scratch(spark, "offsets"),
     )
-
-
-def alert_write_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A crash drill: fail the virus and firewall jobs in mid-write, restart and audit them."""
-    source = FileSource.of_tables(data_dir)
-    stores = [(engine, Store.scratch(spark, engine.name.lower())) for engine in (VDS, WAF)]
-    for crashing in [RunningJob(_CrashingAlertJob(engine), source, at) for engine, at in stores]:
-        try:
-            crashing.wait()
-        except StreamingQueryException as failure:
-            if _CrashingAlertJob.MESSAGE not in str(failure):
-                raise
-    wait_for_all(RunningJob(AlertJob(engine), source, store) for engine, store in stores)
-    return union_all([audit_alert_tables(AlertJob(engine), store) for engine, store in stores])
-
-
-def netflow_capped_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A catch-up drill: take the stored traffic in three or more batches, stopping after one."""
-    job, backlog = ProtocolMinutesJob(), FileSource.of_tables(data_dir)
-    waiting = backlog.retained(spark, Subscription(TRAFFIC, job.topics[TRAFFIC])).count()
-    cap = max(1, (waiting - 1) // 2)
-    store = catch_up(job, backlog, Store.scratch(spark, job.name), cap, stop_after=1)
-    return catch_up(job, backlog, store, cap).read(PROTOCOL_MINUTES)

@@ -5,6 +5,7 @@ it. When Spark replays a batch after a failure, it is either skipped or written
 
 What a job must remember lies in its tables rather than in Spark's state store. No watermark is
 needed then, so a record counts however late it is, and a wrong clock cannot make others late.
+Where that memory must not grow for ever, it is aged by the broker's clock.
 """
 
 import enum
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.domain.offsets import as_offsets, end_offset, furthest
+from wireloom.functions.times import HOUR
 from wireloom.operators.unions import union_all
 from wireloom.sinks.store import Store, Transaction
 from wireloom.sinks.tables import Table
@@ -39,12 +41,14 @@ INTAKE = Table(
 class StreamJob(ABC):
     """What a job reads and what it does with a batch.
 
-    ``topics`` lists the topics per feed; an empty list means all.
+    ``topics`` lists the topics per feed; an empty list means all. ``memory_tables`` are those of
+    ``tables`` in which the job only remembers things for later batches. They are divided by hour.
     """
 
     name: str
     topics: Mapping[str, Sequence[str]]
     tables: Sequence[Table]
+    memory_tables: Sequence[Table] = ()
 
     @property
     def label(self) -> str:
@@ -53,8 +57,7 @@ class StreamJob(ABC):
 
     @property
     def result_tables(self) -> Sequence[Table]:
-        """The tables that are of use to others; in the rest the job only remembers things."""
-        return self.tables
+        return [table for table in self.tables if table not in self.memory_tables]
 
     def needs_text(self) -> Column:
         """Which usable records must still have their ``line`` in :meth:`apply`."""
@@ -79,7 +82,8 @@ class RunningJob:
     """A started job. Without ``batch_seconds`` it works off the present backlog and ends.
 
     ``start_offsets`` apply only when a new checkpoint begins. ``stop_after`` ends the run after
-    that many batches.
+    that many batches. With ``memory_hours``, the job forgets the hours that ended that long before
+    the messages it is reading arrived; a record later than that is judged as if it were the first.
     """
 
     def __init__(
@@ -93,11 +97,13 @@ class RunningJob:
         start: Start = Start.CHECKPOINT,
         start_offsets: Offsets | None = None,
         stop_after: int | None = None,
+        memory_hours: int | None = None,
     ):
         self.job = job
         self.store = store
         self.log = logging.LoggerAdapter(logging.getLogger(__name__), {"job": job.label})
         self._batches_left = stop_after
+        self._memory_hours = memory_hours
         self._in_batch = threading.Lock()
         self._stopping = threading.Event()
         self._progress = _prepare_progress(store, start, start_offsets or {})
@@ -142,17 +148,22 @@ class RunningJob:
                 # Returning would tell Spark that the batch is done.
                 raise InterruptedError(f"{self.job.name} leaves batch {batch_id} to its next run")
             self._commit_batch(lines, batch_id)
-            self._tidy_tables(batches=batch_id + 1)
+            if (batch_id + 1) % BATCHES_PER_PACK == 0:
+                self._tidy_tables(lines, packs=(batch_id + 1) // BATCHES_PER_PACK)
             if self._batches_left is not None:
                 self._batches_left -= 1
                 if not self._batches_left:
                     self._stopping.set()
 
-    def _tidy_tables(self, batches: int) -> None:
+    def _tidy_tables(self, lines: DataFrame, packs: int) -> None:
         tables = [*self.job.tables, QUARANTINE, INTAKE]
-        if batches % BATCHES_PER_PACK == 0:
-            self.store.pack(tables)
-        if batches % (BATCHES_PER_PACK * PACKS_PER_SETTLING) == 0:
+        self.store.pack(tables)
+        if self._memory_hours and self.job.memory_tables:
+            (arrival,) = lines.agg(F.min(F.unix_seconds("arrived_at"))).first()
+            if arrival:
+                oldest_kept = (arrival // HOUR - self._memory_hours) * HOUR
+                self.store.expire(self.job.memory_tables, oldest_kept)
+        if packs % PACKS_PER_SETTLING == 0:
             self.store.settle(tables)
 
     def _commit_batch(self, lines: DataFrame, batch_id: int) -> None:
