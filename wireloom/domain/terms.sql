@@ -171,7 +171,7 @@ firing_groups AS (
     FROM evidence
     GROUP BY ALL
 ),
-lateral_links AS (
+lateral_links AS MATERIALIZED (
     SELECT DISTINCT sip, dip, time
     FROM traffic
     WHERE sip IN (FROM inside) AND dip IN (FROM inside) AND sip != dip

@@ -6,6 +6,7 @@ are salted on the way out and partially aggregated on the way in.
 
 import functools
 import itertools
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from dataclasses import replace
 
@@ -14,8 +15,12 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.columns import sums
 from wireloom.operators.skew import Salting, fits_broadcast, hot_keys, lookup_join
+from wireloom.operators.unions import union_all
 from wireloom.workspace import Measured, checkpoint, measure, row_size
 
+# Most networks are crossed in fewer steps than this, and need no shortcuts.
+ITERATIONS_BEFORE_SHORTCUTS = 16
+
 
 class OutgoingLinks(ExitStack):
     """Checkpointed links that are joined to new values of their ``src`` again and again.
@@ -93,31 +98,67 @@ def _follow(rows: DataFrame, column: str, leaders: Measured) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def spread_least_labels(seeds: DataFrame, links: DataFrame, offer: str) -> DataFrame:
+def spread_least_labels(seeds: DataFrame, links: DataFrame, offer: str, chained: str) -> DataFrame:
     """The least ``label`` that each ``vertex`` can get from ``seeds`` over any number of links.
 
-    ``offer`` is a SQL expression of a link's columns and its source's ``label``. It gives the
-    label offered to the destination, or null for none. Only vertices whose label has just fallen
-    make offers, and the work ends when none has.
+    A link is described by its ``way``. Two SQL expressions say what that means: ``offer`` gives
+    the label that a link offers its destination, from ``way`` and its source's ``label``, and
+    ``chained`` gives the way of a path that takes ``earlier`` and then ``way``. Either may be null
+    for none.
+
+    Only vertices whose label has just fallen make offers, and the work ends when none has. If
+    that takes long, shortcuts let the labels pass down a chain in logarithmic time.
     """
-    labels = seeds.select("vertex", "label", F.lit(True).alias("fell"))
-    with OutgoingLinks(checkpoint(links)) as outgoing:
-        while True:
-            state = measure(labels, frontier_size=F.sum(F.when(F.col("fell"), row_size(labels))))
-            if not state.metrics["frontier_size"]:
-                return state.rows.drop("fell")
-            frontier = state.rows.where("fell").selectExpr("vertex AS src", "label")
+    links = checkpoint(links.select("src", "dst", "way"))
+    labels = _measure_labels(seeds.select("vertex", "label", F.lit(True).alias("fell")))
+    labels = _spread(labels, links, offer, range(ITERATIONS_BEFORE_SHORTCUTS))
+    if labels.metrics["frontier_size"]:
+        links = union_all([links, *_shortcuts(links, chained)])
+        labels = _spread(labels, links, offer, itertools.count())
+    return labels.rows.drop("fell")
+
+
+def _measure_labels(labels: DataFrame) -> Measured:
+    return measure(labels, frontier_size=F.sum(F.when(F.col("fell"), row_size(labels))))
+
+
+def _spread(labels: Measured, links: DataFrame, offer: str, iterations: Iterable[int]) -> Measured:
+    with OutgoingLinks(links) as outgoing:
+        for _ in iterations:
+            if not labels.metrics["frontier_size"]:
+                break
+            frontier = labels.rows.where("fell").selectExpr("vertex AS src", "label")
             offers = (
-                outgoing.join(frontier, state.metrics["frontier_size"])
+                outgoing.join(frontier, labels.metrics["frontier_size"])
                 .selectExpr("dst AS vertex", f"{offer} AS label", "NULL AS held")
                 .where("label IS NOT NULL")
             )
-            labels = (
-                state.rows.selectExpr("vertex", "label", "label AS held")
+            labels = _measure_labels(
+                labels.rows.selectExpr("vertex", "label", "label AS held")
                 .union(offers)
                 .groupBy("vertex")
                 .agg(F.expr("min(label) AS label"), F.expr("NOT min(label) <=> min(held) AS fell"))
             )
+    return labels
+
+
+def _shortcuts(links: DataFrame, chained: str) -> Iterator[DataFrame]:
+    """Links that stand for paths of 2, 4, 8 and more links.
+
+    Each vertex is traced back along just one of its incoming links. So every length adds at most
+    one link per vertex, where joining all links would pair up the neighbours of each hub.
+    """
+    traced = links.groupBy("dst").agg(F.expr("min(struct(src, way)) AS link"))
+    paths = measure(traced.select("link.src", "dst", "link.way"))
+    for _ in range(paths.count.bit_length()):
+        before = paths.rows.selectExpr("src AS origin", "dst AS src", "way AS earlier")
+        doubled = lookup_join(paths.rows, replace(paths, rows=before), ["src"]).selectExpr(
+            "origin AS src", "dst", f"{chained} AS way"
+        )
+        paths = measure(doubled.where("src != dst AND way IS NOT NULL"))
+        if not paths.count:
+            return
+        yield paths.rows
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -67,20 +67,28 @@ def infections(messages: DataFrame) -> DataFrame:
 
 def measure_reach(infected: DataFrame, links: DataFrame) -> DataFrame:
     """Every host within reach, with its distance from the nearest infected host."""
-    one_hop_further = "struct(label.hops + 1 AS hops, label.origin AS origin)"
     seeds = infected.selectExpr("host AS vertex", "struct(0 AS hops, host AS origin) AS label")
-    steps = links.select("src", "dst").distinct()
-    reached = spread_least_labels(seeds.distinct(), steps, one_hop_further)
+    reached = spread_least_labels(
+        seeds.distinct(),
+        links.selectExpr("src", "dst", "1 AS way").distinct(),
+        offer="struct(label.hops + way AS hops, label.origin AS origin)",
+        chained="earlier + way",
+    )
     return reached.selectExpr("vertex AS host", "label.*")
 
 
 def date_exposures(infected: DataFrame, links: DataFrame) -> DataFrame:
     """The earliest moment each host was exposed, by its own alert or a link forward in time."""
-    if_after_exposure = """if(time >= label.exposed_at,
-        struct(time AS exposed_at, 'link' AS cause), NULL)"""
     dated = infected.where("alert_time > 0").groupBy(F.col("host").alias("vertex"))
     seeds = dated.agg(F.expr("struct(min(alert_time) AS exposed_at, 'alert' AS cause) AS label"))
-    exposed = spread_least_labels(seeds, links.dropna().distinct(), if_after_exposure)
+    exposed = spread_least_labels(
+        seeds,
+        links.dropna().distinct().selectExpr("*", "struct(time AS leaves, time AS arrives) AS way"),
+        offer="""if(way.leaves >= label.exposed_at,
+            struct(way.arrives AS exposed_at, 'link' AS cause), NULL)""",
+        chained="""if(way.leaves >= earlier.arrives,
+            struct(earlier.leaves AS leaves, way.arrives AS arrives), NULL)""",
+    )
     return exposed.selectExpr("vertex AS host", "label.*")
 
 
