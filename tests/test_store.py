@@ -104,6 +104,19 @@ def test_lookup_combines_just_the_wanted_rows(store):
     assert store.lookup(COUNTS, wanted).collect() == [(1, 5)]
 
 
+def test_a_scan_is_narrowed_to_few_times_and_to_the_periods_of_many(store, monkeypatch, capsys):
+    with store.transaction() as changes:
+        changes.merge(COUNTS, rows(store, (3, 1), (1, 1), (None, 1), (2, 1), (101, 1)))
+    wanted = rows(store, (1, 0), (3, 0), (None, 0))
+    narrow = store.scan_at(COUNTS, wanted)
+    narrow.explain("formatted")
+    assert "In(time, [1,3])" in capsys.readouterr().out
+    assert [row.time for row in narrow.collect()] == [None, 1, 3]
+    assert store.scan_at(COUNTS, rows(store)).collect() == []
+    monkeypatch.setattr("wireloom.sinks.store.MOST_PUSHED_TIMES", 2)
+    assert [row.time for row in store.scan_at(COUNTS, wanted).collect()] == [None, 1, 2, 3]
+
+
 def test_a_delivery_is_applied_once(store):
     def work(changes):
         changes.add(COUNTS, rows(store, (1, 1)))

@@ -30,6 +30,8 @@ from wireloom.sources.tables import literal_table
 from wireloom.workspace import measure, new_folder
 
 _PARALLEL_WRITES = 10
+# Beyond this many different times, a scan takes their whole periods rather than filter by them.
+MOST_PUSHED_TIMES = 2_000
 _WRITE_OPTIONS = {
     "compression": "zstd",
     # The commit file says that a folder is complete, so it needs no marker of its own.
@@ -118,13 +120,28 @@ class Store:
             return None
         return {start for (start,) in rows.select(table.period.start()).distinct().collect()}
 
+    def scan_at(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The uncombined rows of ``table`` at the times that occur in ``rows``, and maybe more.
+
+        Packed files are sorted by time, so most of even the current period is skipped unread.
+        """
+        if not table.period or self.is_new(table):
+            return self.scan(table, self.latest().folders_of(table))
+        time = table.period.column
+        periods = dict(rows.select(time, table.period.start()).distinct().take(MOST_PUSHED_TIMES))
+        if len(periods) == MOST_PUSHED_TIMES:
+            return self.scan(table, self.latest().folders_of(table, self.periods_of(table, rows)))
+        times = ", ".join(f"{value:d}L" for value in periods if value is not None) or "NULL"
+        nearby = self.scan(table, self.latest().folders_of(table, periods.values()))
+        return nearby.where(f"`{time}` IN ({times}) OR `{time}` IS NULL")
+
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows of ``table`` that agree with some row of ``keys`` in all of its columns."""
         if self.is_new(table):
             return self.scan(table, [])
         wanted = measure(keys.distinct())
-        folders = self.latest().folders_of(table, self.periods_of(table, wanted.rows))
-        return table.combined(lookup_join(self.scan(table, folders), wanted, keys.columns, "semi"))
+        candidates = self.scan_at(table, wanted.rows)
+        return table.combined(lookup_join(candidates, wanted, keys.columns, "semi"))
 
     def is_new(self, table: Table) -> bool:
         return not self.latest().folders_of(table)
@@ -282,6 +299,7 @@ class Transaction:
             if table.period:
                 # Few files for a quiet period, and many tasks for a busy one.
                 ready = ready.withColumn("period", table.period.start()).hint("rebalance", "period")
+                ready = ready.sortWithinPartitions("period", table.period.column)
                 divider = "period bigint"
             return [(table.name, part) for part in self._save(ready, table.schema, folder, divider)]
 

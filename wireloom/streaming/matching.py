@@ -70,10 +70,10 @@ class AlertConnectionJob(StreamJob):
         changes.add(SEEN_ALERTS, alerts)
         changes.add(SEEN_CONNECTIONS, connections)
 
-        earlier = store.read(SEEN_CONNECTIONS, store.periods_of(SEEN_CONNECTIONS, alerts))
+        earlier = store.scan_at(SEEN_CONNECTIONS, alerts)
         pairs = pair_join(connections.unionByName(earlier), alerts, _KEY)
         if not store.is_new(SEEN_ALERTS):
-            waiting = store.read(SEEN_ALERTS, store.periods_of(SEEN_ALERTS, connections))
+            waiting = store.scan_at(SEEN_ALERTS, connections)
             pairs = pairs.unionByName(pair_join(connections, waiting, _KEY))
         timed = pairs.withColumn("time_gap", F.expr("alert_time - time"))
         changes.add(MATCHES, timed.where(F.abs("time_gap") <= TOLERANCE))

@@ -116,7 +116,7 @@ class PortScanJob(ScanJob):
         evidence = _lines(lookup_join(group_members(judged), firing, GROUP_KEY, "semi"))
         if firing.metrics["waiting"]:
             crossed = firing.rows.where("waiting > 0")
-            held = group_members(store.read(HELD_PROBES, store.periods_of(HELD_PROBES, crossed)))
+            held = group_members(store.scan_at(HELD_PROBES, crossed))
             evidence = evidence.union(_lines(lookup_join(held, crossed, GROUP_KEY, "semi")))
         changes.add(SCAN_EVIDENCE, flatten(evidence, LINKED_FIELDS))
 
