@@ -1,5 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
+import string
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
@@ -24,6 +25,12 @@ def text_of(column: str | Column) -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def lower_ascii(text: Column) -> Column:
+    """A to Z in lower case, and all else as it is. Pure ASCII can take the faster function."""
+    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(folded)
+
+
 def text_function(
     compute: Callable[[pa.Array], Mapping[str, Any]], schema: str
 ) -> Callable[[str | Column], Column]:

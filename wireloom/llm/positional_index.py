@@ -5,13 +5,12 @@ starts from every phrase's rarest term and intersects its list with that of the
 long lists of common terms are consulted only for the documents that are then left.
 """
 
-import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wireloom.llm.frames import join_lookup, stored, text_of
+from wireloom.llm.frames import join_lookup, lower_ascii, stored, text_of
 from wireloom.workspace import Measured, checkpoint, measure
 
 # Words are parted by all ASCII but letters and digits. Java matches a class of single characters
@@ -25,9 +24,7 @@ def words(text: str | Column) -> Column:
 
 def term_of(word: Column) -> Column:
     """A word's 64-bit number in the index; A to Z count as lower case, other letters do not."""
-    is_ascii = F.octet_length(word) == F.length(word)
-    folded = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
-    return F.xxhash64(F.when(is_ascii, F.lower(word)).otherwise(folded))
+    return F.xxhash64(lower_ascii(word))
 
 
 @dataclass(frozen=True)
