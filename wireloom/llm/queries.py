@@ -8,18 +8,38 @@ so that two runs are easy to compare.
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.llm.decontamination import find_contamination
 from wireloom.llm.line_dedup import remove_repeated_lines
+from wireloom.llm.main_text import extract_main_text
 from wireloom.llm.minhash import Similarity
 from wireloom.llm.near_duplicates import near_duplicate_groups
+from wireloom.llm.noisy_or import ToxicityModel
 from wireloom.llm.packing import pack_documents
+from wireloom.llm.quality_classifier import fit_quality, score_quality
+from wireloom.llm.quality_rules import (
+    BASE,
+    STANDARD,
+    STRICT,
+    ablate_rules,
+    apply_policy,
+    build_ledger,
+)
+from wireloom.llm.secret_scan import LITERAL, PATTERNS, scan_secrets
+from wireloom.llm.toxicity import fit_toxicity, score_toxicity
+from wireloom.llm.url_filter import ALLOW, BLOCK, judge_urls
 from wireloom.session import size_scans
-from wireloom.sources.tables import table_path
+from wireloom.sources.tables import literal_table, table_path
 
 NEAR_COPY = Similarity(threshold=0.85)
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -32,6 +52,83 @@ def default_tokenizer_file() -> Path:
     return Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json"
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without what the site puts around it."""
+    texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main measurements, and how the base and the standard policy judge it."""
+    return apply_policy(build_ledger(read_corpus(spark, data_dir)), STANDARD).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        (~BASE.keeps(F.col("failures"))).alias("base_failed"),
+        "kept",
+        "failures",
+        "failed_rules",
+        "policy",
+    )
+
+
+def quality_rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents and words each rule alone costs under each policy."""
+    return ablate_rules(build_ledger(read_corpus(spark, data_dir)), BASE, STANDARD, STRICT)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learnt from four fifths of the labels."""
+    labels = _training_labels(spark, data_dir, "toxic", held_out=_fold(5) == 0)
+    return fit_toxicity(read_corpus(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and where. The ``held_out`` ones test the model."""
+    scored = score_toxicity(read_corpus(spark, data_dir), toxicity_model(spark, data_dir))
+    return scored.select(
+        "doc_id",
+        (_fold(5) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        _listing(F.col("offending"), "start", "end").alias("offending_spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good. The ``held_out`` quarter tests the model."""
+    docs, held_out = read_corpus(spark, data_dir), _fold(4) == 2
+    forest = fit_quality(docs, _training_labels(spark, data_dir, "quality", held_out))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return score_quality(docs, forest).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether ``URL_RULES`` block each page; a page that no rule fits is allowed."""
+    rules = literal_table(spark, URL_RULES, "action string, host string, path string")
+    return judge_urls(read_corpus(spark, data_dir, "pages"), rules)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials. The digest covers those that patterns alone find."""
+    findings = F.col("findings")
+    base = F.filter(findings, lambda finding: finding.kind != LITERAL)
+    return scan_secrets(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        *(
+            F.expr(f"bigint(size(filter(findings.kind, kind -> kind = '{kind}'))) AS n_{kind}")
+            for kind in PATTERNS
+        ),
+        F.sha2(_listing(base, "kind", "start", "end"), 256).alias("base_sha256"),
+        _listing(findings, "kind", "start", "end").alias("spans"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     return piece_digests(pack_documents(read_corpus(spark, data_dir), default_tokenizer_file()))
@@ -70,3 +167,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "contaminated",
         F.size("near_items").cast("long").alias("n_near_items"),
     )
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
+    labels = read_corpus(spark, data_dir, "labels")
+    return labels.where(~held_out).select("doc_id", F.col(name).alias("label"))
+
+
+def _listing(spans: Column, *fields: str) -> Column:
+    """The spans as text, with colons between their fields and commas between them."""
+    return F.array_join(
+        F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields))), ","
+    )
