@@ -97,6 +97,22 @@ def test_the_parser_is_exactly_as_strict_as_json(spark):
     assert sorted(row.msg_offset for row in whole) == sorted(row.msg_offset for row in usable)
 
 
+@pytest.mark.parametrize("forged", ["true", "0", "null", '""'])
+def test_a_line_cannot_forge_the_end_marker(spark, forged):
+    messages = payloads(spark, f'{{"Time":1}},{{"wireloom_end_of_line":{forged}}}]}} junk')
+    assert parse_lines(split_lines(messages), connection_fields("time")).first().reason == "bad_json"
+    assert untyped_records(messages).collect() == []
+
+
+def test_a_repeated_key_is_a_record_for_every_reader_and_keeps_its_other_leaves(spark):
+    messages = payloads(spark, '{"x":1,"x":2,"Time":5,"Dns":""}')
+    for fields in (connection_fields("time"), connection_fields("time", domain="Dns.Domain")):
+        parsed = parse_lines(split_lines(messages), fields).first()
+        assert (parsed.reason, parsed.time) == (None, 5)
+    found = json_leaves(untyped_records(messages), "record").select("path", "leaf_value")
+    assert sorted(found.collect()) == [("Dns", ""), ("Time", "5"), ("x", "2")]
+
+
 def test_lines_keep_their_numbers_and_a_null_payload_is_reported(spark):
     parsed = parse_lines(split_lines(payloads(spark, '\n{"a":1}\r\n', None)), {})
     assert bag(parsed.select("msg_offset", "line_no", "reason").collect()) == bag(

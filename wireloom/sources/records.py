@@ -4,12 +4,14 @@ A *record* is a line that is one strict JSON object with at least one key. Only
 a job asks for are built; the parser skips over the rest.
 """
 
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wireloom.functions.columns import sql_map
 from wireloom.functions.network import protocol_name
 from wireloom.functions.times import epoch_seconds
 from wireloom.sources.fields import Field, Kind, connection_fields
@@ -18,9 +20,12 @@ POSITION = ("topic", "msg_partition", "msg_offset", "line_no")
 POSITION_SCHEMA = "topic string, msg_partition int, msg_offset bigint, line_no int"
 
 # Spark's JSON readers stop after the first value and would accept `{"a":1} junk`. So a line is
-# parsed as the first item of a list, and is whole only if the second item is this end marker.
+# parsed as the first item of a list, and is whole only if the second item is an end marker. No
+# sender can forge that: it is a hash of the line itself and of a secret of this process.
 _END = "wireloom_end_of_line"
-_ENVELOPE = f"""concat('{{"items":[', line, ',{{"{_END}":true}}]}}')"""
+_SEAL = f"xxhash64({secrets.randbits(63)}L, line)"
+_MARKER = f"""concat('{{"{_END}":', {_SEAL}, '}}')"""
+_ENVELOPE = f"""concat('{{"items":[', line, ',', {_MARKER}, ']}}')"""
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,9 +42,10 @@ _REASON_AT_A_GLANCE = rf"""CASE
 _NOTHING_TO_PARSE = "reason IN ('no_payload', 'blank')"
 
 # The typed parser calls a line a misfit both for broken syntax and for one ill-typed value.
-# Those few lines are parsed a second time, without a schema, to tell the two apart.
-_WELL_FORMED = f"""if(misfit IS NULL, get(items, 1).{_END},
-    try_variant_get(try_parse_json(misfit), '$.items[1].{_END}', 'boolean'))"""
+# Those few lines are parsed a second time, without types, to tell the two apart.
+_UNTYPED_ITEMS = f"from_json(misfit, 'items array<string>', {sql_map(_STRICT_JSON)}).items"
+_WELL_FORMED = f"""if(misfit IS NULL, get(items, 1).{_END} = {_SEAL},
+    get({_UNTYPED_ITEMS}, 1) = {_MARKER})"""
 _REASON = f"if({_NOTHING_TO_PARSE} OR {_WELL_FORMED}, reason, 'bad_json')"
 
 
@@ -148,13 +154,19 @@ def connections(
 
 
 def untyped_records(messages: DataFrame) -> DataFrame:
-    """Every record of ``messages`` whole, as a variant column ``record``, with its position."""
+    """Every record of ``messages`` whole, as a variant column ``record``, with its position.
+
+    A key that is given twice keeps its last value. Variants allow that only by a setting of the
+    session, which this turns on.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    envelope = f"explode(array(try_parse_json({_ENVELOPE}))) AS envelope"
     parsed = (
         split_lines(messages)
         .where(_OPENS_WITH_KEY)
-        .selectExpr(*POSITION, f"explode(array(try_parse_json({_ENVELOPE}))) AS envelope")
+        .selectExpr(*POSITION, f"{_SEAL} AS seal", envelope)
     )
-    whole = parsed.where(f"try_variant_get(envelope, '$.items[1].{_END}', 'boolean')")
+    whole = parsed.where(f"try_variant_get(envelope, '$.items[1].{_END}', 'bigint') = seal")
     return whole.selectExpr(*POSITION, "variant_get(envelope, '$.items[0]') AS record")
 
 
@@ -163,7 +175,7 @@ def leniently_read() -> Column:
 
     It is null unless the line is one whole value. A line that is a JSON string gives its content.
     """
-    whole = f"get_json_object({_ENVELOPE}, '$.items[1].{_END}') = 'true'"
+    whole = f"get_json_object({_ENVELOPE}, '$.items[1].{_END}') = string({_SEAL})"
     return F.expr(f"if({whole}, get_json_object({_ENVELOPE}, '$.items[0]'), NULL)")
 
 
@@ -188,7 +200,7 @@ def _read(field: Field) -> str:
 
 def _key_tree(fields: Iterable[Field]) -> dict:
     """The nested keys of just ``fields`` and the end marker, with the type to parse each as."""
-    tree: dict = {_END: "boolean"}
+    tree: dict = {_END: "bigint"}
     for field in fields:
         *parents, last = field.keys
         node = tree
