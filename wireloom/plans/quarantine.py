@@ -21,18 +21,23 @@ from wireloom.workspace import checkpoint, new_folder
 _QUARANTINE_COLUMNS = ("feed", *POSITION, "reason", "line")
 
 
-def validate_lines(traffic_messages: DataFrame, alert_messages: DataFrame) -> DataFrame:
-    """A row per unusable line, and per topic one without ``reason`` for its usable ``lines``."""
+def judge_lines(traffic_messages: DataFrame, alert_messages: DataFrame) -> DataFrame:
+    """Every line of both feeds, with the ``reason`` against it if it is unusable."""
     parsed = {
         TRAFFIC: parse_lines(split_lines(traffic_messages), {}),
         ALERT: parse_alerts(alert_messages),
     }
-    details = [f"if(reason IS NULL, NULL, {name}) AS {name}" for name in (*POSITION[1:], "line")]
-    both = union_all(
-        lines.selectExpr(f"'{feed}' AS feed", "topic", "reason", *details)
+    return union_all(
+        lines.withColumn("feed", F.lit(feed)).select(*_QUARANTINE_COLUMNS)
         for feed, lines in parsed.items()
     )
-    return both.groupBy(*_QUARANTINE_COLUMNS).agg(F.count("*").alias("lines"))
+
+
+def validate_lines(traffic_messages: DataFrame, alert_messages: DataFrame) -> DataFrame:
+    """A row per unusable line, and per topic one without ``reason`` for its usable ``lines``."""
+    details = {name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in (*POSITION[1:], "line")}
+    judged = judge_lines(traffic_messages, alert_messages).withColumns(details)
+    return judged.groupBy(*_QUARANTINE_COLUMNS).agg(F.count("*").alias("lines"))
 
 
 def count_lines(validated: DataFrame) -> DataFrame:
@@ -72,23 +77,21 @@ def repair_lines(quarantined: DataFrame) -> DataFrame:
     )
 
 
-def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate_lines(
-        read_table(spark, data_dir, "traffic_messages"),
-        read_table(spark, data_dir, "alert_messages"),
-    )
+def _feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, f"{feed}_messages") for feed in (TRAFFIC, ALERT)]
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the unusable lines of both feeds, with their position, for repair and replay."""
-    return quarantine_lines(_validated(spark, data_dir), new_folder(spark, "quarantine"))
+    validated = validate_lines(*_feeds(spark, data_dir))
+    return quarantine_lines(validated, new_folder(spark, "quarantine"))
 
 
 def topic_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each topic's usable and unusable lines, to spot a sensor that sends garbage."""
-    return count_lines(_validated(spark, data_dir))
+    return count_lines(judge_lines(*_feeds(spark, data_dir)).withColumn("lines", F.lit(1)))
 
 
 def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the records that the unusable lines of both feeds hold, ready for replay."""
-    return repair_lines(unusable(_validated(spark, data_dir)).drop("lines"))
+    return repair_lines(unusable(judge_lines(*_feeds(spark, data_dir))))
