@@ -34,10 +34,13 @@ _FEATURES = (
 )
 
 
-def classify_connections(messages: DataFrame, folder: str) -> DataFrame:
+def classify_connections(
+    messages: DataFrame, folder: str, training_rows: int = 1_000_000
+) -> DataFrame:
     """Predict every record's class, and write the test accuracy per class to ``folder``/accuracy.
 
-    Records are held out by source port, so a resent record never trains for its own test.
+    Records are held out by source port, so a resent record never trains for its own test. The
+    tree is fitted on a random sample of about ``training_rows`` if there are more.
     """
     split = """CASE WHEN nullif(sent_class, 0) IS NULL THEN 'unlabelled'
         WHEN sport % 5 = 0 THEN 'test' ELSE 'train' END"""
@@ -58,7 +61,8 @@ def classify_connections(messages: DataFrame, folder: str) -> DataFrame:
 
     indexer = StringIndexer(inputCol="known_class", outputCol="label")
     tree = DecisionTreeClassifier(maxDepth=10, maxBins=48, minInstancesPerNode=3, seed=SEED)
-    training = examples.rows.where("data_split = 'train'")
+    share = min(1.0, training_rows / examples.metrics["training"])
+    training = examples.rows.where("data_split = 'train'").sample(share, seed=SEED)
     indexed, fitted = fit_and_reload(Pipeline(stages=[indexer, tree]), training, folder).stages
     predicted = F.lit(indexed.labels)[F.col("prediction").cast("int")].cast("bigint")
     classified = fitted.transform(examples.rows).select(

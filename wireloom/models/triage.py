@@ -12,6 +12,8 @@ from wireloom.sources.tables import read_table
 from wireloom.workspace import new_folder
 
 _HASH_SLOTS = 4_096
+# From here on ports are mostly picked at random, so they share one trait.
+_HIGH_PORTS = 10_000
 
 
 def with_alert_features(alerts: DataFrame) -> DataFrame:
@@ -21,7 +23,7 @@ def with_alert_features(alerts: DataFrame) -> DataFrame:
         "class_trait": F.col("alert_class"),
         "engine_class_trait": F.concat(F.substring_index("target_table", "_", 2), "alert_class"),
         "severity_trait": F.col("severity"),
-        "port_trait": F.expr("if(dest_port < 10000, dest_port, NULL)"),
+        "port_trait": F.expr(f"if(dest_port >= {_HIGH_PORTS}, 'high', string(dest_port))"),
         "direction_trait": F.concat_ws(" ", is_private("src_ip"), is_private("dest_ip")),
         "daytime_trait": F.expr(f"pmod(alert_time, {DAY}) div {3 * HOUR}"),
     }
