@@ -39,6 +39,13 @@ class Sequences:
         blocks = checkpoint(ranges.withColumn("_block", F.spark_partition_id()))
         return cls(blocks, keys, order, True)
 
+    @classmethod
+    def in_blocks(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column
+    ) -> "Sequences":
+        """For rows whose ``block`` never falls along their order, and bounds how many share it."""
+        return cls(rows.withColumn("_block", block), keys, order, True)
+
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop("_block")
@@ -100,7 +107,7 @@ class Sequences:
 
     def _across_blocks(self, takes_part: Column) -> WindowSpec:
         """Brings the chosen rows of a key together; all others stay with their block."""
-        place = F.when(takes_part, -1).otherwise(F.col("_block"))
+        place = F.when(~takes_part, F.col("_block"))
         return Window.partitionBy(*self._keys, place).orderBy(*self._order)
 
     def _edge_marks(self) -> dict[str, Column]:

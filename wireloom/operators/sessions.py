@@ -2,15 +2,18 @@
 
 Events are first aggregated into *cells* as long as that pause. All events of a cell share a
 session, so the ordered step sees one row per cell: its size follows the time covered, not the
-number of events that a key has.
+number of events that a key has. Even that is worked on in blocks, as a wrong clock can stretch it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.times import floor_to
+from wireloom.operators.sequences import Sequences
+
+CELLS_PER_BLOCK = 65_536
 
 
 def cell_of(time: str, pause: int) -> Column:
@@ -20,18 +23,17 @@ def cell_of(time: str, pause: int) -> Column:
 def number_sessions(
     cells: DataFrame, keys: Sequence[str], first: str, last: str, pause: int
 ) -> DataFrame:
-    """Add ``session_no``, from 1 per key, to rows that each cover the times ``first`` to ``last``.
+    """Add ``session_no``, from 1 per key, to cells that cover the times ``first`` to ``last``.
 
-    A new session begins at a row that starts ``pause`` or more after all earlier rows ended.
+    A new session begins at a cell that starts ``pause`` or more after all earlier ones ended.
     """
-    in_order = Window.partitionBy(*keys).orderBy(first)
-    reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.coalesce(F.col(first) - reached >= pause, F.lit(True))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    begins = F.coalesce(F.col(first) - F.col("_reached_before") >= pause, F.lit(True))
     return (
-        cells.withColumn("_begins", begins)
-        .withColumn("session_no", F.count_if("_begins").over(so_far))
-        .drop("_begins")
+        Sequences.in_blocks(cells, keys, [first], floor_to(first, pause * CELLS_PER_BLOCK))
+        .with_running_max("_reached", last)
+        .with_previous(_reached_before="_reached")
+        .with_running_sum("session_no", begins.cast("int"))
+        .rows.drop("_reached", "_reached_before")
     )
 
 
