@@ -1,5 +1,6 @@
 """Every job and report against its plain SQL statement, on sample, awkward and empty tables."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -15,9 +16,11 @@ WITH_SKEW_HANDLING = [
     "beacon_pairs",
     "dns_resolved_connections",
     "idle_watchdog",
+    "port_scan_job",
     "reader_lag",
     "scan_alert_upsert",
     "scan_evidence",
+    "service_peak_connections",
     "service_tcp_quality",
     "stall_watchdog",
     "stored_alert_edits",
@@ -37,6 +40,7 @@ def comparisons(request, spark):
         (item.callspec.params["name"], item.callspec.params["tables"])
         for item in request.session.items
         if item.function is test_result_equals_sql
+        and (item.callspec.params["tables"] != "sample_dir" or "TEST_DATA_DIR" in os.environ)
     ]
     with ThreadPoolExecutor(5) as pool:
         return {
@@ -47,7 +51,8 @@ def comparisons(request, spark):
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_result_equals_sql(comparisons, name, tables):
+def test_result_equals_sql(request, comparisons, name, tables):
+    request.getfixturevalue(tables)
     comparisons[name, tables].result()
 
 

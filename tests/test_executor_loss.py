@@ -26,7 +26,7 @@ def losses(spark, monkeypatch):
 
     frame = type(spark.range(0))
     monkeypatch.setattr(frame, "checkpoint", then_lose_everything(frame.checkpoint))
-    monkeypatch.setattr(runner, "tally_lines", then_lose_everything(runner.tally_lines))
+    monkeypatch.setattr(runner, "cut_into_batches", then_lose_everything(runner.cut_into_batches))
     return wiped
 
 

@@ -1,10 +1,16 @@
 """Publishing and archiving log entries across restarts."""
 
-from tests.support import assert_matches_sql, deliver, stored_rows
+from tests.support import T0, assert_matches_sql, deliver, message, stored_rows
+from wireloom.cli import main
+from wireloom.sources.feeds import FileSource
 from wireloom.sources.tables import SCHEMAS, literal_table, stream_table
 from wireloom.streaming import job_logs
 
 
+def run_once(writer):
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def test_both_streams_continue_without_loss_or_doubles(spark, awkward_dir, tmp_path):
     topics, archive = f"{tmp_path}/topics", f"{tmp_path}/archive"
     for part in range(2):
@@ -14,7 +20,7 @@ def test_both_streams_continue_without_loss_or_doubles(spark, awkward_dir, tmp_p
             job_logs.publish_to_folders(job_logs.log_messages(entries), topics),
             job_logs.archive_to_folders(entries, archive),
         ):
-            writer.trigger(availableNow=True).start().awaitTermination()
+            run_once(writer)
     assert_matches_sql(job_logs.read_published(spark, topics), "job_log_publish", awkward_dir)
     assert_matches_sql(job_logs.archive_contents(spark, archive), "job_log_archive", awkward_dir)
     assert (tmp_path / "archive/entries/job_folder=flow/log_date=2024-03-10/log_hour=2").is_dir()
@@ -25,3 +31,41 @@ def test_each_job_has_its_own_level(spark):
     table = literal_table(spark, entries, SCHEMAS["job_logs"])
     published = job_logs.log_messages(table, {"IDS": "debug", "VDS": "INFO"})
     assert published.collect() == [("ids-log", 1, r'" debug f a\n\"b\""')]
+
+
+def test_the_collector_splits_lines_and_continues_after_a_stop(spark, tmp_path):
+    topics, archive, time = f"{tmp_path}/topics", f"{tmp_path}/archive", "2024-03-10 02:00:00"
+    batches = [
+        [("WAF", time, "debug", "f", "not published")],
+        [("ids", time, "Error", None, 'two "é"\nlines ')] * 2,
+        [("SCAN", "2024-02-30 00:00:00", "ERROR", "f", "no such day")],
+    ]
+    for entries in batches:
+        names = [column.split()[0] for column in SCHEMAS["job_logs"].split(", ")]
+        deliver(tmp_path, "job_logs", [dict(zip(names, row, strict=True)) for row in entries])
+        messages = job_logs.log_messages(stream_table(spark, tmp_path, "job_logs"))
+        run_once(job_logs.publish_to_folders(messages, topics))
+        assert main(["collect-logs", "--published", topics, "--output", archive, "--once"]) == 0
+    split = ("2024-03-10", 2, T0, "Error", "", 'two "é"\nlines ', f'{time} Error  two "é"\nlines ')
+    assert job_logs.collected_lines(spark, archive).orderBy("log_topic").collect() == [
+        ("ids-log", *split),
+        ("ids-log", *split),
+        ("scan-log", *[None] * 6, "2024-02-30 00:00:00 ERROR f no such day"),
+    ]
+    assert (tmp_path / "archive/entries/log_topic=ids-log/log_date=2024-03-10/log_hour=2").is_dir()
+
+
+def test_rows_for_a_broker_have_its_layout_and_can_be_collected_again(spark, tmp_path):
+    deliver(tmp_path, "job_logs", [{"job": "IDS", "log_level": "ERROR", "message": "down"}])
+    messages = job_logs.log_messages(stream_table(spark, tmp_path, "job_logs"))
+    writer = job_logs.publish_to_kafka(messages, "broker.example:9092", str(tmp_path), "parquet")
+    run_once(writer.option("path", f"{tmp_path}/sent"))
+    (sent,) = spark.read.parquet(f"{tmp_path}/sent").collect()
+    assert sent.asDict() == {"topic": "ids-log", "key": "4", "value": '" ERROR  down"'}
+
+    deliver(tmp_path, "alert_messages", [message(0, sent.value, topic=sent.topic), message(1, "x")])
+    source = FileSource({"log": f"{tmp_path}/alert_messages.parquet"})
+    run_once(job_logs.collect_to_folders(job_logs.follow_topics(spark, source), f"{tmp_path}/kept"))
+    assert [row.line for row in job_logs.collected_lines(spark, f"{tmp_path}/kept").collect()] == [
+        " ERROR  down"
+    ]

@@ -5,7 +5,15 @@ import json
 from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 from tests.support import T0, connection, moment
-from wireloom.sources.feeds import ALERT, TRAFFIC, KafkaSource, Subscription
+from wireloom.settings import DEFAULT_JOBS
+from wireloom.sources.feeds import (
+    ALERT,
+    TRAFFIC,
+    IntakeCap,
+    KafkaSource,
+    PartitionBounds,
+    Subscription,
+)
 from wireloom.streaming.netflow import PROTOCOL_MINUTES, ProtocolMinutesJob
 from wireloom.streaming.runner import RunningJob, next_offsets
 
@@ -13,25 +21,36 @@ BROKERS = "broker.example:9092"
 
 
 def test_several_topics_under_one_group_with_an_intake_cap():
-    subscription = Subscription(TRAFFIC, ["xdr", "xdrHttp"], "netflow", max_messages=24_000)
+    subscription = Subscription(TRAFFIC, ["xdr", "xdrHttp"], "netflow", IntakeCap(24_000))
     source = KafkaSource(BROKERS, options={"kafka.security.protocol": "SSL"})
-    assert source.reader_options(subscription) == {
+    assert source.reader_options(subscription, []) == {
         "kafka.bootstrap.servers": BROKERS,
         "kafka.security.protocol": "SSL",
         "subscribe": "xdr,xdrHttp",
         "groupIdPrefix": "netflow",
         "startingOffsets": "earliest",
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
         "maxOffsetsPerTrigger": "24000",
     }
+    assert source.client_settings()["security.protocol"] == "SSL"
 
 
-def test_start_offsets_are_completed_and_limited_to_the_subscribed_topics():
-    saved = {"ids-alert": {"1": 70}, "waf-alert": {"0": 5}}
-    options = KafkaSource(BROKERS, {"ids-alert": 2}).reader_options(
-        Subscription(ALERT, ["ids-alert"], start_offsets=saved)
-    )
-    assert json.loads(options["startingOffsets"]) == {"ids-alert": {"0": -2, "1": 70}}
+def listing(**counts):
+    return [PartitionBounds(topic, n, 0, 99, 99) for topic in counts for n in range(counts[topic])]
+
+
+def test_start_offsets_are_completed_and_limited_to_the_listed_partitions():
+    saved = {"xdr": {"1": 70, "9": 1}, "waf-alert": {"0": 5}}
+    subscription = Subscription(TRAFFIC, ["xdr", "xdrFile"], start_offsets=saved)
+    options = KafkaSource(BROKERS).reader_options(subscription, listing(xdr=2, xdrFile=1))
+    starts = json.loads(options["startingOffsets"])
+    assert starts == {"xdr": {"0": -2, "1": 70}, "xdrFile": {"0": -2}}
+
+
+def test_six_partitions_get_six_times_the_cap_of_an_alert_job():
+    subscription = Subscription(ALERT, ["alerts"], cap=DEFAULT_JOBS["IDS"].cap)
+    options = KafkaSource(BROKERS).reader_options(subscription, listing(alerts=6))
+    assert options["maxOffsetsPerTrigger"] == "3000"
 
 
 def test_a_job_reads_rows_in_the_connectors_layout(spark, store):

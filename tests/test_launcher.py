@@ -8,12 +8,14 @@ import pytest
 
 from tests.support import T0, connection, deliver, message
 from wireloom.cli import main
+from wireloom.plans.watchdogs import RESTART_REQUESTS
 from wireloom.settings import Settings, SettingsError
 from wireloom.sinks.database import Database
-from wireloom.sources.feeds import FileSource
+from wireloom.sources.feeds import FileSource, IntakeCap
 from wireloom.sources.tables import read_table
 from wireloom.streaming.launcher import Launcher
-from wireloom.streaming.monitoring import record_health_checks
+from wireloom.streaming.runner import Start
+from wireloom.streaming.supervision import Watchdog
 
 KAFKA = {"output": "out", "kafka": {"brokers": "broker.example:9092"}}
 
@@ -46,8 +48,10 @@ def eventually(condition):
 
 def test_the_example_configuration_gives_caps_per_batch():
     settings = Settings.load(Path(__file__).parents[1] / "wireloom.example.toml")
-    caps = {name: job.max_messages for name, job in settings.jobs.items()}
-    assert caps == {"IDS": 3_000, "VDS": 500, "WAF": 500, "FLOW": 24_000, "SCAN": 10_000}
+    from_files = Settings.parse({"output": "out", "files": {"paths": {}}})
+    caps = [*[IntakeCap(500, per_partition=True)] * 3, IntakeCap(24_000), IntakeCap(10_000)]
+    for jobs in (settings.jobs, from_files.jobs):
+        assert [job.cap for job in jobs.values()] == caps
     assert settings.output_of("WAF") == "hdfs:///telemetry/jobs/waf"
 
 
@@ -59,7 +63,7 @@ def test_the_example_configuration_gives_caps_per_batch():
         {"jobs": {"IDS": {"batch": 5}}},
         {"jobs": {"IDS": {"topics": "ids-alert"}}},
         {"jobs": {"IDS": {"batch_seconds": 0}}},
-        {"jobs": {"SCAN": {"memory_hours": -1}}},
+        {"jobs": {"SCAN": {"fall_back_to": "anywhere"}}},
         {"scan": {"rate": 5}},
         {"kafka": {}},
         {"files": {"paths": {}}},
@@ -107,8 +111,11 @@ def test_run_status_and_export_from_the_command_line(spark, tmp_path, config, ca
     main(["status", "--config", config])
     assert "|IDS|alert_ids|2|" in capsys.readouterr().out.replace(" ", "")
     database = Database.in_process(spark)
-    main(["export", "class_counts", "--config", config, "--url", database.url])
-    assert database.read("class_counts").select("engine", "alerts").collect() == [("IDS", 2)]
+    main(["export", "ids_daily_counts", "reader_offsets", "--config", config, "--url", database.url])
+    assert database.read("ids_daily_counts").select("other", "ddos").collect() == [(2, 0)]
+    assert database.read("reader_offsets").drop("row_key").collect() == [("idssite-ids0", 2)]
+    main(["lag", "ids", "flow", "--config", config])
+    assert capsys.readouterr().out == "FLOW xdr 0 2\n"
 
 
 @pytest.mark.usefixtures("spark")
@@ -124,23 +131,48 @@ def test_a_job_that_stops_while_messages_arrive_is_noticed(spark, tmp_path, conf
     monitoring = Settings.load(config).monitoring
     entries = read_table(spark, monitoring, "job_logs").select("job", "log_level", "message")
     assert ("IDS", "INFO", "IDS committed batch 0: 1 lines, 0 quarantined") in entries.collect()
-    for offset in range(1, 4):
-        record_health_checks(Launcher(spark, Settings.load(config)), monitoring, ["ids"])
+    for offset in range(1, 5):
+        assert not list(tmp_path.glob("out/_requests/*"))
+        main(["watch", "ids", "--config", config])
         send(tmp_path, offset)
-    main(["watch", "ids", "--config", config])
-    checks = read_table(spark, monitoring, "health_checks").orderBy("checked_at").collect()
-    assert [row[-2:] for row in checks] == [(f"site-ids:0:{end}", 1) for end in range(1, 5)]
+    checks = Watchdog(Launcher(spark, Settings.load(config))).checks().orderBy("checked_at")
+    seen = checks.select("listing", "sink_max_id").collect()
+    assert seen == [(f"site-ids:0:{end}", 1) for end in range(1, 5)]
     assert list(tmp_path.glob("out/_requests/*.restart.IDS"))
 
 
-def test_forgotten_probes_leave_folders_to_be_removed(spark, config, capsys):
-    launcher = Launcher(spark, Settings.load(config))
-    main(["run", "scan", "--config", config, "--once"])
-    for before, held in (("2024-03-10T02", 1), ("2024-03-10T03", 0)):
-        main(["forget-probes", "--config", config, "--before", before])
-        assert launcher.read("held_probes").count() == held
-    main(["superseded", "scan", "--config", config])
-    assert "/scan/held_probes/" in capsys.readouterr().out
+def test_five_batches_of_garbage_raise_one_stall(spark, tmp_path, config):
+    launcher = Launcher(spark, Settings.load(config), follow=False)
+    watchdog, restarts = Watchdog(launcher, ["waf"]), []
+    for offset in range(5):
+        deliver(tmp_path, "alert_messages", [message(offset, "made-up junk", topic="waf-alert")])
+        launcher.start(["waf"])
+        launcher.wait()
+        restarts.append(watchdog.check())
+    assert restarts == [[], [], ["WAF"], [], []]
+    assert watchdog.store.read(RESTART_REQUESTS).select("cause", "job").collect() == [("stall", "WAF")]
+
+
+def test_the_watchdog_counts_rows_anew_and_notices_idleness(spark, tmp_path, config):
+    launcher = Launcher(spark, Settings.load(config), follow=False)
+    watchdog = Watchdog(launcher, ["flow"], idle_checks=2)
+    for offset, times in enumerate([[T0 - 86_400], [T0, T0 + 60], [T0], []], 1):
+        records = [connection(time=time) for time in times]
+        deliver(tmp_path, "traffic_messages", [message(offset, *records)])
+        launcher.start(["flow"], Start.CHECKPOINT if times else Start.FRESH)
+        launcher.wait()
+        watchdog.check()
+    checks = watchdog.checks().orderBy("check_no").select("offered", "sink_max_id", "restarted")
+    assert checks.collect() == [(2, 4, False), (3, 6, False), (4, 6, False), (5, 6, True)]
+
+
+def test_replaced_counters_leave_folders_to_be_removed(spark, tmp_path, config, capsys):
+    for offset in (1, 2):
+        main(["run", "ids", "--config", config, "--once"])
+        send(tmp_path, offset)
+    main(["superseded", "ids", "--config", config])
+    listed = capsys.readouterr().out
+    assert listed.count("/ids/ids_daily_counts/") == 1 and "/alert_ids/" not in listed
 
 
 def test_reports_run_by_name(spark, tmp_path, awkward_dir):

@@ -2,19 +2,22 @@
 
 import pytest
 
-from tests.support import T0, assert_matches_sql, bag, connection, message, write_tables
-from wireloom.domain.engines import ENGINES
+from tests.support import T0, assert_matches_sql, bag, connection, deliver, message, write_tables
+from wireloom.domain.engines import ENGINES, IDS
 from wireloom.plans import stored_alerts, upserts
 from wireloom.plans.backfill import BACKFILLED_FLOWS, FILE_QUARANTINE, backfill
-from wireloom.plans.offsets import READER_OFFSETS
 from wireloom.plans.quarantine import quarantine_lines, validate_lines
 from wireloom.plans.watchdogs import RESTART_REQUESTS, find_stalls, of_jobs, request_restarts
 from wireloom.sinks.store import Store
-from wireloom.sources.feeds import TRAFFIC, FileSource, Subscription
-from wireloom.sources.tables import read_table
+from wireloom.sources.feeds import TRAFFIC, FileSource, IntakeCap, Subscription
+from wireloom.sources.tables import SCHEMAS, literal_table, read_table
+from wireloom.streaming.alert_jobs import AlertJob
+from wireloom.streaming.intake import INTAKE, READER_OFFSETS, SKIPPED_OFFSETS
+from wireloom.streaming.launcher import Launcher
 from wireloom.streaming.netflow import PROTOCOL_MINUTES, ProtocolMinutesJob
-from wireloom.streaming.recovery import catch_up, resume_alert_jobs
-from wireloom.streaming.runner import INTAKE
+from wireloom.streaming.recovery import catch_up, offset_ledger, resume_alert_jobs
+from wireloom.streaming.runner import RunningJob
+from wireloom.streaming.subscriptions import feed_jobs
 
 
 def batch_sizes(store):
@@ -49,9 +52,59 @@ def test_catching_up_honours_the_cap_and_survives_a_stop(tmp_path, store):
     assert store.read(PROTOCOL_MINUTES).collect() == [(T0, "tcp", 70, 140, 7)]
 
 
-def test_a_cap_that_files_cannot_keep_is_refused(spark, awkward_dir):
-    with pytest.raises(ValueError, match="intake cap"):
-        FileSource.of_tables(awkward_dir).stream(spark, Subscription(TRAFFIC, max_messages=5))
+def intrusions(partition, *offsets):
+    return [message(at, {"Time": T0}, topic="ids-alert", partition=partition) for at in offsets]
+
+
+def test_a_cap_per_partition_counts_messages_and_saves_offsets_after_each_batch(tmp_path, store):
+    busy = [*intrusions(0, 1, 50, 52), message(51, topic="ids-alert")]
+    busy.append(message(90, {"Time": T0}, {"Time": T0}, topic="ids-alert"))
+    quiet = [row for partition in range(1, 6) for row in intrusions(partition, 7, 8)]
+    source, job = FileSource.of_tables(write_tables(tmp_path, alert_messages=busy + quiet)), AlertJob(IDS)
+    for stop_after, reached in ((1, 51), (None, 91)):
+        RunningJob(job, source, store, cap=IntakeCap(2, True), stop_after=stop_after).wait()
+        saved = dict(store.read(READER_OFFSETS).collect())
+        assert saved == {f"idsids-alert{n}": 9 if n else reached for n in range(6)}
+    assert batch_sizes(store) == [12, 2, 1]
+    ledger = offset_ledger(job, store).where("msg_partition = 0").collect()
+    assert sorted(row[2:] for row in ledger) == [(1, 1, 2, 2, 51), (2, 51, 2, 1, 53), (3, 90, 1, 2, 91)]
+
+
+def test_jobs_are_fed_from_saved_expired_too_high_and_missing_offsets(spark, tmp_path):
+    alerts = [row for partition in range(4) for row in intrusions(partition, 10, 11, 12)]
+    traffic = [message(offset, connection()) for offset in range(3)]
+    data_dir = write_tables(tmp_path, alert_messages=alerts, traffic_messages=traffic)
+    saved = [("idsids-alert0", 11), ("idsids-alert1", 9), ("idsids-alert2", 14), ("netflowxdr0", 2)]
+    launcher = Launcher.over_tables(spark, data_dir)
+    feed_jobs(launcher, literal_table(spark, saved, SCHEMAS["stored_offsets"]))
+    stored = launcher.read("alert_ids").select("msg_partition", "msg_offset")
+    assert sorted(stored.collect()) == [(0, 11), (0, 12)]
+    assert launcher.read("netflowp").collect() == [(T0, "tcp", 30)]
+    skipped = launcher.read("skipped_offsets")
+    assert sorted(skipped.select("reader", "msg_partition", "saved_offset", "start_offset").collect()) == [
+        ("ids", 1, 9, 13),
+        ("ids", 2, 14, 13),
+        ("ids", 3, None, 13),
+        ("portscan", 0, None, 3),
+    ]
+    assert {row.next_offset for row in launcher.read("reader_offsets").collect()} == {3, 13}
+
+
+@pytest.mark.parametrize(("fallback", "read"), [("newest", [0, 9]), ("oldest", [0, 7, 8, 9])])
+def test_offsets_that_expire_while_a_job_is_down_are_recorded(tmp_path, store, fallback, read):
+    job = AlertJob(IDS)
+    for folder, offsets in (("before", [0]), ("after", [7, 8]), ("after", [9])):
+        deliver(tmp_path / folder, "alert_messages", intrusions(0, *offsets))
+        RunningJob(job, FileSource.of_tables(tmp_path / folder), store, fall_back_to=fallback).wait()
+    assert sorted(row.msg_offset for row in job.stored_alerts(store).collect()) == read
+    skipped = store.read(SKIPPED_OFFSETS).select("saved_offset", "start_offset")
+    assert skipped.collect() == [(1, read[1])]
+
+
+def test_start_offsets_reach_the_parquet_scan(spark, awkward_dir, capsys):
+    unread = Subscription(TRAFFIC, start_offsets={"xdr": {"0": 5, "1": 9}})
+    FileSource.of_tables(awkward_dir).retained(spark, unread).explain("formatted")
+    assert "GreaterThanOrEqual(msg_offset,9)" in capsys.readouterr().out
 
 
 def test_traffic_delivered_twice_adds_once(spark, awkward_dir, store):

@@ -1,12 +1,14 @@
 """Tables that change together or not at all."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from wireloom.sinks.store import Store
+from wireloom.sinks.recall import rows_at_times, rows_with_keys
+from wireloom.sinks.store import Commit, Store, Transaction
 from wireloom.sinks.tables import Period, Table, by_key
 from wireloom.sources.tables import literal_table
 from wireloom.workspace import new_folder, shared_root
@@ -64,95 +66,105 @@ def test_the_slower_of_two_writers_is_refused(store):
     assert held(store, EVENTS) == [(1, 1)]
 
 
-def test_merging_rewrites_only_the_periods_concerned(store):
+def merge(store, *values):
     with store.transaction() as changes:
-        changes.merge(COUNTS, rows(store, (1, 1), (101, 1)))
-    before = store.latest()
+        changes.merge(COUNTS, rows(store, *values))
+
+
+def test_merging_rewrites_only_the_periods_concerned(store):
+    merge(store, (1, 1), (101, 1))
+    untouched = store.read(COUNTS, [0]).inputFiles()
+    merge(store, (101, 2), (201, 3))
+    assert sorted(store.scan(COUNTS).collect()) == [(1, 1), (101, 3), (201, 3)]
+    assert store.read(COUNTS, [0]).inputFiles() == untouched
+    assert store.superseded_folders() == []
     with store.transaction() as changes:
-        changes.merge(COUNTS, rows(store, (101, 2), (201, 3)))
-    assert held(store, COUNTS) == [(1, 1), (101, 3), (201, 3)]
-    assert store.latest().folders_of(COUNTS, [0]) == before.folders_of(COUNTS, [0])
-    (replaced,) = before.folders_of(COUNTS, [100])
-    assert store.superseded_folders() == [store.folder.path(replaced)]
-    assert Path(store.folder.path(replaced)).exists()
+        changes.replace(COUNTS, rows(store), [0])
+    assert held(store, COUNTS) == [(101, 3), (201, 3)]
+    replaced, empty = store.superseded_folders()
+    assert replaced in untouched[0] and Path(replaced).exists() and not any(Path(empty).iterdir())
 
 
-def test_periods_cover_both_packed_and_recent_rows(store):
+def test_periods_cover_both_settled_and_recent_rows(store):
     add(store, (1, 1), (101, 1))
     add(store, (1, 1), (101, 1))
-    store.pack([COUNTS])
+    store.settle([COUNTS])
     add(store, (1, 1), (101, 1))
     assert store.read(COUNTS, [100]).collect() == [(101, 3)]
-    assert store.read(COUNTS, []).collect() == []
-    with store.transaction() as changes:
-        changes.replace(COUNTS, rows(store), [100])
-    assert held(store, COUNTS) == [(1, 3)]
+    assert store.read(COUNTS, []).collect() == store.read(COUNTS, [900]).collect() == []
 
 
-def test_expiry_takes_out_old_periods_whether_packed_or_not(store):
-    with store.transaction() as changes:
-        changes.merge(COUNTS, rows(store, (1, 1), (101, 1), (201, 1)))
-    add(store, (101, 1), (201, 1))
-    store.expire([COUNTS], before=200)
-    assert held(store, COUNTS) == [(201, 2)]
-
-
-def test_lookup_combines_just_the_wanted_rows(store):
+def test_recalling_keys_combines_just_the_wanted_rows(store):
     add(store, (1, 1), (2, 1), (101, 1))
     add(store, (1, 4))
     wanted = rows(store, (1, 0), (1, 0), (7, 0)).select("time")
-    assert store.lookup(COUNTS, wanted).collect() == [(1, 5)]
+    assert rows_with_keys(store, COUNTS, wanted).collect() == [(1, 5)]
 
 
 def test_a_scan_is_narrowed_to_few_times_and_to_the_periods_of_many(store, monkeypatch, capsys):
-    with store.transaction() as changes:
-        changes.merge(COUNTS, rows(store, (3, 1), (1, 1), (None, 1), (2, 1), (101, 1)))
+    merge(store, (3, 1), (1, 1), (None, 1), (2, 1), (101, 1))
     wanted = rows(store, (1, 0), (3, 0), (None, 0))
-    narrow = store.scan_at(COUNTS, wanted)
+    narrow = rows_at_times(store, COUNTS, wanted)
     narrow.explain("formatted")
     assert "In(time, [1,3])" in capsys.readouterr().out
     assert [row.time for row in narrow.collect()] == [None, 1, 3]
-    assert store.scan_at(COUNTS, rows(store)).collect() == []
-    monkeypatch.setattr("wireloom.sinks.store.MOST_PUSHED_TIMES", 2)
-    assert [row.time for row in store.scan_at(COUNTS, wanted).collect()] == [None, 1, 2, 3]
+    assert rows_at_times(store, COUNTS, rows(store)).collect() == []
+    monkeypatch.setattr("wireloom.sinks.recall.MOST_PUSHED_TIMES", 2)
+    assert [row.time for row in rows_at_times(store, COUNTS, wanted).collect()] == [None, 1, 2, 3]
 
 
-def test_a_delivery_is_applied_once(store):
+def test_a_delivery_is_applied_once_unless_it_failed_or_was_cleared_away(store):
     def work(changes):
         changes.add(COUNTS, rows(store, (1, 1)))
 
-    assert [store.apply_once(name, work) for name in ("a", "a", "b")] == [True, False, True]
+    with pytest.raises(ZeroDivisionError):
+        store.apply_once("b", lambda changes: 1 / 0)
+    assert [store.apply_once(name, work) for name in "aaba"] == [True, False, True, False]
     assert held(store, COUNTS) == [(1, 2)]
+    with store.transaction() as changes:
+        changes.clear()
+    assert store.apply_once("a", work)
 
 
-def test_packing_keeps_the_rows_and_leaves_packed_folders_alone(store):
-    for packs in (1, 2):
-        add(store, (1, 1))
+def test_settling_keeps_the_rows_and_commits_do_not_grow_with_age(store):
+    for age in range(1, 4):
+        add(store, (100 * age, 1))
         add(store, (1, 1))
-        store.pack([COUNTS, EVENTS])
-        assert len(store.latest().folders_of(EVENTS)) == packs
-    assert held(store, COUNTS) == [(1, 4)]
-    assert held(store, EVENTS) == [(1, 1)] * 4
+        before = store.latest().version
+        store.settle([COUNTS, EVENTS])
+        assert store.latest() == Commit(4 * age, {"counts": [], "events": []})
+    assert held(store, COUNTS) == [(1, 3), (100, 1), (200, 1), (300, 1)]
+    assert held(store, EVENTS) == held(store.snapshot(before), EVENTS)
+    assert sorted(store.scan(EVENTS, since=before - 2).collect()) == [(1, 1), (300, 1)]
+    with store.transaction() as changes:
+        changes.clear()
+    assert held(store, COUNTS) == held(store, EVENTS) == []
+
 
+def test_rows_of_a_settling_that_broke_off_are_not_seen_twice(store, monkeypatch):
+    def failing_after_the_writes(changes):
+        commit = outcome(changes)
+        if not commit.unfinished:
+            raise OSError("made-up outage")
+        return commit
 
-def test_settling_gathers_the_packs_and_leaves_settled_folders_alone(store):
-    for settlings in (1, 2):
-        for _ in range(2):
-            add(store, (1, 1))
-            add(store, (101, 1))
-            store.pack([COUNTS])
-        store.settle([COUNTS])
-        assert len(store.latest().folders_of(COUNTS, [100])) == settlings
-    assert held(store, COUNTS) == [(1, 4), (101, 4)]
+    add(store, (1, 1))
+    outcome = Transaction.outcome
+    with monkeypatch.context() as outage, pytest.raises(OSError, match="made-up"):
+        outage.setattr(Transaction, "outcome", failing_after_the_writes)
+        store.settle([EVENTS])
+    assert held(store, EVENTS) == [(1, 1)]
+    store.settle([EVENTS])
+    assert held(store, EVENTS) == [(1, 1)]
 
 
 def test_a_span_of_time_is_read_from_its_own_periods(store):
-    with store.transaction() as changes:
-        changes.merge(COUNTS, rows(store, (-5, 1), (149, 1), (150, 1), (200, 1), (300, 1)))
+    add(store, (-5, 1), (149, 1), (150, 1), (200, 1), (300, 1))
+    store.settle([COUNTS])
     add(store, (150, 1), (201, 1))
     span = store.read_between(COUNTS, 150, 200)
     assert sorted(span.collect()) == [(150, 2), (200, 1)]
-    assert not any("period=300" in file or "period=0" in file for file in span.inputFiles())
+    assert set(re.findall("table_part=([0-9]+)", str(span.inputFiles()))) == {"100", "200"}
     assert store.read_between(COUNTS, -9, -1).collect() == [(-5, 1)]
 
 

@@ -15,24 +15,28 @@ from tests.support import (
     message,
     stored_rows,
 )
-from wireloom.domain.alerts import one_column_per_class
 from wireloom.domain.engines import IDS, VDS, WAF
 from wireloom.domain.scans import ScanRules
-from wireloom.sources.feeds import FileSource
+from wireloom.sources.feeds import FileSource, IntakeCap
 from wireloom.sources.tables import read_table
 from wireloom.streaming import hosts, matching, netflow, port_scan, runner
 from wireloom.streaming.alert_jobs import (
     CARRIED_CLASS_COUNTS,
-    CLASS_COUNTS,
     RECORD_TABLES,
     AlertJob,
     ClassCounterJob,
 )
-from wireloom.streaming.runner import INTAKE, QUARANTINE, RunningJob, Start, next_offsets
+from wireloom.streaming.intake import INTAKE
+from wireloom.streaming.runner import QUARANTINE, RunningJob, Start, next_offsets
 
 
 def reading(table):
-    return lambda job, store: store.read(table).drop("class_bits")
+    return lambda job, store: store.read(table)
+
+
+def as_written(table):
+    """For tables whose files must be current without any folding by the reader."""
+    return lambda job, store: store.scan(table).drop("class_bits")
 
 
 JOBS = {
@@ -46,8 +50,8 @@ JOBS = {
     "stream_closed_minutes": (netflow.ClosedMinutesJob(), netflow.ClosedMinutesJob.report),
     "stream_sliding_scan_alerts": (port_scan.SlidingScanJob(), reading(port_scan.SPAN_ALERTS)),
     "stream_alert_connection_match": (matching.AlertConnectionJob(), reading(matching.MATCHES)),
-    "stream_source_sessions": (hosts.SourceSessionJob(), reading(hosts.SOURCE_SESSIONS)),
-    "stream_host_threat_state": (hosts.HostThreatJob(), reading(hosts.HOST_THREATS)),
+    "stream_source_sessions": (hosts.SourceSessionJob(), as_written(hosts.SOURCE_SESSIONS)),
+    "stream_host_threat_state": (hosts.HostThreatJob(), as_written(hosts.HOST_THREATS)),
 }
 
 
@@ -69,7 +73,7 @@ def sessions(store):
 def test_three_runs_in_random_order_equal_one(
     spark, awkward_dir, tmp_path, store, monkeypatch, name
 ):
-    monkeypatch.setattr(runner, "BATCHES_PER_PACK", 2)
+    monkeypatch.setattr(runner, "BATCHES_PER_SETTLING", 2)
     job, result = JOBS[name]
     if isinstance(job, ClassCounterJob):
         job.load(store, read_table(spark, awkward_dir, "stored_class_counts"))
@@ -79,7 +83,7 @@ def test_three_runs_in_random_order_equal_one(
         RunningJob(job, FileSource.of_tables(tmp_path), store).wait()
     assert_matches_sql(result(job, store), name, awkward_dir)
     if isinstance(job, AlertJob):
-        counters = one_column_per_class(store.read(CLASS_COUNTS), job.engine)
+        counters = store.scan(job.counter_table)
         assert_matches_sql(counters, f"{job.name}_daily_counts", awkward_dir)
 
 
@@ -103,7 +107,7 @@ def test_readers_never_see_a_half_written_batch(tmp_path, source, store):
             raise OSError("made-up outage")
 
     def sizes():
-        counted = sum(row.alerts for row in store.read(CLASS_COUNTS).collect())
+        counted = sum(row.alerts for row in job.class_counts(store).collect())
         return job.stored_alerts(store).count(), job.record_links(store).count(), counted
 
     job = AlertJob(VDS)
@@ -190,17 +194,20 @@ def test_a_scan_that_builds_up_over_batches_keeps_its_id_and_all_evidence(tmp_pa
     assert bag(evidence) == bag(("allconn", f"10.1.{a}.{b}") for a in range(3) for b in range(2))
 
 
-def test_memory_is_aged_by_arrival_and_not_by_a_sensors_clock(tmp_path, source, store, monkeypatch):
-    def held_after(offset, time, arrived):
-        probe = message(offset, connection(time=time), arrived=arrived)
-        deliver(tmp_path, "traffic_messages", [probe])
-        RunningJob(job, source, store, memory_hours=1).wait()
-        return sorted(row.msg_offset for row in store.read(port_scan.HELD_PROBES).collect())
-
-    monkeypatch.setattr(runner, "BATCHES_PER_PACK", 1)
-    monkeypatch.setattr(runner, "PACKS_PER_SETTLING", 2)
-    job = port_scan.PortScanJob(ScanRules(external_rate=0))
-    assert held_after(0, T0, arrived=T0) == [0]
-    assert held_after(1, T0 + 86_400, arrived=T0 + 7_199) == [0, 1]
-    assert held_after(2, T0 + 7_200, arrived=T0 + 7_200) == [1, 2]
-    assert store.read(port_scan.SCAN_ALERTS).count() == 6
+def test_undated_probes_add_up_across_batches_and_settlings(tmp_path, source, store, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_SETTLING", 1)
+    probes = [message(n, connection(dip=f"10.1.0.{n}", time=None)) for n in range(200)]
+    deliver(tmp_path, "traffic_messages", probes)
+    job = port_scan.PortScanJob()
+    RunningJob(job, source, store, cap=IntakeCap(100)).wait()
+    assert job.alerts_with_evidence_counts(store).collect() == [
+        (0, "allconn", "10.0.0.1", "source", "0:allconn:source:10.0.0.1", 200, 200)
+    ]
+
+
+def test_a_probe_is_held_only_while_one_of_its_groups_does_not_fire(tmp_path, source, store):
+    targets = ["10.1.0.1", "10.1.0.1", "10.1.0.2"]
+    deliver(tmp_path, "traffic_messages", [message(0, *(connection(dip=dip) for dip in targets))])
+    RunningJob(port_scan.PortScanJob(ScanRules(external_rate=0.05)), source, store).wait()
+    assert [row.dip for row in store.read(port_scan.HELD_PROBES).collect()] == ["10.1.0.2"]
+    assert store.read(port_scan.SCAN_EVIDENCE).count() == 5

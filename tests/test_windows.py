@@ -1,30 +1,64 @@
-"""Watermarked windows close once, drop what is too late, and ignore clocks that run ahead."""
+"""Windows are emitted when they close, and later records as corrections; none is ever lost."""
 
-from tests.support import T0, connection, deliver, message
-from wireloom.sources.tables import stream_table
-from wireloom.streaming.windows import closed_flow_minutes, closed_scan_groups
+import pytest
 
+from tests.support import T0, assert_matches_sql, connection, deliver, message, stored_rows
+from wireloom.domain.scans import ScanRules
+from wireloom.sources import tables
+from wireloom.sources.feeds import FileSource
+from wireloom.streaming.runner import RunningJob
+from wireloom.streaming.windows import FlowWindowJob, ScanWindowJob
 
-def emitted(spark, folder, windows):
-    batches = [
-        (T0, [T0 + 30, T0 + 86_400]),
-        (T0 + 40, [T0 + 1]),
-        (T0 + 600, [T0 + 600]),
-        (T0 + 601, [T0]),
+JOBS = {"stream_watermarked_flows": FlowWindowJob(), "stream_watermarked_scans": ScanWindowJob()}
+# Each batch's arrival time, and the times of its records.
+BATCHES = [
+    (T0, [T0 + 30, T0 + 86_400]),
+    (T0 + 40, [T0 + 1]),
+    (T0 + 600, [T0 + 600]),
+    (T0 + 601, [T0, None]),
+]
+
+
+def emissions(job, folder, store):
+    """The window and count of the rows that each batch emits, and then the flush."""
+    steps = []
+    for offset, (arrived, times) in enumerate([*BATCHES, (None, [])]):
+        before = store.latest().version
+        if times:
+            records = [connection(dip=f"10.1.0.{offset}", time=time) for time in times]
+            deliver(folder, "traffic_messages", [message(offset, *records, arrived=arrived)])
+            RunningJob(job, FileSource.of_tables(folder), store).wait()
+        else:
+            job.flush(store)
+        news = store.scan(job.emitted, since=before).collect()
+        steps.append(sorted((row[0], row[-1]) for row in news))
+    return steps
+
+
+def test_a_clock_that_runs_ahead_closes_nothing_and_late_flows_are_corrections(tmp_path, store):
+    assert emissions(FlowWindowJob(), tmp_path, store) == [
+        [],
+        [],
+        [(T0, 2)],
+        [(0, 1), (T0, 1)],
+        [(T0 + 600, 1), (T0 + 86_400, 1)],
     ]
-    for offset, (arrived, times) in enumerate(batches):
-        records = [connection(time=time, Tcp={"Handshake12": True}) for time in times]
-        deliver(folder, "traffic_messages", [message(offset, *records, arrived=arrived)])
-        writer = windows(stream_table(spark, folder, "traffic_messages")).writeStream
-        writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-        writer.start(f"{folder}/out").awaitTermination()
-    return spark.read.parquet(f"{folder}/out").collect()
 
 
-def test_flow_minutes(spark, tmp_path):
-    assert emitted(spark, tmp_path, closed_flow_minutes) == [(T0, "10.0.0.1", "tcp", 20, 40, 2)]
+def test_a_late_probe_can_fire_a_group_that_closed_below_the_threshold(tmp_path, store):
+    job = ScanWindowJob(ScanRules(external_rate=2.5 / 30))
+    assert emissions(job, tmp_path, store) == [[], [], [], [(T0, 3)], []]
 
 
-def test_scan_groups(spark, tmp_path):
-    expected = [(T0, "semiconn", "10.0.0.1", "source", "external", 2)]
-    assert emitted(spark, tmp_path, closed_scan_groups) == expected
+@pytest.mark.parametrize("name", JOBS)
+def test_six_files_out_of_time_order_give_the_whole_result(
+    sample_dir, tmp_path, store, monkeypatch, name
+):
+    monkeypatch.setattr(tables, "_BATCH_BYTES_PER_CORE", 1)
+    rows = sorted(stored_rows(sample_dir, "traffic_messages"), key=lambda row: row["msg_partition"])
+    for part in (3, 0, 5, 1, 4, 2):
+        deliver(tmp_path, "traffic_messages", rows[len(rows) * part // 6 : len(rows) * (part + 1) // 6])
+    RunningJob(JOBS[name], FileSource.of_tables(tmp_path), store).wait()
+    JOBS[name].flush(store)
+    assert store.latest().notes["batch_id"] == 5
+    assert_matches_sql(JOBS[name].totals(store), name, sample_dir)

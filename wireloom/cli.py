@@ -14,7 +14,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wireloom.catalog import named_queries
-from wireloom.domain.offsets import offsets_by_reader
 from wireloom.functions.logs import LEVELS
 from wireloom.plans.backfill import backfill
 from wireloom.plans.watchdogs import find_idle_alarms, find_stalls, of_jobs, request_restarts
@@ -22,15 +21,15 @@ from wireloom.session import build_session
 from wireloom.settings import Settings, SettingsError, job_names
 from wireloom.sinks.database import Database
 from wireloom.sinks.store import Store
-from wireloom.sources.feeds import FileSource
+from wireloom.sources.feeds import FileSource, KafkaSource
 from wireloom.sources.tables import read_table, stream_table
 from wireloom.streaming import job_logs
 from wireloom.streaming.launcher import Launcher
-from wireloom.streaming.monitoring import JobLogTable, record_health_checks
+from wireloom.streaming.monitoring import JobLogTable
 from wireloom.streaming.netflow import NetflowJob
 from wireloom.streaming.recovery import DEFAULT_INTAKE_CAP, catch_up
 from wireloom.streaming.runner import Start
-from wireloom.streaming.subscriptions import subscription_plan
+from wireloom.streaming.supervision import Watchdog
 
 Arguments = argparse.Namespace
 
@@ -40,8 +39,7 @@ def run(spark: SparkSession, given: Arguments) -> int:
     start = Start.CHECKPOINT if given.checkpoint == "yes" else Start.SAVED_OFFSETS
     offsets = None
     if given.offsets_from:
-        stored = read_table(spark, given.offsets_from, "stored_offsets")
-        offsets = offsets_by_reader(subscription_plan(given.config.source, stored))
+        offsets = read_table(spark, given.offsets_from, "stored_offsets")
     launcher = Launcher(spark, given.config, follow=not given.once)
     with _logging_to(JobLogTable(spark, given.config.monitoring)):
         launcher.start(given.jobs, Start.FRESH if given.fresh else start, offsets)
@@ -66,10 +64,12 @@ def status(spark: SparkSession, given: Arguments) -> None:
     Launcher(spark, given.config).table_sizes().show(truncate=False)
 
 
-def forget_probes(spark: SparkSession, given: Arguments) -> None:
-    """Let the stopped SCAN job forget old probes; later records for those hours count from 0."""
+def lag(spark: SparkSession, given: Arguments) -> None:
+    """Show how many messages of each partition the named jobs have yet to read."""
     launcher = Launcher(spark, given.config)
-    launcher.stores["SCAN"].expire(launcher.jobs["SCAN"].memory_tables, given.before)
+    for name in job_names(given.jobs):
+        for unread in launcher.unread(name):
+            print(name, unread.topic, unread.msg_partition, unread.messages)
 
 
 def superseded(spark: SparkSession, given: Arguments) -> None:
@@ -93,16 +93,12 @@ def export(spark: SparkSession, given: Arguments) -> None:
 
 def watch(spark: SparkSession, given: Arguments) -> None:
     """Check the named jobs and restart those with a new alarm. Run this about once a minute."""
-    launcher, data_dir = Launcher(spark, given.config), given.checks or given.config.monitoring
-    if not given.checks:
-        record_health_checks(launcher, data_dir, given.jobs)
-    checks = of_jobs(read_table(spark, data_dir, "health_checks"), job_names(given.jobs))
-    store = Store(spark, f"{given.config.output}/watchdog")
-    stalls = request_restarts(find_stalls(checks), "stall", store)
-    idling = request_restarts(find_idle_alarms(checks), "idle", store)
-    failing = sorted(job for (job,) in stalls.union(idling).select("job").distinct().collect())
+    launcher = Launcher(spark, given.config)
+    if given.checks:
+        failing = _judge_stored_checks(launcher, given.checks, job_names(given.jobs))
+    else:
+        failing = Watchdog(launcher, given.jobs).check()
     if failing:
-        launcher.request("restart", failing)
         print("restart requested:", *failing)
 
 
@@ -122,6 +118,17 @@ def archive_logs(spark: SparkSession, given: Arguments) -> None:
     _follow(job_logs.archive_to_folders(entries, given.output), given.once)
 
 
+def collect_logs(spark: SparkSession, given: Arguments) -> None:
+    """Archive what was published to the log topics, by topic, date and hour."""
+    if bool(given.brokers) == bool(given.published):
+        raise SettingsError("name exactly one of --brokers and --published")
+    if given.brokers:
+        messages = job_logs.follow_topics(spark, KafkaSource(given.brokers))
+    else:
+        messages = job_logs.follow_folders(spark, given.published)
+    _follow(job_logs.collect_to_folders(messages, given.output), given.once)
+
+
 def backfill_flows(spark: SparkSession, given: Arguments) -> None:
     """Load a range of hours from an archive of JSON line files into the flow table."""
     if given.last < given.first:
@@ -146,6 +153,17 @@ def report(spark: SparkSession, given: Arguments) -> None:
         result.show(truncate=40)
 
 
+def _judge_stored_checks(launcher: Launcher, data_dir: str, jobs: Sequence[str]) -> list[str]:
+    checks = of_jobs(read_table(launcher.spark, data_dir, "health_checks"), jobs)
+    store = Watchdog(launcher).store
+    stalls = request_restarts(find_stalls(checks), "stall", store)
+    idling = request_restarts(find_idle_alarms(checks), "idle", store)
+    failing = sorted(job for (job,) in stalls.union(idling).select("job").distinct().collect())
+    if failing:
+        launcher.request("restart", failing)
+    return failing
+
+
 def _shutdown_on_signal() -> threading.Event:
     shutdown = threading.Event()
     for request in (signal.SIGINT, signal.SIGTERM):
@@ -219,10 +237,10 @@ _OPTIONS = {
     "--properties": {"type": _checked(_properties), "help": "TOML file of JDBC login settings"},
     "--level": {"nargs": "*", "default": [], "type": _checked(_job_level), "help": "JOB=LEVEL"},
     "--brokers": {"help": "Kafka servers; without them topics are folders"},
+    "--published": {"help": "the folder that publish-logs writes to"},
     "--archive": {"required": True, "help": "folder of topic=*/arrival_hour=* folders"},
     "--first": {"required": True, "type": _checked(_hour), "help": "UTC hour, as 2024-03-09T21"},
     "--last": {"required": True, "type": _checked(_hour), "help": "UTC hour, included"},
-    "--before": {"required": True, "type": _checked(_hour), "help": "first UTC hour to keep"},
     "--cap": {"type": int, "default": DEFAULT_INTAKE_CAP, "help": "most messages in a batch"},
 }
 _COMMANDS = {
@@ -230,12 +248,13 @@ _COMMANDS = {
     stop: ("jobs", "--config"),
     restart: ("jobs", "--config"),
     status: ("--config",),
-    forget_probes: ("--config", "--before"),
+    lag: ("jobs", "--config"),
     superseded: ("jobs", "--config"),
     export: ("tables", "--config", "--url", "--properties", "--every"),
     watch: ("jobs", "--config", "--checks"),
     publish_logs: ("--data", "--output", "--level", "--brokers", "--once"),
     archive_logs: ("--data", "--output", "--once"),
+    collect_logs: ("--brokers", "--published", "--output", "--once"),
     backfill_flows: ("--archive", "--output", "--first", "--last"),
     catch_up_flows: ("--data", "--output", "--cap", "--fresh"),
     report: ("--data", "--properties"),

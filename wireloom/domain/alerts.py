@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.domain.engines import ENGINES, Engine
-from wireloom.domain.flat_records import LINKED_FIELDS, flatten
+from wireloom.domain.flat_records import LINKED_FIELDS, flat_value
 from wireloom.functions.columns import or_zero, translate
 from wireloom.functions.times import DAY, floor_to
 from wireloom.sources.records import POSITION, parse_lines, split_lines, usable
@@ -26,16 +26,16 @@ _ALWAYS_READ = ("alert_time", "sent_class", "has_alert", "tag", "task_id")
 
 
 def parse_alerts(
-    messages: DataFrame, *names: str, engines: Sequence[Engine] = ENGINES
+    messages: DataFrame, *names: str, engines: Sequence[Engine] = ENGINES, with_record: bool = False
 ) -> DataFrame:
     """One row per line, with the ``reason`` against those that are no usable alert.
 
     ``names`` choose further fields; they are null for an engine that has no such field. All
-    engines are read in the same single parse.
+    engines are read in the same single parse, and so is the flat connection ``record`` if asked.
     """
     topics = {topic: engine.name for engine in engines for topic in engine.topics}
     lines = split_lines(messages.withColumn("engine", translate("topic", topics)))
-    parsed = _parse_by_engine(lines, dict.fromkeys([*_ALWAYS_READ, *names]), engines)
+    parsed = _parse_by_engine(lines, dict.fromkeys([*_ALWAYS_READ, *names]), engines, with_record)
 
     def per_engine(rule: Callable[[Engine], Column]) -> Column:
         return F.coalesce(*(F.when(F.col("engine") == each.name, rule(each)) for each in engines))
@@ -55,7 +55,7 @@ def parse_alerts(
 
 
 def _parse_by_engine(
-    lines: DataFrame, names: Iterable[str], engines: Sequence[Engine]
+    lines: DataFrame, names: Iterable[str], engines: Sequence[Engine], with_record: bool
 ) -> DataFrame:
     """Read each name from wherever the line's own engine puts it."""
     fields, choices = {}, []
@@ -64,6 +64,13 @@ def _parse_by_engine(
         fields |= {f"{engine.name}_{name}": engine.fields[name] for engine in senders}
         cases = " ".join(f"WHEN '{engine.name}' THEN {engine.name}_{name}" for engine in senders)
         choices.append(f"CASE engine {cases} END AS `{name}`" if senders else f"NULL AS `{name}`")
+    if with_record:
+        fields |= {f"record_{name}": field for name, field in LINKED_FIELDS.items()}
+        values = (
+            f"{flat_value(f'record_{name}', field)} AS `{name}`"
+            for name, field in LINKED_FIELDS.items()
+        )
+        choices.append(f"struct({', '.join(values)}) AS record")
     return parse_lines(lines, fields).selectExpr(*lines.columns, "reason", *choices)
 
 
@@ -73,11 +80,13 @@ def _defect(engine: Engine) -> Column:
     return F.when(F.isnull("alert_time"), "no_time")
 
 
-def alerts(messages: DataFrame, *names: str, engines: Sequence[Engine] = ENGINES) -> DataFrame:
+def alerts(
+    messages: DataFrame, *names: str, engines: Sequence[Engine] = ENGINES, with_record: bool = False
+) -> DataFrame:
     """The usable alerts that ``engines`` sent, whatever their tag."""
     topics = [topic for engine in engines for topic in engine.topics]
     chosen = messages.where(F.col("topic").isin(topics))
-    return usable(parse_alerts(chosen, *names, engines=engines))
+    return usable(parse_alerts(chosen, *names, engines=engines, with_record=with_record))
 
 
 def live_alerts(messages: DataFrame, *names: str, engines: Sequence[Engine] = ENGINES) -> DataFrame:
@@ -90,15 +99,14 @@ def alert_id() -> Column:
 
 
 def linked_records(alert_rows: DataFrame) -> DataFrame:
-    """The flat connection record of each virus or firewall alert, with its ``record_table``."""
-    lines = alert_rows.select(
+    """The connection record of each alert parsed ``with_record``, and its ``record_table``."""
+    return alert_rows.select(
         *POSITION,
-        "line",
         alert_id().alias("alert_id"),
         F.col("engine").alias("alert_type"),
         translate("tag", RECORD_TABLE_BY_TAG, RECORD_TABLE_BY_TAG["online"]).alias("record_table"),
+        "record.*",
     )
-    return flatten(lines, LINKED_FIELDS)
 
 
 def daily_class_counts(alert_rows: DataFrame) -> DataFrame:

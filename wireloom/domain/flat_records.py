@@ -3,9 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wireloom.functions.columns import or_zero
 from wireloom.sources.fields import FLAG, FLAT_FIELDS, TEXT, TEXT_LIST, Field, connection_field
 from wireloom.sources.records import POSITION_SCHEMA, column_type, parse_lines, usable
 
@@ -32,15 +30,18 @@ SECTIONED_FIELDS = {
 } | {"App_File": connection_field("App.FileLocation.File")}
 
 
+def flat_value(column: str, field: Field) -> str:
+    """SQL for a parsed field as the flat record has it: lists joined, and 0 for a missing time."""
+    if field.kind is TEXT_LIST:
+        return f"array_join(`{column}`, '{LIST_SEPARATOR}')"
+    return f"coalesce(`{column}`, 0)" if field.path == "Time" else f"`{column}`"
+
+
 def flatten(lines: DataFrame, fields: Mapping[str, Field] = FLAT_FIELDS) -> DataFrame:
-    """Replace ``line`` by its record's columns, with lists joined and 0 for a missing time."""
-    finished = {}
-    for name, field in fields.items():
-        if field.kind is TEXT_LIST:
-            finished[name] = F.array_join(name, LIST_SEPARATOR)
-        elif field.path == "Time":
-            finished[name] = or_zero(name)
-    return usable(parse_lines(lines, fields)).drop("line").withColumns(finished)
+    """Replace ``line`` by its record's columns."""
+    kept = [f"`{name}`" for name in lines.columns if name != "line"]
+    values = [f"{flat_value(name, field)} AS `{name}`" for name, field in fields.items()]
+    return usable(parse_lines(lines, fields)).selectExpr(*kept, *values)
 
 
 def flatten_by_section(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wireloom.functions.columns import sums
+from wireloom.functions.columns import sums, translate
 from wireloom.functions.times import MINUTE, floor_to
 from wireloom.sources.records import connections
 
@@ -54,3 +54,14 @@ def minute_counters(flow_records: DataFrame) -> DataFrame:
         "stack(2, 'up', flow_up, 'down', flow_down) AS (direction, flow)",
         "sessions",
     )
+
+
+def every_counter(finest: DataFrame) -> DataFrame:
+    """The rows of all counter tables, named in ``counter_table``, from one aggregation."""
+    columns = COUNTER_KEYS["netflow"]
+    key_sets = [["minute_start", *keys] for keys in COUNTER_KEYS.values()]
+    grouped_by = F.concat_ws(" ", *(F.when(F.grouping(name) == 0, name) for name in columns))
+    table = translate(grouped_by, {" ".join(keys): name for name, keys in COUNTER_KEYS.items()})
+    return finest.groupingSets(key_sets, "minute_start", *columns).agg(
+        *sums("flow", "sessions"), table.alias("counter_table")
+    )

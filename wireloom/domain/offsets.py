@@ -1,9 +1,8 @@
 """Offsets that the jobs save in the database, one row per job and topic partition."""
 
-import logging
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.domain.engines import ENGINES
@@ -11,8 +10,6 @@ from wireloom.domain.flows import FLOW_TOPICS
 from wireloom.domain.scans import SCAN_TOPICS
 from wireloom.sources.feeds import ALERT, TRAFFIC, Offsets
 
-log = logging.getLogger(__name__)
-
 UNKNOWN = -1
 
 # Per feed, the topics that each job reads, under the name that the offset table has for it.
@@ -47,38 +44,23 @@ def saved_offsets(stored_offsets: DataFrame) -> DataFrame:
     return stored_offsets.groupBy("reader_name").agg(F.max("next_offset").alias("saved_offset"))
 
 
-def resume_points(partitions: DataFrame, stored_offsets: DataFrame) -> DataFrame:
-    """Add ``start_offset``: the saved one if the partition still holds it, else the newest."""
-    usable = f"saved_offset != {UNKNOWN} AND saved_offset BETWEEN first_offset AND end_offset"
-    return (
-        partitions.join(saved_offsets(stored_offsets), "reader_name", "left")
-        .withColumn("resumed", F.expr(f"coalesce({usable}, false)"))
-        .withColumn("start_offset", F.expr("if(resumed, saved_offset, end_offset)"))
-    )
-
-
-def offsets_by_reader(points: DataFrame) -> dict[str, Offsets]:
-    """:func:`resume_points`, one row per partition, as the jobs take them. Fallbacks are logged."""
-    partitions = points.collect()
-    for row in partitions:
-        if not row.resumed:
-            warning = "%s cannot resume from offset %s and falls back to the newest, %s"
-            log.warning(warning, row.reader_name, row.saved_offset, row.start_offset)
-    return {
-        reader: as_offsets((row for row in partitions if row.reader == reader), "start_offset")
-        for readers in READERS.values()
-        for reader in readers
-    }
-
-
-def as_offsets(partitions: Iterable[Row], column: str) -> Offsets:
+def as_offsets(partitions: Iterable[tuple], column: str) -> Offsets:
     """The offsets in ``column`` by ``topic`` and ``msg_partition``, as sources take them."""
     offsets: Offsets = {}
     for row in partitions:
-        offsets.setdefault(row.topic, {})[str(row.msg_partition)] = row[column]
+        offsets.setdefault(row.topic, {})[str(row.msg_partition)] = getattr(row, column)
     return offsets
 
 
+def each_offset(offsets: Offsets) -> list[tuple[str, int, int]]:
+    """Topic, partition and offset, in order."""
+    return sorted(
+        (topic, int(partition), offset)
+        for topic, partitions in offsets.items()
+        for partition, offset in partitions.items()
+    )
+
+
 def furthest(*choices: Offsets) -> Offsets:
     """The greatest offset of every partition that any of ``choices`` has."""
     merged: Offsets = {}

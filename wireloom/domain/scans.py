@@ -108,6 +108,10 @@ def firing_groups(messages: DataFrame, rules: ScanRules) -> DataFrame:
     return count_groups(group_members(scan_records(messages, rules))).where(rules.fires("hits"))
 
 
-def scan_alert_id() -> Column:
+def scan_alert_id(
+    conntype: ColumnOrName = "conntype",
+    scantype: ColumnOrName = "scantype",
+    host: ColumnOrName = "host",
+) -> Column:
     """An id that follows from the alert's key, so every batch finds the same one unasked."""
-    return F.concat_ws(":", "bucket_start", "conntype", "scantype", "host")
+    return F.concat_ws(":", "bucket_start", conntype, scantype, host)

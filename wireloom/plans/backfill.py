@@ -22,12 +22,12 @@ BACKFILLED_FLOWS = Table(
     "flows",
     "topic string, arrival_hour bigint, proto string, sip string, dip string, flow_up bigint, "
     "flow_down bigint, end_time bigint",
-    period=_BY_HOUR,
+    division=_BY_HOUR,
 )
 FILE_QUARANTINE = Table(
     "file_quarantine",
     "topic string, arrival_hour bigint, file_name string, reason string, line string",
-    period=_BY_HOUR,
+    division=_BY_HOUR,
 )
 
 

@@ -15,14 +15,11 @@ from wireloom.functions.times import HOUR, floor_to
 from wireloom.operators.skew import lookup_join
 from wireloom.operators.unions import union_all
 from wireloom.sinks.store import Store
-from wireloom.sinks.tables import Table, by_key
 from wireloom.sources.feeds import ALERT, TRAFFIC
-from wireloom.sources.tables import SCHEMAS, read_table
+from wireloom.sources.tables import read_table
+from wireloom.streaming.intake import READER_OFFSETS
 from wireloom.workspace import checkpoint
 
-READER_OFFSETS = Table(
-    "reader_offsets", SCHEMAS["stored_offsets"], by_key("reader_name", next_offset="max")
-)
 # Offsets are unique in a partition, so a range of this width holds at most as many messages.
 OFFSET_RANGE = 32_768
 

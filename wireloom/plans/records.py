@@ -53,7 +53,8 @@ def sectioned_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_linked_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the connection records of the virus and firewall alerts, with their links."""
-    return linked_records(alerts(read_table(spark, data_dir, "alert_messages"), engines=[VDS, WAF]))
+    messages = read_table(spark, data_dir, "alert_messages")
+    return linked_records(alerts(messages, engines=[VDS, WAF], with_record=True))
 
 
 def record_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,7 @@ def add_scans(
 def _with_scan_ids(alerts: DataFrame, changes: Transaction) -> DataFrame:
     """Add the stored ``scan_id`` of each alert's key, or else the next unused one."""
     store, last_id = changes.store, changes.notes.get("last_scan_id", 0)
-    stored = store.read(NUMBERED_SCANS, store.periods_of(NUMBERED_SCANS, alerts))
+    stored = store.read(NUMBERED_SCANS, NUMBERED_SCANS.parts_of(alerts))
     found = join_on_values(alerts, stored.select(*ALERT_KEY, "scan_id"), ALERT_KEY, "left")
     numbered = measure(
         Sequences.of(found, [], ALERT_KEY, hot=True)

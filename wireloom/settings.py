@@ -6,13 +6,13 @@ mistake cannot silently leave a default in force.
 
 import tomllib
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 from typing import Any
 
 from wireloom.domain.engines import IDS, VDS, WAF
 from wireloom.domain.flows import FLOW_TOPICS
 from wireloom.domain.scans import SCAN_TOPICS, ScanRules
-from wireloom.sources.feeds import FEED_TOPICS, FileSource, KafkaSource, MessageSource
+from wireloom.sources.feeds import FEED_TOPICS, FileSource, IntakeCap, KafkaSource, MessageSource
 
 
 class SettingsError(ValueError):
@@ -21,38 +21,44 @@ class SettingsError(ValueError):
 
 @dataclass(frozen=True)
 class JobSettings:
-    """``messages_per_second`` caps the intake over all partitions; 0 lifts the cap.
+    """``messages_per_second`` caps the intake, ``per_partition`` or over all; 0 lifts the cap.
 
-    ``memory_hours`` is how long a job holds on to what late records might need; 0 means for ever.
+    ``fall_back_to`` says where to go on if a saved offset has expired. A watchdog takes
+    ``watched_topics`` as the sign that there is work, or else the job's own.
     """
 
     topics: Sequence[str]
     batch_seconds: float
     messages_per_second: float
+    per_partition: bool = False
+    fall_back_to: str = "newest"
+    watched_topics: Sequence[str] = ()
     output: str | None = None
-    memory_hours: int = 0
 
     def __post_init__(self) -> None:
-        if isinstance(self.topics, str) or not self.topics:
+        if not self.topics or str in (type(self.topics), type(self.watched_topics)):
             raise SettingsError("topics must be a list of at least one topic")
         if self.batch_seconds <= 0 or self.messages_per_second < 0:
             raise SettingsError("batch_seconds must be above 0 and messages_per_second not below")
-        if not isinstance(self.memory_hours, int) or self.memory_hours < 0:
-            raise SettingsError("memory_hours must be a whole number of hours")
+        if self.fall_back_to not in ("newest", "oldest"):
+            raise SettingsError("fall_back_to must be newest or oldest")
 
     @property
-    def max_messages(self) -> int | None:
+    def cap(self) -> IntakeCap | None:
         if not self.messages_per_second:
             return None
-        return max(1, int(self.messages_per_second * self.batch_seconds))
+        messages = max(1, int(self.messages_per_second * self.batch_seconds))
+        return IntakeCap(messages, self.per_partition)
 
 
 DEFAULT_JOBS = {
-    "IDS": JobSettings(IDS.topics, batch_seconds=5, messages_per_second=100),
-    "VDS": JobSettings(VDS.topics, batch_seconds=5, messages_per_second=100),
-    "WAF": JobSettings(WAF.topics, batch_seconds=5, messages_per_second=100),
+    "IDS": JobSettings(IDS.topics, batch_seconds=5, messages_per_second=100, per_partition=True),
+    "VDS": JobSettings(VDS.topics, batch_seconds=5, messages_per_second=100, per_partition=True),
+    "WAF": JobSettings(WAF.topics, batch_seconds=5, messages_per_second=100, per_partition=True),
     "FLOW": JobSettings(FLOW_TOPICS, batch_seconds=30, messages_per_second=800),
-    "SCAN": JobSettings(SCAN_TOPICS, batch_seconds=10, messages_per_second=1000),
+    "SCAN": JobSettings(
+        SCAN_TOPICS, batch_seconds=10, messages_per_second=1000, watched_topics=FLOW_TOPICS
+    ),
 }
 
 
@@ -86,8 +92,6 @@ class Settings:
         else:
             source = _build(FileSource, given["files"])
             _refuse_unknown("feed", source.paths, FEED_TOPICS)
-            if not source.messages_per_file:
-                jobs = {name: replace(job, messages_per_second=0) for name, job in jobs.items()}
         for written, options in given.get("jobs", {}).items():
             (name,) = job_names([written])
             jobs[name] = _build(JobSettings, vars(jobs[name]) | options)

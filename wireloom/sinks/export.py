@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.sinks.database import Database
+from wireloom.sinks.recall import rows_with_keys
 from wireloom.sinks.store import Store
 from wireloom.sinks.tables import KeyedCombine, Table
 from wireloom.sources.records import POSITION
@@ -34,22 +35,21 @@ def export_changes(store: Store, tables: Sequence[Table], database: Database) ->
 
     news = {}
     for table in tables:
-        folders = store.folders_since(table, exported_up_to.get(table.name, 0))
-        if folders or table.name not in exported_up_to:
-            news[table.name] = _current_rows(store, table, folders)
+        written = store.scan(table, since=exported_up_to.get(table.name, 0))
+        if table.name not in exported_up_to or not written.isEmpty():
+            news[table.name] = _current_rows(store, table, written)
             database.create_table(table.name, news[table.name].schema, ROW_KEY)
     if news:
         database.upsert_all(news | {PROGRESS_TABLE: progress}, ROW_KEY)
     return list(news)
 
 
-def _current_rows(store: Store, table: Table, folders: Sequence[str]) -> DataFrame:
-    """The rows in ``folders``; for a counter, its whole total rather than the latest addition."""
-    rows = store.scan(table, folders)
+def _current_rows(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """The written ``rows``; for a counter, its whole total rather than the latest addition."""
     if not isinstance(table.combine, KeyedCombine):
         return _with_row_key(rows, _LINK_KEY)
     keys = table.combine.keys
-    return _with_row_key(store.lookup(table, rows.select(*keys)), keys)
+    return _with_row_key(rows_with_keys(store, table, rows.select(*keys)), keys)
 
 
 def _progress_rows(store: Store, tables: Sequence[Table]) -> DataFrame:

@@ -1,69 +1,60 @@
 """Parquet tables that change together or not at all.
 
 An alert, its connection record and its counter must never be seen apart. So every write goes to
-a new folder, and readers see only the folders named by the newest file in ``_commits``. A
-transaction that fails half way leaves folders that nobody reads, and can simply be run again.
-No data is overwritten or deleted. A store has one writer at a time and any number of readers.
+a new folder, and readers see only what the newest file in ``_commits`` admits. A transaction that
+fails half way leaves folders that nobody reads, and can simply be run again. No data is
+overwritten or deleted. A store has one writer at a time and any number of readers.
 
-A micro-batch adds one *loose* folder per table. Many loose folders are later *packed* into one,
-and many packed ones *settle* into one for good, which keeps files and commits small in number.
-Rows are divided into the table's periods only then, so that stragglers do not cost a file each.
+A table either grows by :meth:`Transaction.add`, or is kept current by :meth:`Transaction.merge`
+and :meth:`Transaction.replace`. Added rows later *settle* in a plain partitioned table, which
+commits need not list. So commits stay small however long a job runs.
 """
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wireloom.operators.skew import lookup_join
 from wireloom.sinks.files import Folder
 from wireloom.sinks.tables import Table
 from wireloom.sources.tables import literal_table
-from wireloom.workspace import measure, new_folder
+from wireloom.workspace import new_folder
 
 _PARALLEL_WRITES = 10
-# Beyond this many different times, a scan takes their whole periods rather than filter by them.
-MOST_PUSHED_TIMES = 2_000
 _WRITE_OPTIONS = {
     "compression": "zstd",
     # The commit file says that a folder is complete, so it needs no marker of its own.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
-_LOOSE, _PACKED, _SETTLED = "/loose-", "/packed-", "/settled-"
+_PART, _SETTLING = "table_part", "settling"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """The folders of each table, and the writer's notes, after ``version`` transactions."""
+    """The store after ``version`` transactions: its unsettled folders and the writer's notes.
+
+    Settled rows carry the version that announced their settling. They do not count if that is
+    ``unfinished``, or came before the store was last ``cleared``.
+    """
 
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    unfinished: list[int] = field(default_factory=list)
+    cleared: int = 0
 
-    def folders_of(self, table: Table, periods: Collection[int] | None = None) -> list[str]:
-        """The table's folders, or those that may hold rows of the given periods."""
-        folders = self.folders.get(table.name, [])
-        if periods is None:
-            return folders
-        wanted = {None, *periods}
-        return [folder for folder in folders if _period_of(folder) in wanted]
-
-
-def _period_of(folder: str) -> int | None:
-    _, divided, start = folder.partition("/period=")
-    return int(start) if divided else None
-
-
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:012d}.json"
+    def admits_settled(self) -> Column:
+        settling = F.col(_SETTLING)
+        return settling.between(self.cleared, self.version) & ~settling.isin(self.unfinished)
 
 
 class Store:
@@ -91,66 +82,46 @@ class Store:
             self._known = self._load(version)
         return self._known
 
-    def snapshot(self) -> "Store":
-        """A view that stays at the newest commit, for reading several tables as of one moment."""
-        return _Snapshot(self)
+    def snapshot(self, version: int | None = None) -> "Store":
+        """A view that stays at one commit, by default the newest, to read tables as of then."""
+        return _Snapshot(self, self.latest() if version is None else self._load(version))
 
-    def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
-        """The table as last committed, or only the periods that start at the given times."""
-        folders = self.latest().folders_of(table, periods)
-        rows = self.scan(table, folders)
-        if periods is not None:
-            rows = rows.where(table.period.start().isin(*periods))
-        divisions = set(map(_period_of, folders)) - {None}
-        return rows if len(folders) <= max(len(divisions), 1) else table.combined(rows)
+    def read(self, table: Table, parts: Collection[int] | None = None) -> DataFrame:
+        """The table as last committed, or only some parts of its division."""
+        view = self.snapshot()
+        folders = view.latest().folders.get(table.name, [])
+        is_combined = len(folders) <= 1 or None not in map(_part_of, folders)
+        rows = view.scan(table, parts)
+        return rows if is_combined and not view._has_settled(table) else table.combined(rows)
 
     def read_between(self, table: Table, first: int, last: int) -> DataFrame:
         """The rows whose time lies from ``first`` to ``last``, read from just those periods."""
-        rows = self.read(table, table.period.covering(first, last))
-        return rows.where(F.col(table.period.column).between(first, last))
-
-    def folders_since(self, table: Table, version: int) -> list[str]:
-        """The folders that hold every row written after a commit, and perhaps some older ones."""
-        known = set(self._load(version).folders_of(table)) if version else set()
-        return [folder for folder in self.latest().folders_of(table) if folder not in known]
+        rows = self.read(table, table.division.covering(first, last))
+        return rows.where(F.col(table.division.column).between(first, last))
 
-    def periods_of(self, table: Table, rows: DataFrame) -> set[int] | None:
-        """The periods of ``table`` that could hold rows like ``rows``; None stands for all."""
-        if not table.period or self.is_new(table):
-            return None
-        return {start for (start,) in rows.select(table.period.start()).distinct().collect()}
-
-    def scan_at(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The uncombined rows of ``table`` at the times that occur in ``rows``, and maybe more.
+    def scan(self, table: Table, parts: Collection[int] | None = None, since: int = 0) -> DataFrame:
+        """Rows as they were written, not yet combined.
 
-        Packed files are sorted by time, so most of even the current period is skipped unread.
+        With ``since``, they are those written after that version, and any that settled with them.
         """
-        if not table.period or self.is_new(table):
-            return self.scan(table, self.latest().folders_of(table))
-        time = table.period.column
-        periods = dict(rows.select(time, table.period.start()).distinct().take(MOST_PUSHED_TIMES))
-        if len(periods) == MOST_PUSHED_TIMES:
-            return self.scan(table, self.latest().folders_of(table, self.periods_of(table, rows)))
-        times = ", ".join(f"{value:d}L" for value in periods if value is not None) or "NULL"
-        nearby = self.scan(table, self.latest().folders_of(table, periods.values()))
-        return nearby.where(f"`{time}` IN ({times}) OR `{time}` IS NULL")
-
-    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows of ``table`` that agree with some row of ``keys`` in all of its columns."""
-        if self.is_new(table):
-            return self.scan(table, [])
-        wanted = measure(keys.distinct())
-        candidates = self.scan_at(table, wanted.rows)
-        return table.combined(lookup_join(candidates, wanted, keys.columns, "semi"))
+        commit, earlier = self.latest(), self._load(since)
+        folders = [
+            self.folder.path(folder)
+            for folder in commit.folders.get(table.name, [])
+            if folder not in earlier.folders.get(table.name, [])
+            and (parts is None or _part_of(folder) is None or _part_of(folder) in parts)
+        ]
+        if folders:
+            rows = self.spark.read.schema(table.schema).parquet(*folders)
+        else:
+            rows = literal_table(self.spark, [], table.schema).limit(0)
+        if settled := self._settled(table, parts):
+            news = settled.where(commit.admits_settled() & ~earlier.admits_settled())
+            rows = rows.unionByName(news.drop(_PART, _SETTLING))
+        return rows if parts is None else rows.where(table.part().isin(*parts))
 
     def is_new(self, table: Table) -> bool:
-        return not self.latest().folders_of(table)
-
-    def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of a table's folders, not yet combined."""
-        if not folders:
-            return literal_table(self.spark, [], table.schema).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*map(self.folder.path, folders))
+        return not (self.latest().folders.get(table.name) or self._has_settled(table))
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -164,59 +135,58 @@ class Store:
 
     def apply_once(self, delivery: str, work: Callable[["Transaction"], None]) -> bool:
         """Run ``work`` as a transaction, unless a delivery of this name was committed before."""
-        applied = self.latest().notes.get("deliveries", [])
-        if delivery in applied:
-            return False
+        attempts = f"_deliveries/{hashlib.sha256(delivery.encode()).hexdigest()}"
+        for attempt in self.folder.find(attempts, "[0-9]*"):
+            version = min(int(attempt.partition("-")[0]), self.latest().version)
+            if self._load(version).notes.get("delivery") == delivery:
+                if version >= self.latest().cleared:
+                    return False
         with self.transaction() as changes:
+            self.folder.create_text(f"{attempts}/{changes.new_name()}", delivery)
             work(changes)
-            changes.notes["deliveries"] = [*applied, delivery]
+            changes.notes["delivery"] = delivery
         return True
 
-    def pack(self, tables: Sequence[Table]) -> None:
-        """Gather the many small folders of recent batches. No row is packed twice."""
-        self._gather(tables, _LOOSE, _PACKED)
-
     def settle(self, tables: Sequence[Table]) -> None:
-        """Gather the folders of many packs. No row is settled twice."""
-        self._gather(tables, _PACKED, _SETTLED)
-
-    def expire(self, tables: Sequence[Table], before: int) -> None:
-        """Take the periods that start before a time out of the tables."""
+        """Move the many small additions of recent batches into the partitioned tables."""
+        with self.transaction() as announcement:
+            announcement.unfinished.append(announcement.version)
         with self.transaction() as changes:
             for table in tables:
-                folders = self.latest().folders_of(table)
-                concerned = [name for name in folders if (_period_of(name) or 0) < before]
-                undivided = self.scan(table, self.latest().folders_of(table, []))
-                kept = undivided.where(table.period.start() >= before)
-                if concerned:
-                    changes.rewrite(table, kept, concerned)
+                changes.settle(table, announcement.version)
+            changes.unfinished.remove(announcement.version)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that earlier commits used and the newest does not; safe to remove once unread."""
+        """Folders that the newest commit has no use for; safe to remove once unread."""
         newest = self.latest()
-        once_used = {
-            folder
-            for version in range(1, newest.version)
-            for folders in self._load(version).folders.values()
-            for folder in folders
-        }
-        return sorted(map(self.folder.path, once_used.difference(*newest.folders.values())))
-
-    def _gather(self, tables: Sequence[Table], stage: str, next_stage: str) -> None:
-        with self.transaction() as changes:
-            for table in tables:
-                folders = [name for name in self.latest().folders_of(table) if stage in name]
-                if len(folders) > 1:
-                    changes.rewrite(table, self.scan(table, folders), folders, next_stage)
+        used = {folder.split("/")[1] for folders in newest.folders.values() for folder in folders}
+        return [
+            self.folder.path(f"{table}/{name}")
+            for table in self.folder.find(".", "[a-z]*")
+            for name in self.folder.find(table, "[0-9]*-*")
+            if name not in used and int(name.partition("-")[0]) <= newest.version
+        ]
+
+    def _has_settled(self, table: Table) -> bool:
+        return self.folder.exists(f"{table.name}/settled")
+
+    def _settled(self, table: Table, parts: Collection[int] | None) -> DataFrame | None:
+        root = self.folder.path(f"{table.name}/settled")
+        pattern = f"{_PART}=" + ("*" if parts is None else f"{{{','.join(map(str, parts))}}}")
+        if not self.folder.find(f"{table.name}/settled", pattern):
+            return None
+        reader = self.spark.read.schema(f"{table.schema}, {_PART} bigint, {_SETTLING} bigint")
+        return reader.option("basePath", root).parquet(f"{root}/{pattern}")
 
     def _load(self, version: int) -> Commit:
+        if not version:
+            return Commit()
         return Commit(**json.loads(self.folder.read_text(_commit_file(version))))
 
 
 class _Snapshot(Store):
-    def __init__(self, store: Store):
-        super().__init__(store.spark, store.folder.root)
-        self._known = store.latest()
+    def __init__(self, store: Store, commit: Commit):
+        self.spark, self.folder, self._known = store.spark, store.folder, commit
 
     def latest(self) -> Commit:
         return self._known
@@ -230,9 +200,11 @@ class Transaction:
     """
 
     def __init__(self, store: Store, writers: ThreadPoolExecutor, cleanup: ExitStack):
-        self.store = store
-        self._base = store.latest()
+        self.store = store.snapshot()
+        self._base = self.store.latest()
+        self.version = self._base.version + 1
         self.notes = dict(self._base.notes)
+        self.unfinished = list(self._base.unfinished)
         self._writers = writers
         self._cleanup = cleanup
         self._writes: list[Future[list[tuple[str, str]]]] = []
@@ -250,62 +222,62 @@ class Transaction:
         """
 
         def write() -> list[tuple[str, str]]:
-            folder = f"{table.name}{_LOOSE}{uuid.uuid4().hex}"
-            self._save(table.combined(rows), table.schema, folder)
+            folder = f"{table.name}/{self.new_name()}"
+            _writer(table.combined(rows), table.schema).parquet(self.store.folder.path(folder))
             return [(table.name, folder)]
 
         self._submit(write)
 
-    def merge(self, table: Table, rows: DataFrame) -> None:
-        """Like :meth:`add`, but rewrite the periods concerned, which spares readers the work."""
-        folders = self._base.folders_of(table, self.store.periods_of(table, rows))
-        self.rewrite(table, _followed_by(self.store.scan(table, folders), rows), folders)
-
-    def replace(
-        self, table: Table, rows: DataFrame, periods: Collection[int] | None = None
-    ) -> None:
-        """Put ``rows`` in the place of the whole table, or of the given periods."""
-        if periods is not None:
-            undivided = self.store.scan(table, self._base.folders_of(table, []))
-            rows = _followed_by(undivided.where(~table.period.start().isin(*periods)), rows)
-        self.rewrite(table, rows, self._base.folders_of(table, periods))
-
-    def clear(self) -> None:
-        """Begin again with empty tables and no notes."""
-        self._dropped.update(*self._base.folders.values())
-        self.notes.clear()
-
     def route(self, tables: Sequence[Table], rows: DataFrame, column: str) -> None:
-        """In one pass, insert each row into the one of ``tables`` that ``column`` names.
+        """In one pass, add each row to the one of ``tables`` that ``column`` names.
 
-        The tables share a schema and keep every row.
+        The rows are combined already, and the first table has the columns of all.
         """
 
         def write() -> list[tuple[str, str]]:
-            folder = f"{tables[0].name}{_LOOSE}{uuid.uuid4().hex}"
-            parts = self._save(rows, tables[0].schema, folder, f"{column} string")
-            return [(part.rpartition("=")[2], part) for part in parts]
+            writer = _writer(rows, f"{tables[0].schema}, {column} string").partitionBy(column)
+            return [(part.rpartition("=")[2], part) for part in self._save_parts(tables[0], writer)]
 
         self._submit(write)
 
-    def rewrite(
-        self, table: Table, rows: DataFrame, instead_of: Sequence[str], stage: str = _SETTLED
-    ) -> None:
-        """Give ``table`` new folders that hold ``rows``, in the place of some of its old ones."""
+    def merge(self, table: Table, rows: DataFrame) -> None:
+        """Update or insert ``rows`` by rewriting just the parts that they concern."""
+        parts = None if self.store.is_new(table) else table.parts_of(rows)
+        stored = self.store.scan(table, parts)
+        self.replace(table, stored.unionByName(rows, allowMissingColumns=True), parts)
+
+    def replace(self, table: Table, rows: DataFrame, parts: Collection[int] | None = None) -> None:
+        """Put ``rows`` in the place of the whole table, or of the given parts."""
 
         def write() -> list[tuple[str, str]]:
-            folder = f"{table.name}{stage}{uuid.uuid4().hex}"
-            ready, divider = table.combined(rows), None
-            if table.period:
-                # Few files for a quiet period, and many tasks for a busy one.
-                ready = ready.withColumn("period", table.period.start()).hint("rebalance", "period")
-                ready = ready.sortWithinPartitions("period", table.period.column)
-                divider = "period bigint"
-            return [(table.name, part) for part in self._save(ready, table.schema, folder, divider)]
-
-        self._dropped.update(instead_of)
+            return [(table.name, part) for part in self._save_parts(table, _by_part(table, rows))]
+
+        held = self._base.folders.get(table.name, [])
+        self._dropped.update(name for name in held if parts is None or _part_of(name) in parts)
         self._submit(write)
 
+    def settle(self, table: Table, settling: int) -> None:
+        """The second step of :meth:`Store.settle`."""
+
+        def write() -> list[tuple[str, str]]:
+            reader, path = self.store.spark.read.schema(table.schema), self.store.folder.path
+            writer = _by_part(table, reader.parquet(*map(path, added)), **{_SETTLING: settling})
+            writer.mode("append").parquet(path(f"{table.name}/settled"))
+            return []
+
+        added = [name for name in self._base.folders.get(table.name, []) if _part_of(name) is None]
+        if added:
+            self._dropped.update(added)
+            self._submit(write)
+
+    def clear(self) -> None:
+        """Begin again with empty tables and no notes."""
+        self._base = replace(self._base, folders={}, cleared=self.version)
+        self.notes.clear()
+
+    def new_name(self) -> str:
+        return f"{self.version}-{uuid.uuid4().hex}"
+
     def outcome(self) -> Commit:
         """Wait for the writes, and describe the store as it will be with them."""
         folders = {
@@ -315,24 +287,38 @@ class Transaction:
         for write in self._writes:
             for name, folder in write.result():
                 folders.setdefault(name, []).append(folder)
-        return Commit(self._base.version + 1, folders, self.notes)
+        return Commit(self.version, folders, self.notes, self.unfinished, self._base.cleared)
 
     def _submit(self, write: Callable[[], list[tuple[str, str]]]) -> None:
         # With the caller's job group, stopping a stream also cancels its writes.
         in_job_group = inheritable_thread_target(self.store.spark)
         self._writes.append(self._writers.submit(in_job_group(write)))
 
-    def _save(
-        self, rows: DataFrame, schema: str, folder: str, divider: str | None = None
-    ) -> list[str]:
-        columns = StructType.fromDDL(f"{schema}, {divider}" if divider else schema)
-        writer = rows.to(columns).write.options(**_WRITE_OPTIONS)
-        if not divider:
-            writer.parquet(self.store.folder.path(folder))
-            return [folder]
-        writer.partitionBy(columns.names[-1]).parquet(self.store.folder.path(folder))
+    def _save_parts(self, table: Table, writer: DataFrameWriter) -> list[str]:
+        folder = f"{table.name}/{self.new_name()}"
+        writer.parquet(self.store.folder.path(folder))
         return [f"{folder}/{part}" for part in self.store.folder.find(folder, "*=*")]
 
 
-def _followed_by(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    return stored.union(rows.select(*stored.columns))
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:012d}.json"
+
+
+def _part_of(folder: str) -> int | None:
+    _, divided, part = folder.partition(f"/{_PART}=")
+    return int(part) if divided else None
+
+
+def _writer(rows: DataFrame, schema: str) -> DataFrameWriter:
+    return rows.to(StructType.fromDDL(schema)).write.options(**_WRITE_OPTIONS)
+
+
+def _by_part(table: Table, rows: DataFrame, **fixed: int) -> DataFrameWriter:
+    """A writer of the combined rows to a folder per part, and below that one per ``fixed`` value."""
+    levels = {_PART: table.part()} | {name: F.lit(value) for name, value in fixed.items()}
+    ready = table.combined(rows).withColumns(levels)
+    if table.division:
+        # Few files for a quiet part, and many tasks for a busy one.
+        ready = ready.hint("rebalance", _PART).sortWithinPartitions(*levels, table.division.column)
+    schema = ", ".join([table.schema, *(f"{name} bigint" for name in levels)])
+    return _writer(ready, schema).partitionBy(*levels)

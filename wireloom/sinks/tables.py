@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wireloom.functions.times import floor_to
+from wireloom.functions.times import HOUR, floor_to
 
 _LAST_PLAUSIBLE_TIME = 2**32
 
@@ -16,14 +16,14 @@ class Period:
     """Divides a table by a time column, so that a batch touches only the periods it concerns.
 
     Sensors send absurd times, which share period 0 rather than getting a folder each, unless the
-    column comes from a ``trusted`` clock.
+    column comes from a ``trusted`` clock. So there are under 50,000 days, whatever is sent.
     """
 
     column: str
     seconds: int
     trusted: bool = False
 
-    def start(self) -> Column:
+    def part(self) -> Column:
         plausible = F.col(self.column).between(0, _LAST_PLAUSIBLE_TIME) | self.trusted
         return F.when(plausible, floor_to(self.column, self.seconds)).otherwise(0)
 
@@ -36,6 +36,28 @@ class Period:
         return absurd + replace(self, trusted=True).covering(*plausible)
 
 
+@dataclass(frozen=True)
+class HourCycle:
+    """Divides what a job remembers by hour, in a fixed number of parts that are used in turn."""
+
+    column: str
+    parts: int = 1_024
+
+    def part(self) -> Column:
+        return F.floor(Period(self.column, HOUR).part() / HOUR) % self.parts
+
+
+@dataclass(frozen=True)
+class Hashed:
+    """Divides a table into a fixed number of parts by a key."""
+
+    column: str
+    parts: int = 64
+
+    def part(self) -> Column:
+        return F.pmod(F.xxhash64(self.column), self.parts)
+
+
 @dataclass(frozen=True)
 class Table:
     """``combine`` folds rows that share a key into one; without it every added row is kept.
@@ -46,11 +68,20 @@ class Table:
     name: str
     schema: str
     combine: Callable[[DataFrame], DataFrame] | None = None
-    period: Period | None = None
+    division: Period | HourCycle | Hashed | None = None
 
     def combined(self, rows: DataFrame) -> DataFrame:
         return self.combine(rows) if self.combine else rows
 
+    def part(self) -> Column:
+        return self.division.part() if self.division else F.lit(0)
+
+    def parts_of(self, rows: DataFrame) -> set[int] | None:
+        """The parts that ``rows`` belong in; None stands for all."""
+        if not self.division:
+            return None
+        return {part for (part,) in rows.select(self.part()).distinct().collect()}
+
 
 @dataclass(frozen=True)
 class KeyedCombine:

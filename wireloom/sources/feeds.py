@@ -7,11 +7,10 @@ There are two feeds, ``traffic`` and ``alert``. Every source gives the columns o
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from wireloom.sources.tables import MESSAGE_SCHEMA, stream_parquet, table_path
 
@@ -24,10 +23,46 @@ FEED_TOPICS = {
 
 # The first offset to read, by topic and partition number (as text, the way JSON keeps it).
 Offsets = dict[str, dict[str, int]]
-_OFFSETS_TYPE = "map<string, map<string, bigint>>"
 _EARLIEST = -2
-# Small row groups let several tasks share a spooled file.
-_SPOOL_ROW_GROUP_BYTES = 2 * 2**20
+_BYTES_DESERIALIZER = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
+
+
+@dataclass(frozen=True)
+class IntakeCap:
+    """The most messages in one batch, from each partition or from all together."""
+
+    messages: int
+    per_partition: bool = False
+
+    def __post_init__(self) -> None:
+        if self.messages < 1:
+            raise ValueError("an intake cap must allow at least one message")
+
+    def admits(self, per_partition: Sequence[int]) -> bool:
+        taken = max(per_partition, default=0) if self.per_partition else sum(per_partition)
+        return taken <= self.messages
+
+
+class PartitionBounds(NamedTuple):
+    """What a partition holds. ``end_offset`` is the one that follows its newest message."""
+
+    topic: str
+    msg_partition: int
+    first_offset: int
+    end_offset: int
+    messages: int
+
+
+def from_offsets(offsets: Offsets) -> Column:
+    """Whether a message lies at or after its partition's offset, or that has none.
+
+    These are plain comparisons, so a Parquet scan can skip the row groups that lie before.
+    """
+    reached = F.lit(True)
+    for topic, starts in offsets.items():
+        each = (f"(msg_partition != {number} OR msg_offset >= {at:d}L)" for number, at in starts.items())
+        reached &= (F.col("topic") != topic) | F.expr(" AND ".join(each) or "true")
+    return reached
 
 
 @dataclass(frozen=True)
@@ -40,125 +75,130 @@ class Subscription:
     feed: str
     topics: Sequence[str] = ()
     group: str = "wireloom"
-    max_messages: int | None = None
+    cap: IntakeCap | None = None
     start_offsets: Offsets = field(default_factory=dict)
 
     def covers(self) -> Column:
         """Whether a stored message belongs to the subscription."""
         chosen = F.col("topic").isin(*self.topics) if self.topics else F.lit(True)
-        if not self.start_offsets:
-            return chosen
-        starts = F.from_json(F.lit(json.dumps(self.start_offsets)), _OFFSETS_TYPE)
-        start = starts[F.col("topic")][F.col("msg_partition").cast("string")]
-        return chosen & F.coalesce(F.col("msg_offset") >= start, F.lit(True))
+        return chosen & from_offsets(self.start_offsets)
 
 
 class MessageSource(Protocol):
     def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
-        """The subscribed messages, at most ``max_messages`` per micro-batch."""
+        """The subscribed messages. The job cuts a delivery that exceeds its cap into batches."""
 
-    def retained(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
-        """The subscribed messages that are there now, as a static table."""
+    def bounds(self, spark: SparkSession, subscription: Subscription) -> list[PartitionBounds]:
+        """What the subscribed partitions hold from their start offsets on; reads no payloads."""
 
 
 @dataclass(frozen=True)
 class FileSource:
-    """One Parquet file or growing folder per feed.
-
-    Files are taken whole, so an intake cap needs ``messages_per_file``, the most that any file
-    holds. :meth:`segmented` provides that for files of unknown size.
-    """
+    """One Parquet file or growing folder per feed."""
 
     paths: Mapping[str, str]
-    messages_per_file: int | None = None
 
     @classmethod
     def of_tables(cls, data_dir: str) -> "FileSource":
         return cls({feed: table_path(data_dir, f"{feed}_messages") for feed in FEED_TOPICS})
 
     def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
-        cap, files = subscription.max_messages, None
-        if cap:
-            if not self.messages_per_file or self.messages_per_file > cap:
-                raise ValueError(f"an intake cap of {cap} needs files of at most {cap} messages")
-            files = cap // self.messages_per_file
-        messages = stream_parquet(spark, self.paths[subscription.feed], MESSAGE_SCHEMA, files)
+        messages = stream_parquet(spark, self.paths[subscription.feed], MESSAGE_SCHEMA)
         return messages.where(subscription.covers())
 
     def retained(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
+        """The subscribed messages that are there now, as a static table."""
         messages = spark.read.schema(MESSAGE_SCHEMA).parquet(self.paths[subscription.feed])
         return messages.where(subscription.covers())
 
-    def segmented(
-        self, spark: SparkSession, subscription: Subscription, spool: str, size: int
-    ) -> "FileSource":
-        """The subscribed backlog, copied to ``spool`` in files of at most ``size`` messages.
-
-        Calling this again with the same folder adds only the messages that arrived in between.
-        """
-        writer = self.stream(spark, subscription).writeStream.options(
-            maxRecordsPerFile=size, checkpointLocation=f"{spool}/checkpoint"
-        )
-        writer.option("parquet.block.size", _SPOOL_ROW_GROUP_BYTES)
-        writer.trigger(availableNow=True).start(f"{spool}/messages", "parquet").awaitTermination()
-        return FileSource({subscription.feed: f"{spool}/messages"}, size)
+    def bounds(self, spark: SparkSession, subscription: Subscription) -> list[PartitionBounds]:
+        partitions = self.retained(spark, subscription).groupBy("topic", "msg_partition")
+        held = partitions.agg(F.min("msg_offset"), F.max("msg_offset") + 1, F.count("*"))
+        return sorted(PartitionBounds(*row) for row in held.collect())
 
 
 @dataclass(frozen=True)
 class KafkaSource:
     """Needs Spark's Kafka connector on the class path.
 
-    ``partitions`` gives each topic's partition count. Spark wants a start offset for all
-    partitions or for none, and refuses to start if the saved ones leave some out. ``options``
-    go to the connector unchanged, for instance security settings.
+    ``options`` go to the connector unchanged, for instance security settings.
     """
 
     brokers: str
-    partitions: Mapping[str, int] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "kafka"
 
     def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
-        return self._load(spark, spark.readStream, subscription)
+        needs_listing = subscription.cap or subscription.start_offsets
+        partitions = self.bounds(spark, subscription) if needs_listing else []
+        # Without this, one task would parse all of a hot partition.
+        reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
+        consumed = reader.load(format=self.connector, **self.reader_options(subscription, partitions))
+        return consumed.selectExpr(
+            "`offset` AS msg_offset",
+            "topic",
+            "`partition` AS msg_partition",
+            "`timestamp` AS arrived_at",
+            "CAST(key AS string) AS msg_key",
+            "CAST(value AS string) AS payload",
+        )
 
-    def retained(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
-        return self._load(spark, spark.read, subscription)
+    def bounds(self, spark: SparkSession, subscription: Subscription) -> list[PartitionBounds]:
+        """Asks the brokers, through the client that comes with the connector."""
+        kafka = spark.sparkContext._jvm.org.apache.kafka
+        consumer = kafka.clients.consumer.KafkaConsumer(self.client_settings())
+        try:
+            partitions = [
+                kafka.common.TopicPartition(topic, described.partition())
+                for topic in _topics_of(subscription)
+                for described in consumer.partitionsFor(topic) or ()
+            ]
+            firsts, ends = consumer.beginningOffsets(partitions), consumer.endOffsets(partitions)
+        finally:
+            consumer.close()
+        found = []
+        for each in partitions:
+            topic, number, end = each.topic(), each.partition(), ends[each]
+            start = subscription.start_offsets.get(topic, {}).get(str(number), 0)
+            first = min(max(firsts[each], start), end)
+            found.append(PartitionBounds(topic, number, first, end, end - first))
+        return sorted(found)
+
+    def client_settings(self) -> dict[str, str]:
+        return {
+            "bootstrap.servers": self.brokers,
+            "key.deserializer": _BYTES_DESERIALIZER,
+            "value.deserializer": _BYTES_DESERIALIZER,
+            "allow.auto.create.topics": "false",
+        } | {
+            name.removeprefix("kafka."): value
+            for name, value in self.options.items()
+            if name.startswith("kafka.")
+        }
 
-    def reader_options(self, subscription: Subscription) -> dict[str, str]:
-        topics = subscription.topics or FEED_TOPICS[subscription.feed]
+    def reader_options(
+        self, subscription: Subscription, partitions: Sequence[PartitionBounds]
+    ) -> dict[str, str]:
+        """Spark wants a start offset for every one of the topics' ``partitions``, or for none."""
         options = {
             "kafka.bootstrap.servers": self.brokers,
-            "subscribe": ",".join(topics),
+            "subscribe": ",".join(_topics_of(subscription)),
             "groupIdPrefix": subscription.group,
             "startingOffsets": "earliest",
-            # Messages that expired while a job was down must not keep it from starting.
-            "failOnDataLoss": "false",
+            # If unread messages expire, the job ends. Its next start records what it skips.
+            "failOnDataLoss": "true",
         }
-        if any(topic in subscription.start_offsets for topic in topics):
-            starts = {
-                topic: {str(number): _EARLIEST for number in range(self.partitions.get(topic, 0))}
-                | subscription.start_offsets.get(topic, {})
-                for topic in topics
-            }
+        if subscription.start_offsets:
+            starts: Offsets = {}
+            for topic, number, *_ in partitions:
+                given = subscription.start_offsets.get(topic, {})
+                starts.setdefault(topic, {})[str(number)] = given.get(str(number), _EARLIEST)
             options["startingOffsets"] = json.dumps(starts, sort_keys=True)
-        if subscription.max_messages:
-            options["maxOffsetsPerTrigger"] = str(subscription.max_messages)
+        if cap := subscription.cap:
+            shares = max(len(partitions), 1) if cap.per_partition else 1
+            options["maxOffsetsPerTrigger"] = str(cap.messages * shares)
         return options | dict(self.options)
 
-    def _load(
-        self,
-        spark: SparkSession,
-        reader: DataFrameReader | DataStreamReader,
-        subscription: Subscription,
-    ) -> DataFrame:
-        # Without this, one task would parse all of a hot partition.
-        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
-        consumed = reader.options(**self.reader_options(subscription)).load(format=self.connector)
-        return consumed.selectExpr(
-            "`offset` AS msg_offset",
-            "topic",
-            "`partition` AS msg_partition",
-            "`timestamp` AS arrived_at",
-            "CAST(key AS string) AS msg_key",
-            "CAST(value AS string) AS payload",
-        )
+
+def _topics_of(subscription: Subscription) -> Sequence[str]:
+    return subscription.topics or FEED_TOPICS[subscription.feed]

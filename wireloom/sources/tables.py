@@ -62,17 +62,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Follow a folder of Parquet files as it grows, or replay a single file."""
     size_scans(spark)
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        cores = spark.sparkContext.defaultParallelism
-        reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores)
+    portion = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", portion)
     # Spark streams a single file only if a glob pattern names it.
     return reader.parquet(re.sub(r"[.]parquet\Z", "[.]parquet", path))
 

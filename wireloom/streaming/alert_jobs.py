@@ -1,6 +1,6 @@
 """The three alert jobs: store each alert and its connection record, and keep daily counters."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.domain.alerts import (
@@ -8,12 +8,13 @@ from wireloom.domain.alerts import (
     alert_id,
     daily_class_counts,
     linked_records,
+    one_column_per_class,
     parse_alerts,
 )
 from wireloom.domain.engines import ENGINES, IDS, VDS, WAF, Engine
 from wireloom.domain.flat_records import LINKED_RECORD_SCHEMA
 from wireloom.functions.columns import translate
-from wireloom.functions.times import DAY
+from wireloom.functions.times import DAY, floor_to
 from wireloom.operators.unions import union_all
 from wireloom.sinks.store import Store, Transaction
 from wireloom.sinks.tables import Period, Table, by_key
@@ -47,13 +48,12 @@ _STORED_AS = {
 }
 
 RECORD_TABLES = [
-    Table(name, LINKED_RECORD_SCHEMA, period=Period("time", DAY))
+    Table(name, LINKED_RECORD_SCHEMA, division=Period("time", DAY))
     for name in RECORD_TABLE_BY_TAG.values()
 ]
 
 _COUNTER_KEY = ("engine", "day_start", "alert_class")
 _COUNTER_SCHEMA = "engine string, day_start bigint, alert_class string, alerts bigint"
-CLASS_COUNTS = Table("class_counts", _COUNTER_SCHEMA, by_key(*_COUNTER_KEY, alerts="sum"))
 CARRIED_CLASS_COUNTS = Table(
     "carried_class_counts",
     f"{_COUNTER_SCHEMA}, added bigint",
@@ -69,15 +69,25 @@ class AlertJob(StreamJob):
         self.name = engine.name.lower()
         self.topics = {ALERT: engine.topics}
         schema, by_day = _ALERT_SCHEMAS[engine.name], Period("alert_time", DAY)
-        self.alert_tables = [Table(name, schema, period=by_day) for name in engine.table_names]
+        self.alert_tables = [Table(name, schema, division=by_day) for name in engine.table_names]
         self.record_tables = RECORD_TABLES if engine.sends_connection else []
-        self.tables = [*self.alert_tables, *self.record_tables, CLASS_COUNTS]
-
-    def needs_text(self) -> Column:
-        return F.lit(self.engine.sends_connection)
+        classes = engine.classify.classes
+        self.counter_table = Table(
+            f"{self.name}_daily_counts",
+            ", ".join(f"{name} bigint" for name in ("day_start", *classes)),
+            by_key("day_start", **dict.fromkeys(classes, "sum")),
+        )
+        self.tables = [*self.alert_tables, *self.record_tables, self.counter_table]
+
+    @property
+    def main_tables(self) -> list[Table]:
+        return self.alert_tables
 
     def parse(self, messages: DataFrame) -> DataFrame:
-        return parse_alerts(messages, *self.engine.stored_fields, engines=[self.engine])
+        engine = self.engine
+        return parse_alerts(
+            messages, *engine.stored_fields, engines=[engine], with_record=engine.sends_connection
+        )
 
     def apply(self, records: DataFrame, changes: Transaction) -> None:
         if self.record_tables:
@@ -96,7 +106,16 @@ class AlertJob(StreamJob):
         changes.route(self.record_tables, linked_records(alerts), "record_table")
 
     def count_alerts(self, alerts: DataFrame, changes: Transaction) -> None:
-        changes.add(CLASS_COUNTS, daily_class_counts(alerts))
+        live = alerts.where("live").select(
+            "engine", floor_to("alert_time", DAY).alias("day_start"), "alert_class"
+        )
+        counts = one_column_per_class(live.withColumn("alerts", F.lit(1)), self.engine)
+        changes.merge(self.counter_table, counts)
+
+    def class_counts(self, store: Store) -> DataFrame:
+        """The daily counters with a row per ``engine``, day and class that has ``alerts``."""
+        cells = store.read(self.counter_table).unpivot("day_start", None, "alert_class", "alerts")
+        return cells.where("alerts > 0").select(F.lit(self.engine.name).alias("engine"), "*")
 
     def stored_alerts(self, store: Store) -> DataFrame:
         """The alerts of all the job's tables, with the name of theirs as ``alert_table``."""

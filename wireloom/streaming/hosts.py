@@ -1,4 +1,8 @@
-"""Streams that keep a current picture of each host: its activity and the threats against it."""
+"""Streams that keep a current picture of each host: its activity and the threats against it.
+
+Both tables are divided by a hash of the host, and a batch rewrites the parts that it touches. Their
+current files therefore hold each host or session once.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +14,7 @@ from wireloom.functions.columns import sums, translate
 from wireloom.functions.network import is_private
 from wireloom.operators.sessions import merge_sessions
 from wireloom.sinks.store import Transaction
-from wireloom.sinks.tables import Table
+from wireloom.sinks.tables import Hashed, Table
 from wireloom.sources.feeds import ALERT, FEED_TOPICS
 from wireloom.streaming.netflow import FlowJob
 from wireloom.streaming.runner import StreamJob, run_over_tables
@@ -51,12 +55,14 @@ SOURCE_SESSIONS = Table(
     "sip string, first_end bigint, last_end bigint, connections bigint, tcp_connections bigint, "
     "flow_up bigint, flow_down bigint",
     _unite_sessions,
+    Hashed("sip"),
 )
 HOST_THREATS = Table(
     "host_threats",
     "host string, ids_alerts bigint, vds_alerts bigint, waf_alerts bigint, classes bigint, "
     "first_time bigint, last_time bigint, last_engine string, last_class string, class_bits bigint",
     _unite_threats,
+    Hashed("host"),
 )
 
 
@@ -76,7 +82,7 @@ class SourceSessionJob(FlowJob):
             "flow_up",
             "flow_down",
         )
-        changes.add(SOURCE_SESSIONS, moments)
+        changes.merge(SOURCE_SESSIONS, moments)
 
 
 class HostThreatJob(StreamJob):
@@ -102,7 +108,7 @@ class HostThreatJob(StreamJob):
             "alert_class AS last_class",
         )
         bit = translate(F.concat_ws(" ", "last_engine", "last_class"), _CLASS_BITS)
-        changes.add(HOST_THREATS, threats.where(is_private("host")).withColumn("class_bits", bit))
+        changes.merge(HOST_THREATS, threats.where(is_private("host")).withColumn("class_bits", bit))
 
 
 def stream_source_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

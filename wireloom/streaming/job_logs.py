@@ -1,23 +1,31 @@
-"""Publishing and archiving the log entries that the jobs write.
+"""Publishing, collecting and archiving the log entries that the jobs write.
 
-Both streams write through Spark's own file sink, whose log makes a restart add every entry once.
+The streams write through Spark's own file sink, whose log makes a restart add every entry once.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from wireloom.functions.columns import or_zero, translate
 from wireloom.functions.logs import LEVELS, level_number, log_line
 from wireloom.functions.times import parse_clock_text
 from wireloom.operators.skew import row_scatter
 from wireloom.session import shuffle_width
+from wireloom.sources.feeds import MessageSource, Subscription
 from wireloom.sources.tables import SCHEMAS, read_lines, stream_table
 from wireloom.workspace import new_folder
 
 DEFAULT_LEVELS = dict.fromkeys(("IDS", "VDS", "WAF", "FLOW", "SCAN"), "WARNING")
+# A time, a level, a step and the message, with single spaces between them.
+_LINE_FIELDS = r"(?s)\A(.{19}) ([^ ]*) ([^ ]*) (.*)\z"
+_COLLECTED_SCHEMA = (
+    "log_topic string, log_date string, log_hour int, log_time bigint, log_level string, "
+    "func string, message string, line string"
+)
 
 
 def log_messages(entries: DataFrame, levels: Mapping[str, str] = DEFAULT_LEVELS) -> DataFrame:
@@ -41,18 +49,72 @@ def publish_to_folders(messages: DataFrame, folder: str) -> DataStreamWriter:
     return writer.options(path=f"{folder}/topics", checkpointLocation=f"{folder}/checkpoint")
 
 
-def publish_to_kafka(messages: DataFrame, brokers: str, folder: str) -> DataStreamWriter:
+def publish_to_kafka(
+    messages: DataFrame, brokers: str, folder: str, connector: str = "kafka"
+) -> DataStreamWriter:
     """A writer of :func:`log_messages` to Kafka, which may repeat a batch after a failure."""
     keyed = messages.selectExpr("log_topic AS topic", "CAST(level_no AS string) AS key", "value")
-    writer = keyed.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers)
+    writer = keyed.writeStream.format(connector).option("kafka.bootstrap.servers", brokers)
     return writer.option("checkpointLocation", f"{folder}/checkpoint")
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     published = read_lines(spark, f"{folder}/topics", log_topic="string", level_no="int")
-    return published.selectExpr(
-        "log_topic", "level_no", "from_json(concat('[', line, ']'), 'array<string>')[0] AS line"
+    return published.select("log_topic", "level_no", _decoded("line").alias("line"))
+
+
+def follow_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of ``log_topic`` and ``value`` from where :func:`publish_to_folders` writes."""
+    reader = spark.readStream.schema("value string, log_topic string, level_no int")
+    return reader.text(f"{folder}/topics", lineSep="\n").select("log_topic", "value")
+
+
+def follow_topics(spark: SparkSession, source: MessageSource) -> DataFrame:
+    """A stream of ``log_topic`` and ``value`` from the five log topics of a broker."""
+    topics = [f"{job.lower()}-log" for job in DEFAULT_LEVELS]
+    messages = source.stream(spark, Subscription("log", topics, "log_collector"))
+    return messages.selectExpr("topic AS log_topic", "payload AS value")
+
+
+def collect_to_folders(messages: DataFrame, folder: str) -> DataStreamWriter:
+    """A writer of published lines, split into their fields, to folders by topic, date and hour.
+
+    A line of any other form is kept with null fields, and so is a message that is no JSON string.
+    """
+    time_text = F.regexp_extract("line", _LINE_FIELDS, 1)
+    fields = {
+        "log_date": F.substring("line", 1, 10),
+        "log_hour": F.substring("line", 12, 2).try_cast("int"),
+        **{
+            name: F.regexp_extract("line", _LINE_FIELDS, group)
+            for group, name in enumerate(("log_level", "func", "message"), 2)
+        },
+    }
+    lines = (
+        messages.select("log_topic", F.coalesce(_decoded("value"), "value").alias("line"))
+        .withColumn("log_time", parse_clock_text(time_text))
+        .withColumns({name: F.when(F.isnotnull("log_time"), part) for name, part in fields.items()})
     )
+    return _archive_writer(lines, ["log_topic", "log_date", "log_hour"], folder)
+
+
+def collected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The collector's archive. A filter on topic, date or hour reads only those folders."""
+    lines = spark.read.schema(_COLLECTED_SCHEMA).parquet(f"{folder}/entries")
+    return lines.select(*StructType.fromDDL(_COLLECTED_SCHEMA).names)
+
+
+def _decoded(column: str) -> Column:
+    return F.expr(f"get(from_json(concat('[', {column}, ']'), 'array<string>'), 0)")
+
+
+def _archive_writer(entries: DataFrame, levels: Sequence[str], folder: str) -> DataStreamWriter:
+    # Ranges give a quiet hour a single file and still spread a busy one over many tasks.
+    scattered = entries.withColumn("scatter", row_scatter(entries))
+    tasks = shuffle_width(entries.sparkSession)
+    arranged = scattered.repartitionByRange(tasks, *levels, "scatter").drop("scatter")
+    writer = arranged.writeStream.format("parquet").partitionBy(*levels)
+    return writer.options(path=f"{folder}/entries", checkpointLocation=f"{folder}/checkpoint")
 
 
 def _job_name() -> Column:
@@ -69,12 +131,7 @@ def archive_to_folders(entries: DataFrame, folder: str) -> DataStreamWriter:
         "log_date": F.substring(dated, 1, 10),
         "log_hour": F.substring(dated, 12, 2).cast("int"),
     }
-    # Ranges give a quiet hour a single file and still spread a busy one over many tasks.
-    scattered = entries.withColumns({**folders, "scatter": row_scatter(entries)})
-    tasks = shuffle_width(entries.sparkSession)
-    arranged = scattered.repartitionByRange(tasks, *folders, "scatter").drop("scatter")
-    writer = arranged.writeStream.format("parquet").partitionBy(*folders)
-    return writer.options(path=f"{folder}/entries", checkpointLocation=f"{folder}/checkpoint")
+    return _archive_writer(entries.withColumns(folders), list(folders), folder)
 
 
 def archive_contents(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ Each job has its own stream, checkpoint and store, so one can stop or fail witho
 
 import threading
 import time
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable
 from dataclasses import replace
 from typing import Literal
 
@@ -19,12 +19,20 @@ from wireloom.sinks.database import Database
 from wireloom.sinks.export import export_changes
 from wireloom.sinks.files import Folder
 from wireloom.sinks.store import Store
-from wireloom.sinks.tables import Table
-from wireloom.sources.feeds import FileSource, Offsets
+from wireloom.sinks.tables import Period
+from wireloom.sources.feeds import FileSource, PartitionBounds, Subscription
 from wireloom.streaming.alert_jobs import AlertJob
-from wireloom.streaming.netflow import COUNTER_TABLES, NetflowJob
-from wireloom.streaming.port_scan import SCAN_ALERTS, SCAN_EVIDENCE, PortScanJob
-from wireloom.streaming.runner import INTAKE, QUARANTINE, RunningJob, Start, StreamJob, wait_for_all
+from wireloom.streaming.intake import READER_OFFSETS
+from wireloom.streaming.netflow import NetflowJob
+from wireloom.streaming.port_scan import PortScanJob
+from wireloom.streaming.runner import (
+    BOOKKEEPING,
+    RunningJob,
+    Start,
+    StreamJob,
+    next_offsets,
+    wait_for_all,
+)
 from wireloom.workspace import new_folder
 
 _REQUESTS = "_requests"
@@ -57,13 +65,20 @@ class Launcher:
         self.stores = {name: Store(spark, settings.output_of(name)) for name in settings.jobs}
         self.running: dict[str, RunningJob] = {}
 
+    @classmethod
+    def over_tables(cls, spark: SparkSession, data_dir: str) -> "Launcher":
+        """Works off the stored messages with the default settings, into the scratch space."""
+        files = {"paths": FileSource.of_tables(data_dir).paths}
+        settings = Settings.parse({"output": new_folder(spark, "jobs"), "files": files})
+        return cls(spark, settings, follow=False)
+
     def start(
         self,
         names: Iterable[str] = (),
         start: Start = Start.CHECKPOINT,
-        start_offsets: Mapping[str, Offsets] | None = None,
+        offset_table: DataFrame | None = None,
     ) -> None:
-        """``start_offsets`` are keyed by the jobs' reader names, as in the offset table."""
+        """``offset_table`` has a ``next_offset`` per ``reader_name``, for jobs that are new."""
         for name in job_names(names):
             if name in self.running:
                 raise SettingsError(f"job {name} is already running")
@@ -73,10 +88,10 @@ class Launcher:
                 self.settings.source,
                 self.stores[name],
                 batch_seconds=options.batch_seconds if self._follow else None,
-                max_messages=options.max_messages,
-                memory_hours=options.memory_hours,
+                cap=options.cap,
                 start=start,
-                start_offsets=(start_offsets or {}).get(job.name),
+                offset_table=offset_table,
+                fall_back_to=options.fall_back_to,
             )
             self.running[name].log.info("%s started", name)
 
@@ -103,6 +118,17 @@ class Launcher:
         for name in job_names(names):
             self._output.create_text(f"{_REQUESTS}/{time.time_ns()}.{action}.{name}", "")
 
+    def serve_requests(self, own: Collection[str]) -> list[str]:
+        """Carry out the new requests for these jobs, and return those that were restarted."""
+        restarted = []
+        for action, name in self._new_requests():
+            if name in own and action == "restart":
+                self.restart([name])
+                restarted.append(name)
+            elif name in own:
+                self.stop([name])
+        return restarted
+
     def supervise(self, shutdown: threading.Event, poll_seconds: float = 2) -> list[str]:
         """Serve requests until ``shutdown`` is set or no job is left. Returns the failed jobs."""
         own, failed = set(self.running), set()
@@ -113,12 +139,7 @@ class Launcher:
                         if failure := self.running.pop(name).query.exception():
                             running.log.error("%s failed: %s", name, failure)
                             failed.add(name)
-                for action, name in self._new_requests():
-                    if name in own and action == "restart":
-                        failed.discard(name)
-                        self.restart([name])
-                    elif name in own:
-                        self.stop([name])
+                failed.difference_update(self.serve_requests(own))
         finally:
             self.stop()
         return sorted(failed)
@@ -131,28 +152,41 @@ class Launcher:
         parts = [
             (self.stores[name], table)
             for name, job in self.jobs.items()
-            for table in (*job.tables, QUARANTINE, INTAKE)
+            for table in (*job.tables, *BOOKKEEPING)
             if table.name == table_name
         ]
         if not parts:
             raise SettingsError(f"no job writes a table {table_name}")
         if not between:
             return union_all(store.read(table) for store, table in parts)
-        if not all(table.period for _, table in parts):
+        if not all(isinstance(table.division, Period) for _, table in parts):
             raise SettingsError(f"{table_name} is not divided by time")
         return union_all(store.read_between(table, *between) for store, table in parts)
 
     def export(self, database: Database, table_names: Collection[str] = ()) -> list[str]:
         """Send the news of the named result tables, or of all, and name those that had any."""
-        known = {table.name for job in self.jobs.values() for table in job.result_tables}
+        results = {name: [*job.result_tables, READER_OFFSETS] for name, job in self.jobs.items()}
+        known = {table.name for tables in results.values() for table in tables}
         if unknown := sorted(set(table_names) - known):
             raise SettingsError(f"no job has a result table {', '.join(unknown)}")
         wanted, changed = table_names or known, set()
-        for name, job in self.jobs.items():
-            if tables := [table for table in job.result_tables if table.name in wanted]:
+        for name in self.jobs:
+            if tables := [table for table in results[name] if table.name in wanted]:
                 changed.update(export_changes(self.stores[name], tables, database))
         return sorted(changed)
 
+    def unread(self, name: str) -> list[PartitionBounds]:
+        """What the source holds beyond the offsets that a job has saved."""
+        job, saved = self.jobs[name], next_offsets(self.stores[name])
+        return [
+            held
+            for feed, topics in job.topics.items()
+            for held in self.settings.source.bounds(
+                self.spark, Subscription(feed, topics, start_offsets=saved)
+            )
+            if held.messages
+        ]
+
     def table_sizes(self) -> DataFrame:
         """The row count of each job's main tables."""
         counts = [
@@ -164,7 +198,7 @@ class Launcher:
                 F.count("*").alias("row_count"),
             )
             for name, job in self.jobs.items()
-            for table in _main_tables(job)
+            for table in job.main_tables
         ]
         return union_all(counts)
 
@@ -174,19 +208,9 @@ class Launcher:
         return [request.split(".")[1:] for request in waiting]
 
 
-def _main_tables(job: StreamJob) -> list[Table]:
-    if isinstance(job, AlertJob):
-        return job.alert_tables
-    if isinstance(job, NetflowJob):
-        return [COUNTER_TABLES["netflow"]]
-    return [SCAN_ALERTS, SCAN_EVIDENCE]
-
-
 def all_jobs_launch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all five jobs together over the stored messages and report their tables' sizes."""
-    files = {"paths": FileSource.of_tables(data_dir).paths}
-    settings = Settings.parse({"output": new_folder(spark, "jobs"), "files": files})
-    launcher = Launcher(spark, settings, follow=False)
+    launcher = Launcher.over_tables(spark, data_dir)
     launcher.start()
     launcher.wait()
     return launcher.table_sizes()

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.domain.engines import IDS
-from wireloom.functions.times import HOUR, floor_to
+from wireloom.functions.times import floor_to
 from wireloom.operators.skew import pair_join
+from wireloom.sinks.recall import rows_at_times
 from wireloom.sinks.store import Transaction
-from wireloom.sinks.tables import Period, Table
+from wireloom.sinks.tables import HourCycle, Table
 from wireloom.sources.feeds import ALERT, TRAFFIC
 from wireloom.sources.fields import connection_fields
 from wireloom.sources.records import POSITION, POSITION_SCHEMA, parse_lines, split_lines
@@ -32,12 +33,12 @@ _CONNECTION_POSITION = "conn_topic string, conn_partition int, conn_offset bigin
 SEEN_ALERTS = Table(
     "seen_alerts",
     f"{_KEY_SCHEMA}, {POSITION_SCHEMA}, alert_class string, alert_time bigint",
-    period=Period("slot", HOUR),
+    division=HourCycle("slot"),
 )
 SEEN_CONNECTIONS = Table(
     "seen_connections",
     f"{_KEY_SCHEMA}, {_CONNECTION_POSITION}, time bigint, flow_up bigint, flow_down bigint",
-    period=Period("slot", HOUR),
+    division=HourCycle("slot"),
 )
 MATCHES = Table(
     "alert_connections",
@@ -70,10 +71,10 @@ class AlertConnectionJob(StreamJob):
         changes.add(SEEN_ALERTS, alerts)
         changes.add(SEEN_CONNECTIONS, connections)
 
-        earlier = store.scan_at(SEEN_CONNECTIONS, alerts)
+        earlier = rows_at_times(store, SEEN_CONNECTIONS, alerts)
         pairs = pair_join(connections.unionByName(earlier), alerts, _KEY)
         if not store.is_new(SEEN_ALERTS):
-            waiting = store.scan_at(SEEN_ALERTS, connections)
+            waiting = rows_at_times(store, SEEN_ALERTS, connections)
             pairs = pairs.unionByName(pair_join(connections, waiting, _KEY))
         timed = pairs.withColumn("time_gap", F.expr("alert_time - time"))
         changes.add(MATCHES, timed.where(F.abs("time_gap") <= TOLERANCE))

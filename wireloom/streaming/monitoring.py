@@ -1,7 +1,6 @@
-"""Fills the tables ``job_logs`` and ``health_checks``, which the log jobs and watchdogs read."""
+"""Fills the table ``job_logs``, which the log jobs read."""
 
 import logging
-from collections.abc import Iterable
 from datetime import UTC, datetime
 from logging.handlers import BufferingHandler
 
@@ -9,12 +8,7 @@ from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from wireloom.domain.offsets import as_offsets, end_offset, furthest
-from wireloom.settings import DEFAULT_JOBS, job_names
-from wireloom.sources.feeds import Subscription
 from wireloom.sources.tables import SCHEMAS, literal_table, table_path
-from wireloom.streaming.launcher import Launcher
-from wireloom.streaming.runner import INTAKE, next_offsets
 
 
 class JobLogTable(BufferingHandler):
@@ -40,7 +34,8 @@ class JobLogTable(BufferingHandler):
             if not records:
                 return
             try:
-                _append(self._spark, self._data_dir, "job_logs", map(_log_entry, records))
+                entries = literal_table(self._spark, map(_log_entry, records), SCHEMAS["job_logs"])
+                entries.write.mode("append").parquet(table_path(self._data_dir, "job_logs"))
             except (Py4JError, PySparkException):
                 # Trouble with the log must not stop a job.
                 self.handleError(records[-1])
@@ -49,38 +44,3 @@ class JobLogTable(BufferingHandler):
 def _log_entry(record: logging.LogRecord) -> tuple[str, ...]:
     logged_at = datetime.fromtimestamp(record.created, UTC).strftime("%Y-%m-%d %H:%M:%S")
     return record.job, logged_at, record.levelname, record.funcName, record.getMessage()
-
-
-def record_health_checks(launcher: Launcher, data_dir: str, names: Iterable[str] = ()) -> None:
-    """Append one check per job: its topics' newest offsets and the messages it has committed.
-
-    Only the source and the job's tables are consulted, so this works while the job hangs.
-    """
-    checked_at = datetime.now(UTC).isoformat()
-    checks = []
-    for name in job_names(names):
-        committed = launcher.stores[name].read(INTAKE).groupBy().sum("messages").first()[0]
-        watch_id = list(DEFAULT_JOBS).index(name)
-        checks.append((watch_id, name, checked_at, _listing(launcher, name), committed))
-    _append(launcher.spark, data_dir, "health_checks", checks)
-
-
-def _listing(launcher: Launcher, name: str) -> str:
-    """The newest offsets as ``topic:partition:offset`` lines, found from just the unread tail."""
-    job = launcher.jobs[name]
-    newest = next_offsets(launcher.stores[name])
-    for feed, topics in job.topics.items():
-        unread = Subscription(feed, topics, job.name, start_offsets=newest)
-        tail = launcher.settings.source.retained(launcher.spark, unread)
-        ends = tail.groupBy("topic", "msg_partition").agg(end_offset())
-        newest = furthest(newest, as_offsets(ends.collect(), "end_offset"))
-    return "\n".join(
-        f"{topic}:{partition}:{offset}"
-        for topic, partitions in sorted(newest.items())
-        for partition, offset in sorted(partitions.items())
-    )
-
-
-def _append(spark: SparkSession, data_dir: str, table: str, rows: Iterable[tuple]) -> None:
-    writer = literal_table(spark, rows, SCHEMAS[table]).write.mode("append")
-    writer.parquet(table_path(data_dir, table))

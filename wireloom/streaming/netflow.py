@@ -9,15 +9,17 @@ from wireloom.domain.flows import (
     COUNTER_KEYS,
     FLOW_FIELDS,
     FLOW_TOPICS,
+    every_counter,
     finished,
     minute_counters,
 )
 from wireloom.functions.columns import sums
-from wireloom.functions.times import DAY, HOUR, MINUTE
+from wireloom.functions.times import DAY, MINUTE
 from wireloom.operators.skew import lookup_join
 from wireloom.operators.unions import union_all
+from wireloom.sinks.recall import rows_with_keys
 from wireloom.sinks.store import Store, Transaction
-from wireloom.sinks.tables import Period, Table, by_key
+from wireloom.sinks.tables import HourCycle, Period, Table, by_key
 from wireloom.sources.feeds import TRAFFIC
 from wireloom.sources.fields import connection_fields
 from wireloom.sources.records import POSITION_SCHEMA, parse_lines, split_lines
@@ -46,7 +48,7 @@ PROTOCOL_MINUTES = Table(
 SEEN_MESSAGES = Table(
     "seen_messages",
     "topic string, digest binary, minute_start bigint",
-    period=Period("minute_start", HOUR),
+    division=HourCycle("minute_start"),
 )
 CLOSED_MINUTES = Table(
     "closed_minutes",
@@ -78,10 +80,13 @@ class NetflowJob(FlowJob):
     label = "FLOW"
     tables = tuple(COUNTER_TABLES.values())
 
+    @property
+    def main_tables(self) -> Sequence[Table]:
+        return [COUNTER_TABLES["netflow"]]
+
     def apply(self, records: DataFrame, changes: Transaction) -> None:
-        finest = checkpoint(minute_counters(finished(records)))
-        for table in self.tables:
-            changes.add(table, finest)
+        counters = every_counter(minute_counters(finished(records)))
+        changes.route(self.tables[::-1], counters, "counter_table")
 
     def all_counters(self, store: Store) -> DataFrame:
         """The seven tables as one, named in ``counter_table``; columns they lack are null."""
@@ -121,7 +126,7 @@ class ResendFilterJob(FlowJob):
         lines = finished(records).select(*key, "line_no", "proto", "flow_up", "flow_down")
         fresh = checkpoint(lines.distinct())
         if not changes.store.is_new(SEEN_MESSAGES):
-            seen = changes.store.lookup(SEEN_MESSAGES, fresh.select(*key))
+            seen = rows_with_keys(changes.store, SEEN_MESSAGES, fresh.select(*key))
             fresh = checkpoint(lookup_join(fresh, seen, key, "anti"))
         changes.add(SEEN_MESSAGES, fresh.select(*key).distinct())
         changes.add(PROTOCOL_MINUTES, fresh.withColumn("sessions", F.lit(1)))

@@ -1,6 +1,7 @@
 """The port scan job, and a variant that judges overlapping spans."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,16 +24,17 @@ from wireloom.domain.scans import (
 )
 from wireloom.functions.columns import or_zero, sums
 from wireloom.functions.network import is_private
-from wireloom.functions.times import BUCKET_SECONDS, DAY, HOUR, floor_to
+from wireloom.functions.times import BUCKET_SECONDS, DAY, floor_to
 from wireloom.operators.skew import lookup_join
 from wireloom.operators.unions import union_all
+from wireloom.sinks.recall import rows_at_times, rows_with_keys
 from wireloom.sinks.store import Store, Transaction
-from wireloom.sinks.tables import Period, Table, by_key
+from wireloom.sinks.tables import HourCycle, Period, Table, by_key
 from wireloom.sources.feeds import TRAFFIC
 from wireloom.sources.fields import connection_fields
 from wireloom.sources.records import POSITION, POSITION_SCHEMA, parse_lines, split_lines
 from wireloom.streaming.runner import StreamJob, run_over_tables
-from wireloom.workspace import checkpoint, measure
+from wireloom.workspace import Measured, checkpoint, measure
 
 SPAN_STEP = 10
 
@@ -42,18 +44,18 @@ SCAN_ALERTS = Table(
     by_key(*ALERT_KEY, "alert_id", hits="sum"),
     Period("bucket_start", DAY),
 )
-SCAN_EVIDENCE = Table("portscan_xdr", LINKED_RECORD_SCHEMA, period=Period("time", DAY))
+SCAN_EVIDENCE = Table("portscan_xdr", LINKED_RECORD_SCHEMA, division=Period("time", DAY))
 GROUP_COUNTS = Table(
     "scan_groups",
     f"{ALERT_KEY_SCHEMA}, port_class string, hits bigint",
     by_key(*GROUP_KEY, hits="sum"),
-    Period("bucket_start", HOUR),
+    HourCycle("bucket_start"),
 )
 HELD_PROBES = Table(
     "held_probes",
     f"{POSITION_SCHEMA}, bucket_start bigint, port_class string, sip string, dip string, "
-    "probe boolean, half_open boolean, line string",
-    period=Period("bucket_start", HOUR),
+    "line string",
+    division=HourCycle("bucket_start"),
 )
 
 _SPAN_KEY = ("span_start", "sip", "port_class")
@@ -65,7 +67,7 @@ SPAN_COUNTS = Table(
     "span_counts",
     _SPAN_SCHEMA,
     by_key(*_SPAN_KEY, probes="sum", first_time="min", last_time="max"),
-    Period("span_start", HOUR),
+    HourCycle("span_start"),
 )
 SPAN_ALERTS = Table(
     "span_alerts",
@@ -85,13 +87,29 @@ class ScanJob(StreamJob):
     def parse(self, messages: DataFrame) -> DataFrame:
         return parse_lines(split_lines(messages), connection_fields(*SCAN_FIELDS))
 
+    def count_and_judge(self, arrived: DataFrame, changes: Transaction) -> DataFrame:
+        """Add to the groups' counts, and return those of them that now fire.
+
+        ``hits`` counts the records that arrived, and ``waiting`` earlier ones not yet reported.
+        """
+        changes.add(GROUP_COUNTS, arrived)
+        earlier = rows_with_keys(changes.store, GROUP_COUNTS, arrived.select(*GROUP_KEY))
+        waiting = F.when(self.rules.fires("earlier"), 0).otherwise(F.col("earlier"))
+        return (
+            union_all([arrived, earlier.withColumnRenamed("hits", "earlier")])
+            .groupBy(*GROUP_KEY)
+            .agg(*sums("hits"), or_zero(F.sum("earlier")).alias("earlier"))
+            .where(self.rules.fires(F.expr("hits + earlier")))
+            .withColumn("waiting", waiting)
+        )
+
 
 class PortScanJob(ScanJob):
     """Stores an alert for every firing group, and each of the group's records as evidence.
 
     Groups are judged whole across batches. Only counts are aggregated; the records of a group
-    are never gathered in one place. Probes are held as raw lines, because a later batch may push
-    their group over the threshold, and are flattened only when that happens.
+    are never gathered in one place. A probe is held as a raw line if one of its groups does not
+    fire yet, because a later batch may push that over the threshold.
     """
 
     name = "portscan"
@@ -103,34 +121,22 @@ class PortScanJob(ScanJob):
         return F.expr(f"({PROBE}) OR ({HALF_OPEN})") & is_private("dip")
 
     def apply(self, records: DataFrame, changes: Transaction) -> None:
-        store = changes.store
-        judged = judge_records(records, self.rules)
-        changes.add(HELD_PROBES, judged.where("probe"))
-        arrived = checkpoint(count_groups(group_members(judged)))
-        changes.add(GROUP_COUNTS, arrived)
-
-        firing = measure(self._firing(arrived, store), waiting=F.expr("count_if(waiting > 0)"))
+        suspects = judge_records(records, self.rules).where("probe OR half_open")
+        arrived = checkpoint(count_groups(group_members(suspects)))
+        firing = measure(
+            self.count_and_judge(arrived, changes), waiting=F.expr("count_if(waiting > 0)")
+        )
         raised = {"alert_id": scan_alert_id(), "hits": F.expr("hits + waiting")}
         changes.add(SCAN_ALERTS, firing.rows.withColumns(raised))
 
-        evidence = _lines(lookup_join(group_members(judged), firing, GROUP_KEY, "semi"))
+        marked = _mark_firing(suspects, firing)
+        changes.add(HELD_PROBES, marked.where("probe AND NOT (source_fires AND direct_fires)"))
         if firing.metrics["waiting"]:
-            crossed = firing.rows.where("waiting > 0")
-            held = group_members(store.scan_at(HELD_PROBES, crossed))
-            evidence = evidence.union(_lines(lookup_join(held, crossed, GROUP_KEY, "semi")))
-        changes.add(SCAN_EVIDENCE, flatten(evidence, LINKED_FIELDS))
-
-    def _firing(self, arrived: DataFrame, store: Store) -> DataFrame:
-        """The batch's groups that fire. ``waiting`` counts earlier records not yet reported."""
-        earlier = store.lookup(GROUP_COUNTS, arrived.select(*GROUP_KEY))
-        waiting = F.when(self.rules.fires("earlier"), 0).otherwise(F.col("earlier"))
-        return (
-            union_all([arrived, earlier.withColumnRenamed("hits", "earlier")])
-            .groupBy(*GROUP_KEY)
-            .agg(*sums("hits"), or_zero(F.sum("earlier")).alias("earlier"))
-            .where(self.rules.fires(F.expr("hits + earlier")))
-            .withColumn("waiting", waiting)
-        )
+            crossed = replace(firing, rows=firing.rows.where("waiting > 0"))
+            held = rows_at_times(changes.store, HELD_PROBES, crossed.rows)
+            probes = held.selectExpr("*", "true AS probe", "false AS half_open")
+            marked = marked.union(_mark_firing(probes, crossed))
+        changes.add(SCAN_EVIDENCE, _evidence(marked))
 
     def alerts_with_evidence_counts(self, store: Store) -> DataFrame:
         """The alert table, with the number of records stored for each alert."""
@@ -143,9 +149,37 @@ class PortScanJob(ScanJob):
         )
 
 
-def _lines(members: DataFrame) -> DataFrame:
-    link = [scan_alert_id().alias("alert_id"), F.col("conntype").alias("alert_type")]
-    return members.select(*POSITION, "line", *link)
+def _mark_firing(suspects: DataFrame, groups: Measured) -> DataFrame:
+    """Add whether each record is a probe of a group by source, and by target, among ``groups``."""
+    marked = suspects.select(
+        *POSITION, "bucket_start", "port_class", "sip", "dip", "probe", "half_open", "line"
+    )
+    for scantype, host in (("source", "sip"), ("direct", "dip")):
+        own = groups.rows.where(f"conntype = 'allconn' AND scantype = '{scantype}'")
+        hosts = own.selectExpr("bucket_start", "port_class", f"host AS {host}", "true AS listed")
+        key = ["bucket_start", "port_class", host]
+        joined = lookup_join(marked, replace(groups, rows=hosts), key, "left")
+        fires = F.expr("probe AND listed IS NOT NULL")
+        marked = joined.withColumn(f"{scantype}_fires", fires).drop("listed")
+    return marked
+
+
+def _evidence(marked: DataFrame) -> DataFrame:
+    """The flat record under each alert that it is evidence for. Its line is parsed only once."""
+
+    def link(fires: str, conntype: str, scantype: str, host: str) -> Column:
+        alert_id = scan_alert_id(F.lit(conntype), F.lit(scantype), host).alias("alert_id")
+        return F.when(F.col(fires), F.struct(alert_id, F.lit(conntype).alias("alert_type")))
+
+    links = F.array(
+        link("source_fires", "allconn", "source", "sip"),
+        link("direct_fires", "allconn", "direct", "dip"),
+        link("half_open", "semiconn", "source", "sip"),
+    )
+    lines = marked.where("source_fires OR direct_fires OR half_open").select(
+        *POSITION, "line", F.array_compact(links).alias("links")
+    )
+    return flatten(lines, LINKED_FIELDS).selectExpr("*", "inline_outer(links)")
 
 
 class SlidingScanJob(ScanJob):
@@ -170,7 +204,7 @@ class SlidingScanJob(ScanJob):
         spans = steps.withColumn("span_start", F.explode(starts))
         arrived = checkpoint(SPAN_COUNTS.combined(spans))
         changes.add(SPAN_COUNTS, arrived)
-        earlier = changes.store.lookup(SPAN_COUNTS, arrived.select(*_SPAN_KEY))
+        earlier = rows_with_keys(changes.store, SPAN_COUNTS, arrived.select(*_SPAN_KEY))
         totals = SPAN_COUNTS.combined(arrived.unionByName(earlier))
         changes.add(SPAN_ALERTS, totals.where(F.col("probes") > self.rules.threshold()))
 

@@ -1,23 +1,24 @@
 """Getting jobs going again: from offsets in the database, after a crash, and behind a backlog."""
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.domain.engines import ENGINES, VDS
-from wireloom.domain.offsets import offsets_by_reader, reader_partitions, resume_points
 from wireloom.functions.columns import sums
 from wireloom.functions.times import DAY, floor_to
+from wireloom.operators.sequences import Sequences
 from wireloom.operators.unions import union_all
-from wireloom.plans.offsets import READER_OFFSETS
 from wireloom.sinks.store import Store
-from wireloom.sources.feeds import ALERT, TRAFFIC, FileSource, MessageSource, Subscription
+from wireloom.sources.feeds import FileSource, IntakeCap, MessageSource
+from wireloom.sources.records import POSITION
 from wireloom.sources.tables import read_table
-from wireloom.streaming.alert_jobs import CLASS_COUNTS, AlertJob
+from wireloom.streaming.alert_jobs import AlertJob
+from wireloom.streaming.intake import INTAKE, PARTITION, READER_OFFSETS
 from wireloom.streaming.netflow import FlowJob
-from wireloom.streaming.runner import INTAKE, RunningJob, Start, wait_for_all
+from wireloom.streaming.runner import RunningJob, Start, wait_for_all
+from wireloom.streaming.subscriptions import subscription_outcomes
 from wireloom.workspace import checkpoint
 
 # 800 messages a second in batches of 30 seconds.
@@ -35,45 +36,65 @@ def resume_alert_jobs(
     ``stores`` are the jobs' outputs by engine name. ``offset_store`` receives the offset table
     with the new ends. The result tells for each partition where it started and what it stored.
     """
-    runs = [(AlertJob(engine), stores[engine.name]) for engine in ENGINES]
-    retained = source.retained(offset_store.spark, Subscription(ALERT))
-    points = checkpoint(resume_points(reader_partitions(retained, ALERT), stored_offsets))
-    offsets = offsets_by_reader(points)
-    wait_for_all(
-        RunningJob(job, source, store, start=Start.SAVED_OFFSETS, start_offsets=offsets[job.name])
-        for job, store in runs
+    runs = [
+        RunningJob(
+            AlertJob(engine),
+            source,
+            stores[engine.name],
+            start=Start.SAVED_OFFSETS,
+            offset_table=stored_offsets,
+        )
+        for engine in ENGINES
+    ]
+    wait_for_all(runs)
+    stored = (
+        union_all(run.job.stored_alerts(run.store).select(*PARTITION, "alert_time") for run in runs)
+        .groupBy(*PARTITION)
+        .agg(F.count("*").alias("alerts"), F.max("alert_time").alias("last_alert_time"))
+    )
+    joined = subscription_outcomes(runs).join(stored, list(PARTITION), "left")
+    outcome = checkpoint(joined.fillna({"alerts": 0}))
+    ends = outcome.selectExpr(
+        "concat(reader, topic, msg_partition) AS reader_name", "end_offset AS next_offset"
     )
-    outcome = checkpoint(_partition_outcomes(points, runs))
-    ends = outcome.selectExpr("reader_name", "end_offset AS next_offset")
     untouched = stored_offsets.join(ends, "reader_name", "anti")
     with offset_store.transaction() as changes:
         changes.replace(READER_OFFSETS, untouched.union(ends))
-    return outcome.drop("reader_name")
-
-
-def _partition_outcomes(points: DataFrame, runs: list[tuple[AlertJob, Store]]) -> DataFrame:
-    partition = ["topic", "msg_partition"]
-    facts = [points.select(*partition, "end_offset")]
-    for job, store in runs:
-        facts.append(store.read(INTAKE).select(*partition, "end_offset", "messages"))
-        facts.append(job.stored_alerts(store).select(*partition, "alert_time"))
-    totals = (
-        union_all(facts)
-        .groupBy(partition)
+    return outcome.drop("reader", "saved_offset")
+
+
+def offset_ledger(job: AlertJob, store: Store) -> DataFrame:
+    """Per partition and batch: the messages taken, the alerts stored and the offset saved.
+
+    Batches are numbered from 1. An alert belongs to the last batch that starts at or before its
+    offset, which presumes that the source delivers each partition in order, as a broker does.
+    """
+    store = store.snapshot()
+    batches = store.read(INTAKE).selectExpr(
+        *PARTITION,
+        "first_offset AS msg_offset",
+        "-1 AS line_no",
+        "int(batch_id + 1) AS opens",
+        "messages",
+        "end_offset",
+    )
+    events = union_all([batches, job.stored_alerts(store).select(*POSITION)])
+    return (
+        Sequences.of(events, PARTITION, ["msg_offset", "line_no"], hot=True)
+        .with_running_max("batch_no", "opens")
+        .rows.groupBy(*PARTITION, "batch_no")
         .agg(
-            F.max("end_offset").alias("end_offset"),
-            F.expr("coalesce(sum(messages), 0) AS messages"),
-            F.count("alert_time").alias("alerts"),
-            F.max("alert_time").alias("last_alert_time"),
+            F.min("msg_offset").alias("first_offset"),
+            F.sum("messages").alias("messages"),
+            F.expr("count_if(opens IS NULL) AS alerts"),
+            F.max("end_offset").alias("saved_offset"),
         )
     )
-    starts = points.select(*partition, "reader_name", "resumed", "start_offset")
-    return starts.join(totals, partition)
 
 
 def catch_up(
     job: FlowJob,
-    backlog: FileSource,
+    backlog: MessageSource,
     store: Store,
     cap: int = DEFAULT_INTAKE_CAP,
     fresh: bool = False,
@@ -84,18 +105,10 @@ def catch_up(
     A later call continues where this one stopped, unless it asks for a ``fresh`` start. The
     table ``intake`` records how many messages each batch took.
     """
-    if fresh or "spool" not in store.latest().notes:
-        with store.transaction() as changes:
-            if fresh:
-                changes.clear()
-            # Several files per batch, so that a batch is parsed in parallel.
-            size = max(1, cap // store.spark.sparkContext.defaultParallelism)
-            changes.notes["spool"] = {"folder": f"spool/{uuid.uuid4().hex}", "size": size}
-    spool = store.latest().notes["spool"]
-    subscription = Subscription(TRAFFIC, job.topics[TRAFFIC])
-    folder = store.folder.path(spool["folder"])
-    segments = backlog.segmented(store.spark, subscription, folder, spool["size"])
-    return RunningJob(job, segments, store, max_messages=cap, stop_after=stop_after).wait()
+    start = Start.FRESH if fresh else Start.CHECKPOINT
+    return RunningJob(
+        job, backlog, store, cap=IntakeCap(cap), start=start, stop_after=stop_after
+    ).wait()
 
 
 def audit_alert_tables(job: AlertJob, store: Store) -> DataFrame:
@@ -111,7 +124,7 @@ def audit_alert_tables(job: AlertJob, store: Store) -> DataFrame:
         )
         .toDF("engine", "day_start", "alert_class", "alerts", "records")
     )
-    counters = store.read(CLASS_COUNTS).withColumnRenamed("alerts", "counted")
+    counters = job.class_counts(store).withColumnRenamed("alerts", "counted")
     rows = union_all([stored, counters]).fillna(0)
     return rows.groupBy("engine", "day_start", "alert_class").agg(
         *sums("alerts", "records", "counted")

@@ -1,48 +1,63 @@
 """Runs a job over a message stream so that every message takes effect exactly once.
 
-Each micro-batch is one transaction of the job's store, and the batch's number is committed with
-it. When Spark replays a batch after a failure, it is either skipped or written afresh.
+Each batch is one transaction of the job's store, and the job's progress is committed with it.
+When Spark replays a micro-batch after a failure, only what is missing is written. A micro-batch
+beyond the job's intake cap is cut by offsets into several batches.
 
 What a job must remember lies in its tables rather than in Spark's state store. No watermark is
 needed then, so a record counts however late it is, and a wrong clock cannot make others late.
-Where that memory must not grow for ever, it is aged by the broker's clock.
 """
 
 import enum
 import logging
 import threading
+import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wireloom.domain.offsets import as_offsets, end_offset, furthest
-from wireloom.functions.times import HOUR
+from wireloom.domain.offsets import as_offsets, each_offset, furthest
+from wireloom.functions.times import now_seconds
 from wireloom.operators.unions import union_all
 from wireloom.sinks.store import Store, Transaction
 from wireloom.sinks.tables import Table
-from wireloom.sources.feeds import FileSource, MessageSource, Offsets, Subscription
-from wireloom.sources.records import POSITION_SCHEMA, shed_text, tally_lines, unusable, usable
+from wireloom.sources.feeds import (
+    FileSource,
+    IntakeCap,
+    MessageSource,
+    Offsets,
+    Subscription,
+    from_offsets,
+)
+from wireloom.sources.records import POSITION_SCHEMA, shed_text, unusable, usable
+from wireloom.sources.tables import literal_table
+from wireloom.streaming.intake import (
+    INTAKE,
+    READER_OFFSETS,
+    SKIPPED_OFFSETS,
+    START_POINT_SCHEMA,
+    StartPoint,
+    cut_into_batches,
+    start_points,
+    within,
+)
 
-BATCHES_PER_PACK = 100
-PACKS_PER_SETTLING = 100
+BATCHES_PER_SETTLING = 100
 _POLL_SECONDS = 0.03
 
 QUARANTINE = Table("quarantine", f"{POSITION_SCHEMA}, reason string, line string")
-INTAKE = Table(
-    "intake",
-    "batch_id bigint, topic string, msg_partition int, messages bigint, first_offset bigint, "
-    "end_offset bigint",
-)
+# What every job keeps beside its own tables.
+BOOKKEEPING = (QUARANTINE, INTAKE, READER_OFFSETS, SKIPPED_OFFSETS)
 
 
 class StreamJob(ABC):
     """What a job reads and what it does with a batch.
 
     ``topics`` lists the topics per feed; an empty list means all. ``memory_tables`` are those of
-    ``tables`` in which the job only remembers things for later batches. They are divided by hour.
+    ``tables`` in which the job only remembers things for later batches.
     """
 
     name: str
@@ -59,6 +74,11 @@ class StreamJob(ABC):
     def result_tables(self) -> Sequence[Table]:
         return [table for table in self.tables if table not in self.memory_tables]
 
+    @property
+    def main_tables(self) -> Sequence[Table]:
+        """The tables whose sizes show the job's progress. A watchdog looks at the first."""
+        return self.result_tables
+
     def needs_text(self) -> Column:
         """Which usable records must still have their ``line`` in :meth:`apply`."""
         return F.lit(False)
@@ -81,9 +101,10 @@ class Start(enum.Enum):
 class RunningJob:
     """A started job. Without ``batch_seconds`` it works off the present backlog and ends.
 
-    ``start_offsets`` apply only when a new checkpoint begins. ``stop_after`` ends the run after
-    that many batches. With ``memory_hours``, the job forgets the hours that ended that long before
-    the messages it is reading arrived; a record later than that is judged as if it were the first.
+    The ``offset_table`` says where to start in partitions that the job has not read yet, when a
+    new checkpoint begins. On every start, offsets that the source no longer holds give way to its
+    "newest" or "oldest" ones, as ``fall_back_to`` says, and ``SKIPPED_OFFSETS`` records that.
+    ``stop_after`` ends the run after that many batches.
     """
 
     def __init__(
@@ -93,24 +114,25 @@ class RunningJob:
         store: Store,
         *,
         batch_seconds: float | None = None,
-        max_messages: int | None = None,
+        cap: IntakeCap | None = None,
         start: Start = Start.CHECKPOINT,
-        start_offsets: Offsets | None = None,
+        offset_table: DataFrame | None = None,
+        fall_back_to: str = "newest",
         stop_after: int | None = None,
-        memory_hours: int | None = None,
     ):
         self.job = job
         self.store = store
         self.log = logging.LoggerAdapter(logging.getLogger(__name__), {"job": job.label})
+        self.stopping = threading.Event()
+        self.start_points: list[StartPoint] = []
+        self._batch_seconds = batch_seconds
+        self._cap = cap
         self._batches_left = stop_after
-        self._memory_hours = memory_hours
         self._in_batch = threading.Lock()
-        self._stopping = threading.Event()
-        self._progress = _prepare_progress(store, start, start_offsets or {})
+        self._progress = self._prepare(source, start, offset_table, fall_back_to)
         feeds = [
             source.stream(
-                store.spark,
-                Subscription(feed, topics, job.name, max_messages, self._progress["offsets"]),
+                store.spark, Subscription(feed, topics, job.name, cap, self._progress["starts"])
             ).withColumn("feed", F.lit(feed))
             for feed, topics in job.topics.items()
         ]
@@ -126,8 +148,8 @@ class RunningJob:
 
     def wait(self) -> Store:
         """Block until the job has ended, raise its failure if it had one, and return its store."""
-        while not self._stopping.wait(_POLL_SECONDS):
-            if not self.query.isActive and not self._stopping.is_set():
+        while not self.stopping.wait(_POLL_SECONDS):
+            if not self.query.isActive and not self.stopping.is_set():
                 self.query.awaitTermination()
                 break
         self.stop()
@@ -135,56 +157,108 @@ class RunningJob:
 
     def stop(self, grace_seconds: float = 300) -> None:
         """Let the batch under way finish, then stop. A batch that hangs is left uncommitted."""
-        self._stopping.set()
+        self.stopping.set()
         if self._in_batch.acquire(timeout=grace_seconds):
             self._in_batch.release()
         else:
             self.log.error("%s did not finish its batch and is cut short", self.job.label)
         self.query.stop()
 
-    def _take_batch(self, lines: DataFrame, batch_id: int) -> None:
-        with self._in_batch:
-            if self._stopping.is_set():
-                # Returning would tell Spark that the batch is done.
-                raise InterruptedError(f"{self.job.name} leaves batch {batch_id} to its next run")
-            self._commit_batch(lines, batch_id)
-            if (batch_id + 1) % BATCHES_PER_PACK == 0:
-                self._tidy_tables(lines, packs=(batch_id + 1) // BATCHES_PER_PACK)
-            if self._batches_left is not None:
-                self._batches_left -= 1
-                if not self._batches_left:
-                    self._stopping.set()
-
-    def _tidy_tables(self, lines: DataFrame, packs: int) -> None:
-        tables = [*self.job.tables, QUARANTINE, INTAKE]
-        self.store.pack(tables)
-        if self._memory_hours and self.job.memory_tables:
-            (arrival,) = lines.agg(F.min(F.unix_seconds("arrived_at"))).first()
-            if arrival:
-                oldest_kept = (arrival // HOUR - self._memory_hours) * HOUR
-                self.store.expire(self.job.memory_tables, oldest_kept)
-        if packs % PACKS_PER_SETTLING == 0:
-            self.store.settle(tables)
-
-    def _commit_batch(self, lines: DataFrame, batch_id: int) -> None:
+    def _prepare(
+        self, source: MessageSource, start: Start, table: DataFrame | None, fall_back_to: str
+    ) -> dict:
+        """The run's checkpoint with its start offsets; a new one unless the old can go on."""
+        spark, job = self.store.spark, self.job
+        notes = {} if start is Start.FRESH else self.store.latest().notes
+        progress, own = notes.get("progress"), notes.get("offsets", {})
+        goes_on = progress and start is Start.CHECKPOINT
+        goes_on = goes_on and self.store.folder.exists(progress["checkpoint"])
+        table = None if goes_on else table
+        if own or table is not None:
+            partitions = [
+                held
+                for feed, topics in job.topics.items()
+                for held in source.bounds(spark, Subscription(feed, topics, job.name))
+            ]
+            self.start_points = start_points(job.name, partitions, own, table, fall_back_to)
+        skipped = [point for point in self.start_points if not point.resumed]
+        if goes_on and not skipped:
+            return progress
+
+        checked = as_offsets(self.start_points, "start_offset")
+        starts = {topic: own.get(topic, {}) | checked.get(topic, {}) for topic in own | checked}
+        progress = {"checkpoint": f"_checkpoints/{uuid.uuid4().hex}", "starts": starts}
         with self.store.transaction() as changes:
-            committed = changes.notes["progress"]
-            if committed["checkpoint"] != self._progress["checkpoint"]:
-                raise RuntimeError(f"a newer run of {self.job.label} has taken over its tables")
-            if batch_id <= committed["batch"]:
+            if start is Start.FRESH:
+                changes.clear()
+            changes.notes["progress"] = progress | {"done": -1, "begun": {}}
+            self._save_offsets(starts, changes)
+            if skipped:
+                rows = literal_table(spark, skipped, START_POINT_SCHEMA)
+                changes.add(SKIPPED_OFFSETS, rows.withColumn("skipped_at", now_seconds()))
+        for point in skipped:
+            warning = "%s%s%d cannot resume from offset %s and falls back to the %s, %d"
+            self.log.warning(warning, *point[:4], fall_back_to, point.start_offset)
+        return progress
+
+    def _take_batch(self, lines: DataFrame, micro_batch: int) -> None:
+        """The progress names the last micro-batch ``done``, and how far the next one has ``begun``."""
+        with self._in_batch:
+            progress = self._own_progress(self.store.latest().notes)
+            if micro_batch <= progress["done"]:
                 return
-            # Counting fills the cache before the writes, which run side by side, ask for it.
-            taken, rejected = tally_lines(changes.cache(lines))
+            unread = lines.where(from_offsets(progress["begun"])).persist()
+            try:
+                # This also fills the cache before the writes, which run side by side, ask for it.
+                *earlier, last = cut_into_batches(unread, self._cap)
+                begun = progress["begun"]
+                for ranges in earlier:
+                    due = time.monotonic() + (self._batch_seconds or 0)
+                    begun = furthest(begun, as_offsets(ranges, "end_offset"))
+                    self._commit_batch(unread.where(within(ranges)), ranges, {"begun": begun})
+                    self.stopping.wait(due - time.monotonic())
+                rest = unread.where(within(last)) if earlier else unread
+                self._commit_batch(rest, last, {"done": micro_batch, "begun": {}})
+            finally:
+                unread.unpersist()
+
+    def _own_progress(self, notes: dict) -> dict:
+        if self.stopping.is_set():
+            # Returning would tell Spark that the micro-batch is done.
+            raise InterruptedError(f"{self.job.label} leaves the remaining messages to its next run")
+        if notes["progress"]["checkpoint"] != self._progress["checkpoint"]:
+            raise RuntimeError(f"a newer run of {self.job.label} has taken over its tables")
+        return notes["progress"]
+
+    def _commit_batch(self, lines: DataFrame, ranges: Sequence[Row], progress: dict) -> None:
+        rejected = sum(taken.quarantined for taken in ranges)
+        with self.store.transaction() as changes:
+            changes.notes["progress"] = self._own_progress(changes.notes) | progress
+            batch_id = changes.notes["batch_id"] = changes.notes.get("batch_id", -1) + 1
             if rejected:
                 changes.add(QUARANTINE, unusable(lines).hint("rebalance"))
-            changes.add(INTAKE, _intake(lines).withColumn("batch_id", F.lit(batch_id)))
+            logged = [(batch_id, *taken[1:]) for taken in ranges]
+            changes.add(INTAKE, literal_table(lines.sparkSession, logged, INTAKE.schema))
+            ends = as_offsets(ranges, "end_offset")
+            self._save_offsets(furthest(changes.notes["offsets"], ends), changes)
             self.job.apply(usable(lines), changes)
-            changes.notes["progress"] = committed | {"batch": batch_id}
         self.log.log(
             logging.WARNING if rejected else logging.INFO,
             "%s committed batch %d: %d lines, %d quarantined",
-            *(self.job.label, batch_id, taken, rejected),
+            *(self.job.label, batch_id, sum(taken.lines for taken in ranges), rejected),
         )
+        if (batch_id + 1) % BATCHES_PER_SETTLING == 0:
+            self.store.settle([*self.job.tables, *BOOKKEEPING])
+        if self._batches_left is not None:
+            self._batches_left -= 1
+            if not self._batches_left:
+                self.stopping.set()
+
+    def _save_offsets(self, offsets: Offsets, changes: Transaction) -> None:
+        changes.notes["offsets"] = offsets
+        rows = [(f"{self.job.name}{topic}{number}", at) for topic, number, at in each_offset(offsets)]
+        if rows:
+            changes.replace(READER_OFFSETS, literal_table(self.store.spark, rows, READER_OFFSETS.schema))
 
 
 def wait_for_all(running: Iterable[RunningJob]) -> list[Store]:
@@ -204,28 +278,4 @@ def run_over_tables(job: StreamJob, spark: SparkSession, data_dir: str) -> Store
 
 def next_offsets(store: Store) -> Offsets:
     """The first unread offset of every partition that the store's job has started on."""
-    ends = store.read(INTAKE).groupBy("topic", "msg_partition")
-    read = as_offsets(ends.agg(F.max("end_offset").alias("end_offset")).collect(), "end_offset")
-    return furthest(store.latest().notes.get("progress", {}).get("offsets", {}), read)
-
-
-def _prepare_progress(store: Store, start: Start, offsets: Offsets) -> dict:
-    """The job's checkpoint folder, last committed batch and start offsets; new ones if need be."""
-    progress = store.latest().notes.get("progress")
-    if progress and start is Start.CHECKPOINT and store.folder.exists(progress["checkpoint"]):
-        return progress
-    if progress and start is not Start.FRESH:
-        offsets = furthest(offsets, next_offsets(store))
-    progress = {"checkpoint": f"_checkpoints/{uuid.uuid4().hex}", "batch": -1, "offsets": offsets}
-    with store.transaction() as changes:
-        if start is Start.FRESH:
-            changes.clear()
-        changes.notes["progress"] = progress
-    return progress
-
-
-def _intake(lines: DataFrame) -> DataFrame:
-    messages = lines.where("line_no <= 1").groupBy("topic", "msg_partition")
-    return messages.agg(
-        F.count("*").alias("messages"), F.min("msg_offset").alias("first_offset"), end_offset()
-    )
+    return store.latest().notes.get("offsets", {})

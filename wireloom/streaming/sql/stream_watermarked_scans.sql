@@ -1,7 +1,4 @@
--- Holds for input that fits one batch, in which no record can be late.
 SELECT bucket_start, conntype, host, scantype, port_class, count(*) AS hits
 FROM scan_members
-WHERE bucket_start BETWEEN 1 AND arrival + 60
 GROUP BY bucket_start, conntype, host, scantype, port_class, threshold
-QUALIFY bucket_start <= max(bucket_start) OVER () - 90
-    AND (conntype = 'semiconn' OR hits > threshold)
+HAVING conntype = 'semiconn' OR hits > threshold

@@ -1,68 +1,41 @@
 """Subscribing the jobs to their topics at the offsets that the database holds for them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wireloom.domain.offsets import READERS, offsets_by_reader, reader_partitions, resume_points
-from wireloom.functions.columns import sums
 from wireloom.operators.unions import union_all
-from wireloom.sinks.store import Store, Transaction
-from wireloom.sources.feeds import FileSource, MessageSource, Subscription
-from wireloom.sources.records import parse_lines, split_lines
-from wireloom.sources.tables import read_table
-from wireloom.streaming.runner import INTAKE, RunningJob, StreamJob, wait_for_all
-from wireloom.workspace import checkpoint
-
-
-def subscription_plan(source: MessageSource, stored_offsets: DataFrame) -> DataFrame:
-    """For every job and partition, the saved offset to start at, or the newest if it is gone."""
-    spark = stored_offsets.sparkSession
-    partitions = union_all(
-        reader_partitions(source.retained(spark, Subscription(feed)), feed) for feed in READERS
+from wireloom.sources.tables import literal_table, read_table
+from wireloom.streaming.intake import INTAKE, PARTITION, START_POINT_SCHEMA
+from wireloom.streaming.launcher import Launcher
+from wireloom.streaming.runner import RunningJob
+
+
+def subscription_outcomes(runs: Iterable[RunningJob]) -> DataFrame:
+    """For each job and partition: where it started, how far it got, and its ``messages``."""
+    outcomes = []
+    for running in runs:
+        points = literal_table(running.store.spark, running.start_points, START_POINT_SCHEMA)
+        taken = running.store.read(INTAKE).groupBy(*PARTITION)
+        totals = taken.agg(F.max("end_offset").alias("reached"), F.sum("messages").alias("messages"))
+        outcomes.append(points.join(totals, list(PARTITION), "left"))
+    return union_all(outcomes).selectExpr(
+        *("reader", *PARTITION, "saved_offset", "resumed", "start_offset"),
+        "greatest(end_offset, reached) AS end_offset",
+        "coalesce(messages, 0) AS messages",
     )
-    return resume_points(partitions, stored_offsets)
-
-
-class _TrialReader(StreamJob):
-    """Consumes a job's subscription and keeps only the intake log and the quarantine."""
-
-    tables = ()
 
-    def __init__(self, feed: str, reader: str):
-        self.name = reader
-        self.topics = {feed: READERS[feed][reader]}
 
-    def parse(self, messages: DataFrame) -> DataFrame:
-        return parse_lines(split_lines(messages), {})
-
-    def apply(self, records: DataFrame, changes: Transaction) -> None:
-        """A trial stores no records."""
-
-
-def try_subscriptions(source: MessageSource, stored_offsets: DataFrame) -> DataFrame:
-    """A dry run before jobs move to a source: where each would start and how much it would get."""
-    spark = stored_offsets.sparkSession
-    plan = checkpoint(subscription_plan(source, stored_offsets))
-    offsets = offsets_by_reader(plan)
-    jobs = [_TrialReader(feed, reader) for feed in READERS for reader in READERS[feed]]
-    stores = wait_for_all(
-        RunningJob(job, source, Store.scratch(spark, job.name), start_offsets=offsets[job.name])
-        for job in jobs
-    )
-    logs = [
-        store.read(INTAKE).withColumn("reader", F.lit(job.name))
-        for job, store in zip(jobs, stores, strict=True)
-    ]
-    key = ["reader", "topic", "msg_partition"]
-    received = union_all(logs).groupBy(key).agg(*sums("messages"))
-    return (
-        plan.join(received, key, "left")
-        .fillna({"messages": 0})
-        .select(*key, "saved_offset", "resumed", "start_offset", "end_offset", "messages")
-    )
+def feed_jobs(launcher: Launcher, stored_offsets: DataFrame) -> DataFrame:
+    """Run all five jobs on the launcher's source from the stored offsets; report their intake."""
+    launcher.start(offset_table=stored_offsets)
+    runs = list(launcher.running.values())
+    launcher.wait()
+    return subscription_outcomes(runs)
 
 
 def broker_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try all five jobs' subscriptions, with the stored messages standing for the broker."""
+    """Feed the five jobs from their saved offsets, with the stored messages as their source."""
     stored_offsets = read_table(spark, data_dir, "stored_offsets")
-    return try_subscriptions(FileSource.of_tables(data_dir), stored_offsets)
+    return feed_jobs(Launcher.over_tables(spark, data_dir), stored_offsets)

@@ -1,55 +1,111 @@
-"""Watermarked forms of the traffic and scan aggregations, for sinks that can only append.
+"""Forms of the traffic and scan aggregations for consumers that can only append.
 
-Each result row is emitted once, when its window closes, and records that come later than
-``delay`` are lost. The jobs that keep tables have no such limit; prefer them where possible.
+A window's row is held back until a watermark on the broker's clock has passed it, so most windows
+are emitted exactly once. Nothing is lost: records that come later, or have no time, give further
+rows for their window, to be added to the first. :meth:`WindowJob.flush` closes the last windows.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wireloom.domain.flows import flow_totals, flows
-from wireloom.domain.scans import DEFAULT_RULES, GROUP_KEY, ScanRules, group_members, scan_records
-from wireloom.functions.times import BUCKET_SECONDS, MINUTE
-from wireloom.sources.tables import stream_table
-from wireloom.workspace import new_folder
+from wireloom.domain.flows import finished
+from wireloom.domain.scans import GROUP_KEY, group_members, judge_records
+from wireloom.functions.times import BUCKET_SECONDS, DAY, MINUTE
+from wireloom.sinks.store import Store, Transaction
+from wireloom.sinks.tables import Period, Table, by_key
+from wireloom.streaming.netflow import FlowJob
+from wireloom.streaming.port_scan import GROUP_COUNTS, ScanJob
+from wireloom.streaming.runner import StreamJob, run_over_tables
+from wireloom.workspace import checkpoint
+
+OPEN_MINUTES = Table(
+    "open_minutes",
+    "minute_start bigint, sip string, proto string, flow_up bigint, flow_down bigint, "
+    "sessions bigint",
+    by_key("minute_start", "sip", "proto", flow_up="sum", flow_down="sum", sessions="sum"),
+)
+EMITTED_MINUTES = Table("emitted_minutes", OPEN_MINUTES.schema, None, Period("minute_start", DAY))
+OPEN_GROUPS = Table("open_groups", GROUP_COUNTS.schema, GROUP_COUNTS.combine)
+EMITTED_SCANS = Table("emitted_scans", OPEN_GROUPS.schema, None, Period("bucket_start", DAY))
+
+
+class WindowJob(StreamJob):
+    """Keeps the sums of ``open_windows`` until ``open_seconds`` after each one's start."""
+
+    open_windows: Table
+    emitted: Table
+    open_seconds: int
+
+    @abstractmethod
+    def amounts(self, records: DataFrame) -> DataFrame:
+        """What each record adds to its windows."""
+
+    def emit(self, closed: DataFrame, changes: Transaction) -> None:
+        changes.add(self.emitted, closed)
+
+    def apply(self, records: DataFrame, changes: Transaction) -> None:
+        (arrival,) = records.agg(F.max(F.unix_seconds("arrived_at"))).first()
+        clock = changes.notes["clock"] = max(changes.notes.get("clock", 0), arrival or 0)
+        held = changes.store.read(self.open_windows)
+        arrived = self.amounts(records).select(*held.columns)
+        windows = checkpoint(self.open_windows.combined(held.union(arrived)))
+        is_closed = F.col(self.emitted.division.column) <= clock - self.open_seconds
+        self.emit(windows.where(is_closed), changes)
+        changes.replace(self.open_windows, windows.where(~is_closed))
+
+    def flush(self, store: Store) -> None:
+        """Emit the windows that are still open, once the job has been stopped."""
+        with store.transaction() as changes:
+            held = store.read(self.open_windows)
+            self.emit(held, changes)
+            changes.replace(self.open_windows, held.limit(0))
+
+    def totals(self, store: Store) -> DataFrame:
+        """Each window's first row with its corrections added."""
+        return self.open_windows.combined(store.read(self.emitted))
+
+
+class FlowWindowJob(WindowJob, FlowJob):
+    """Emits the totals per minute, source and protocol two minutes after the minute's end."""
+
+    name = "flow_windows"
+    open_windows, emitted, open_seconds = OPEN_MINUTES, EMITTED_MINUTES, 3 * MINUTE
+    memory_tables = (OPEN_MINUTES,)
+    tables = (EMITTED_MINUTES, *memory_tables)
 
+    def amounts(self, records: DataFrame) -> DataFrame:
+        return finished(records).withColumn("sessions", F.lit(1))
 
-def _watermarked(records: DataFrame, start: str, length: int, delay: int) -> DataFrame:
-    """A record dated after its own arrival is left out, or it would close everyone's windows."""
-    believable = F.col(start).between(1, F.unix_seconds("arrived_at") + MINUTE)
-    timed = records.where(believable).withColumn("opened_at", F.timestamp_seconds(start))
-    return timed.withWatermark("opened_at", f"{length + delay} seconds")
 
+class ScanWindowJob(WindowJob, ScanJob):
+    """Emits the firing groups a minute after their bucket's end, or when late records fire them."""
 
-def closed_flow_minutes(messages: DataFrame, delay: int = 2 * MINUTE) -> DataFrame:
-    """Totals per minute, source and protocol of a stream of traffic messages."""
-    records = _watermarked(flows(messages), "minute_start", MINUTE, delay)
-    windows = records.groupBy("opened_at", "minute_start", "sip", "proto")
-    return windows.agg(*flow_totals()).drop("opened_at")
+    name = "scan_windows"
+    open_windows, emitted, open_seconds = OPEN_GROUPS, EMITTED_SCANS, BUCKET_SECONDS + MINUTE
+    memory_tables = (OPEN_GROUPS, GROUP_COUNTS)
+    tables = (EMITTED_SCANS, *memory_tables)
 
+    def amounts(self, records: DataFrame) -> DataFrame:
+        return group_members(judge_records(records, self.rules)).withColumn("hits", F.lit(1))
 
-def closed_scan_groups(
-    messages: DataFrame, rules: ScanRules = DEFAULT_RULES, delay: int = MINUTE
-) -> DataFrame:
-    """The firing scan groups of a stream of traffic messages."""
-    members = group_members(scan_records(messages, rules))
-    records = _watermarked(members, "bucket_start", BUCKET_SECONDS, delay)
-    groups = records.groupBy("opened_at", *GROUP_KEY).agg(F.count("*").alias("hits"))
-    return groups.where(rules.fires("hits")).drop("opened_at")
+    def emit(self, closed: DataFrame, changes: Transaction) -> None:
+        firing = self.count_and_judge(closed, changes)
+        changes.add(EMITTED_SCANS, firing.selectExpr(*GROUP_KEY, "hits + waiting AS hits"))
 
 
-def _replay(windows: DataFrame) -> DataFrame:
-    folder = new_folder(windows.sparkSession, "closed_windows")
-    writer = windows.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-    writer.trigger(availableNow=True).start(f"{folder}/rows", "parquet").awaitTermination()
-    return windows.sparkSession.read.schema(windows.schema).parquet(f"{folder}/rows")
+def _replay(job: WindowJob, spark: SparkSession, data_dir: str) -> DataFrame:
+    store = run_over_tables(job, spark, data_dir)
+    job.flush(store)
+    return job.totals(store)
 
 
 def stream_watermarked_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the stored traffic and return the minutes that have closed by its end."""
-    return _replay(closed_flow_minutes(stream_table(spark, data_dir, "traffic_messages")))
+    """Stream the stored traffic to its end and add up the rows emitted for each minute."""
+    return _replay(FlowWindowJob(), spark, data_dir)
 
 
 def stream_watermarked_scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the stored traffic and return the scans in buckets that have closed by its end."""
-    return _replay(closed_scan_groups(stream_table(spark, data_dir, "traffic_messages")))
+    """Stream the stored traffic to its end and add up the rows emitted for each scan group."""
+    return _replay(ScanWindowJob(), spark, data_dir)
