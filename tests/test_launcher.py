@@ -111,7 +111,8 @@ def test_run_status_and_export_from_the_command_line(spark, tmp_path, config, ca
     main(["status", "--config", config])
     assert "|IDS|alert_ids|2|" in capsys.readouterr().out.replace(" ", "")
     database = Database.in_process(spark)
-    main(["export", "ids_daily_counts", "reader_offsets", "--config", config, "--url", database.url])
+    tables = ["ids_daily_counts", "reader_offsets"]
+    main(["export", *tables, "--config", config, "--url", database.url])
     assert database.read("ids_daily_counts").select("other", "ddos").collect() == [(2, 0)]
     assert database.read("reader_offsets").drop("row_key").collect() == [("idssite-ids0", 2)]
     main(["lag", "ids", "flow", "--config", config])
@@ -150,7 +151,8 @@ def test_five_batches_of_garbage_raise_one_stall(spark, tmp_path, config):
         launcher.wait()
         restarts.append(watchdog.check())
     assert restarts == [[], [], ["WAF"], [], []]
-    assert watchdog.store.read(RESTART_REQUESTS).select("cause", "job").collect() == [("stall", "WAF")]
+    (request,) = watchdog.store.read(RESTART_REQUESTS).collect()
+    assert (request.cause, request.job) == ("stall", "WAF")
 
 
 def test_the_watchdog_counts_rows_anew_and_notices_idleness(spark, tmp_path, config):

@@ -100,7 +100,8 @@ def test_the_parser_is_exactly_as_strict_as_json(spark):
 @pytest.mark.parametrize("forged", ["true", "0", "null", '""'])
 def test_a_line_cannot_forge_the_end_marker(spark, forged):
     messages = payloads(spark, f'{{"Time":1}},{{"wireloom_end_of_line":{forged}}}]}} junk')
-    assert parse_lines(split_lines(messages), connection_fields("time")).first().reason == "bad_json"
+    (parsed,) = parse_lines(split_lines(messages), connection_fields("time")).collect()
+    assert parsed.reason == "bad_json"
     assert untyped_records(messages).collect() == []
 
 

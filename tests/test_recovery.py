@@ -60,14 +60,16 @@ def test_a_cap_per_partition_counts_messages_and_saves_offsets_after_each_batch(
     busy = [*intrusions(0, 1, 50, 52), message(51, topic="ids-alert")]
     busy.append(message(90, {"Time": T0}, {"Time": T0}, topic="ids-alert"))
     quiet = [row for partition in range(1, 6) for row in intrusions(partition, 7, 8)]
-    source, job = FileSource.of_tables(write_tables(tmp_path, alert_messages=busy + quiet)), AlertJob(IDS)
+    source = FileSource.of_tables(write_tables(tmp_path, alert_messages=busy + quiet))
+    job = AlertJob(IDS)
     for stop_after, reached in ((1, 51), (None, 91)):
         RunningJob(job, source, store, cap=IntakeCap(2, True), stop_after=stop_after).wait()
         saved = dict(store.read(READER_OFFSETS).collect())
         assert saved == {f"idsids-alert{n}": 9 if n else reached for n in range(6)}
     assert batch_sizes(store) == [12, 2, 1]
     ledger = offset_ledger(job, store).where("msg_partition = 0").collect()
-    assert sorted(row[2:] for row in ledger) == [(1, 1, 2, 2, 51), (2, 51, 2, 1, 53), (3, 90, 1, 2, 91)]
+    expected = [(1, 1, 2, 2, 51), (2, 51, 2, 1, 53), (3, 90, 1, 2, 91)]
+    assert sorted(row[2:] for row in ledger) == expected
 
 
 def test_jobs_are_fed_from_saved_expired_too_high_and_missing_offsets(spark, tmp_path):
@@ -81,7 +83,8 @@ def test_jobs_are_fed_from_saved_expired_too_high_and_missing_offsets(spark, tmp
     assert sorted(stored.collect()) == [(0, 11), (0, 12)]
     assert launcher.read("netflowp").collect() == [(T0, "tcp", 30)]
     skipped = launcher.read("skipped_offsets")
-    assert sorted(skipped.select("reader", "msg_partition", "saved_offset", "start_offset").collect()) == [
+    ranges = skipped.select("reader", "msg_partition", "saved_offset", "start_offset")
+    assert sorted(ranges.collect()) == [
         ("ids", 1, 9, 13),
         ("ids", 2, 14, 13),
         ("ids", 3, None, 13),
@@ -95,7 +98,8 @@ def test_offsets_that_expire_while_a_job_is_down_are_recorded(tmp_path, store, f
     job = AlertJob(IDS)
     for folder, offsets in (("before", [0]), ("after", [7, 8]), ("after", [9])):
         deliver(tmp_path / folder, "alert_messages", intrusions(0, *offsets))
-        RunningJob(job, FileSource.of_tables(tmp_path / folder), store, fall_back_to=fallback).wait()
+        source = FileSource.of_tables(tmp_path / folder)
+        RunningJob(job, source, store, fall_back_to=fallback).wait()
     assert sorted(row.msg_offset for row in job.stored_alerts(store).collect()) == read
     skipped = store.read(SKIPPED_OFFSETS).select("saved_offset", "start_offset")
     assert skipped.collect() == [(1, read[1])]

@@ -57,7 +57,8 @@ def test_six_files_out_of_time_order_give_the_whole_result(
     monkeypatch.setattr(tables, "_BATCH_BYTES_PER_CORE", 1)
     rows = sorted(stored_rows(sample_dir, "traffic_messages"), key=lambda row: row["msg_partition"])
     for part in (3, 0, 5, 1, 4, 2):
-        deliver(tmp_path, "traffic_messages", rows[len(rows) * part // 6 : len(rows) * (part + 1) // 6])
+        first, end = (len(rows) * edge // 6 for edge in (part, part + 1))
+        deliver(tmp_path, "traffic_messages", rows[first:end])
     RunningJob(JOBS[name], FileSource.of_tables(tmp_path), store).wait()
     JOBS[name].flush(store)
     assert store.latest().notes["batch_id"] == 5

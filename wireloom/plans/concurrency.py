@@ -22,11 +22,8 @@ def find_peaks(messages: DataFrame) -> DataFrame:
     """
     needed = ["dip", "dport", "start_time", "end_time"]
     records = connections(messages, *needed, "proto", "sip", required=needed)
-    spans = checkpoint(
-        records.where(is_private("dip") & F.expr("end_time != 0 AND end_time >= start_time")).select(
-            *_SERVICE, "sip", "start_time", "end_time"
-        )
-    )
+    ended = records.where(is_private("dip") & F.expr("end_time != 0 AND end_time >= start_time"))
+    spans = checkpoint(ended.select(*_SERVICE, "sip", "start_time", "end_time"))
     steps = checkpoint(
         spans.selectExpr(*_SERVICE, "stack(2, start_time, 1, end_time + 1, -1) AS (time, change)")
         .groupBy(*_SERVICE, "time")

@@ -35,7 +35,7 @@ def judge_lines(traffic_messages: DataFrame, alert_messages: DataFrame) -> DataF
 
 def validate_lines(traffic_messages: DataFrame, alert_messages: DataFrame) -> DataFrame:
     """A row per unusable line, and per topic one without ``reason`` for its usable ``lines``."""
-    details = {name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in (*POSITION[1:], "line")}
+    details = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in (*POSITION[1:], "line")}
     judged = judge_lines(traffic_messages, alert_messages).withColumns(details)
     return judged.groupBy(*_QUARANTINE_COLUMNS).agg(F.count("*").alias("lines"))
 

@@ -20,7 +20,8 @@ def rows_at_times(store: Store, table: Table, rows: DataFrame) -> DataFrame:
     if len(parts) == MOST_PUSHED_TIMES:
         return store.scan(table, table.parts_of(rows))
     times = ", ".join(f"{value:d}L" for value in parts if value is not None) or "NULL"
-    return store.scan(table, set(parts.values())).where(f"`{time}` IN ({times}) OR `{time}` IS NULL")
+    nearby = store.scan(table, set(parts.values()))
+    return nearby.where(f"`{time}` IN ({times}) OR `{time}` IS NULL")
 
 
 def rows_with_keys(store: Store, table: Table, keys: DataFrame) -> DataFrame:

@@ -314,7 +314,7 @@ def _writer(rows: DataFrame, schema: str) -> DataFrameWriter:
 
 
 def _by_part(table: Table, rows: DataFrame, **fixed: int) -> DataFrameWriter:
-    """A writer of the combined rows to a folder per part, and below that one per ``fixed`` value."""
+    """A writer of the combined rows to a folder per part, and in there per ``fixed`` value."""
     levels = {_PART: table.part()} | {name: F.lit(value) for name, value in fixed.items()}
     ready = table.combined(rows).withColumns(levels)
     if table.division:

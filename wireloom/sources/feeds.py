@@ -60,7 +60,7 @@ def from_offsets(offsets: Offsets) -> Column:
     """
     reached = F.lit(True)
     for topic, starts in offsets.items():
-        each = (f"(msg_partition != {number} OR msg_offset >= {at:d}L)" for number, at in starts.items())
+        each = (f"(msg_partition != {part} OR msg_offset >= {at}L)" for part, at in starts.items())
         reached &= (F.col("topic") != topic) | F.expr(" AND ".join(each) or "true")
     return reached
 
@@ -133,7 +133,8 @@ class KafkaSource:
         partitions = self.bounds(spark, subscription) if needs_listing else []
         # Without this, one task would parse all of a hot partition.
         reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
-        consumed = reader.load(format=self.connector, **self.reader_options(subscription, partitions))
+        options = self.reader_options(subscription, partitions)
+        consumed = reader.options(**options).load(format=self.connector)
         return consumed.selectExpr(
             "`offset` AS msg_offset",
             "topic",

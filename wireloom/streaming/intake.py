@@ -58,7 +58,8 @@ def start_points(
     names = {f"{reader}{held.topic}{held.msg_partition}": held for held in partitions}
     listed = {}
     if offset_table is not None:
-        listed = dict(saved_offsets(offset_table.where(F.col("reader_name").isin(*names))).collect())
+        own_rows = offset_table.where(F.col("reader_name").isin(*names))
+        listed = dict(saved_offsets(own_rows).collect())
     points = []
     for name, (topic, partition, first, end, _) in names.items():
         saved = own.get(topic, {}).get(str(partition), listed.get(name))

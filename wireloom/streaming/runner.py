@@ -202,7 +202,7 @@ class RunningJob:
         return progress
 
     def _take_batch(self, lines: DataFrame, micro_batch: int) -> None:
-        """The progress names the last micro-batch ``done``, and how far the next one has ``begun``."""
+        """Progress is the last micro-batch ``done``, and how far the next one has ``begun``."""
         with self._in_batch:
             progress = self._own_progress(self.store.latest().notes)
             if micro_batch <= progress["done"]:
@@ -225,7 +225,7 @@ class RunningJob:
     def _own_progress(self, notes: dict) -> dict:
         if self.stopping.is_set():
             # Returning would tell Spark that the micro-batch is done.
-            raise InterruptedError(f"{self.job.label} leaves the remaining messages to its next run")
+            raise InterruptedError(f"{self.job.label} leaves the rest to its next run")
         if notes["progress"]["checkpoint"] != self._progress["checkpoint"]:
             raise RuntimeError(f"a newer run of {self.job.label} has taken over its tables")
         return notes["progress"]
@@ -256,9 +256,10 @@ class RunningJob:
 
     def _save_offsets(self, offsets: Offsets, changes: Transaction) -> None:
         changes.notes["offsets"] = offsets
-        rows = [(f"{self.job.name}{topic}{number}", at) for topic, number, at in each_offset(offsets)]
+        rows = [(f"{self.job.name}{topic}{part}", at) for topic, part, at in each_offset(offsets)]
         if rows:
-            changes.replace(READER_OFFSETS, literal_table(self.store.spark, rows, READER_OFFSETS.schema))
+            saved = literal_table(self.store.spark, rows, READER_OFFSETS.schema)
+            changes.replace(READER_OFFSETS, saved)
 
 
 def wait_for_all(running: Iterable[RunningJob]) -> list[Store]:

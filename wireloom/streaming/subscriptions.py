@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wireloom.functions.columns import sums
 from wireloom.operators.unions import union_all
 from wireloom.sources.tables import literal_table, read_table
 from wireloom.streaming.intake import INTAKE, PARTITION, START_POINT_SCHEMA
@@ -18,7 +19,7 @@ def subscription_outcomes(runs: Iterable[RunningJob]) -> DataFrame:
     for running in runs:
         points = literal_table(running.store.spark, running.start_points, START_POINT_SCHEMA)
         taken = running.store.read(INTAKE).groupBy(*PARTITION)
-        totals = taken.agg(F.max("end_offset").alias("reached"), F.sum("messages").alias("messages"))
+        totals = taken.agg(F.max("end_offset").alias("reached"), *sums("messages"))
         outcomes.append(points.join(totals, list(PARTITION), "left"))
     return union_all(outcomes).selectExpr(
         *("reader", *PARTITION, "saved_offset", "resumed", "start_offset"),

@@ -101,7 +101,8 @@ class Watchdog:
     def _next_mark(self, name: str, last: Mark) -> Mark:
         launcher, options = self._launcher, self._launcher.settings.jobs[name]
         (feed,) = launcher.jobs[name].topics
-        unseen = Subscription(feed, options.watched_topics or options.topics, start_offsets=last.newest)
+        topics = options.watched_topics or options.topics
+        unseen = Subscription(feed, topics, start_offsets=last.newest)
         arrived = launcher.settings.source.bounds(launcher.spark, unseen)
         more_offered = sum(partition.messages for partition in arrived)
         output = launcher.stores[name].snapshot()
