@@ -19,7 +19,7 @@ LAST = "The council met at noon and agreed to open the school hall to everyone w
 ARTICLE = "\n".join([TITLE, FIRST, SHORT, LAST])
 BODY = f"<p>{FIRST}</p><p>{SHORT}</p><p>{LAST}</p>"
 MENU = '<ul><li><a href="/">Home</a></li><li><a href="/news">News</a></li></ul>'
-REMARK = "I lived there for years and I never saw anything like it, what a dreadful thing to happen."
+REMARK = "I lived there for years and I never saw anything like it, what a dreadful thing it is."
 LAYOUTS = {
     "semantic": (
         f"<header><h1>The Gazette</h1>{MENU}</header><main><article><header><h1>{TITLE}</h1>"

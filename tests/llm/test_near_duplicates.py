@@ -37,7 +37,7 @@ def grouped(result):
 
 
 def drifting_copies(seed, count):
-    """Copies of copies, each with a few words changed, so that many pairs are near the threshold."""
+    """Copies of copies with a few words changed, so that many pairs are near the threshold."""
     chance, family = random.Random(seed), [prose(seed, 150)]
     while len(family) < count:
         copy = list(chance.choice(family))

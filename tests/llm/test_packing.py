@@ -66,7 +66,7 @@ def test_the_repeats_are_a_least_squares_optimum_and_every_piece_is_placed(seed)
     combinations = filling_combinations(histogram)
     present = [0, *np.flatnonzero(histogram).tolist()]
     assert sorted(map(tuple, combinations[:, ::-1].tolist())) == [
-        triple for triple in itertools.combinations_with_replacement(present, 3) if sum(triple) == 48
+        three for three in itertools.combinations_with_replacement(present, 3) if sum(three) == 48
     ]
     repeats = solve_repeats(combinations, histogram)
     matrix = np.array([np.bincount(row, minlength=49)[1:] for row in combinations])

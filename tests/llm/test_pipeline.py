@@ -56,7 +56,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir, tm
         "decontamination": {104},
     }
     kept = by_id(docs)
-    assert (kept[101].text, kept[101].n_chars, kept[101].score) == ("Only this is new.", 17, "other")
+    assert (kept[101].text, kept[101].n_chars) == ("Only this is new.", 17)
+    assert kept[101].score == "other"
 
     def tokens(pieces):
         return dict(pieces.groupBy("doc_id").sum("length").collect())

@@ -42,7 +42,8 @@ ASSIGNMENTS = [
 
 
 def brute_force(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "(password|passwd|secret|token|api_?key)"
+    assign = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [
         *((m, "assign") for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6),
         *((m, "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20),
@@ -87,7 +88,8 @@ def test_the_sample_and_odd_texts_equal_brute_force(spark, sample_dir, tmp_path)
         spans = brute_force(text or "")
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
-        assert found[doc_id][1:5] == (*counts, hashlib.sha256(",".join(listed).encode()).hexdigest())
+        digest = hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert found[doc_id][1:5] == (*counts, digest)
         assert set(listed) <= set(found[doc_id].spans.split(","))
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\v\f\r"
-# Working arrays take a few dozen times the bytes of their texts, and are fastest in the CPU's cache.
+# Working arrays take dozens of times the bytes of their texts, and are fastest in the CPU's cache.
 PORTION_BYTES = 2**20
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)

@@ -34,7 +34,7 @@ class Forest:
     leaves: np.ndarray
 
     @classmethod
-    def fit(cls, values: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()) -> "Forest":
+    def fit(cls, values: np.ndarray, labels: np.ndarray, boosting: Boosting) -> "Forest":
         """Minimise the logistic loss. Without rows, every prediction is one half."""
         edges = np.array([_bin_edges(column) for column in values.T])
         bins = np.array([np.searchsorted(*pair) for pair in zip(edges, values.T, strict=True)])
@@ -44,7 +44,8 @@ class Forest:
             predicted = sigmoid(margins)
             errors, curvatures = labels - predicted, predicted * (1 - predicted)
             features, cuts, reached = _grow_tree(bins, errors, curvatures, boosting)
-            error, curvature = (np.bincount(reached, part, len(cuts) + 1) for part in (errors, curvatures))
+            error = np.bincount(reached, errors, len(cuts) + 1)
+            curvature = np.bincount(reached, curvatures, len(cuts) + 1)
             leaves = boosting.learning_rate * error / (curvature + boosting.ridge)
             margins += leaves[reached]
             trees.append((features, edges[features, cuts], leaves))

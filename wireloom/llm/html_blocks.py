@@ -10,7 +10,9 @@ _BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav ol "
     "p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _UNSEEN_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object select svg template video".split()
 )

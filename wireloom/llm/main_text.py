@@ -32,7 +32,7 @@ _CHROME_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _HEADER_WORDS = frozenset(("head", "header"))
 # These group the parts of an article, but are not the whole of one.
-_GROUPING_TAGS = {"blockquote", "dl", "figure", "li", "ol", "p", "pre", "table", "tbody", "tr", "ul"}
+_GROUPING_TAGS = frozenset("blockquote dl figure li ol p pre table tbody tr ul".split())
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # Classes like has-sidebar or tag-ads tell about an element, not what it is.
 _MODIFIER = re.compile(r"(?<!\S)(?:category|tag)-\S+|(?<![^\s_-])(?:has|no|with)[_-]\S+")
@@ -159,7 +159,7 @@ class _Layout:
 
     def _read_markup(self, element: Element) -> None:
         names = _NAME_WORD.findall(_MODIFIER.sub("", element.names)) if element.names else ()
-        words = {element.tag, *map(str.lower, names)} if element.tag not in ("html", "body") else set()
+        words = set() if element.tag in ("html", "body") else {element.tag, *map(str.lower, names)}
         article = element if words & _ARTICLE_WORDS else self._article_around[element.box]
         self._article_around[element] = article
         suspect = words & _CHROME_WORDS or "form" in words or words & _HEADER_WORDS and not article

@@ -19,7 +19,8 @@ def source_side(preferences: Sequence[int], edges: Iterable[tuple[int, int, int]
 
     def send(path: list[int]) -> None:
         steps = list(zip(path, path[1:]))
-        amount = min(supply[path[0]], -supply[path[-1]], *(room[tail][head] for tail, head in steps))
+        narrowest = min(room[tail][head] for tail, head in steps)
+        amount = min(supply[path[0]], -supply[path[-1]], narrowest)
         supply[path[0]] -= amount
         supply[path[-1]] += amount
         for tail, head in steps:

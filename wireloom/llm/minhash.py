@@ -108,7 +108,8 @@ def sketch(column: pa.Array, similarity: Similarity) -> dict:
     keys = _odd_keys(similarity.batches * similarity.batch_hashes).astype(np.uint32)
     short = hashes.astype(np.uint32) | np.uint32(1)
     minima = np.zeros((len(sizes), len(keys)), np.uint64)
-    minima[filled] = mix(np.column_stack([np.minimum.reduceat(short * key, starts) for key in keys]))
+    least = [np.minimum.reduceat(short * key, starts) for key in keys]
+    minima[filled] = mix(np.column_stack(least))
 
     banded = similarity.bands * similarity.band_rows
     weighted = (minima[:, :banded] * _odd_keys(banded)).reshape(-1, similarity.band_rows)

@@ -93,14 +93,17 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
         with_group_least(buckets, ["bucket"], "doc_id")
         .groupBy("doc_id")
         .agg(F.collect_set("least").alias("leaders"))
-        .select("doc_id", F.array_min("leaders").alias("home"), F.explode("leaders").alias("leader"))
+        .selectExpr("doc_id", "array_min(leaders) AS home", "explode(leaders) AS leader")
     )
     named = with_group_least(led, ["leader"], "home")
     return named.groupBy("doc_id").agg(F.collect_set("least").alias("neighbourhoods"))
 
 
 def _link(members: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """``doc_id`` and ``label``, the least document found connected to it, from each of its tasks."""
+    """``doc_id`` and ``label``, the least document found connected to it, from each of its tiles.
+
+    A tile is the work of one task: one or two blocks of a neighbourhood.
+    """
     new_linker = functools.partial(
         Linker, similarity=similarity, least_matches=similarity.least_matches()
     )
@@ -153,7 +156,7 @@ def _tiles_with_strays(pending: DataFrame, block_bytes: int) -> DataFrame:
         .withColumn("partner", F.explode(F.expr(partners)))
         .withColumn("leading", F.col("block") <= F.col("partner"))
         .withColumn("pending", F.lit(False))
-        .withColumn("tile", F.expr("shiftleft(least(block, partner), 32) + greatest(block, partner)"))
+        .withColumn("tile", F.sort_array(F.array("block", "partner")))
     )
 
 
@@ -182,7 +185,8 @@ def _link_tiles(
         )
 
     key = ["neighbourhood", "tile"]
-    needed = tiles.select(*key, "doc_id", "label", "leading", "pending", "bands", "signature", "text")
+    columns = ["doc_id", "label", "leading", "pending", "bands", "signature", "text"]
+    needed = tiles.select(*key, *columns)
     return needed.groupBy(*key).applyInArrow(link_tile, _LINKED_SCHEMA)
 
 

@@ -15,7 +15,9 @@ import pyarrow.compute as pc
 
 from wireloom.llm.arrays import CHARACTER_START, Texts, byte_class, distinct, lists, sigmoid
 
-SCORE_SCHEMA = "score double, n_sentences long, offending array<struct<start long, end long, score double>>"
+SCORE_SCHEMA = (
+    "score double, n_sentences long, offending array<struct<start long, end long, score double>>"
+)
 
 # Words end in a space, so a cue that reaches it stands for the whole word.
 _CUE_LENGTHS = (3, 4, 5, 6, 7, 8, 40)
@@ -52,7 +54,8 @@ class Sentences:
         self.owners = words.owners[opens]
 
         encoded = texts.strings(words).dictionary_encode()
-        closed = pc.binary_join_element_wise(pc.utf8_lower(encoded.dictionary).cast("string"), "", " ")
+        lowered = pc.utf8_lower(encoded.dictionary).cast("string")
+        closed = pc.binary_join_element_wise(lowered, "", " ")
         cues = [pc.utf8_slice_codeunits(closed, 0, length) for length in _CUE_LENGTHS]
         self._word_cues = pa.concat_arrays(cues)
         self._words, self._word_sentences = encoded.indices.to_numpy(), np.cumsum(opens) - 1

@@ -124,7 +124,8 @@ def _cut_pieces(docs: DataFrame, tokenizer_file: Path, window: int, separator: i
 
     texts = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
     return texts.mapInArrow(
-        cut, "doc_id long, start long, length long, doc_tokens long, shard long, rank long, ids binary"
+        cut,
+        "doc_id long, start long, length long, doc_tokens long, shard long, rank long, ids binary",
     )
 
 

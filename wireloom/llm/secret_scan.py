@@ -22,7 +22,7 @@ from wireloom.llm.frames import text_function
 
 # Each kind's pattern, and the least length of its last group.
 PATTERNS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    "assign": (r"(?ai)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([\w+/.=-]+)", 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
@@ -90,7 +90,8 @@ def find_secrets(text: str, min_score: float = 0.5) -> list[Finding]:
 
 def _scan(column: pa.Array, min_score: float) -> dict:
     suspects = pc.if_else(pc.match_substring_regex(column, _WORTH_READING), column, "")
-    return {"findings": [find_secrets(text, min_score) if text else [] for text in suspects.to_pylist()]}
+    found = [find_secrets(text, min_score) if text else [] for text in suspects.to_pylist()]
+    return {"findings": found}
 
 
 def _assigned_secrets(text: str, min_score: float) -> Iterator[Finding]:
@@ -116,7 +117,7 @@ def _sensitivity(name: str) -> float:
     """The end of a name says what it holds: ``db_password`` a secret, ``password_file`` none."""
     parts = [part.lower() for part in _NAME_PART.findall(name)]
     plain = "_".join(part for part in parts if part not in _NAME_QUALIFIERS)
-    fitting = (weight for end, weight in _SENSITIVE_ENDINGS.items() if re.search(f"({end})$", plain))
+    fitting = (odds for end, odds in _SENSITIVE_ENDINGS.items() if re.search(f"({end})$", plain))
     return next(fitting, 0.0)
 
 

@@ -74,7 +74,8 @@ class BatchTokenizer:
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """One text per call keeps the library from starting threads beside Spark's own."""
         encode = self._tokenizer.encode_batch_fast
-        ids = [np.array(encode([text], add_special_tokens=False)[0].ids, np.uint32) for text in texts]
+        encodings = (encode([text], add_special_tokens=False) for text in texts)
+        ids = [np.array(encoding.ids, np.uint32) for (encoding,) in encodings]
         sizes = np.array([len(own) for own in ids], np.int64)
         return np.concatenate([np.zeros(0, np.uint32), *ids]), sizes
 
@@ -112,6 +113,6 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     # Beyond ASCII, white space starts only with the bytes C2, E1, E2 and E3.
     last, second_last, third_last = data[gaps - 1], data[gaps - 2], data[gaps - 3]
-    unsure = (last <= ord(" ")) | (second_last == 0xC2) | (0xE1 <= third_last) & (third_last <= 0xE3)
+    unsure = (last <= ord(" ")) | (second_last == 0xC2) | np.isin(third_last, (0xE1, 0xE2, 0xE3))
     cuts = distinct(np.concatenate([gaps[~unsure] - 3, text_bounds]))
     return cut_strings(raw, cuts), np.searchsorted(cuts, text_bounds)

@@ -35,7 +35,9 @@ def fit_toxicity(
     return ToxicityModel.fit(_bags(sample.rows, cues), cues)
 
 
-def toxicity_of(text: str | Column, model: ToxicityModel, min_sentence_score: float = 0.2) -> Column:
+def toxicity_of(
+    text: str | Column, model: ToxicityModel, min_sentence_score: float = 0.2
+) -> Column:
     """A struct of the text's ``score``, ``n_sentences`` and ``offending`` sentences.
 
     Those are the ones that reach ``min_sentence_score``, with their ``start`` and ``end`` in code
@@ -76,7 +78,9 @@ def _one_per_near_copy(sample: DataFrame) -> DataFrame:
     return keyed.groupBy("likeness", "label").agg(F.min("doc_id").alias("doc_id"), first)
 
 
-def _read_sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Sentences]]:
+def _read_sentences(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, Sentences]]:
     for batch in batches:
         for rows in portions(batch["text"]):
             yield batch[rows], Sentences(batch["text"][rows])
@@ -89,9 +93,10 @@ def _leaning_cues(sample: DataFrame, toxic_share: float, max_cues: int) -> list[
         for rows, sentences in _read_sentences(batches):
             cues = sentences.cues()
             holders, found = sentences.find(cues)
-            found, owners = np.divmod(distinct(found * len(rows) + sentences.owners[holders]), len(rows))
+            found, owners = np.divmod(distinct(found << 32 | sentences.owners[holders]), 2**32)
             is_toxic = rows["label"].to_numpy()[owners] == 1
-            toxic, clean = (np.bincount(found[part], None, len(cues)) for part in (is_toxic, ~is_toxic))
+            toxic = np.bincount(found[is_toxic], minlength=len(cues))
+            clean = np.bincount(found[~is_toxic], minlength=len(cues))
             yield pa.record_batch({"cue": cues, "toxic": toxic, "clean": clean})
 
     def evidence(count: str, share: float) -> Column:

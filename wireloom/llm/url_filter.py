@@ -86,7 +86,8 @@ def _with_keys(pages: DataFrame, max_labels: int, path_lengths: list[int]) -> Da
         F.regexp_extract(url, parts, 2).alias("path"),
     )
     depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", "[.]")), F.lit(max_labels)))
-    lengths = F.filter(F.lit(path_lengths).cast("array<int>"), lambda size: size <= F.length("path"))
+    known_lengths = F.lit(path_lengths).cast("array<int>")
+    lengths = F.filter(known_lengths, lambda size: size <= F.length("path"))
 
     def keys_at(depth: Column) -> Column:
         domain = F.call_function("substring_index", F.col("host"), F.lit("."), -depth)
