@@ -37,6 +37,10 @@ LAYOUTS = {
         + f'<div class="x4"><div><a href="/u">reader</a></div><p>{REMARK}</p></div>' * 8
         + '</div><div class="x5">Printed on the banks of the river.</div>'
     ),
+    "comments in the article": (
+        f'<div id="topnav">Home News</div><article><h1>{TITLE}</h1>{BODY}<h3>2 comments</h3>'
+        f'<div><p>{REMARK * 3}</div><p>{REMARK}</article><div class="sitefooter">{REMARK * 3}</div>'
+    ),
     "table": (
         f"<table><tr><td>{MENU}<td><h1>{TITLE}</h1>{FIRST}<br><br>{SHORT}<br>{LAST}"
         "<tr><td>&copy; The Gazette</table>"

@@ -21,16 +21,23 @@ from wireloom.llm.min_cut import source_side
 
 _CHROME_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
 # Words in a class, id or role that mark the parts of a site around its article.
-_CHROME_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb "
-    "breadcrumbs byline comment commentlist comments complementary consent contentinfo cookie "
-    "cookies copyright dialog disclaimer discussion disqus foot footer gdpr legal login masthead "
-    "menu meta modal nav navbar navigation newsletter notice overlay pager pagination popup promo "
-    "rail recommended related replies reply respond search share sharing side sidebar signup "
-    "social sponsor sponsored subscribe tags teaser toolbar topbar widget".split()
+_CHROME_WORD = re.compile(
+    r"""ads?|ad(box|sense|slot|unit)|alert|aside|bottom|byline|cmts?|complementary|contentinfo|cta
+    |dialog|disclaimer|discuss(ion)?|disqus|feedback|foot|form|ftr|gdpr|legal|login|masthead|meta
+    |modal|overlay|pager|pagination|rail|repl(y|ies)|respon(d|ses)|search|shar(e|ing)|side|signup
+    |tags|teasers?|toolbar|topbar|trending|\w*nav|nav(bar|box|i|igation|links)
+    |\w*(advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|footer|menu|newsletter
+    |notice|popup|promo|recommend|related|sidebar|social|sponsor|subscribe|widget)\w*""",
+    re.VERBOSE,
+)
+# A heading like this opens the readers' part of its element.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |readers?'? )?(comments?|replies|responses|kommentare|commentaires|comentarios)"
+    r"( \(\d+\))?:?|leave a (comment|reply)",
+    re.IGNORECASE,
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
-_HEADER_WORDS = frozenset(("head", "header"))
+_HEADER_WORDS = frozenset(("hdr", "head", "header"))
 # These group the parts of an article, but are not the whole of one.
 _GROUPING_TAGS = frozenset("blockquote dl figure li ol p pre table tbody tr ul".split())
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -58,7 +65,7 @@ class Costs:
     legal: float = -2.0
     notice: float = -9.0
     in_body: float = 4.5
-    in_article: float = 1.0
+    in_article: float = 0.5
     in_chrome: float = -16.0
     headline: float = 7.0
     adjacent: float = 1.0
@@ -148,6 +155,7 @@ class _Layout:
         self.chrome, self._article_around = set(), {None: None}
         for element in elements:
             self._read_markup(element)
+        self._mark_comments()
         free = [block for block in blocks if block.element not in self.chrome]
         top = self._body_top(free)
         self.body, self.article = self._subtree(top), self._subtree(self._article_around[top])
@@ -162,11 +170,24 @@ class _Layout:
         words = set() if element.tag in ("html", "body") else {element.tag, *map(str.lower, names)}
         article = element if words & _ARTICLE_WORDS else self._article_around[element.box]
         self._article_around[element] = article
-        suspect = words & _CHROME_WORDS or "form" in words or words & _HEADER_WORDS and not article
+        suspect = any(map(_CHROME_WORD.fullmatch, words)) or words & _HEADER_WORDS and not article
         is_chrome = element.tag in _CHROME_TAGS or suspect and not self._wraps_page(element)
         if is_chrome or element.box in self.chrome:
             self.chrome.add(element)
 
+    def _mark_comments(self) -> None:
+        """Within its parent, all that follows a heading like "3 comments" is chrome."""
+        headings = {
+            block.element
+            for block in self._blocks
+            if block.element.tag in ("h2", "h3", "h4") and _COMMENTS_HEADING.fullmatch(block.text)
+        }
+        taken_over = set()
+        for element in self._elements if headings else ():
+            if element in headings or element.box in taken_over:
+                taken_over.update((element.box, element))
+                self.chrome.add(element)
+
     def _wraps_page(self, element: Element) -> bool:
         """Some sites put everything into one form, or name a wrapper after its sidebar."""
         prose, total = self._prose[element], self._prose[self._elements[0]]
