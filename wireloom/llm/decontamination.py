@@ -1,11 +1,13 @@
 """Finding passages of benchmark items in training documents, through a positional index."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.llm.frames import distinct_documents, join_lookup
 from wireloom.llm.positional_index import PositionalIndex, term_of, words
-from wireloom.workspace import checkpoint
+from wireloom.workspace import measure
 
 
 def benchmark_matches(
@@ -23,13 +25,13 @@ def benchmark_matches(
     items = benchmark.select("item_id", F.transform(words("text"), term_of).alias("terms"))
     firsts = F.sequence(F.lit(1), F.greatest(F.size("terms") - window + 1, F.lit(1)))
     slices = F.transform(firsts, lambda first: F.slice("terms", first, window))
-    windows = checkpoint(
+    windows = measure(
         items.select("item_id", F.explode(slices).alias("terms"))
         .where(F.size("terms") > 0)
         .withColumn("phrase_id", F.xxhash64("terms"))
     )
-    found = index.search(windows.select("phrase_id", "terms").distinct(), slop)
-    owners = windows.select("phrase_id", "item_id").distinct()
+    found = index.search(windows.rows.select("phrase_id", "terms").distinct(), slop)
+    owners = replace(windows, rows=windows.rows.select("phrase_id", "item_id").distinct())
     return join_lookup(found, owners, ["phrase_id"]).select(
         "doc_id", "item_id", "start", "length", "slack"
     )
@@ -61,7 +63,7 @@ def find_contamination(
             F.collect_set("item_id").alias("all_items"),
         )
     )
-    covered = F.transform("spans", lambda span: F.sequence(span.start, span.start + span.length - 1))
+    covered = F.transform("spans", lambda hit: F.sequence(hit.start, hit.start + hit.length - 1))
     listed = {
         "hit_words": F.array_distinct(F.flatten(covered)),
         "items": F.col("items"),

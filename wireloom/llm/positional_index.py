@@ -5,12 +5,12 @@ starts from every phrase's rarest term and intersects its list with that of the
 long lists of common terms are consulted only for the documents that are then left.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wireloom.llm.frames import join_lookup, lower_ascii, stored, text_of
+from wireloom.llm.frames import BROADCAST_BYTES, join_lookup, lower_ascii, stored, text_of
 from wireloom.workspace import Measured, checkpoint, measure
 
 # Words are parted by all ASCII but letters and digits. Java matches a class of single characters
@@ -58,73 +58,89 @@ class PositionalIndex:
         """
         if slop < 0:
             raise ValueError("slop must not be negative")
-        wanted = checkpoint(phrases.select("phrase_id", F.posexplode("terms").alias("shift", "term")))
-        vocabulary = measure(wanted.select("term").distinct())
-        plans = measure(self._rarest_first(wanted, vocabulary))
-        candidates = checkpoint(self._candidates(plans.rows, slop))
+        wanted = measure(phrases.select("phrase_id", F.posexplode("terms").alias("shift", "term")))
+        plans = checkpoint(self._rarest_first(wanted))
+        candidates = measure(self._candidates(plans, wanted, slop))
 
-        probes = join_lookup(candidates, plans, ["phrase_id"]).select(
-            *candidates.columns, F.size("steps").alias("length"), F.inline("steps")
+        probes = join_lookup(candidates.rows, _part_of(wanted, plans), ["phrase_id"]).select(
+            *candidates.rows.columns, F.size("steps").alias("length"), F.inline("steps")
         )
-        documents = candidates.select("doc_id").distinct()
-        lists = join_lookup(self._lists(vocabulary), documents, ["doc_id"], "semi")
-        exact_place = F.col("start") + F.col("shift")
-        match = ["phrase_id", "doc_id", "start", "length"]
-        return (
-            _join_within(probes, lists, exact_place, slop, "inner")
-            .groupBy(*match, "shift")
-            .agg(F.min(F.col("position") - exact_place).alias("distance"))
-            .groupBy(*match)
-            .agg(
-                F.count("*").alias("found"),
-                F.min("distance").alias("nearest"),
-                F.max("distance").alias("slack"),
-            )
-            .where("found = length AND nearest = 0")
-            .select(*match, "slack")
+        documents = _part_of(candidates, candidates.rows.select("doc_id").distinct())
+        if documents.size > BROADCAST_BYTES:
+            documents = measure(documents.rows)
+        lists = join_lookup(self._lists(wanted.rows, wanted), documents, ["doc_id"], "semi")
+        sighting = F.struct("shift", (F.col("position") - F.col("shift")).alias("origin"))
+        sighted = (
+            _join_near_origin(probes, lists, slop, "inner")
+            .groupBy(*candidates.rows.columns, "length")
+            .agg(F.collect_list(sighting).alias("sightings"))
+            .where(F.size("sightings") >= F.col("length"))
         )
+        return _matches(sighted, slop)
 
-    def _lists(self, terms: DataFrame | Measured) -> DataFrame:
-        return join_lookup(self.postings, terms, ["term"], "semi")
+    def _lists(self, terms: DataFrame, wanted: Measured) -> DataFrame:
+        """The postings of some of the ``wanted`` terms."""
+        vocabulary = _part_of(wanted, terms.select("term").distinct())
+        return join_lookup(self.postings, vocabulary, ["term"], "semi")
 
-    def _rarest_first(self, wanted: DataFrame, vocabulary: Measured) -> DataFrame:
+    def _rarest_first(self, wanted: Measured) -> DataFrame:
         """Each phrase's terms as ``steps``. A phrase with a term that never occurs is left out."""
-        frequencies = self._lists(vocabulary).groupBy("term").agg(F.count("*").alias("frequency"))
+        lists = self._lists(wanted.rows, wanted)
+        frequencies = lists.groupBy("term").agg(F.count("*").alias("frequency"))
         step = F.struct(F.coalesce("frequency", F.lit(0)).alias("frequency"), "shift", "term")
         return (
-            join_lookup(wanted, frequencies, ["term"], "left")
+            join_lookup(wanted.rows, _part_of(wanted, frequencies), ["term"], "left")
             .groupBy("phrase_id")
             .agg(F.sort_array(F.collect_list(step)).alias("steps"))
             .where("steps[0].frequency > 0")
         )
 
-    def _candidates(self, plans: DataFrame, slop: int) -> DataFrame:
-        """The starts at which a phrase's two rarest terms fit together."""
+    def _candidates(self, plans: DataFrame, wanted: Measured, slop: int) -> DataFrame:
+        """Each ``origin`` that a phrase's rarest term points to and the next rarest agrees with."""
         pairs = plans.selectExpr(
             "phrase_id",
             "steps[0].term AS term",
             "steps[0].shift AS shift",
             "coalesce(get(steps, 1), steps[0]) AS second",
         )
-        anchors = join_lookup(self.postings, pairs, ["term"]).selectExpr(
+        anchors = join_lookup(self.postings, _part_of(wanted, pairs), ["term"]).selectExpr(
             "phrase_id", "doc_id", "position - shift AS origin", "second.term", "second.shift"
         )
-        seconds = self._lists(pairs.select("second.term").distinct())
-        earliest = F.col("origin") + F.col("shift") - slop
-        fitting = _join_within(anchors, seconds, earliest, 2 * slop, "semi")
-        start = F.explode(F.sequence(F.col("origin") - slop, "origin")).alias("start")
-        return fitting.select("phrase_id", "doc_id", start).distinct()
+        seconds = self._lists(pairs.select("second.term"), wanted)
+        agreeing = _join_near_origin(anchors, seconds, slop, "semi")
+        return agreeing.select("phrase_id", "doc_id", "origin")
+
+
+def _part_of(whole: Measured, rows: DataFrame) -> Measured:
+    """For rows that are known to be no larger than a measured table, and so need no pass."""
+    return replace(whole, rows=rows)
+
+
+def _matches(sighted: DataFrame, slop: int) -> DataFrame:
+    """The starts near each origin at which every term of the phrase has one of its sightings."""
+    start = F.col("start")
+
+    def complete_within(slack: int) -> Column:
+        near = F.filter("sightings", lambda seen: seen.origin.between(start, start + slack))
+        return F.when(F.size(F.array_distinct(near["shift"])) == F.col("length"), slack)
+
+    return (
+        sighted.withColumn("start", F.explode(F.sequence(F.col("origin") - slop, "origin")))
+        .where(F.array_contains("sightings.origin", start))
+        .withColumn("slack", F.coalesce(*map(complete_within, range(slop + 1))))
+        .where("slack IS NOT NULL")
+        .select("phrase_id", "doc_id", "start", "length", "slack")
+        .distinct()
+    )
 
 
-def _join_within(
-    probes: DataFrame, postings: DataFrame, earliest: Column, reach: int, how: str
-) -> DataFrame:
-    """Join probes to their term's postings from ``earliest`` to ``reach`` words after it.
+def _join_near_origin(probes: DataFrame, postings: DataFrame, slop: int, how: str) -> DataFrame:
+    """Join probes to their term's postings within ``slop`` words of ``origin`` plus ``shift``.
 
     The join key includes a short zone of the text, so the work stays linear even where one word
     fills a whole document.
     """
-    width = 8 * reach + 1
+    earliest, reach, width = F.col("origin") + F.col("shift") - slop, 2 * slop, 32 * slop + 1
     zones = F.sequence(F.floor(earliest / width), F.floor((earliest + reach) / width))
     zoned = postings.selectExpr(
         "doc_id AS in_doc", "term AS of_term", f"position div {width} AS in_zone", "position"
