@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,6 +18,7 @@ from wireloom.workspace import Measured, measure, new_folder
 BROADCAST_BYTES = 32 * 2**20
 # The salts in use for a key are kept as the bits of one long.
 _SALTS = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(column: str | Column) -> Column:
@@ -31,6 +32,15 @@ def lower_ascii(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(folded)
 
 
+def size_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session's owner chose a size.
+
+    Both sides hold a batch several times over, and keep that memory long after the task.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def text_function(
     compute: Callable[[pa.Array], Mapping[str, Any]], schema: str
 ) -> Callable[[str | Column], Column]:
@@ -39,6 +49,7 @@ def text_function(
     ``compute`` gets about a megabyte of whole texts at a time, never null, and returns one
     column of values for each field.
     """
+    size_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
