@@ -19,6 +19,9 @@ from wireloom.llm.minhash import shingle_sets
 from wireloom.llm.noisy_or import SCORE_SCHEMA, Bags, Sentences, ToxicityModel
 from wireloom.workspace import measure
 
+# A cue must multiply the odds of toxicity by this. Common words lean a little just by chance.
+_LEAST_LIFT = 3
+
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_cues: int = 8_192
@@ -103,12 +106,13 @@ def _leaning_cues(sample: DataFrame, toxic_share: float, max_cues: int) -> list[
         expected = (F.col("toxic") + F.col("clean")) * share
         return F.coalesce(F.col(count) * F.log(F.col(count) / expected), F.lit(0))
 
+    least_odds = _LEAST_LIFT * toxic_share / (1 - toxic_share)
     leaning = (
         sample.select("label", "text")
         .mapInArrow(count_documents, "cue string, toxic long, clean long")
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") > 1) & (evidence("toxic", toxic_share) > 0))
+        .where((F.col("toxic") > 1) & (F.col("toxic") >= least_odds * F.col("clean")))
         .orderBy(F.desc(evidence("toxic", toxic_share) + evidence("clean", 1 - toxic_share)), "cue")
     )
     return [row.cue for row in leaning.take(max_cues)]
