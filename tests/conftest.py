@@ -8,6 +8,7 @@ from tests.support import write_tables
 from wireloom.operators import skew
 from wireloom.session import local_session
 from wireloom.sinks.store import Store
+from wireloom.streaming import runner
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +65,26 @@ def as_if_huge(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def losses(spark, monkeypatch):
+    """Wipes the executors after every checkpoint, and after every batch has been cached."""
+    context = spark.sparkContext._jsc
+    environment, wiped = context.sc().env(), []
+
+    def then_lose_everything(step):
+        def run(*arguments):
+            result = step(*arguments)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in context.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(cached, True)
+            wiped.append(step)
+            return result
+
+        return run
+
+    frame = type(spark.range(0))
+    monkeypatch.setattr(frame, "checkpoint", then_lose_everything(frame.checkpoint))
+    monkeypatch.setattr(runner, "cut_into_batches", then_lose_everything(runner.cut_into_batches))
+    return wiped
