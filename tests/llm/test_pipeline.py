@@ -40,7 +40,7 @@ def corpus_dir(spark, tmp_path_factory):
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"), texts, labels)
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir, tmp_path):
+def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir, tmp_path, request):
     docs, removed = spark.read.parquet(f"{corpus_dir}/documents.parquet"), {}
     *filters, (_, pack) = corpus_pipeline.STAGES
     for name, stage in filters:
@@ -64,7 +64,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir, tm
 
     packed = tokens(pack(spark, docs, corpus_dir))
     assert packed.keys() == kept.keys() and packed[105] == packed[106] == 1
-    assert tokens(corpus_pipeline.run(spark, corpus_dir)) == packed
+    losses = request.getfixturevalue("losses")
+    assert tokens(corpus_pipeline.run(spark, corpus_dir)) == packed and losses
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):

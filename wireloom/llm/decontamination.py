@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wireloom.llm.frames import distinct_documents, join_lookup
+from wireloom.llm.frames import distinct_documents, join_lookup, without_ids
 from wireloom.llm.positional_index import PositionalIndex, term_of, words
 from wireloom.workspace import measure
 
@@ -86,5 +86,4 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10
     """The documents that :func:`find_contamination` finds clean, with all their columns."""
     documents = distinct_documents(docs)
     matches = benchmark_matches(PositionalIndex.build(documents), benchmark, window, slop=0)
-    clean = join_lookup(documents, matches.select("doc_id").distinct(), ["doc_id"], "anti")
-    return clean.select(documents["*"])
+    return without_ids(documents, matches)

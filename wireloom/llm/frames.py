@@ -113,6 +113,13 @@ def join_lookup(
     return lookup_join(rows, measured, keys, how)
 
 
+def without_ids(documents: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not in ``rejected``. Texts move only if that is large."""
+    ids = measure(rejected.select("doc_id").distinct())
+    unwanted = F.broadcast(ids.rows) if ids.size <= BROADCAST_BYTES else ids.rows
+    return documents.join(unwanted, "doc_id", "anti").select(documents["*"])
+
+
 def stored(rows: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table, by default in the shared scratch space; reread it."""
     spark = rows.sparkSession

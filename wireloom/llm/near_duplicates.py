@@ -19,7 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wireloom.llm.frames import distinct_documents, join_lookup, text_function, with_group_least
+from wireloom.llm.frames import (
+    distinct_documents,
+    join_lookup,
+    text_function,
+    with_group_least,
+    without_ids,
+)
 from wireloom.llm.minhash import SKETCH_SCHEMA, Linker, Similarity, sketch
 from wireloom.operators.graphs import connected_components
 from wireloom.workspace import checkpoint, measure
@@ -73,8 +79,7 @@ def near_duplicate_groups(
 def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that :func:`near_duplicate_groups` keeps, with all their columns."""
     documents = distinct_documents(docs)
-    copies = near_duplicate_groups(documents, similarity).where("NOT kept").select("doc_id")
-    return join_lookup(documents, copies, ["doc_id"], "anti").select(documents["*"])
+    return without_ids(documents, near_duplicate_groups(documents, similarity).where("NOT kept"))
 
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
