@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import by_id, table
-from wireloom.llm.main_text import Costs, extract_main_text, main_text
+from wireloom.llm.main_text import Costs, extract_main_text, fit_costs, main_text
 from wireloom.llm.min_cut import source_side
 from wireloom.llm.queries import page_main_texts
 
@@ -76,6 +76,18 @@ def test_neighbours_overrule_the_classifier():
     assert main_text(page, Costs(adjacent=0, siblings=0)) == f"{FIRST}\n{LAST}"
 
 
+def test_examples_teach_the_classifier_a_site_whose_articles_are_lists_of_links(spark):
+    def reading_list(number):
+        titles = [f"Report {number} on the state of river number {river}" for river in range(5)]
+        links = "".join(f'<p><a href="/r">{title}</a>' for title in titles)
+        return f"<nav>{MENU}</nav><article>{links}</article>", "\n".join(titles)
+
+    schema, (page, expected) = "html string, text string", reading_list(99)
+    costs = fit_costs(table(spark, [*map(reading_list, range(30)), (None, None)], schema))
+    assert (main_text(page), main_text(page, costs)) == ("", expected)
+    assert fit_costs(table(spark, [], schema)) == Costs()
+
+
 @pytest.mark.parametrize("seed", range(40))
 def test_the_cut_is_the_cheapest_of_all_labellings(seed):
     chance, nodes = random.Random(seed), range(8)

@@ -7,56 +7,37 @@ cut thus keeps a short line amid an article, and drops a lone sentence amid menu
 """
 
 import functools
+import operator
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wireloom.llm.frames import text_function
+from wireloom.llm.arrays import sigmoid
+from wireloom.llm.frames import text_function, text_of
 from wireloom.llm.html_blocks import Block, Element, read_blocks
 from wireloom.llm.min_cut import source_side
+from wireloom.llm.page_layout import PARAGRAPH_CHARACTERS, Layout
 
-_CHROME_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
-# Words in a class, id or role that mark the parts of a site around its article.
-_CHROME_WORD = re.compile(
-    r"""ads?|ad(box|sense|slot|unit)|alert|aside|bottom|byline|cmts?|complementary|contentinfo|cta
-    |dialog|disclaimer|discuss(ion)?|disqus|feedback|foot|form|ftr|gdpr|legal|login|masthead|meta
-    |modal|overlay|pager|pagination|rail|repl(y|ies)|respon(d|ses)|search|shar(e|ing)|side|signup
-    |tags|teasers?|toolbar|topbar|trending|\w*nav|nav(bar|box|i|igation|links)
-    |\w*(advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|footer|menu|newsletter
-    |notice|popup|promo|recommend|related|sidebar|social|sponsor|subscribe|widget)\w*""",
-    re.VERBOSE,
-)
-# A heading like this opens the readers' part of its element.
-_COMMENTS_HEADING = re.compile(
-    r"(\d+ |readers?'? )?(comments?|replies|responses|kommentare|commentaires|comentarios)"
-    r"( \(\d+\))?:?|leave a (comment|reply)",
-    re.IGNORECASE,
-)
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-_HEADER_WORDS = frozenset(("hdr", "head", "header"))
-# These group the parts of an article, but are not the whole of one.
-_GROUPING_TAGS = frozenset("blockquote dl figure li ol p pre table tbody tr ul".split())
-_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-# Classes like has-sidebar or tag-ads tell about an element, not what it is.
-_MODIFIER = re.compile(r"(?<!\S)(?:category|tag)-\S+|(?<![^\s_-])(?:has|no|with)[_-]\S+")
 # An article may well end in a legal line of its own, but it does not address the site's visitor.
 _LEGAL = re.compile(r"©|all rights reserved|privacy policy|terms of (use|service)")
 _NOTICE = re.compile(
     r"(we|site) uses? cookies|our newsletter|^©|^(share (this|on)|follow us)\b"
     r"|^(advertisement|sponsored|related|read (more|also))\s*(:|$)"
 )
-_NOTICE_CHARACTERS, _PARAGRAPH_CHARACTERS = 200, 160
+_NOTICE_CHARACTERS = 200
 _FAR = 6
 _CAPACITY_UNITS = 100
+_FITTING_STEPS = 1_000
 
 
-@dataclass(frozen=True)
-class Costs:
-    """The classifier's weights as log odds, and the costs of labelling related blocks apart."""
+class Features(NamedTuple):
+    """What the classifier knows of a block. The defaults are weights that suit most sites."""
 
     prior: float = -3.5
     length: float = 2.0
@@ -68,6 +49,13 @@ class Costs:
     in_article: float = 0.5
     in_chrome: float = -16.0
     headline: float = 7.0
+
+
+@dataclass(frozen=True)
+class Costs:
+    """The classifier's weights as log odds, and the costs of labelling related blocks apart."""
+
+    weights: Features = Features()
     adjacent: float = 1.0
     siblings: float = 1.0
 
@@ -86,30 +74,63 @@ def extract_main_text(pages: DataFrame, costs: Costs = Costs()) -> DataFrame:
 
 def main_text(markup: str, costs: Costs = Costs()) -> str:
     elements, blocks = read_blocks(markup)
-    layout = _Layout(elements, blocks)
-    preferences = [round(_CAPACITY_UNITS * _log_odds(block, layout, costs)) for block in blocks]
+    layout = Layout(elements, blocks)
+    log_odds = [sum(map(operator.mul, costs.weights, _features(block, layout))) for block in blocks]
+    preferences = [round(_CAPACITY_UNITS * odds) for odds in log_odds]
     is_content = source_side(preferences, _smoothness(blocks, costs))
     return "\n".join(block.text for block, kept in zip(blocks, is_content, strict=True) if kept)
 
 
+def fit_costs(examples: DataFrame, start: Costs = Costs()) -> Costs:
+    """Adapt the classifier to pages with their ``html`` and the ``text`` that they should give.
+
+    This is logistic regression that is drawn towards ``start``. Spark counts the blocks of all
+    pages by their features in tenths, so at most some thirty thousand rows are gathered.
+    """
+
+    def label_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = Counter()
+            for markup, text in zip(*batch.to_pydict().values(), strict=True):
+                (elements, blocks), wanted = read_blocks(markup), set(text.split("\n"))
+                layout = Layout(elements, blocks)
+                for block in blocks:
+                    case = (*_features(block, layout), block.text in wanted)
+                    counts[tuple(round(float(value), 1) for value in case)] += 1
+            if counts:
+                yield pa.record_batch({"case": list(counts), "blocks": list(counts.values())})
+
+    pages = examples.select(text_of("html").alias("html"), text_of("text").alias("text"))
+    counted = pages.mapInArrow(label_blocks, "case array<double>, blocks long")
+    rows = [(*case, blocks) for case, blocks in counted.groupBy("case").sum("blocks").collect()]
+    *columns, labels, blocks = np.reshape(sorted(rows), (-1, len(Features._fields) + 2)).T
+    values, weights = np.array(columns), np.array(start.weights)
+    # Steps under this bound on the curvature never overshoot (Böhning and Lindsay, 1988).
+    step = np.linalg.inv((values * blocks) @ values.T / 4 + np.eye(len(weights)))
+    for _ in range(_FITTING_STEPS):
+        errors = blocks * (labels - sigmoid(weights @ values))
+        weights += step @ (values @ errors + start.weights - weights)
+    return replace(start, weights=Features(*weights.tolist()))
+
+
 def _extract_all(column: pa.Array, costs: Costs) -> dict:
     return {"text": [main_text(markup, costs) for markup in column.to_pylist()]}
 
 
-def _log_odds(block: Block, layout: "_Layout", costs: Costs) -> float:
+def _features(block: Block, layout: Layout) -> Features:
     text, element = block.text, block.element
     if_short = text.lower() if len(text) < _NOTICE_CHARACTERS else ""
-    return (
-        costs.prior
-        + costs.length * min(len(text) / _PARAGRAPH_CHARACTERS, 1)
-        + costs.sentence * (text[-1] in ".!?…。\"”")
-        + costs.links * block.link_share
-        + costs.legal * bool(_LEGAL.search(if_short))
-        + costs.notice * bool(_NOTICE.search(if_short))
-        + costs.in_body * (element in layout.body)
-        + costs.in_article * (element in layout.article)
-        + costs.in_chrome * (element in layout.chrome)
-        + costs.headline * (element is layout.headline)
+    return Features(
+        prior=1,
+        length=min(len(text) / PARAGRAPH_CHARACTERS, 1),
+        sentence=text[-1] in ".!?…。\"”",
+        links=block.link_share,
+        legal=bool(_LEGAL.search(if_short)),
+        notice=bool(_NOTICE.search(if_short)),
+        in_body=element in layout.body,
+        in_article=element in layout.article,
+        in_chrome=element in layout.chrome,
+        headline=element is layout.headline,
     )
 
 
@@ -131,103 +152,3 @@ def _distance(one: Element, other: Element) -> int:
             return steps
         one, other = (one.box, other) if one.depth >= other.depth else (one, other.box)
     return _FAR
-
-
-class _Layout:
-    """The features of a page's elements that depend on the whole tree.
-
-    ``chrome`` is what the markup calls a menu, advert, comment or the like. ``body`` is the region
-    in which most paragraphs stand together, ``article`` the nearest one around it that the markup
-    calls an article, and ``headline`` the top heading that leads into the body.
-    """
-
-    def __init__(self, elements: list[Element], blocks: list[Block]):
-        self._elements, self._blocks = elements, blocks
-        self._prose, self._size, self._titles = Counter(), Counter(), Counter()
-        for block in blocks:
-            self._prose[block.element] += len(block.text) * (1 - block.link_share)
-            self._size[block.element] += 1
-        for element in reversed(elements):
-            self._titles[element] += element.tag in ("h1", "main")
-            for totals in (self._prose, self._size, self._titles):
-                totals[element.box] += totals[element]
-
-        self.chrome, self._article_around = set(), {None: None}
-        for element in elements:
-            self._read_markup(element)
-        self._mark_comments()
-        free = [block for block in blocks if block.element not in self.chrome]
-        top = self._body_top(free)
-        self.body, self.article = self._subtree(top), self._subtree(self._article_around[top])
-        self.headline = None
-        for block in free:
-            self.headline = block.element if block.element.tag == "h1" else self.headline
-            if block.element in self.body:
-                break
-
-    def _read_markup(self, element: Element) -> None:
-        names = _NAME_WORD.findall(_MODIFIER.sub("", element.names)) if element.names else ()
-        words = set() if element.tag in ("html", "body") else {element.tag, *map(str.lower, names)}
-        article = element if words & _ARTICLE_WORDS else self._article_around[element.box]
-        self._article_around[element] = article
-        suspect = any(map(_CHROME_WORD.fullmatch, words)) or words & _HEADER_WORDS and not article
-        is_chrome = element.tag in _CHROME_TAGS or suspect and not self._wraps_page(element)
-        if is_chrome or element.box in self.chrome:
-            self.chrome.add(element)
-
-    def _mark_comments(self) -> None:
-        """Within its parent, all that follows a heading like "3 comments" is chrome."""
-        headings = {
-            block.element
-            for block in self._blocks
-            if block.element.tag in ("h2", "h3", "h4") and _COMMENTS_HEADING.fullmatch(block.text)
-        }
-        taken_over = set()
-        for element in self._elements if headings else ():
-            if element in headings or element.box in taken_over:
-                taken_over.update((element.box, element))
-                self.chrome.add(element)
-
-    def _wraps_page(self, element: Element) -> bool:
-        """Some sites put everything into one form, or name a wrapper after its sidebar."""
-        prose, total = self._prose[element], self._prose[self._elements[0]]
-        if self._titles[element]:
-            return element.tag != "header" and prose > max(total / 2, _PARAGRAPH_CHARACTERS)
-        return element.tag == "form" and prose > max(0.9 * total, 3 * _PARAGRAPH_CHARACTERS)
-
-    def _body_top(self, free: list[Block]) -> Element | None:
-        """The element with the most prose of its own, favouring articles and what a title opens."""
-        group_around = {None: self._elements[0]}
-        for element in self._elements:
-            is_group = self._size[element] > 1 and element.tag not in _GROUPING_TAGS
-            is_named = element.tag in ("article", "main")
-            group_around[element] = element if is_group or is_named else group_around[element.box]
-        prose, titled = Counter(), set()
-        for block in free:
-            prose[group_around[block.element]] += len(block.text) * (1 - block.link_share) ** 2
-            if block.element.tag == "h1":
-                titled.add(group_around[block.element])
-
-        def merit(group: Element) -> float:
-            return prose[group] * 5 ** ((group in titled) + bool(self._article_around[group]))
-
-        return self._widen(max(prose, key=merit)) if prose else None
-
-    def _widen(self, top: Element) -> Element:
-        """Go up to the whole article if this is one of its sections, or one of several alike."""
-        article = self._article_around[top]
-        while article and article.tag != "article":
-            article = self._article_around[article.box]
-        if article:
-            return article
-        is_part = top.tag == "section" or top.names and not self._titles[top]
-        kind = (top.box, top.tag, top.names)
-        alike = sum((other.box, other.tag, other.names) == kind for other in self._elements)
-        return top.box if is_part and alike > 1 else top
-
-    def _subtree(self, top: Element | None) -> set[Element]:
-        inside = set()
-        for element in self._elements:
-            if element is top or element.box in inside:
-                inside.add(element)
-        return inside
