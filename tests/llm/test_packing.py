@@ -10,7 +10,6 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import paragraphs, stored_texts, table
-from wireloom.llm import tokenizing
 from wireloom.llm.packing import assemble_sequences, pack_documents
 from wireloom.llm.packing_plan import choose_patterns, filling_combinations, solve_repeats
 from wireloom.llm.queries import default_tokenizer_file, packed_pieces
@@ -43,19 +42,19 @@ def sequence_lengths(pieces):
 @settings(max_examples=400, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5))
 def test_encoding_word_by_word_equals_the_library(batch_tokenizer, encode, texts):
-    ids, sizes = batch_tokenizer.encode(pa.array(texts, pa.string()))
+    ((ids, sizes),) = batch_tokenizer.encode([pa.array(texts, pa.string())])
     assert sizes.tolist() == [len(encode(text)) for text in texts]
     assert ids.tolist() == [token for text in texts for token in encode(text)]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_any_tokenizer_gives_its_own_ids_however_little_is_remembered(monkeypatch, name):
-    monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 0)
+def test_any_tokenizer_gives_its_own_ids_batch_by_batch(name):
     definition = default_tokenizer_file().with_name(name).read_text(encoding="utf-8")
     batched, plain = BatchTokenizer(definition), Tokenizer.from_str(definition)
-    for text in (paragraphs(1, 50), paragraphs(2, 50)):
-        expected = plain.encode(text, add_special_tokens=False).ids
-        assert batched.encode(pa.array([text]))[0].tolist() == expected
+    texts = [paragraphs(1, 50), "", paragraphs(2, 50)]
+    expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    encoded = batched.encode([pa.array([text]) for text in texts])
+    assert [ids.tolist() for ids, _ in encoded] == expected
 
 
 @pytest.mark.parametrize("seed", range(6))

@@ -5,6 +5,8 @@ Only the histogram of piece lengths leaves the executors. The plan made from it
 piece of each length goes, so each piece finds its place by arithmetic.
 """
 
+import ctypes
+import platform
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -16,15 +18,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wireloom.llm.arrays import boundaries, expand, portions
-from wireloom.llm.frames import join_lookup, stored, text_of
+from wireloom.llm.frames import join_lookup, size_batches, stored, text_of
 from wireloom.llm.packing_plan import plan_runs
 from wireloom.llm.tokenizing import BatchTokenizer
 from wireloom.sources.tables import literal_table
 from wireloom.workspace import checkpoint
 
 _ID_BYTES = 4
-# Larger portions repeat more of their words, each of which is looked up once.
-_PORTION_BYTES = 4 * 2**20
+# Each different word is encoded once for this much text, which is held about five times over.
+_GROUP_BYTES = 32 * 2**20
+_PIECE_SCHEMA = (
+    "doc_id long, start long, length long, doc_tokens long, shard long, rank long, ids binary"
+)
 _RUN_SCHEMA = "length long, first_rank long, count long, position long, stride long"
 
 
@@ -102,33 +107,60 @@ def _cut_pieces(docs: DataFrame, tokenizer_file: Path, window: int, separator: i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, seen = None, np.zeros(window + 1, np.int64)
-        for batch in batches:
+        for group in _groups_of_portions(batches):
             tokenizer = tokenizer or BatchTokenizer(zlib.decompress(definition).decode())
-            for rows in portions(batch["text"], _PORTION_BYTES):
-                ids, sizes = tokenizer.encode(batch["text"][rows])
-                ids = np.insert(ids, boundaries(sizes)[1:], separator).astype("<u4")
-                owners, numbers = expand(sizes // window + 1)
-                doc_tokens, starts = sizes[owners] + 1, numbers * window
-                lengths = np.minimum(doc_tokens - starts, window)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][rows].take(owners),
-                        "start": starts,
-                        "length": lengths,
-                        "doc_tokens": doc_tokens,
-                        "shard": np.full(len(owners), TaskContext.get().partitionId()),
-                        "rank": _next_ranks(lengths, seen),
-                        "ids": [own.tobytes() for own in np.split(ids, boundaries(lengths)[1:-1])],
-                    }
-                )
+            encoded = tokenizer.encode([rows["text"] for rows in group])
+            for rows, (ids, sizes) in zip(group, encoded, strict=True):
+                closed = np.insert(ids, boundaries(sizes)[1:], separator).astype("<u4")
+                yield _pieces(rows["doc_id"], closed, sizes + 1, seen)
 
+    def cut_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from cut(batches)
+        _release_memory()
+
+    size_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
-    return texts.mapInArrow(
-        cut,
-        "doc_id long, start long, length long, doc_tokens long, shard long, rank long, ids binary",
+    return texts.mapInArrow(cut_and_release, _PIECE_SCHEMA)
+
+
+def _groups_of_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    group, size = [], 0
+    for batch in batches:
+        group += [batch[rows] for rows in portions(batch["text"])]
+        size += batch.nbytes
+        if size >= _GROUP_BYTES:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, seen: np.ndarray
+) -> pa.RecordBatch:
+    window = len(seen) - 1
+    owners, numbers = expand((doc_tokens + window - 1) // window)
+    lengths = np.minimum(doc_tokens[owners] - numbers * window, window)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(owners),
+            "start": numbers * window,
+            "length": lengths,
+            "doc_tokens": doc_tokens[owners],
+            "shard": np.full(len(owners), TaskContext.get().partitionId()),
+            "rank": _next_ranks(lengths, seen),
+            "ids": [own.tobytes() for own in np.split(ids, boundaries(lengths)[1:-1])],
+        }
     )
 
 
+def _release_memory() -> None:
+    """Spark keeps idle workers alive, and their allocators would hold on to what was freed."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _next_ranks(lengths: np.ndarray, seen: np.ndarray) -> np.ndarray:
     """Number pieces within their length, going on from the counts in ``seen`` and raising them."""
     counts = np.bincount(lengths, minlength=len(seen))

@@ -1,22 +1,24 @@
 """Token ids for batches of texts, from a file of the ``tokenizers`` library."""
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from wireloom.llm.arrays import boundaries, cut_strings, distinct, expand
 
-# A task forgets the words that it has encoded once they take about this much memory.
-_MEMORY_BYTES = 128 * 2**20
-_BYTES_PER_WORD = 160
 _WORDS_PER_CALL = 256
+# Words of this form can be strung together, and the tokenizer will cut them apart again.
+_CHAINABLE = r"(?s)^[ \n].*[^\pC\pZ]$"
 
 
 class BatchTokenizer:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     Byte-level BPE never merges a visible character with the white space after it. For such a
-    tokenizer, texts are cut there into words, and a word is encoded only when first seen. Other
+    tokenizer, texts are cut there into words, and only the different ones are encoded. Other
     tokenizers get whole texts.
     """
 
@@ -25,51 +27,33 @@ class BatchTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer)
-        self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and how many belong to each."""
+    def encode(self, batches: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each batch of texts, their ids end to end and how many belong to each.
+
+        The batches share their words, so it pays to give many at once.
+        """
         if self._token_bytes is None:
-            return self._encode_whole(texts.to_pylist())
-        if self._remembered_bytes > _MEMORY_BYTES:
-            self._forget()
-        words, first_words = _cut_into_words(texts)
-        encoded = words.dictionary_encode()
-        different = encoded.dictionary.to_numpy(zero_copy_only=False)
-        known = len(self._numbers)
-        number = self._numbers.setdefault
-        numbers = np.array([number(word, len(self._numbers)) for word in different], np.int64)
-        self._learn(different[numbers >= known])
-
-        in_order = numbers[encoded.indices.to_numpy()]
-        counts = self._counts[in_order]
-        word, place = expand(counts)
-        ids = self._ids[self._starts[in_order][word] + place]
-        return ids, np.diff(boundaries(counts)[first_words])
-
-    def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
-        self._ids = np.zeros(0, np.uint32)
-        self._starts = self._counts = np.zeros(0, np.int64)
-        self._remembered_bytes = 0
-
-    def _learn(self, words: np.ndarray) -> None:
-        """Words that would be cut apart again are encoded as one text, which is much faster."""
-        chains = np.array([word[0] in " \n" and not word[-1].isspace() for word in words], bool)
-        order = np.argsort(~chains, kind="stable")
-        chained = words[chains].tolist()
-        joined = [
-            "".join(chained[first : first + _WORDS_PER_CALL])
-            for first in range(0, len(chained), _WORDS_PER_CALL)
-        ]
-        ids, _ = self._encode_whole(joined + words[~chains].tolist())
-        word_bounds = boundaries([len(word.encode()) for word in words[order]])
+            yield from (self._encode_whole(texts.to_pylist()) for texts in batches)
+            return
+        different, numbers, first_words = _number_words(batches)
+        ids, starts, counts = self._encode_words(different)
+        for own, firsts in zip(numbers, first_words, strict=True):
+            word, place = expand(counts[own])
+            yield ids[starts[own][word] + place], np.diff(boundaries(counts[own])[firsts])
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All their ids, and where those of each word start and how many they are."""
+        chainable = pc.match_substring_regex(words, _CHAINABLE).to_numpy(zero_copy_only=False)
+        order, chained = np.argsort(~chainable, kind="stable"), chainable.sum()
+        ordered = words.take(order).cast(pa.string())
+        calls = [*range(0, chained, _WORDS_PER_CALL), *range(chained, len(words) + 1)]
+        texts = pc.binary_join(pa.LargeListArray.from_arrays(calls, ordered), "")
+        ids, _ = self._encode_whole(texts.to_pylist())
+        word_bounds = boundaries(pc.binary_length(ordered).to_numpy())
         bounds = np.searchsorted(boundaries(self._token_bytes[ids]), word_bounds)
         restore = np.argsort(order)
-        self._starts = np.append(self._starts, len(self._ids) + bounds[:-1][restore])
-        self._counts = np.append(self._counts, np.diff(bounds)[restore])
-        self._ids = np.append(self._ids, ids)
-        self._remembered_bytes += _BYTES_PER_WORD * len(words) + ids.nbytes + word_bounds[-1]
+        return ids, bounds[restore], np.diff(bounds)[restore]
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """One text per call keeps the library from starting threads beside Spark's own."""
@@ -105,6 +89,16 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
     return sizes
 
 
+def _number_words(batches: Sequence[pa.Array]) -> tuple[pa.Array, list, tuple]:
+    """The different words; and per batch the numbers of its words and where each text's begin."""
+    words, first_words = zip(*map(_cut_into_words, batches), strict=True)
+    # One more word ensures that there is a dictionary even if all texts are empty.
+    numbered = pa.chunked_array([*words, [" "]], pa.large_string()).dictionary_encode().chunks
+    numbers = np.concatenate([chunk.indices for chunk in numbered])
+    ends = np.cumsum([len(own) for own in words])
+    return numbered[-1].dictionary, np.split(numbers, ends)[:-1], first_words
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts with the white space before them, and where each text's begin."""
     pieces = texts.cast(pa.large_binary()).to_pylist()
