@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wireloom.functions.columns import sql_map
 from wireloom.functions.network import protocol_name
 from wireloom.functions.times import epoch_seconds
 from wireloom.sources.fields import Field, Kind, connection_fields
@@ -42,10 +41,9 @@ _REASON_AT_A_GLANCE = rf"""CASE
 _NOTHING_TO_PARSE = "reason IN ('no_payload', 'blank')"
 
 # The typed parser calls a line a misfit both for broken syntax and for one ill-typed value.
-# Those few lines are parsed a second time, without types, to tell the two apart.
-_UNTYPED_ITEMS = f"from_json(misfit, 'items array<string>', {sql_map(_STRICT_JSON)}).items"
-_WELL_FORMED = f"""if(misfit IS NULL, get(items, 1).{_END} = {_SEAL},
-    get({_UNTYPED_ITEMS}, 1) = {_MARKER})"""
+# Those few lines are parsed a second time, as variants, to tell the two apart.
+_WELL_FORMED = f"""{_SEAL} = if(misfit IS NULL, get(items, 1).{_END},
+    try_variant_get(try_parse_json(misfit), '$.items[1].{_END}', 'bigint'))"""
 _REASON = f"if({_NOTHING_TO_PARSE} OR {_WELL_FORMED}, reason, 'bad_json')"
 
 
@@ -84,6 +82,7 @@ def split_lines(messages: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Add a column per field, and ``reason``: why ``line`` is no record, null if it is one."""
+    _allow_repeated_keys(lines)
     kept = [f"`{name}`" for name in lines.columns]
     tree = _key_tree(fields.values())
     schema = f"items array<{_struct_type(tree)}>, misfit string"
@@ -154,12 +153,8 @@ def connections(
 
 
 def untyped_records(messages: DataFrame) -> DataFrame:
-    """Every record of ``messages`` whole, as a variant column ``record``, with its position.
-
-    A key that is given twice keeps its last value. Variants allow that only by a setting of the
-    session, which this turns on.
-    """
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Every record of ``messages`` whole, as a variant column ``record``, with its position."""
+    _allow_repeated_keys(messages)
     envelope = f"explode(array(try_parse_json({_ENVELOPE}))) AS envelope"
     parsed = (
         split_lines(messages)
@@ -179,6 +174,11 @@ def leniently_read() -> Column:
     return F.expr(f"if({whole}, get_json_object({_ENVELOPE}, '$.items[0]'), NULL)")
 
 
+def _allow_repeated_keys(rows: DataFrame) -> None:
+    """A key that is given twice keeps its last value. Variants need a session setting for that."""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _mentions(field: Field) -> Column:
     return F.expr(" AND ".join(f"""contains(line, '"{key}"')""" for key in field.keys))
 
