@@ -5,11 +5,12 @@ An hour is described by a few traits on a logarithmic scale and compared with th
 the baseline leans on that of all hosts.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.domain.scans import ESTABLISHED
 from wireloom.functions.times import HOUR, floor_to
+from wireloom.operators.skew import lookup_join
 from wireloom.sources.records import connections
 from wireloom.sources.tables import read_table
 from wireloom.workspace import measure
@@ -42,28 +43,30 @@ def score_host_hours(messages: DataFrame) -> DataFrame:
         required=["sip", "time"],
     )
     levels = {name: F.log1p(F.greatest(name, F.lit(0))) for name in TRAITS}
+    moments = {f"mean_{name}": level for name, level in levels.items()}
+    moments |= {f"square_{name}": level * level for name, level in levels.items()}
     hours = measure(
         records.groupBy(F.col("sip").alias("host"), floor_to("time", HOUR).alias("hour_start")).agg(
             *(F.expr(f"{aggregate} AS {name}") for name, aggregate in TRAITS.items())
         ),
-        **{f"mean_{name}": F.avg(level) for name, level in levels.items()},
-        **{f"square_{name}": F.avg(level * level) for name, level in levels.items()},
+        **{moment: F.avg(value) for moment, value in moments.items()},
+    )
+    histories = hours.rows.groupBy("host").agg(
+        (F.count("*") - 1).alias("other_hours"),
+        *(F.sum(value).alias(moment) for moment, value in moments.items()),
     )
-    # A host has one row per hour here, however much traffic it sends.
-    history = Window.partitionBy("host")
-    other_hours = F.count("*").over(history) - 1
 
-    def expected(value: Column, overall: float | None) -> Column:
-        others = F.sum(value).over(history) - value
-        return (others + PRIOR_HOURS * (overall or 0)) / (other_hours + PRIOR_HOURS)
+    def expected(moment: str) -> Column:
+        others, overall = F.col(moment) - moments[moment], hours.metrics[moment] or 0
+        return (others + PRIOR_HOURS * overall) / (F.col("other_hours") + PRIOR_HOURS)
 
     excesses = []
     for name, level in levels.items():
-        mean = expected(level, hours.metrics[f"mean_{name}"])
-        variance = expected(level * level, hours.metrics[f"square_{name}"]) - mean * mean
+        mean = expected(f"mean_{name}")
+        variance = expected(f"square_{name}") - mean * mean
         excess = F.greatest((level - mean) / F.sqrt(variance + LEAST_VARIANCE), F.lit(0.0))
         excesses.append(F.struct(excess.alias("excess"), F.lit(name).alias("trait")))
-    compared = hours.rows.withColumns({"other_hours": other_hours, "traits": F.array(*excesses)})
+    compared = lookup_join(hours.rows, histories, ["host"]).withColumn("traits", F.array(*excesses))
     return compared.selectExpr(
         *hours.rows.columns,
         "other_hours",

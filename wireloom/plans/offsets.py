@@ -12,6 +12,7 @@ from wireloom.domain.offsets import (
 )
 from wireloom.functions.columns import or_zero
 from wireloom.functions.times import HOUR, floor_to
+from wireloom.operators.sequences import Sequences
 from wireloom.operators.skew import lookup_join
 from wireloom.operators.unions import union_all
 from wireloom.sinks.store import Store
@@ -85,11 +86,13 @@ def trace_offsets(messages: DataFrame) -> DataFrame:
             F.expr("bool_or(gap IS NULL) AS opens_range"),
         )
     )
-    below = Window.partitionBy(*partition).orderBy("first_offset")
-    reached = F.max("end_offset").over(below.rowsBetween(Window.unboundedPreceding, -1))
-    opening_gap = or_zero(F.when(F.col("opens_range"), F.col("first_offset") - reached))
+    block = floor_to("first_offset", OFFSET_RANGE**2)
+    opening_gap = or_zero(F.when(F.col("opens_range"), F.col("first_offset") - F.col("reached")))
     return (
-        summaries.withColumn("gap", opening_gap)
+        Sequences.in_blocks(summaries, partition, ["first_offset"], block)
+        .with_running_max("furthest", "end_offset")
+        .with_previous(reached="furthest")
+        .rows.withColumn("gap", opening_gap)
         .groupBy(*partition, "arrival_hour")
         .agg(
             F.sum("messages").alias("messages"),
