@@ -67,10 +67,13 @@ class Launcher:
 
     @classmethod
     def over_tables(cls, spark: SparkSession, data_dir: str) -> "Launcher":
-        """Works off the stored messages with the default settings, into the scratch space."""
-        files = {"paths": FileSource.of_tables(data_dir).paths}
-        settings = Settings.parse({"output": new_folder(spark, "jobs"), "files": files})
-        return cls(spark, settings, follow=False)
+        """Replays the stored messages into the scratch space, at full speed: without caps."""
+        settings = {
+            "output": new_folder(spark, "jobs"),
+            "files": {"paths": FileSource.of_tables(data_dir).paths},
+            "jobs": dict.fromkeys(job_names(), {"messages_per_second": 0}),
+        }
+        return cls(spark, Settings.parse(settings), follow=False)
 
     def start(
         self,

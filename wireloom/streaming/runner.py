@@ -15,6 +15,7 @@ import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -259,7 +260,8 @@ class RunningJob:
         rows = [(f"{self.job.name}{topic}{part}", at) for topic, part, at in each_offset(offsets)]
         if rows:
             saved = literal_table(self.store.spark, rows, READER_OFFSETS.schema)
-            changes.replace(READER_OFFSETS, saved)
+            # The names are distinct already, which spares every batch a shuffle.
+            changes.replace(replace(READER_OFFSETS, combine=None), saved)
 
 
 def wait_for_all(running: Iterable[RunningJob]) -> list[Store]:
