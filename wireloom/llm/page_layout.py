@@ -10,7 +10,7 @@ PARAGRAPH_CHARACTERS = 160
 _CHROME_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
 # Words in a class, id or role that mark the parts of a site around its article.
 _CHROME_WORD = re.compile(
-    r"""ads?|ad(box|sense|slot|unit)|alert|aside|bottom|byline|cmts?|complementary|contentinfo|cta
+    r"""ads?|ad(box|sense|slot|unit)|alert|aside|byline|cmts?|complementary|contentinfo|cta
     |dialog|disclaimer|discuss(ion)?|disqus|feedback|foot|form|ftr|gdpr|legal|login|masthead|meta
     |modal|overlay|pager|pagination|rail|repl(y|ies)|respon(d|ses)|search|shar(e|ing)|side|signup
     |tags|teasers?|toolbar|topbar|trending|\w*nav|nav(bar|box|i|igation|links)
