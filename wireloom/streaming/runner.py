@@ -235,6 +235,8 @@ class RunningJob:
         rejected = sum(taken.quarantined for taken in ranges)
         with self.store.transaction() as changes:
             changes.notes["progress"] = self._own_progress(changes.notes) | progress
+            if not ranges:
+                return
             batch_id = changes.notes["batch_id"] = changes.notes.get("batch_id", -1) + 1
             if rejected:
                 changes.add(QUARANTINE, unusable(lines).hint("rebalance"))
