@@ -1,7 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
 import string
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from wireloom.llm.arrays import portions
+from wireloom.llm.workers import release_memory, size_batches
 from wireloom.operators.skew import lookup_join
 from wireloom.workspace import Measured, measure, new_folder
 
@@ -18,7 +19,6 @@ from wireloom.workspace import Measured, measure, new_folder
 BROADCAST_BYTES = 32 * 2**20
 # The salts in use for a key are kept as the bits of one long.
 _SALTS = 64
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(column: str | Column) -> Column:
@@ -32,15 +32,6 @@ def lower_ascii(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(folded)
 
 
-def size_batches(spark: SparkSession) -> None:
-    """Hand texts to Python a few megabytes at a time, unless the session's owner chose a size.
-
-    Both sides hold a batch several times over, and keep that memory long after the task.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
-
-
 def text_function(
     compute: Callable[[pa.Array], Mapping[str, Any]], schema: str
 ) -> Callable[[str | Column], Column]:
@@ -58,11 +49,13 @@ def text_function(
         columns = [pa.array(found[field.name], field.type) for field in fields]
         return pa.StructArray.from_arrays(columns, fields=fields)
 
-    def compute_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute_struct(texts[rows]) for rows in portions(texts)])
+    def compute_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([compute_struct(texts[rows]) for rows in portions(texts)])
+        release_memory()
 
     # The mark keeps the optimizer from repeating the call in each filter on its result.
-    function = F.arrow_udf(compute_batch, struct).asNondeterministic()
+    function = F.arrow_udf(compute_batches, struct).asNondeterministic()
     return lambda column: function(text_of(column))
 
 

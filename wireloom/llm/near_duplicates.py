@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wireloom.llm.arrays import PORTION_BYTES
 from wireloom.llm.frames import (
     distinct_documents,
     join_lookup,
@@ -27,6 +28,7 @@ from wireloom.llm.frames import (
     without_ids,
 )
 from wireloom.llm.minhash import SKETCH_SCHEMA, Linker, Similarity, sketch
+from wireloom.llm.workers import release_memory
 from wireloom.operators.graphs import connected_components
 from wireloom.workspace import checkpoint, measure
 
@@ -189,10 +191,16 @@ def _link_tiles(
             }
         )
 
+    def link_and_release(tile: pa.Table) -> pa.Table:
+        linked = link_tile(tile)
+        if tile.nbytes > PORTION_BYTES:
+            release_memory()
+        return linked
+
     key = ["neighbourhood", "tile"]
     columns = ["doc_id", "label", "leading", "pending", "bands", "signature", "text"]
     needed = tiles.select(*key, *columns)
-    return needed.groupBy(*key).applyInArrow(link_tile, _LINKED_SCHEMA)
+    return needed.groupBy(*key).applyInArrow(link_and_release, _LINKED_SCHEMA)
 
 
 def _link_to_first_block(linker: Linker, first: range, others: range) -> np.ndarray:

@@ -5,8 +5,6 @@ Only the histogram of piece lengths leaves the executors. The plan made from it
 piece of each length goes, so each piece finds its place by arithmetic.
 """
 
-import ctypes
-import platform
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -18,9 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wireloom.llm.arrays import boundaries, expand, portions
-from wireloom.llm.frames import join_lookup, size_batches, stored, text_of
+from wireloom.llm.frames import join_lookup, stored, text_of
 from wireloom.llm.packing_plan import plan_runs
 from wireloom.llm.tokenizing import BatchTokenizer
+from wireloom.llm.workers import releasing_memory, size_batches
 from wireloom.sources.tables import literal_table
 from wireloom.workspace import checkpoint
 
@@ -114,13 +113,9 @@ def _cut_pieces(docs: DataFrame, tokenizer_file: Path, window: int, separator: i
                 closed = np.insert(ids, boundaries(sizes)[1:], separator).astype("<u4")
                 yield _pieces(rows["doc_id"], closed, sizes + 1, seen)
 
-    def cut_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from cut(batches)
-        _release_memory()
-
     size_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
-    return texts.mapInArrow(cut_and_release, _PIECE_SCHEMA)
+    return texts.mapInArrow(releasing_memory(cut), _PIECE_SCHEMA)
 
 
 def _groups_of_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
@@ -154,13 +149,6 @@ def _pieces(
     )
 
 
-def _release_memory() -> None:
-    """Spark keeps idle workers alive, and their allocators would hold on to what was freed."""
-    pa.default_memory_pool().release_unused()
-    if platform.libc_ver()[0] == "glibc":
-        ctypes.CDLL(None).malloc_trim(0)
-
-
 def _next_ranks(lengths: np.ndarray, seen: np.ndarray) -> np.ndarray:
     """Number pieces within their length, going on from the counts in ``seen`` and raising them."""
     counts = np.bincount(lengths, minlength=len(seen))

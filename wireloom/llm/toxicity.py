@@ -17,6 +17,7 @@ from wireloom.llm.arrays import boundaries, distinct, lists, portions
 from wireloom.llm.frames import labelled_sample, text_function, text_of
 from wireloom.llm.minhash import shingle_sets
 from wireloom.llm.noisy_or import SCORE_SCHEMA, Bags, Sentences, ToxicityModel
+from wireloom.llm.workers import releasing_memory
 from wireloom.workspace import measure
 
 # A cue must multiply the odds of toxicity by this. Common words lean a little just by chance.
@@ -109,7 +110,7 @@ def _leaning_cues(sample: DataFrame, toxic_share: float, max_cues: int) -> list[
     least_odds = _LEAST_LIFT * toxic_share / (1 - toxic_share)
     leaning = (
         sample.select("label", "text")
-        .mapInArrow(count_documents, "cue string, toxic long, clean long")
+        .mapInArrow(releasing_memory(count_documents), "cue string, toxic long, clean long")
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") > 1) & (F.col("toxic") >= least_odds * F.col("clean")))
@@ -128,7 +129,7 @@ def _bags(sample: DataFrame, cues: list[str]) -> Bags:
 
     schema = "doc_id long, label int, sentences array<long>, cues array<long>"
     texts = sample.select(F.col("doc_id").cast("long"), "label", "text")
-    bags = texts.mapInArrow(find_cues, schema).toArrow().sort_by("doc_id")
+    bags = texts.mapInArrow(releasing_memory(find_cues), schema).toArrow().sort_by("doc_id")
     return Bags(
         labels=bags["label"].to_numpy(),
         documents=np.repeat(np.arange(len(bags)), pc.list_value_length(bags["cues"]).to_numpy()),
