@@ -72,6 +72,13 @@ def test_document_labels_locate_sentences_even_with_unseen_word_forms(spark):
     assert without_toxic(docs, model).collect() == docs.where("doc_id = 2").collect()
 
 
+def test_different_words_with_a_cue_add_up_but_a_repeated_word_does_not():
+    model = ToxicityModel({"grump": 3.0, "oaf ": 3.0}, leak=0.0)
+    texts = ["grumpy", "grumpy grumpy grumpy", "oaf", "grumpy grumps", "grumpy oaf"]
+    one, two = (1 / (1 + np.exp(4 - 3 * words)) for words in (1, 2))
+    assert model.score(pa.array(texts), 0.2)["score"] == pytest.approx([one, one, one, two, two])
+
+
 def test_trees_learn_an_interaction_and_the_arrays_walk_like_a_tree():
     values = np.random.default_rng(0).normal(size=(3000, 4))
     labels = ((values[:, 0] > 0.3) ^ (values[:, 2] > -0.5)).astype(int)

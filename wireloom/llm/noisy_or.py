@@ -64,13 +64,19 @@ class Sentences:
         return self._word_cues.unique()
 
     def find(self, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence and one of ``cues`` in it, by their numbers."""
-        numbers = pc.index_in(self._word_cues, cues).fill_null(-1).to_numpy()
+        """Pairs of a sentence and one of ``cues`` in it, by their numbers and in sentence order.
+
+        A cue counts once for each different word of the sentence that it begins: several forms of
+        an insult add up, but one word said again and again does not.
+        """
+        numbers = pc.index_in(self._word_cues, cues).fill_null(-1).to_numpy().astype(np.int64)
         numbers = numbers.reshape(len(_CUE_LENGTHS), -1)
+        # All lengths that reach past the end of a word give the same cue.
+        numbers[1:][numbers[1:] == numbers[:-1]] = -1
         marked = np.flatnonzero((numbers >= 0).any(axis=0)[self._words])
-        found = numbers[:, self._words[marked]]
-        pairs = distinct((self._word_sentences[marked] << 32 | found)[found >= 0])
-        return pairs >> 32, pairs & 0xFFFFFFFF
+        pairs = distinct(self._word_sentences[marked] << 32 | self._words[marked])
+        found = numbers[:, pairs & 0xFFFFFFFF].T
+        return np.repeat(pairs >> 32, (found >= 0).sum(axis=1)), found[found >= 0]
 
 
 class Bags(NamedTuple):
