@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import by_id, table
-from wireloom.llm.main_text import Costs, extract_main_text, fit_costs, main_text
+from wireloom.llm.block_training import fit_costs, fit_costs_to_markup
+from wireloom.llm.main_text import Costs, Features, extract_main_text, main_text
 from wireloom.llm.min_cut import source_side
-from wireloom.llm.queries import page_main_texts
+from wireloom.llm.queries import page_main_texts, read_corpus
 
 # All pages and reader comments here are made up for the tests.
 TITLE = "The river rose"
@@ -88,6 +89,34 @@ def test_examples_teach_the_classifier_a_site_whose_articles_are_lists_of_links(
     assert fit_costs(table(spark, [], schema)) == Costs()
 
 
+def test_named_markup_teaches_a_blank_classifier_to_read_sites_that_name_nothing(spark):
+    def site(name):
+        chrome = f'<nav>{MENU}</nav><div class="ad">{REMARK}</div>'
+        return f'{chrome}<article class="{name}"><h1>{TITLE}</h1>{BODY}</article><footer>{SHORT}'
+
+    schema, blank = "page_id long, html string", Costs(Features(*[0.0] * len(Features._fields)))
+    crawl = table(spark, enumerate(map(site, "abcdefghijklmnopqrst")), schema)
+    costs = fit_costs_to_markup(crawl, start=blank)
+    for layout in ("meaningless names", "table"):
+        assert [main_text(LAYOUTS[layout], own) for own in (blank, costs)] == ["", ARTICLE]
+
+
+def test_a_template_counts_once_and_pages_without_labels_teach_nothing(spark):
+    schema, page = "page_id long, html string", LAYOUTS["semantic"]
+    silent = [(None, page), (-1, None), (-2, ""), (-3, FIRST)]
+    copies = [(page_id, page) for page_id in (*range(40), 0)]
+    once = fit_costs_to_markup(table(spark, copies[:1], schema))
+    assert fit_costs_to_markup(table(spark, copies + silent, schema)) == once != Costs()
+    for rows, max_pages in ((silent, 9), ([], 9), (copies, 0)):
+        assert fit_costs_to_markup(table(spark, rows, schema), max_pages) == Costs()
+
+
+def test_costs_fitted_to_the_sample_hold_for_layouts_that_it_lacks(spark, sample_dir):
+    costs = fit_costs_to_markup(read_corpus(spark, sample_dir, "pages"))
+    assert costs != Costs()
+    assert {main_text(page, costs) for page in LAYOUTS.values()} == {ARTICLE}
+
+
 @pytest.mark.parametrize("seed", range(40))
 def test_the_cut_is_the_cheapest_of_all_labellings(seed):
     chance, nodes = random.Random(seed), range(8)

@@ -9,17 +9,14 @@ cut thus keeps a short line amid an article, and drops a lone sentence amid menu
 import functools
 import operator
 import re
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wireloom.llm.arrays import sigmoid
-from wireloom.llm.frames import text_function, text_of
+from wireloom.llm.frames import text_function
 from wireloom.llm.html_blocks import Block, Element, read_blocks
 from wireloom.llm.min_cut import source_side
 from wireloom.llm.page_layout import PARAGRAPH_CHARACTERS, Layout
@@ -33,11 +30,10 @@ _NOTICE = re.compile(
 _NOTICE_CHARACTERS = 200
 _FAR = 6
 _CAPACITY_UNITS = 100
-_FITTING_STEPS = 1_000
 
 
 class Features(NamedTuple):
-    """What the classifier knows of a block. The defaults are weights that suit most sites."""
+    """What the classifier knows of a block. The defaults are the weights before training."""
 
     prior: float = -3.5
     length: float = 2.0
@@ -75,49 +71,14 @@ def extract_main_text(pages: DataFrame, costs: Costs = Costs()) -> DataFrame:
 def main_text(markup: str, costs: Costs = Costs()) -> str:
     elements, blocks = read_blocks(markup)
     layout = Layout(elements, blocks)
-    log_odds = [sum(map(operator.mul, costs.weights, _features(block, layout))) for block in blocks]
+    features = (block_features(block, layout) for block in blocks)
+    log_odds = [sum(map(operator.mul, costs.weights, values)) for values in features]
     preferences = [round(_CAPACITY_UNITS * odds) for odds in log_odds]
     is_content = source_side(preferences, _smoothness(blocks, costs))
     return "\n".join(block.text for block, kept in zip(blocks, is_content, strict=True) if kept)
 
 
-def fit_costs(examples: DataFrame, start: Costs = Costs()) -> Costs:
-    """Adapt the classifier to pages with their ``html`` and the ``text`` that they should give.
-
-    This is logistic regression that is drawn towards ``start``. Spark counts the blocks of all
-    pages by their features in tenths, so at most some thirty thousand rows are gathered.
-    """
-
-    def label_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = Counter()
-            for markup, text in zip(*batch.to_pydict().values(), strict=True):
-                (elements, blocks), wanted = read_blocks(markup), set(text.split("\n"))
-                layout = Layout(elements, blocks)
-                for block in blocks:
-                    case = (*_features(block, layout), block.text in wanted)
-                    counts[tuple(round(float(value), 1) for value in case)] += 1
-            if counts:
-                yield pa.record_batch({"case": list(counts), "blocks": list(counts.values())})
-
-    pages = examples.select(text_of("html").alias("html"), text_of("text").alias("text"))
-    counted = pages.mapInArrow(label_blocks, "case array<double>, blocks long")
-    rows = [(*case, blocks) for case, blocks in counted.groupBy("case").sum("blocks").collect()]
-    *columns, labels, blocks = np.reshape(sorted(rows), (-1, len(Features._fields) + 2)).T
-    values, weights = np.array(columns), np.array(start.weights)
-    # Steps under this bound on the curvature never overshoot (Böhning and Lindsay, 1988).
-    step = np.linalg.inv((values * blocks) @ values.T / 4 + np.eye(len(weights)))
-    for _ in range(_FITTING_STEPS):
-        errors = blocks * (labels - sigmoid(weights @ values))
-        weights += step @ (values @ errors + start.weights - weights)
-    return replace(start, weights=Features(*weights.tolist()))
-
-
-def _extract_all(column: pa.Array, costs: Costs) -> dict:
-    return {"text": [main_text(markup, costs) for markup in column.to_pylist()]}
-
-
-def _features(block: Block, layout: Layout) -> Features:
+def block_features(block: Block, layout: Layout) -> Features:
     text, element = block.text, block.element
     if_short = text.lower() if len(text) < _NOTICE_CHARACTERS else ""
     return Features(
@@ -134,6 +95,10 @@ def _features(block: Block, layout: Layout) -> Features:
     )
 
 
+def _extract_all(column: pa.Array, costs: Costs) -> dict:
+    return {"text": [main_text(markup, costs) for markup in column.to_pylist()]}
+
+
 def _smoothness(blocks: list[Block], costs: Costs) -> Iterator[tuple[int, int, int]]:
     last_child = {}
     for number, block in enumerate(blocks):

@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wireloom.llm.block_training import fit_costs_to_markup
 from wireloom.llm.decontamination import find_contamination
 from wireloom.llm.line_dedup import remove_repeated_lines
 from wireloom.llm.main_text import extract_main_text
@@ -53,8 +54,9 @@ def default_tokenizer_file() -> Path:
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article of each page, without what the site puts around it."""
-    texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    """The article of each page, by a block classifier that is fitted to these pages' markup."""
+    pages = read_corpus(spark, data_dir, "pages")
+    texts = extract_main_text(pages, fit_costs_to_markup(pages))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
