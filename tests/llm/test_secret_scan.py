@@ -15,6 +15,7 @@ from wireloom.llm.secret_scan import LITERAL, find_secrets, scan_secrets
 
 FRAGMENTS = [
     *"\"'`=:+.,()[]{}<>$\\# \né",
+    *("||", "|\n ", "[]", "${x:-", "://", "@", "name", "value", "string"),
     *("'''", "PassWord", "api_key", "ſecret", "AKIA", "A1B2C3D4", "0123456789ab", "x", "setToken"),
 ]
 ASSIGNMENTS = [
@@ -34,6 +35,17 @@ ASSIGNMENTS = [
     ("<user>fake1</user><password>f@ke-xml</password>", ["f@ke-xml"]),
     ('privateKey := """f@ke\nlines"""', ["f@ke\nlines"]),
     ("login --password f@ke-flag", ["f@ke-flag"]),
+    ('url = "postgres://ann:fake-url-1@db/shop"', ["fake-url-1"]),
+    ("- name: DB_PWD\n  value: f@ke-pod\n- name: HOST\n  value: db-1", ["f@ke-pod"]),
+    ('<add key="ApiSecret" value="f@ke-add"/>', ["f@ke-add"]),
+    ('user, pwd = "fake_user1", "f@ke-pair"\na, b, pwd = "x!1234", "y!1234"', ["f@ke-pair"]),
+    ('pwd = os.getenv("DB", "f@ke-default")', ["f@ke-default"]),
+    ('pwd = env.DB || "f@ke-js"\npwd = read("DB") or "f@ke-py"', ["f@ke-js", "f@ke-py"]),
+    ("DB_PWD=${GIVEN:-f@ke-shell}\nAPP_PWD=${GIVEN:?missing}", ["f@ke-shell"]),
+    ("private_key: |\n  f@ke-one\n  f@ke-two\nport: 1", ["f@ke-one\n  f@ke-two"]),
+    ("run: |\n  export DB_PWD=f@ke-script\n  make", ["f@ke-script"]),
+    ('char pwd[16] = "f@ke-c";\nvar dbPwd string = "f@ke-go"', ["f@ke-c", "f@ke-go"]),
+    ('pwd = decrypt("vault", "aes-256")\nurl = "https://ann:${PWD}@db:5432/shop"', []),
     ('pwd = os.environ["PWD"]\npwd = entered\nif pwd == "f@ke-guess": pass', []),
     ('pwd = "${FROM_ENV}"\npwd = "changeme"\npwd = "********"\npwd = ""', []),
     ('pwd_file = "f@ke.txt"\npass_count = "12345"\nkey = "name"\nmonkey = "f@ke-ape-123"', []),
@@ -66,7 +78,10 @@ def test_any_text_is_lexed_and_keeps_its_pattern_matches(text):
     assert all(0 <= span.start < span.end <= len(text) for span in found)
 
 
-@pytest.mark.parametrize("line", ["a = a + a\n", 'a += "x"\n', "b=", '\\"', "'''\n(", "c + "])
+@pytest.mark.parametrize(
+    "line",
+    ["a = a + a\n", 'a += "x"\n', "b=", '\\"', "'''\n(", "c + ", "c,", "c || ", " b: |\n", "://b:"],
+)
 def test_endless_chains_take_linear_time(line):
     text = f'a = "f@ke-start"\n{line * 20_000}\n\npwd = a'
     assert find_secrets(text)[0][:4] == (LITERAL, 5, 15, "pwd")

@@ -9,12 +9,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 # Each kind of token is named by one letter, so that statements can be patterns of letters:
-# s string, d directive, n name, o comparison, a append, e equals, p plus, l line end. Any other
-# character stands for itself.
+# s string, d directive, f fallback, n name, b index or size in brackets, o comparison, a append,
+# e equals, p plus, l line end. Any other character stands for itself.
 _TOKEN = re.compile(
     r"""(?P<s>(?<!\w)[rbfu@]{0,2}(?P<quote>\"\"\"|'''|["'`])
             (?P<body>(?:(?<=\"\"\")|(?<='''))[\s\S]*?|(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote))
        |(?P<d>\#[ \t]*define\b|\b(?:ENV|ARG|setenv)\b|(?<!\S)--(?=\w))
+       |(?P<f>\|\||\?\?|\bor\b)
+       |(?P<b>\[\d*+\])
        |(?P<n>\$\{\w++\}|\$?\w++(?:[.-]\w++)*+)
        |(?P<o>[=!<]==?|::|://|\\.)
        |(?P<a>[+.]=)
@@ -26,14 +28,22 @@ _TOKEN = re.compile(
 )
 _TARGET = re.compile(
     r"""(?:\A|(?<=l))(n):&?n(?:\[n\])?e(?=[s(])  # name: type = "value"
-       |([ns])\]?[ea:]                        # name = value, "name": value, map["name"] = value
+       |(?:\A|(?<=l))(?P<several>n(?:,n)++)e(?=[ns](?:,[ns])++(?:l|\Z))  # one, two = "1", "2"
+       |([ns])[\]b]?[ea:]                     # name = value, "name": value, map["name"] = value
        |d(n)(?=[ns])                          # define NAME value, --name value
        |\((s),(?=s)                           # put("name", "value")
        |(n)(?=\([ns]\))                       # setName(value)
        |<(n)>                                 # <name>value</name>""",
     re.VERBOSE,
 )
-_EXPRESSION = re.compile(r"\(l*[ns](?:l*pl*[ns]|l*s)*+l*\)|[ns](?:l?pl?[ns]|(?<=s)s)*+(?![(\[])")
+_EXPRESSION = re.compile(r"\(l*[ns](?:l*pl*[ns]|l*s)*+l*\)|[ns](?:l?pl?[ns]|(?<=s)s)*+(?![(\[b])")
+# What stands before a default: env.NAME || "value", getenv("NAME", "value").
+_BEFORE_DEFAULT = re.compile(r"(?:n(?:\(s\)|\[s\])?f)++|(?P<call>n\(s,)(?=[ns]\))")
+_LOOKUPS = ("get", "env", "getProperty", "getOrDefault", "fetch")
+_SHELL_DEFAULT = re.compile(r"\"?\$\{\w++(?::?[-=]|:(?![?+]))([^\s${}]++)\}")
+_BLOCK_HEAD = re.compile(r"[|>][+-]?[ \t\r]*+\n(?=( ++)\S)")
+_BLOCK_LINES = re.compile(r"( ++)(.*+(?:\n\1.*+)*+)")
+URL_PASSWORD = r"://[^\s:/@]*:([^\s/@]+)@"
 _BARE_VALUE = re.compile(r"[^\s\"'`,;<(\[{|>&][^\s\"'`,;<()\[\]{}&]*+(?![(\[])")
 _INTERPOLATION = re.compile(r"\$\{(\w+)\}|\$(\w+)|\{(\w+)\}")
 # Doubling a string again and again must not fill the memory; this much tells what kind it is.
@@ -60,34 +70,81 @@ def assigned_constants(text: str) -> list[tuple[str, Constant]]:
     kinds = "".join(token.lastgroup or token[0] for token in tokens)
     known: dict[str, Constant] = {}
     list(_read(text, tokens, kinds, known))
-    return list(_read(text, tokens, kinds, known))
+    in_urls = [("password", _literal(found)) for found in re.finditer(URL_PASSWORD, text)]
+    return [*_read(text, tokens, kinds, known), *in_urls]
 
 
 def _read(
     text: str, tokens: list[re.Match], kinds: str, known: dict[str, Constant]
 ) -> Iterator[tuple[str, Constant]]:
     bare_end = 0
-    for target in _TARGET.finditer(kinds):
-        named, first = tokens[target.start(target.lastindex)], target.end()
-        name = _name(named)
-        is_other_call = target[0] == "n" and not name.rpartition(".")[2].startswith(("set", "with"))
-        if first == len(tokens) or is_other_call or named.start() < bare_end:
+    for name, first, operator in _targets(tokens, kinds):
+        if tokens[first].start() < bare_end:
             continue
-        expression = _EXPRESSION.match(kinds, first)
-        operands = tokens[first : expression.end()] if expression else []
-        parts = [part for operand in operands for part in _evaluate(operand, known)]
+        parts = _embedded_value(text, tokens[first]) or _expression(tokens, kinds, first, known)
         if not parts and (bare := _BARE_VALUE.match(text, tokens[first].start())):
             parts, bare_end = [Constant(bare[0], bare.span(), quoted=False)], bare.end()
-        if target[0].endswith("a") and name in known:
+        if operator == "a" and name in known:
             parts.insert(0, known[name])
         if parts:
             value = "".join(part.value[:_VALUE_CHARACTERS] for part in parts)[:_VALUE_CHARACTERS]
             known[name] = Constant(value, None, tuple(parts), all(part.quoted for part in parts))
             yield name, known[name]
-        elif target[0].endswith("e"):
+        elif operator == "e":
             known.pop(name, None)
 
 
+def _targets(tokens: list[re.Match], kinds: str) -> Iterator[tuple[str, int, str]]:
+    """Each name that is given a value, the value's first token and the kind of the operator.
+
+    In a record like ``name: DB_PASSWORD, value: ...`` the first field names the second.
+    """
+    label = None
+    for target in _TARGET.finditer(kinds):
+        named, first, operator = target.start(target.lastindex), target.end(), target[0][-1]
+        name = _name(tokens[named])
+        is_other_call = target[0] == "n" and not name.rpartition(".")[2].startswith(("set", "with"))
+        if first == len(tokens) or is_other_call:
+            continue
+        if target["several"]:
+            for step in range(0, len(target["several"]), 2):
+                if step and not kinds.startswith((",n", ",s"), first + step - 1):
+                    break
+                yield _name(tokens[named + step]), first + step, operator
+        elif name == "string" and kinds.endswith("n", 0, named):
+            yield _name(tokens[named - 1]), first, operator
+        else:
+            yield label if label and name.lower() == "value" else name, first, operator
+        label = _name(tokens[first]) if name.lower() in ("name", "key") else None
+
+
+def _embedded_value(text: str, first: re.Match) -> list[Constant]:
+    """The default in ``${NAME:-value}``, or the indented lines of a YAML block."""
+    if default := _SHELL_DEFAULT.match(text, first.start()):
+        return [_literal(default)]
+    if head := _BLOCK_HEAD.match(text, first.start()):
+        line = text[text.rfind("\n", 0, head.start()) + 1 : head.start()]
+        if len(head[1]) > len(line) - len(line.lstrip()):
+            return [_literal(_BLOCK_LINES.match(text, head.end()))]
+    return []
+
+
+def _expression(
+    tokens: list[re.Match], kinds: str, first: int, known: dict[str, Constant]
+) -> list[Constant]:
+    """The constants that are joined from ``first`` on. A setting that is unknown is its default."""
+    lookup, name = _BEFORE_DEFAULT.match(kinds, first), _name(tokens[first])
+    if lookup and (name.endswith(_LOOKUPS) if lookup["call"] else name not in known):
+        first = lookup.end()
+    expression = _EXPRESSION.match(kinds, first)
+    operands = tokens[first : expression.end()] if expression else []
+    return [part for operand in operands for part in _evaluate(operand, known)]
+
+
+def _literal(match: re.Match) -> Constant:
+    return Constant(match[match.lastindex][:_VALUE_CHARACTERS], match.span(match.lastindex))
+
+
 def _name(token: re.Match) -> str:
     return token["body"] if token["s"] else token[0].strip("${}")
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wireloom.llm.assignments import Constant, assigned_constants
+from wireloom.llm.assignments import URL_PASSWORD, Constant, assigned_constants
 from wireloom.llm.frames import text_function
 
 # Each kind's pattern, and the least length of its last group.
@@ -35,7 +35,9 @@ _SENSITIVE_ENDINGS = {
     r"token|(^|_)(pass|auth|authorization|bearer)": 0.85,
     r"(^|_)key": 0.55,
 }
-_WORTH_READING = r"(?i:pass|pwd|secret|credential|key|token|auth|bearer)|AKIA|[0-9a-f]{24}"
+_WORTH_READING = (
+    r"(?i:pass|pwd|secret|credential|key|token|auth|bearer)|AKIA|[0-9a-f]{24}|" + URL_PASSWORD
+)
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _NAME_QUALIFIERS = {"value", "string", "str", "prod", "production", "live", "old", "new", "plain"}
 _NO_SECRET = re.compile(
