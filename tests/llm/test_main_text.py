@@ -50,6 +50,32 @@ LAYOUTS = {
         f"{MENU}<div><h1>{TITLE}</h1><section><p>{FIRST}<p>{SHORT}</section>"
         f'<div class="ad">{REMARK}</div><section><p>{LAST}</section></div>'
     ),
+    "lead apart from the text": (
+        f'<nav>{MENU}</nav><main><h1>{TITLE}</h1><div class="lead"><p>{FIRST}</div>'
+        f'<div class="text"><p>{SHORT}<p>{LAST}</div></main>'
+    ),
+    "second-level title": (
+        f'<div id="header"><h1>The Gazette</h1>{MENU}</div><div class="post"><h2>{TITLE}</h2>'
+        f'<div class="entry">{BODY}</div></div>'
+    ),
+    "comments as inner articles": (
+        f"<article><h1>{TITLE}</h1>{BODY}<section>"
+        + f"<article><p>{REMARK}</p></article>" * 3
+        + "</section></article>"
+    ),
+    "open for comments": (
+        f'<article class="post comments-open"><h1>{TITLE}</h1>{BODY}</article>'
+        f'<div class="comments"><article><p>{REMARK * 40}</article></div>'
+    ),
+    "inline and custom chrome": (
+        f'<article><h1>{TITLE}</h1><p>{FIRST}</p> <span class="ad">{REMARK}</span><p>{SHORT}</p>'
+        f'<div aria-label="Advertisement">{REMARK}</div><p>{LAST}</p>'
+        f"<cookie-banner><p>{REMARK}</p></cookie-banner></article>"
+    ),
+    "wrapper named after its sidebar": (
+        f'<div class="content-sidebar-wrap"><main><h1>{TITLE}</h1>{BODY}</main>'
+        f"<aside>{REMARK}</aside></div><footer>{REMARK * 9}</footer>"
+    ),
     "one form": f"<form><div>{MENU}</div><div><h1>{TITLE}</h1>{BODY}</div></form>",
     "flat": f"{MENU}<H1>{TITLE}</H1>{BODY}<p>&copy; The Gazette. All rights reserved",
 }
@@ -71,6 +97,20 @@ def test_markup_goes_and_references_and_white_space_are_normalised():
     assert main_text(page) == "Fish & chips <3 🐟 1 < 2\nSee the map for the closed roads."
 
 
+def test_runs_of_paragraphs_under_one_title_are_one_article():
+    part = f"<p>{FIRST}</p><p>{LAST}</p>"
+    page = (
+        f'{MENU}<div><h1>{TITLE}</h1><div class="x1">{part}</div><div class="ad">{REMARK}</div>'
+        f'<div class="x2">{part}</div><div class="x3">{SHORT}</div></div>'
+    )
+    assert main_text(page) == "\n".join([TITLE, FIRST, LAST, FIRST, LAST])
+
+
+def test_inline_names_drop_nothing_from_running_text():
+    page = f'<article><p>{FIRST}<pre><span class="comment"># depth</span> x = 1</pre></article>'
+    assert main_text(page) == f"{FIRST}\n# depth x = 1"
+
+
 def test_neighbours_overrule_the_classifier():
     page = f'<article><p>{FIRST}</p><p><a href="/map">Flood map</a> of the town<p>{LAST}</article>'
     assert main_text(page) == f"{FIRST}\nFlood map of the town\n{LAST}"

@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 
+from wireloom.llm.markup_names import name_words, suggest_chrome
+
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav ol "
@@ -18,6 +20,8 @@ _UNSEEN_TAGS = frozenset(
 )
 # These only style their text, and are often closed out of order.
 _STYLE_TAGS = frozenset("b big code em font i mark s small strike strong sub sup tt u".split())
+# Inside these an inline element is part of the running text, whatever its name.
+_TEXT_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 # The open elements that a start tag ends. Every block also ends a paragraph.
 _ENDED_BY = {
     "li": ("li",),
@@ -43,7 +47,7 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``names`` are its class, id, role and itemprop; ``box`` is the nearest block around it."""
+    """``names`` are its class, id, role and the like; ``box`` is the nearest block around it."""
 
     tag: str
     names: str = ""
@@ -51,6 +55,7 @@ class Element:
     depth: int = 0
     hidden: bool = False
     in_link: bool = False
+    is_block: bool = True
 
 
 @dataclass(eq=False, slots=True)
@@ -89,10 +94,10 @@ class _Reader:
     @property
     def _box(self) -> Element:
         inner = self._open[-1]
-        return inner if inner.tag in _BLOCK_TAGS else inner.box
+        return inner if inner.is_block else inner.box
 
     def add_text(self, raw: str) -> None:
-        if raw and not self._open[-1].hidden:
+        if (raw if self._pieces else raw.strip()) and not self._open[-1].hidden:
             text = html.unescape(_ENDLESS_REFERENCE.sub("�", raw)) if "&" in raw else raw
             self._pieces.append(text)
             if self._open[-1].in_link:
@@ -116,23 +121,37 @@ class _Reader:
         is_empty = tag in _VOID_TAGS or rest.endswith("/") and tag not in _BLOCK_TAGS | {"a"}
         if is_empty or tag in _STYLE_TAGS and not hides:
             return
-        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
+        names, hidden = _names(attributes) if attributes else "", parent.hidden or hides
         in_link = parent.in_link or tag == "a" and "href" in attributes
-        self._open.append(Element(tag, names, box, box.depth + 1, parent.hidden or hides, in_link))
+        is_block = tag in _BLOCK_TAGS or self._stands_apart(tag, names)
+        self._open.append(Element(tag, names, box, box.depth + 1, hidden, in_link, is_block))
         self._open_tags[tag] += 1
-        if tag in _BLOCK_TAGS:
+        if is_block:
             self.elements.append(self._open[-1])
 
+    def _stands_apart(self, tag: str, names: str) -> bool:
+        """An inline or custom element between blocks is one itself if it is named like chrome."""
+        if not names and "-" not in tag or self._pieces or self._box.tag in _TEXT_TAGS:
+            return False
+        return suggest_chrome(name_words(tag, names))
+
     def close(self, tag: str) -> None:
         """Close the innermost such element, and all that is still open inside it."""
         if tag in ("p", "br") and not self._open[-1].hidden:
             self.end_block()
         remaining = max(self._open_tags[tag] - 1, 0)
         while self._open_tags[tag] > remaining:
-            if self._open[-1].tag in _BLOCK_TAGS and not self._open[-1].hidden:
+            if self._open[-1].is_block and not self._open[-1].hidden:
                 self.end_block()
             self._open_tags[self._open.pop().tag] -= 1
 
 
+def _names(attributes: dict[str, str]) -> str:
+    """A label of one word names the element; a longer one may be a title."""
+    label = attributes.get("aria-label", "")
+    names = map(attributes.get, ("class", "id", "role", "itemprop"))
+    return " ".join(filter(None, (*names, label.isalpha() and label)))
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))

@@ -74,7 +74,7 @@ def main_text(markup: str, costs: Costs = Costs()) -> str:
     features = (block_features(block, layout) for block in blocks)
     log_odds = [sum(map(operator.mul, costs.weights, values)) for values in features]
     preferences = [round(_CAPACITY_UNITS * odds) for odds in log_odds]
-    is_content = source_side(preferences, _smoothness(blocks, costs))
+    is_content = source_side(preferences, _smoothness(blocks, layout, costs))
     return "\n".join(block.text for block, kept in zip(blocks, is_content, strict=True) if kept)
 
 
@@ -99,15 +99,20 @@ def _extract_all(column: pa.Array, costs: Costs) -> dict:
     return {"text": [main_text(markup, costs) for markup in column.to_pylist()]}
 
 
-def _smoothness(blocks: list[Block], costs: Costs) -> Iterator[tuple[int, int, int]]:
-    last_child = {}
+def _smoothness(
+    blocks: list[Block], layout: Layout, costs: Costs
+) -> Iterator[tuple[int, int, int]]:
+    """Edges pass over chrome inside the body: an advert says nothing about its neighbours."""
+    previous, last_child = None, {}
     for number, block in enumerate(blocks):
-        if number:
-            steps = _distance(blocks[number - 1].element, block.element)
-            yield number - 1, number, round(_CAPACITY_UNITS * costs.adjacent / max(steps - 1, 1))
+        if block.element in layout.body and block.element in layout.chrome:
+            continue
+        if previous is not None:
+            steps = _distance(blocks[previous].element, block.element)
+            yield previous, number, round(_CAPACITY_UNITS * costs.adjacent / max(steps - 1, 1))
         if block.element.box in last_child:
             yield last_child[block.element.box], number, round(_CAPACITY_UNITS * costs.siblings)
-        last_child[block.element.box] = number
+        previous = last_child[block.element.box] = number
 
 
 def _distance(one: Element, other: Element) -> int:

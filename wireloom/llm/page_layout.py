@@ -2,22 +2,14 @@
 
 import re
 from collections import Counter
+from itertools import dropwhile, takewhile
 
 from wireloom.llm.html_blocks import Block, Element
+from wireloom.llm.markup_names import name_words, suggest_chrome
 
 PARAGRAPH_CHARACTERS = 160
 
 _CHROME_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
-# Words in a class, id or role that mark the parts of a site around its article.
-_CHROME_WORD = re.compile(
-    r"""ads?|ad(box|sense|slot|unit)|alert|aside|byline|cmts?|complementary|contentinfo|cta
-    |dialog|disclaimer|discuss(ion)?|disqus|feedback|foot|form|ftr|gdpr|legal|login|masthead|meta
-    |modal|overlay|pager|pagination|rail|repl(y|ies)|respon(d|ses)|search|shar(e|ing)|side|signup
-    |tags|teasers?|toolbar|topbar|trending|\w*nav|nav(bar|box|i|igation|links)
-    |\w*(advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|footer|menu|newsletter
-    |notice|popup|promo|recommend|related|sidebar|social|sponsor|subscribe|widget)\w*""",
-    re.VERBOSE,
-)
 # A heading like this opens the readers' part of its element.
 _COMMENTS_HEADING = re.compile(
     r"(\d+ |readers?'? )?(comments?|replies|responses|kommentare|commentaires|comentarios)"
@@ -28,9 +20,6 @@ _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _HEADER_WORDS = frozenset(("hdr", "head", "header"))
 # These group the parts of an article, but are not the whole of one.
 _GROUPING_TAGS = frozenset("blockquote dl figure li ol p pre table tbody tr ul".split())
-_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-# Classes like has-sidebar or tag-ads tell about an element, not what it is.
-_MODIFIER = re.compile(r"(?<!\S)(?:category|tag)-\S+|(?<![^\s_-])(?:has|no|with)[_-]\S+")
 
 
 class Layout:
@@ -44,33 +33,34 @@ class Layout:
     def __init__(self, elements: list[Element], blocks: list[Block]):
         self._elements, self._blocks = elements, blocks
         self._prose, self._size, self._titles = Counter(), Counter(), Counter()
+        self._mains, self._articles, self._paragraphs = Counter(), Counter(), Counter()
         for block in blocks:
             self._prose[block.element] += len(block.text) * (1 - block.link_share)
             self._size[block.element] += 1
         for element in reversed(elements):
             self._titles[element] += element.tag in ("h1", "main")
-            for totals in (self._prose, self._size, self._titles):
+            self._mains[element] += element.tag == "main"
+            self._articles[element] += element.tag == "article"
+            self._paragraphs[element.box] += element.tag == "p"
+            for totals in (self._prose, self._size, self._titles, self._mains, self._articles):
                 totals[element.box] += totals[element]
 
         self.chrome, self._article_around = set(), {None: None}
         for element in elements:
             self._read_markup(element)
         self._mark_comments()
+        self._mark_inner_articles()
         free = [block for block in blocks if block.element not in self.chrome]
-        top = self._body_top(free)
-        self.body, self.article = self._subtree(top), self._subtree(self._article_around[top])
-        self.headline = None
-        for block in free:
-            self.headline = block.element if block.element.tag == "h1" else self.headline
-            if block.element in self.body:
-                break
+        top, *further_parts = self._body_parts(free)
+        self.body = self._subtrees({top, *further_parts})
+        self.article = self._subtrees({self._article_around[top]})
+        self.headline = self._headline(free, top)
 
     def _read_markup(self, element: Element) -> None:
-        names = _NAME_WORD.findall(_MODIFIER.sub("", element.names)) if element.names else ()
-        words = set() if element.tag in ("html", "body") else {element.tag, *map(str.lower, names)}
+        words = name_words(element.tag, element.names)
         article = element if words & _ARTICLE_WORDS else self._article_around[element.box]
         self._article_around[element] = article
-        suspect = any(map(_CHROME_WORD.fullmatch, words)) or words & _HEADER_WORDS and not article
+        suspect = suggest_chrome(words) or words & _HEADER_WORDS and not article
         is_chrome = element.tag in _CHROME_TAGS or suspect and not self._wraps_page(element)
         if is_chrome or element.box in self.chrome:
             self.chrome.add(element)
@@ -88,15 +78,33 @@ class Layout:
                 taken_over.update((element.box, element))
                 self.chrome.add(element)
 
+    def _mark_inner_articles(self) -> None:
+        """An article inside one whose text has begun is a comment on it, or a teaser."""
+        outer, begun = {None: None}, set()
+        for element in self._elements if self._articles[None] > 1 else ():
+            is_article, around = element.tag == "article", outer[element.box]
+            outer[element] = element if is_article else around
+            if is_article and around in begun or element.box in self.chrome:
+                self.chrome.add(element)
+            elif around and element.tag == "p" and self._prose[element] > PARAGRAPH_CHARACTERS / 2:
+                begun.add(around)
+
     def _wraps_page(self, element: Element) -> bool:
         """Some sites put everything into one form, or name a wrapper after its sidebar."""
-        prose, total = self._prose[element], self._prose[self._elements[0]]
-        if self._titles[element]:
+        prose, total = self._prose[element], self._prose[None]
+        has_article, titles = self._articles[element] > 0, self._titles[element]
+        if self._mains[element] or has_article and titles == self._titles[None] == 1:
+            return True
+        if titles:
             return element.tag != "header" and prose > max(total / 2, PARAGRAPH_CHARACTERS)
-        return element.tag == "form" and prose > max(0.9 * total, 3 * PARAGRAPH_CHARACTERS)
+        may_wrap = has_article and not self._titles[None] or element.tag == "form"
+        return may_wrap and prose > max(0.9 * total, 3 * PARAGRAPH_CHARACTERS)
+
+    def _body_parts(self, free: list[Block]) -> list[Element | None]:
+        """The element with the most prose of its own, then those beside it that share its title.
 
-    def _body_top(self, free: list[Block]) -> Element | None:
-        """The element with the most prose of its own, favouring articles and what a title opens."""
+        Articles and what a title opens are favoured.
+        """
         group_around = {None: self._elements[0]}
         for element in self._elements:
             is_group = self._size[element] > 1 and element.tag not in _GROUPING_TAGS
@@ -111,7 +119,32 @@ class Layout:
         def merit(group: Element) -> float:
             return prose[group] * 5 ** ((group in titled) + bool(self._article_around[group]))
 
-        return self._widen(max(prose, key=merit)) if prose else None
+        top = self._widen(max(prose, key=merit)) if prose else None
+        shares_title = top and not self._titles[top] and top.box in titled
+        return [top, *self._parts_beside(top)] if shares_title else [top]
+
+    def _parts_beside(self, top: Element) -> list[Element]:
+        """Sizeable runs of paragraphs after the title; in a named article also the lead."""
+        siblings = [element for element in self._elements if element.box is top.box]
+        before = set(takewhile(lambda element: element is not top, siblings))
+        leads = before if self._article_around[top.box] is top.box else ()
+        return [
+            element
+            for element in dropwhile(lambda element: not self._titles[element], siblings)
+            if element in leads
+            or self._paragraphs[element] > 1
+            and self._article_around[element] is self._article_around[top]
+            and self._prose[element] > self._prose[top] / 3
+        ]
+
+    def _headline(self, free: list[Block], top: Element | None) -> Element | None:
+        """The last h1 up to the body's first block, or else an h2 that stands right before it."""
+        first = next((place for place, block in enumerate(free) if block.element in self.body), 0)
+        leading = [block.element for block in free[: first + 1]]
+        if titles := [element for element in leading if element.tag == "h1"]:
+            return titles[-1]
+        opens_body = first and leading[-2].tag == "h2" and leading[-2].box is top.box
+        return leading[-2] if opens_body else None
 
     def _widen(self, top: Element) -> Element:
         """Go up to the whole article if this is one of its sections, or one of several alike."""
@@ -125,9 +158,9 @@ class Layout:
         alike = sum((other.box, other.tag, other.names) == kind for other in self._elements)
         return top.box if is_part and alike > 1 else top
 
-    def _subtree(self, top: Element | None) -> set[Element]:
+    def _subtrees(self, tops: set[Element | None]) -> set[Element]:
         inside = set()
         for element in self._elements:
-            if element is top or element.box in inside:
+            if element in tops or element.box in inside:
                 inside.add(element)
         return inside
