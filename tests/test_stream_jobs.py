@@ -17,6 +17,7 @@ from tests.support import (
 )
 from wireloom.domain.engines import IDS, VDS, WAF
 from wireloom.domain.scans import ScanRules
+from wireloom.sinks.store import Transaction
 from wireloom.sources.feeds import FileSource, IntakeCap
 from wireloom.sources.tables import read_table
 from wireloom.streaming import hosts, matching, netflow, port_scan, runner
@@ -211,3 +212,36 @@ def test_a_probe_is_held_only_while_one_of_its_groups_does_not_fire(tmp_path, so
     RunningJob(port_scan.PortScanJob(ScanRules(external_rate=0.05)), source, store).wait()
     assert [row.dip for row in store.read(port_scan.HELD_PROBES).collect()] == ["10.1.0.2"]
     assert store.read(port_scan.SCAN_EVIDENCE).count() == 5
+
+
+@pytest.mark.parametrize(("broadcast_limit", "shuffles"), [("4k", False), ("1", True)])
+def test_lines_are_shuffled_only_if_the_groups_of_probes_outgrow_a_broadcast(
+    spark, tmp_path, source, store, monkeypatch, capsys, broadcast_limit, shuffles
+):
+    add = Transaction.add
+
+    def explain_and_add(changes, table, rows):
+        if table in (port_scan.HELD_PROBES, port_scan.SCAN_EVIDENCE):
+            rows.explain()
+        add(changes, table, rows)
+
+    monkeypatch.setattr(Transaction, "add", explain_and_add)
+    job = port_scan.PortScanJob(ScanRules(external_rate=0.1))
+    # Traffic made up for the test: 200 half-open sources, and a scan that fires in batch two.
+    flood = [connection(f"10.2.0.{n}", f"10.3.0.{n}", Tcp={"Handshake12": 1}) for n in range(200)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    try:
+        for offset in range(2):
+            scan = [connection(dip=f"10.1.{offset}.{host}") for host in range(2)]
+            deliver(tmp_path, "traffic_messages", [message(offset, *flood, *scan)])
+            RunningJob(job, source, store).wait()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+    alerts = job.alerts_with_evidence_counts(store)
+    half_open = [("semiconn", f"10.2.0.{n}", 2, 2) for n in range(200)]
+    found = alerts.select("conntype", "host", "hits", "evidence_rows").collect()
+    assert bag(found) == bag([("allconn", "10.0.0.1", 4, 4), *half_open])
+    plans = capsys.readouterr().out
+    assert plans.count("== Physical Plan ==") == 4
+    assert ("Exchange" in plans.replace("BroadcastExchange", "")) == shuffles

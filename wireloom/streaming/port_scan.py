@@ -34,7 +34,7 @@ from wireloom.sources.feeds import TRAFFIC
 from wireloom.sources.fields import connection_fields
 from wireloom.sources.records import POSITION, POSITION_SCHEMA, parse_lines, split_lines
 from wireloom.streaming.runner import StreamJob, run_over_tables
-from wireloom.workspace import Measured, checkpoint, measure
+from wireloom.workspace import Measured, checkpoint, measure, row_size
 
 SPAN_STEP = 10
 
@@ -123,16 +123,22 @@ class PortScanJob(ScanJob):
     def apply(self, records: DataFrame, changes: Transaction) -> None:
         suspects = judge_records(records, self.rules).where("probe OR half_open")
         arrived = checkpoint(count_groups(group_members(suspects)))
+        judged, of_probes = self.count_and_judge(arrived, changes), F.col("conntype") == "allconn"
         firing = measure(
-            self.count_and_judge(arrived, changes), waiting=F.expr("count_if(waiting > 0)")
+            judged,
+            waiting=F.expr("count_if(waiting > 0)"),
+            lookup_size=or_zero(F.sum(F.when(of_probes, row_size(judged)))),
         )
         raised = {"alert_id": scan_alert_id(), "hits": F.expr("hits + waiting")}
         changes.add(SCAN_ALERTS, firing.rows.withColumns(raised))
 
-        marked = _mark_firing(suspects, firing)
+        # Half-open groups are never looked up, and can be as many as their records. Counting them
+        # would rule out a broadcast and send every raw line through the joins' shuffles.
+        lookup = replace(firing, size=firing.metrics["lookup_size"])
+        marked = _mark_firing(suspects, lookup)
         changes.add(HELD_PROBES, marked.where("probe AND NOT (source_fires AND direct_fires)"))
         if firing.metrics["waiting"]:
-            crossed = replace(firing, rows=firing.rows.where("waiting > 0"))
+            crossed = replace(lookup, rows=lookup.rows.where("waiting > 0"))
             held = rows_at_times(changes.store, HELD_PROBES, crossed.rows)
             probes = held.selectExpr("*", "true AS probe", "false AS half_open")
             marked = marked.union(_mark_firing(probes, crossed))
